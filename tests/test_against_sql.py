@@ -1,0 +1,16 @@
+"""Every job that has a SQL statement returns that statement's columns and rows."""
+
+import pytest
+
+from tests.support import assert_matches_sql
+from wagebasket.plans.catalogue import jobs
+from wagebasket.plans.sql import statement_for
+
+STATED = {name: job for name, job in jobs().items() if statement_for(job)}
+
+
+@pytest.mark.parametrize("dataset", ["medium", "messy", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(spark, request, name, dataset):
+    job, folder = STATED[name], request.getfixturevalue(dataset)
+    assert_matches_sql(job(spark, folder), folder, statement_for(job))
