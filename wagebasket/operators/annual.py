@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.columns import CATEGORY, CATEGORY_NAME, INDUSTRY, INDUSTRY_NAME
 from wagebasket.functions import exact
-from wagebasket.operators.joins import fan_out, in_years_of, join_per_period
+from wagebasket.operators.joins import in_years_of, join_measured, join_per_period
 from wagebasket.operators.series import within_span, year_span, yearly_mean
 from wagebasket.sources.schemas import MACRO_PANEL, WAGE_PRICE_PANEL
 from wagebasket.sources.workspace import checkpoint
@@ -85,9 +85,13 @@ class AnnualSeries:
         """Recover both series from a :meth:`panel`."""
         return cls(panel.select(*WAGE_COLUMNS).distinct(), panel.select(*PRICE_COLUMNS).distinct())
 
-    def checkpointed(self) -> "AnnualSeries":
-        """Both series computed once, for analyses that would otherwise scan a source twice."""
-        return AnnualSeries(checkpoint(self.wages), checkpoint(self.prices))
+    def keeping_wages(self) -> "AnnualSeries":
+        """Checkpoint the wages, for an analysis that would otherwise scan the payroll twice."""
+        return AnnualSeries(checkpoint(self.wages), self.prices)
+
+    def keeping_prices(self) -> "AnnualSeries":
+        """Checkpoint the prices, for an analysis that would otherwise scan the quotes twice."""
+        return AnnualSeries(self.wages, checkpoint(self.prices))
 
     def comparable_wages(self) -> DataFrame:
         """Annual wages of the comparable years."""
@@ -116,7 +120,7 @@ class AnnualSeries:
         into year folders without being shuffled itself.
         """
         prices = self.prices.hint("rebalance", "year")
-        return fan_out(prices, self.wages, ["year"]).select(*WAGE_PRICE_PANEL)
+        return join_measured(prices, self.wages, ["year"]).select(*WAGE_PRICE_PANEL)
 
 
 def continent_indicators(economies: DataFrame, countries: DataFrame, continent: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins on calendar periods.
+"""Joins on keys that have few values, above all years.
 
 A study spans a few dozen years, so shuffling a large table by year would leave all but a few
 tasks idle. These joins keep the large side spread out and take the other side to it.
@@ -16,7 +16,7 @@ SALTS = 256
 
 
 def join_per_period(
-    rows: DataFrame, per_period: DataFrame, on: str = "year", how: str = "inner"
+    rows: DataFrame, per_period: DataFrame, on: str | list[str] = "year", how: str = "inner"
 ) -> DataFrame:
     """Join a few figures that have one row per period. The calendar bounds their broadcast."""
     return rows.join(F.broadcast(per_period), on, how)
@@ -27,21 +27,25 @@ def in_years_of(rows: DataFrame, other: DataFrame) -> DataFrame:
     return join_per_period(rows, other.select("year").distinct(), how="left_semi")
 
 
-def fan_out(
-    many: DataFrame, few: DataFrame, on: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+def join_measured(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner join in which both sides have several rows per period, as foods and industries do.
+    """Inner or left-sided join with a lookup that is usually small, but has no fixed bound.
 
-    ``few`` is computed and measured first. Within ``broadcast_bytes`` it is broadcast. Beyond
-    that, each period of ``many`` is dealt out over salted keys that all get a copy of ``few``.
+    The lookup is computed and measured first. Within ``broadcast_bytes`` it is broadcast. Beyond
+    that, the rows of each key are dealt out over salted keys that all get a copy of the lookup.
     """
-    few = checkpoint(few)
-    size = few.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    lookup = checkpoint(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
-        return many.join(F.broadcast(few), list(on))
-    dealt = many.withColumn("salt", F.pmod(F.hash(*many.columns), SALTS))
-    copies = few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(copies, [*on, "salt"]).drop("salt")
+        return rows.join(F.broadcast(lookup), list(on), how)
+    dealt = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), SALTS))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(copies, [*on, "salt"], how).drop("salt")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -42,6 +42,11 @@ def regional(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col(REGION).isNotNull())
 
 
+def all_industries(reports: DataFrame) -> DataFrame:
+    """Reports for the whole economy, which have no industry."""
+    return reports.where(F.col(INDUSTRY).isNull())
+
+
 def quarterly(reports: DataFrame) -> DataFrame:
     """Reports that belong to a real quarter."""
     return reports.where(F.col("quarter").between(1, 4))

@@ -10,7 +10,7 @@ from wagebasket.functions import exact, labels
 from wagebasket.functions.text import contains_any
 from wagebasket.operators.annual import AnnualSeries, national_wage
 from wagebasket.operators.joins import join_per_period
-from wagebasket.operators.series import history, with_change, with_previous
+from wagebasket.operators.series import end_years, with_change, with_previous
 
 
 def wage_changes(series: AnnualSeries) -> DataFrame:
@@ -43,20 +43,13 @@ def basket_prices(
     return staples.select("year", CATEGORY_NAME, "food_price_unit", "avg_price").distinct()
 
 
-def end_year_wages(series: AnnualSeries) -> DataFrame:
-    """The national wage of the first and the last comparable year."""
-    is_end = F.lag("year").over(history()).isNull() | F.lead("year").over(history()).isNull()
-    wages = national_wage(series.comparable_wages())
-    return wages.withColumn("is_end", is_end).where("is_end").drop("is_end")
-
-
 def purchasing_power(
     series: AnnualSeries, terms: Iterable[str], case_sensitive: bool = False
 ) -> DataFrame:
     """How many packs of each staple did the national wage buy at both ends of the period?"""
     staples = basket_prices(series.prices, terms, case_sensitive)
     return (
-        join_per_period(staples, end_year_wages(series))
+        join_per_period(staples, end_years(national_wage(series.comparable_wages())))
         .select(
             "year",
             F.col("avg_national_wage").alias("avg_monthly_wage_czk"),

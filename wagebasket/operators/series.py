@@ -32,9 +32,9 @@ def with_change(series: DataFrame, keys: Sequence[str], column: str, name: str)
     return with_previous(series, keys, column).withColumn(name, change)
 
 
-def consecutive_years(series: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def consecutive_years(series: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """The rows whose key also has the calendar year before, with its ``prev_<column>``."""
-    paired = with_previous(series, keys, "year", column)
+    paired = with_previous(series, keys, "year", *columns)
     return paired.where(F.col("year") - 1 == F.col("prev_year")).drop("prev_year")
 
 
@@ -50,15 +50,11 @@ def year_span(series: DataFrame) -> DataFrame:
 
 def within_span(series: DataFrame, span: DataFrame) -> DataFrame:
     """Rows from the first to the last year of a :func:`year_span`, inclusive."""
-    ends = _ends(span)
+    ends = span.select(F.struct("first_year", "last_year")).scalar()
     return series.where(F.col("year").between(ends["first_year"], ends["last_year"]))
 
 
-def at_span_ends(series: DataFrame, span: DataFrame) -> DataFrame:
-    """Rows of the first and the last year of a :func:`year_span`; once if those are equal."""
-    ends = _ends(span)
-    return series.where(F.col("year").isin(ends["first_year"], ends["last_year"]))
-
-
-def _ends(span: DataFrame) -> Column:
-    return span.select(F.struct("first_year", "last_year")).scalar()
+def end_years(yearly: DataFrame) -> DataFrame:
+    """The first and the last row of a series with one row per year; once if it has only one."""
+    is_end = F.lag("year").over(history()).isNull() | F.lead("year").over(history()).isNull()
+    return yearly.withColumn("is_end", is_end).where("is_end").drop("is_end")

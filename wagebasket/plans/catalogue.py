@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wagebasket.plans import economy, stored, study
+from wagebasket.plans import affordability, economy, prices, quality, stored, study, wages
 
-MODULES = (stored, study, economy)
+MODULES = (stored, study, economy, affordability, wages, prices, quality)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.operators import annual, gdp, observations
+from wagebasket.operators import annual, gdp, monthly, observations
 from wagebasket.settings import Settings
 from wagebasket.sources.readers import Location, Sources
 
@@ -21,6 +21,10 @@ class Inputs(Sources):
             self.payroll, self.settings.wage_type_code, self.settings.calculation_code
         )
 
+    def industry_reports(self) -> DataFrame:
+        """The wage reports of listed industries."""
+        return observations.listed_industries(self.wage_reports(), self.industries)
+
     def quotes(self) -> DataFrame:
         """Dated price rows, national and regional."""
         return observations.dated_quotes(self.prices)
@@ -34,6 +38,9 @@ class Inputs(Sources):
     def annual_prices(self) -> DataFrame:
         return annual.annual_prices(self.national_quotes(), self.categories)
 
+    def monthly_prices(self) -> DataFrame:
+        return monthly.monthly_prices(self.national_quotes(), self.categories)
+
     def series(self) -> annual.AnnualSeries:
         return annual.AnnualSeries(self.annual_wages(), self.annual_prices())
 

@@ -29,6 +29,14 @@ yearly_wages AS (
     SELECT year, industry_branch_code, round(sum(cents) / count(cents))::BIGINT AS wage
     FROM wage_rows GROUP BY ALL
 ),
+staffed_wages AS (
+    SELECT * FROM yearly_wages
+    JOIN (
+        SELECT year, industry_branch_code, round(sum(cents) / count(cents))::BIGINT AS staff
+        FROM reports WHERE value_type_code = 2 GROUP BY ALL
+    ) USING (year, industry_branch_code)
+    WHERE wage IS NOT NULL AND staff > 0
+),
 yearly_prices AS (
     SELECT year, food_category_code, round(sum(cents) / count(cents))::BIGINT AS price
     FROM quotes WHERE region_code IS NULL GROUP BY ALL

@@ -102,7 +102,8 @@ class StudyStore:
             raise UnfinishedBuildError(
                 f"{self.primary.name} and {self.secondary.name} differ in age; rebuild them"
             )
-        series = annual.AnnualSeries.from_panel(self.primary.read()).checkpointed()
+        panel = self.primary.read()
+        series = annual.AnnualSeries.from_panel(panel).keeping_wages().keeping_prices()
         levels = series.national_levels()
         home_growth = gdp.of_country(gdp.gdp_growth(self.secondary.read()), settings.home_country)
         return {

@@ -80,7 +80,7 @@ def purchasing_power(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Question 2: the milk and bread that the national wage bought in the first and last year."""
-    series = Inputs(spark, location, settings).series().checkpointed()
+    series = Inputs(spark, location, settings).series().keeping_prices()
     return as_report(questions.purchasing_power(series, settings.basket_terms))
 
 
