@@ -5,7 +5,14 @@ They are assembled from ``operators`` (DataFrame to DataFrame), ``functions`` (c
 and ``sources`` (reading and storing tables). ``streaming`` keeps results current as rows arrive.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from wagebasket.session import build_session
 from wagebasket.settings import Settings
 
 __all__ = ["Settings", "build_session"]
+
+# The few NumPy steps travel with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

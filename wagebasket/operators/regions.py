@@ -1,5 +1,10 @@
 """Price differences between regions, from the positive regional quotes of listed foods."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +32,79 @@ def price_spread(quotes: DataFrame, categories: DataFrame) -> DataFrame:
         .where(F.col("region_count") > 1)
         .withColumn("spread_pct", exact.percent_change("max_price", "min_price"))
     )
+
+
+def price_parities(quotes: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each region's price level per year by the country-product-dummy method.
+
+    Log prices are fitted as a level per food plus a parity per region. The food levels can be
+    eliminated, which leaves one equation per region however many foods there are. Tasks add up
+    their foods' share of those equations, and each year's small system is solved exactly.
+    """
+    cells = (
+        positive(regional(quotes))
+        .groupBy("year", CATEGORY, REGION)
+        .agg(F.log(exact.unrounded_mean("value")).alias("log_price"))
+    )
+    foods = (
+        listed_foods(cells.repartition(CATEGORY), categories)
+        .groupBy("year", CATEGORY)
+        .agg(F.collect_list(F.struct(REGION, "log_price")).alias("cells"))
+        .drop(CATEGORY)
+    )
+    terms = "year int, region string, other string, weight double, excess double, foods long"
+    return (
+        foods.mapInArrow(_equation_terms, terms)
+        .groupBy("year", "region", "other")
+        .agg(*(F.sum(name).alias(name) for name in ("weight", "excess", "foods")))
+        .groupBy("year")
+        .applyInPandas(
+            _solve_year, f"year int, {REGION} string, category_count long, price_parity double"
+        )
+    )
+
+
+def _equation_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up how strongly foods link two regions, and by how much a region exceeds their means."""
+    for batch in batches:
+        years = batch["year"].to_numpy()
+        for year in np.unique(years):
+            cells = batch["cells"].filter(years == year)
+            codes, log_prices = cells.flatten().flatten()
+            regions = codes.dictionary_encode()
+            logs = np.full((len(cells), len(regions.dictionary)), np.nan)
+            logs[cells.value_parent_indices(), regions.indices] = log_prices
+            priced = ~np.isnan(logs)
+            weight = priced.T @ (priced / priced.sum(axis=1, keepdims=True))
+            excess = np.nansum(logs - np.nanmean(logs, axis=1, keepdims=True), axis=0)
+            region, other = np.nonzero(weight)
+            yield pa.record_batch(
+                {
+                    "year": np.full(len(region), year),
+                    "region": regions.dictionary.take(region),
+                    "other": regions.dictionary.take(other),
+                    "weight": weight[region, other],
+                    "excess": excess[region] * (region == other),
+                    "foods": priced.sum(axis=0)[region] * (region == other),
+                }
+            )
+
+
+def _solve_year(terms: pd.DataFrame) -> pd.DataFrame:
+    regions = terms.groupby("region")[["excess", "foods"]].sum()
+    weight = terms.pivot(index="region", columns="other", values="weight").fillna(0).to_numpy()
+    linked = weight > 0
+    for _ in range(len(regions).bit_length()):
+        linked = linked.astype(float) @ linked > 0
+    # The fit fixes only differences within a group of linked regions. Adding the group's sum to
+    # each of its equations picks the solution whose log parities average zero.
+    foods = regions["foods"].to_numpy()
+    equations = np.diag(foods) - weight + linked * (foods / linked.sum(axis=1))[:, None]
+    return pd.DataFrame(
+        {
+            "year": terms["year"].iloc[0],
+            REGION: regions.index,
+            "category_count": foods,
+            "price_parity": np.exp(np.linalg.solve(equations, regions["excess"].to_numpy())),
+        }
+    )
