@@ -1,5 +1,7 @@
 """Picking the payroll reports and price quotes that an analysis is about."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,13 @@ def dated_quotes(prices: DataFrame) -> DataFrame:
     )
 
 
+def dated_in(quotes: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Quotes of one or more years. The range of dates, unlike a year, reaches the Parquet scan."""
+    first = F.make_date(F.lit(min(years)), F.lit(1), F.lit(1))
+    last = F.make_date(F.lit(max(years)), F.lit(12), F.lit(31))
+    return quotes.where(F.col("date_from").between(first, last) & F.year("date_from").isin(*years))
+
+
 def national(quotes: DataFrame) -> DataFrame:
     """Quotes for the whole country, which have no region."""
     return quotes.where(F.col(REGION).isNull())

@@ -64,16 +64,16 @@ def purchasing_power(
     )
 
 
-def mean_price_growth(series: AnnualSeries) -> DataFrame:
-    """Arithmetic mean of each food's rounded yearly changes. Foods without one drop out."""
-    changes = price_changes(series).dropna(subset=["yoy_change_pct"])
-    growth = exact.ratio(F.sum("yoy_change_pct"), F.count("*"))
-    return changes.groupBy(CATEGORY, CATEGORY_NAME).agg(growth.alias("avg_annual_growth_pct"))
+def mean_growth(changes: DataFrame, code: str, name: str) -> DataFrame:
+    """Arithmetic mean of each code's rounded yearly changes, under its name, if it has any."""
+    growth = exact.ratio(F.sum("yoy_change_pct"), F.count("*")).alias("avg_annual_growth_pct")
+    return changes.dropna(subset=["yoy_change_pct"]).groupBy(code, name).agg(growth).drop(code)
 
 
 def price_growth_ranking(series: AnnualSeries) -> DataFrame:
     """Which food gets dearer most slowly?"""
-    return mean_price_growth(series).drop(CATEGORY).orderBy("avg_annual_growth_pct", CATEGORY_NAME)
+    growth = mean_growth(price_changes(series), CATEGORY, CATEGORY_NAME)
+    return growth.orderBy("avg_annual_growth_pct", CATEGORY_NAME)
 
 
 def growth_comparison(wage: str, price: str) -> list[Column]:

@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wagebasket.plans import affordability, economy, models, prices, quality, stored, study, wages
+from wagebasket.plans import (
+    affordability,
+    drill_down,
+    economy,
+    models,
+    prices,
+    quality,
+    stored,
+    study,
+    wages,
+)
 
-MODULES = (stored, study, economy, affordability, wages, prices, models, quality)
+MODULES = (stored, study, economy, affordability, wages, prices, models, quality, drill_down)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -1,7 +1,6 @@
 """The study's two stored tables: building them, keeping them current and reading answers."""
 
 import uuid
-from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.functions.periods import wall_clock
-from wagebasket.operators import annual, gdp, questions
+from wagebasket.operators import annual, gdp, observations, questions
 from wagebasket.operators.series import year_span
 from wagebasket.plans.inputs import Inputs
 from wagebasket.settings import DEFAULTS, Settings
@@ -87,9 +86,8 @@ class StudyStore:
         years = sorted(row.year for row in touched.collect())
         if years:
             reports = reports.where(F.col("year").isin(years))
-            self.primary.replace_partitions(
-                _series(inputs, reports, _quotes_of(quotes, years)).panel()
-            )
+            quotes = observations.dated_in(quotes, years)
+            self.primary.replace_partitions(_series(inputs, reports, quotes).panel())
         return years
 
     def answers(self, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
@@ -140,10 +138,3 @@ def _series(inputs: Inputs, reports: DataFrame, quotes: DataFrame) -> annual.Ann
         annual.annual_wages(reports, inputs.industries),
         annual.annual_prices(quotes, inputs.categories),
     )
-
-
-def _quotes_of(quotes: DataFrame, years: Sequence[int]) -> DataFrame:
-    # A range of dates reaches the Parquet scan; a test on the year of a date does not.
-    first = F.make_date(F.lit(min(years)), F.lit(1), F.lit(1))
-    last = F.make_date(F.lit(max(years)), F.lit(12), F.lit(31))
-    return quotes.where(F.col("date_from").between(first, last) & F.col("year").isin(years))

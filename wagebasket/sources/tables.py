@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.session import session_options
@@ -46,12 +46,20 @@ class StoredTable:
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        """The rows as they are stored now."""
+        """The rows as they are stored now. Fails if the table was never written."""
         if is_path(self.name):
             return self._read_path(self.name)
         self.spark.catalog.refreshTable(self.name)
         return conform(self.spark.table(self.name), self.schema, self.name)
 
+    def read_if_any(self) -> DataFrame:
+        """The stored rows, or none if the table was never written."""
+        return self.read() if self.exists() else self._no_rows()
+
+    def read_partitions(self, values: Sequence) -> DataFrame:
+        """The stored rows of some partitions."""
+        return self.read().where(F.col(self.partition_by).isin(list(values)))
+
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace an earlier one whole.
 
@@ -96,7 +104,7 @@ class StoredTable:
         changes = conform(changes, self.schema, self.name)
         touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
         if not self.exists():
-            self.replace(self._clustered(combine(changes.limit(0), changes)))
+            self.replace(self._clustered(combine(self._no_rows(), changes)))
             return touched
         self._finish_interrupted_merges()
         if touched:
@@ -108,20 +116,6 @@ class StoredTable:
             stage.delete()
         return touched
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list:
-        """Merge rows that replace the stored rows with the same keys; null keys are equal."""
-
-        def newer_wins(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
-            kept = stored.alias("stored").join(changed.alias("changed"), same_key, "left_anti")
-            return kept.unionByName(changed)
-
-        return self.merge(changes, newer_wins)
-
-    def read_partitions(self, values: Sequence) -> DataFrame:
-        """The stored rows of some partitions."""
-        return self.read().where(F.col(self.partition_by).isin(list(values)))
-
     def stamp(self, label: str) -> None:
         """Label the table's present contents. Replacing the table drops its labels."""
         (self._folder() / _STAMPS).touch(label)
@@ -139,6 +133,10 @@ class StoredTable:
     def _read_path(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(path).select(*self.schema)
 
+    def _no_rows(self) -> DataFrame:
+        columns = (F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items())
+        return self.spark.range(1).select(*columns).limit(0)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.partition_by)
 
@@ -157,3 +155,40 @@ class StoredTable:
         foreign = [name for name in self._folder().names() if not name.startswith(own)]
         if foreign:
             raise ForeignFolderError(f"{self.name} holds {foreign[0]}, which is not table data")
+
+
+class BucketedTable:
+    """A table without a natural partition column, split into buckets by a number from its key."""
+
+    def __init__(
+        self, spark: SparkSession, name: str, schema: Schema, number: Column, buckets: int
+    ) -> None:
+        self._table = StoredTable(spark, name, {**schema, "bucket": "int"}, partition_by="bucket")
+        self._bucket = F.pmod(number, buckets)
+        self._layout = f"{buckets}-buckets"
+
+    def read(self) -> DataFrame:
+        """The stored rows, or none before the first merge."""
+        return self._table.read_if_any().drop("bucket")
+
+    def merge(self, changes: DataFrame, combine: Merge) -> None:
+        """Rewrite the buckets that the changes fall in; see :meth:`StoredTable.merge`.
+
+        Raises:
+            ValueError: If the table has another number of buckets, where keys would not meet.
+        """
+        if stamps := set(self._table.stamps()) - {self._layout}:
+            raise ValueError(f"{self._table.name} has {stamps.pop()}, not {self._layout}")
+        self._table.merge(changes.withColumn("bucket", self._bucket), combine)
+        self._table.stamp(self._layout)
+
+
+def upsert_by(*keys: str) -> Merge:
+    """The merge in which changed rows replace stored rows with equal keys, nulls being equal."""
+
+    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
+        kept = stored.alias("stored").join(changed.alias("changed"), same_key, "left_anti")
+        return kept.unionByName(changed)
+
+    return combine
