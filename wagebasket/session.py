@@ -25,6 +25,11 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start from."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set SQL options for the length of a block, then put the earlier values back."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wagebasket.session import session_options
+from wagebasket.session import session_options, shuffle_partitions
 from wagebasket.settings import DEFAULTS, Settings
 from wagebasket.sources.readers import Location, Sources, stream_source
 from wagebasket.sources.schemas import SOURCES, Schema, conform
@@ -88,8 +88,8 @@ class Feed(ABC):
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
     def _store_once_computed(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark 4.1 fails to cache the batch of a sort-based aggregate unless its columns are renewed.
-        batch = batch.toDF(*batch.columns).persist()
+        # Spark 4.1 cannot cache a batch that carries a sort order; coalescing drops it unshuffled.
+        batch = batch.coalesce(shuffle_partitions(batch.sparkSession)).persist()
         try:
             self.store(batch, batch_id)
         finally:
