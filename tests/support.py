@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -31,6 +32,11 @@ def rows(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Spark never gives a rewritten file its old name."""
+    return set(folder.rglob("*.parquet"))
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance=1e-12) -> None:
     """Rows are equal in any order, repeats included; floats within a relative tolerance."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

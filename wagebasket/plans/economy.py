@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagebasket.operators import gdp, questions
 from wagebasket.operators.series import year_span
 from wagebasket.plans.inputs import Inputs, as_report
+from wagebasket.plans.store import StudyStore
 from wagebasket.settings import DEFAULTS, Settings
 from wagebasket.sources.readers import Location
 from wagebasket.sources.workspace import checkpoint
@@ -25,25 +26,25 @@ def european_gdp_per_head(
 
 
 def gdp_wage_price_growth(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Question 5: the home country's GDP growth beside wage and food price growth that year."""
-    home_growth, levels = _home_growth_and_levels(Inputs(spark, location, settings))
+    home_growth, levels = _home_growth_and_levels(spark, location, settings)
     return as_report(questions.gdp_wage_price_growth(home_growth, levels))
 
 
 def gdp_lagged_effect(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """GDP growth beside wage and price growth of the same and of the following year."""
-    return as_report(_lagged_effect(Inputs(spark, location, settings)))
+    return as_report(_lagged_effect(spark, location, settings))
 
 
 def gdp_correlation(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How strongly wage and price growth move with GDP growth, at once and a year later."""
-    return gdp.lagged_correlation(_lagged_effect(Inputs(spark, location, settings)))
+    return gdp.lagged_correlation(_lagged_effect(spark, location, settings))
 
 
 def category_gdp_correlation(
@@ -62,13 +63,22 @@ def gdp_effect_models(
     return gdp.wage_response_models(inputs.annual_wages(), inputs.home_economy())
 
 
-def _home_growth_and_levels(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    # The levels also give the span of years; keeping them saves a second scan of both sources.
-    levels = checkpoint(inputs.series().national_levels())
-    growth = gdp.gdp_growth(inputs.macro_panel(year_span(levels)))
-    return gdp.of_country(growth, inputs.settings.home_country), levels
+def _home_growth_and_levels(
+    spark: SparkSession, location: Location | StudyStore, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    if isinstance(location, StudyStore):
+        levels, indicators = location.series().national_levels(), location.indicators()
+    else:
+        inputs = Inputs(spark, location, settings)
+        inputs.open_all()
+        # The levels also give the span of years; keeping them saves a second scan of both sources.
+        levels = checkpoint(inputs.series().national_levels())
+        indicators = inputs.macro_panel(year_span(levels))
+    return gdp.of_country(gdp.gdp_growth(indicators), settings.home_country), levels
 
 
-def _lagged_effect(inputs: Inputs) -> DataFrame:
-    home_growth, levels = _home_growth_and_levels(inputs)
+def _lagged_effect(
+    spark: SparkSession, location: Location | StudyStore, settings: Settings
+) -> DataFrame:
+    home_growth, levels = _home_growth_and_levels(spark, location, settings)
     return gdp.lagged_effect(home_growth, questions.national_growth(levels))

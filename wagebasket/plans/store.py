@@ -3,6 +3,7 @@
 import uuid
 from datetime import datetime
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +28,18 @@ CONTROL_COLUMNS = {
     "gdp_wage_price_growth": "gdp_growth_pct",
 }
 
+_OUTDATED = "outdated"
+
 
 class UnfinishedBuildError(RuntimeError):
-    """The two tables come from different builds."""
+    """A table is missing, half written, or was left behind by a rebuild that stopped."""
 
 
 class StudyStore:
     """The primary table of wages and prices, and the secondary table of country indicators.
 
     Each name is a path or a catalog name. A table without one gets a fresh path in the shared
-    folder.
+    folder. Reading a table that a stopped run left unfinished raises :class:`UnfinishedBuildError`.
     """
 
     def __init__(
@@ -49,28 +52,33 @@ class StudyStore:
 
     def replace_primary(self, inputs: Inputs) -> None:
         """Store every industry's annual wage beside every food's annual price."""
-        self.primary.replace(inputs.series().panel())
+        panel = inputs.series().panel()
+        self._outdate_secondary()
+        self.primary.replace(panel)
 
     def replace_secondary(self, inputs: Inputs, span: DataFrame | None = None) -> None:
         """Store the country indicators of a span of years, by default the primary table's."""
-        if span is None:
-            span = year_span(self.primary.read())
-        self.secondary.replace(inputs.macro_panel(span))
+        self.secondary.replace(inputs.macro_panel(self.span() if span is None else span))
 
     def rebuild(self, inputs: Inputs, build_id: str | None = None) -> None:
         """Replace the primary table, then the secondary table from it.
 
-        All sources are checked before anything is written. Each finished table is stamped with
-        the build's id, so after a stop the same call completes the build without redoing the
-        table that was finished. Without an id, both tables are always replaced.
+        All sources are checked before anything is written. After a stop, the same call finishes
+        the work. If it has the same ``build_id``, it keeps a primary table that was finished.
         """
-        build_id = build_id or uuid.uuid4().hex
+        stamp = f"build-{quote(build_id or uuid.uuid4().hex, safe='')}"
         inputs.open_all()
-        if build_id not in self.primary.stamps():
+        if stamp not in self.primary.stamps():
             self.replace_primary(inputs)
-            self.primary.stamp(build_id)
+            self.primary.stamp(stamp)
+        self.replace_secondary(inputs)
+
+    def refresh(self, inputs: Inputs, loaded_since: datetime) -> list[int]:
+        """Run :meth:`refresh_primary`, then fit the secondary table to the new span of years."""
+        inputs.open_all()
+        years = self.refresh_primary(inputs, loaded_since)
         self.replace_secondary(inputs)
-        self.secondary.stamp(build_id)
+        return years
 
     def refresh_primary(self, inputs: Inputs, loaded_since: datetime) -> list[int]:
         """Recompute the years that rows loaded since a given time fall in, and return them.
@@ -79,6 +87,7 @@ class StudyStore:
         that has only now become comparable appears whole, and repeating a refresh, or one that
         was cut short, is harmless.
         """
+        primary = _finished(self.primary)
         reports, quotes = inputs.wage_reports(), inputs.national_quotes()
         is_new = F.col("loaded_at") >= wall_clock(loaded_since)
         news = _series(inputs, reports.where(is_new), quotes.where(is_new))
@@ -87,23 +96,32 @@ class StudyStore:
         if years:
             reports = reports.where(F.col("year").isin(years))
             quotes = observations.dated_in(quotes, years)
-            self.primary.replace_partitions(_series(inputs, reports, quotes).panel())
+            self._outdate_secondary()
+            primary.replace_partitions(_series(inputs, reports, quotes).panel())
         return years
 
-    def answers(self, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-        """The five answers from the stored tables, each in its order of presentation.
+    def span(self) -> DataFrame:
+        """One row with the first and the last year of the primary table."""
+        years = F.lit(_finished(self.primary).partitions()).cast("array<int>")
+        return year_span(self.primary.spark.tvf.explode(years).toDF("year"))
 
-        Raises:
-            UnfinishedBuildError: If a rebuild stopped before it had replaced both tables.
-        """
-        if self.primary.stamps() != self.secondary.stamps():
-            raise UnfinishedBuildError(
-                f"{self.primary.name} and {self.secondary.name} differ in age; rebuild them"
-            )
-        panel = self.primary.read()
-        series = annual.AnnualSeries.from_panel(panel).keeping_wages().keeping_prices()
+    def series(self) -> annual.AnnualSeries:
+        """The annual wages and prices that the primary table holds."""
+        return annual.AnnualSeries.from_panel(_finished(self.primary).read())
+
+    def indicators(self) -> DataFrame:
+        """The rows of the secondary table."""
+        return _finished(self.secondary).read()
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Both tables by the names of the jobs that store them."""
+        return {"wage_price_panel": _finished(self.primary).read(), "macro_panel": self.indicators()}
+
+    def answers(self, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+        """The five answers, each in its order of presentation, from one reading of the series."""
+        home_growth = gdp.of_country(gdp.gdp_growth(self.indicators()), settings.home_country)
+        series = self.series().keeping_wages().keeping_prices()
         levels = series.national_levels()
-        home_growth = gdp.of_country(gdp.gdp_growth(self.secondary.read()), settings.home_country)
         return {
             "wage_trend": questions.wage_trend(series),
             "purchasing_power": questions.purchasing_power(series, settings.basket_terms),
@@ -112,9 +130,9 @@ class StudyStore:
             "gdp_wage_price_growth": questions.gdp_wage_price_growth(home_growth, levels),
         }
 
-    def tables(self) -> dict[str, DataFrame]:
-        """Both tables as they are stored now."""
-        return {"wage_price_panel": self.primary.read(), "macro_panel": self.secondary.read()}
+    def _outdate_secondary(self) -> None:
+        if self.secondary.exists():
+            self.secondary.stamp(_OUTDATED)
 
 
 def control_totals(outputs: dict[str, DataFrame]) -> DataFrame:
@@ -138,3 +156,9 @@ def _series(inputs: Inputs, reports: DataFrame, quotes: DataFrame) -> annual.Ann
         annual.annual_wages(reports, inputs.industries),
         annual.annual_prices(quotes, inputs.categories),
     )
+
+
+def _finished(table: StoredTable) -> StoredTable:
+    if not table.is_complete() or _OUTDATED in table.stamps():
+        raise UnfinishedBuildError(f"{table.name} is missing or out of date; rebuild the study")
+    return table

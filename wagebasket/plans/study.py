@@ -4,8 +4,8 @@ The comparable years are those with both wage reports of a listed industry and n
 a listed food. Every mean and percentage is rounded to two places before it is used further, and a
 change is measured against a series' previous row, also across missing years.
 
-These jobs work straight from the sources. :mod:`wagebasket.plans.stored` answers the same
-questions from the stored tables.
+Jobs on the comparable years take either the location of the sources or a
+:class:`~wagebasket.plans.store.StudyStore`, and give the same rows from its primary table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wagebasket.functions import labels
 from wagebasket.operators import annual, questions
 from wagebasket.plans.inputs import Inputs, as_report
+from wagebasket.plans.store import StudyStore
 from wagebasket.settings import DEFAULTS, Settings
 from wagebasket.sources.readers import Location
 
@@ -33,89 +34,102 @@ def annual_prices(
 
 
 def comparable_period(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The first and the last year that have both wages and prices; nulls if there is none."""
-    return Inputs(spark, location, settings).series().span()
+    return _series(spark, location, settings).span()
 
 
 def national_wage(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The wage level of each comparable year, with every industry weighing the same."""
-    series = Inputs(spark, location, settings).series()
+    series = _series(spark, location, settings)
     return as_report(annual.national_wage(series.comparable_wages()))
 
 
 def national_price(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The food price level of each comparable year, with every food weighing the same."""
-    series = Inputs(spark, location, settings).series()
+    series = _series(spark, location, settings)
     return as_report(annual.national_price(series.comparable_prices()))
 
 
-def wage_trend(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
+def wage_trend(
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Question 1: each industry's yearly wage change, labelled fall, no change or rise."""
-    return as_report(questions.wage_trend(Inputs(spark, location, settings).series()))
+    return as_report(questions.wage_trend(_series(spark, location, settings)))
 
 
 def wage_declines(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The industries and years in which the average wage fell."""
-    changes = questions.labelled_wage_changes(Inputs(spark, location, settings).series())
+    changes = questions.labelled_wage_changes(_series(spark, location, settings))
     return as_report(changes.where(F.col("trend") == labels.FALL))
 
 
 def basket_prices(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Annual prices of milk and bread in every comparable year, found by words in their names."""
-    prices = Inputs(spark, location, settings).series().comparable_prices()
+    prices = _series(spark, location, settings).comparable_prices()
     return as_report(questions.basket_prices(prices, settings.basket_terms))
 
 
 def purchasing_power(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Question 2: the milk and bread that the national wage bought in the first and last year."""
-    series = Inputs(spark, location, settings).series().keeping_prices()
+    series = _series(spark, location, settings).keeping_prices()
     return as_report(questions.purchasing_power(series, settings.basket_terms))
 
 
 def price_changes(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each food's annual price with its percent change on the previous comparable year."""
-    return as_report(questions.price_changes(Inputs(spark, location, settings).series()))
+    return as_report(questions.price_changes(_series(spark, location, settings)))
 
 
 def price_growth_ranking(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Question 3: all foods ordered by their mean yearly price change, the slowest first."""
-    return as_report(questions.price_growth_ranking(Inputs(spark, location, settings).series()))
+    return as_report(questions.price_growth_ranking(_series(spark, location, settings)))
 
 
 def slowest_category(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS, count: int = 1
+    spark: SparkSession,
+    location: Location | StudyStore,
+    settings: Settings = DEFAULTS,
+    count: int = 1,
 ) -> DataFrame:
     """The food whose price grew most slowly; ties go by name."""
-    ranking = questions.price_growth_ranking(Inputs(spark, location, settings).series())
+    ranking = questions.price_growth_ranking(_series(spark, location, settings))
     return as_report(ranking.limit(count))
 
 
 def price_wage_gap(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Question 4: national price growth minus wage growth, flagged where it is marked."""
-    levels = Inputs(spark, location, settings).series().national_levels()
+    levels = _series(spark, location, settings).national_levels()
     return as_report(questions.price_wage_gap(levels, settings.gap_threshold))
 
 
 def significant_gap_years(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Only the years in which food prices outgrew wages by more than the threshold."""
     return price_wage_gap(spark, location, settings).where(F.col("significant_gap") == labels.GAP)
+
+
+def _series(
+    spark: SparkSession, location: Location | StudyStore, settings: Settings
+) -> annual.AnnualSeries:
+    if isinstance(location, StudyStore):
+        return location.series()
+    return Inputs(spark, location, settings).series()

@@ -15,7 +15,7 @@ from wagebasket.sources.schemas import Schema, conform, ddl
 # Spark's readers skip names that start with an underscore.
 _STAMPS = "_stamps"
 _STAGED = "_staged"
-_WRITTEN = "_SUCCESS"
+_COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -31,8 +31,8 @@ class StoredTable:
 
     Attributes:
         name: A path if it holds a slash, otherwise a name in the session's catalog.
-        partition_by: The column by which the table is split into folders. Only tables that have
-            one can be changed in part.
+        partition_by: An integer column without nulls that splits the table into folders. Only
+            tables that have one can be changed in part.
     """
 
     spark: SparkSession
@@ -45,6 +45,15 @@ class StoredTable:
             return self._folder().exists()
         return self.spark.catalog.tableExists(self.name)
 
+    def is_complete(self) -> bool:
+        """Whether the table exists and its last :meth:`replace` ran to the end."""
+        return self.exists() and (self._folder() / _COMPLETE).exists()
+
+    def partitions(self) -> list[int]:
+        """The values of the partition column, from the folder names and without a scan."""
+        entries = (name.partition("=") for name in self._folder().names())
+        return sorted(int(value) for column, _, value in entries if column == self.partition_by)
+
     def read(self) -> DataFrame:
         """The rows as they are stored now. Fails if the table was never written."""
         if is_path(self.name):
@@ -56,7 +65,7 @@ class StoredTable:
         """The stored rows, or none if the table was never written."""
         return self.read() if self.exists() else self._no_rows()
 
-    def read_partitions(self, values: Sequence) -> DataFrame:
+    def read_partitions(self, values: Sequence[int]) -> DataFrame:
         """The stored rows of some partitions."""
         return self.read().where(F.col(self.partition_by).isin(list(values)))
 
@@ -74,6 +83,7 @@ class StoredTable:
             writer.option("partitionOverwriteMode", "static").save(self.name)
         else:
             writer.saveAsTable(self.name)
+        self._folder().touch(_COMPLETE)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, and leave the others untouched."""
@@ -90,7 +100,7 @@ class StoredTable:
                 in_table_order = rows.select(*self.spark.table(self.name).columns)
                 in_table_order.write.insertInto(self.name, overwrite=True)
 
-    def merge(self, changes: DataFrame, combine: Merge) -> list:
+    def merge(self, changes: DataFrame, combine: Merge) -> list[int]:
         """Rewrite the partitions that the changes fall in, and return their partition values.
 
         The merged partitions are staged in full before they replace the stored ones. If a run
@@ -110,9 +120,10 @@ class StoredTable:
         if touched:
             stage = self._folder() / _STAGED / uuid.uuid4().hex
             combine(self.read_partitions(touched), changes).write.parquet(stage.path)
+            stage.touch(_COMPLETE)
             self._publish(stage)
             # The marker goes first, so that a half-removed stage never passes for a whole one.
-            (stage / _WRITTEN).delete()
+            (stage / _COMPLETE).delete()
             stage.delete()
         return touched
 
@@ -146,7 +157,7 @@ class StoredTable:
     def _finish_interrupted_merges(self) -> None:
         staged = self._folder() / _STAGED
         for stage in (staged / name for name in staged.names()):
-            if (stage / _WRITTEN).exists() and not (stage / _PUBLISHED).exists():
+            if (stage / _COMPLETE).exists() and not (stage / _PUBLISHED).exists():
                 self._publish(stage)
                 stage.touch(_PUBLISHED)
 

@@ -19,7 +19,6 @@ _MONEY = exact.MONEY.simpleString()
 _QUOTE = {"price_id": "bigint", "date_from": "date", CATEGORY: "string", "value": _MONEY}
 _ALERT = {**_QUOTE, "prev_avg_price": _MONEY, "rise_pct": "decimal(38,2)", "batch": "bigint"}
 _BASELINE = {"year": "int", CATEGORY: "string", "prev_avg_price": _MONEY}
-_COMPLETE = "complete"
 
 
 class PriceAlerts(Feed):
@@ -47,7 +46,7 @@ class PriceAlerts(Feed):
         self.alerts = self._table("alerts", _ALERT, partition_by="batch")
 
     def start(self, streams: Mapping[str, DataFrame], interval: str | None = None) -> StreamingQuery:
-        if _COMPLETE not in self.baseline.stamps():
+        if not self.baseline.is_complete():
             self.renew_baseline()
         return super().start(streams, interval)
 
@@ -57,7 +56,6 @@ class PriceAlerts(Feed):
         prices = annual_prices(quotes, self.static.categories).where(F.col("avg_price") > 0)
         shifted = prices.withColumns({"year": F.col("year") + 1, "prev_avg_price": F.col("avg_price")})
         self.baseline.replace(shifted.hint("rebalance", "year"))
-        self.baseline.stamp(_COMPLETE)
 
     def changes(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         quotes = observations.national(observations.dated_quotes(streams["prices"]))
