@@ -32,6 +32,10 @@ def rows(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files below a folder. Spark never gives a rewritten file its old name."""
     return set(folder.rglob("*.parquet"))

@@ -70,8 +70,8 @@ def test_adjustment_recovers_a_moving_season_easter_and_spikes(spark):
     season = np.exp(np.linspace(0.05, 0.15, 240) * np.sin(2 * np.pi * time / 12))
     holiday = np.ones(240)
     for year in range(20):
-        days = pd.date_range(end=easter(2000 + year), periods=11)[:-1]
-        holiday[12 * year + np.array([2, 3])] = np.exp(0.1 * np.bincount(days.month, None, 5)[3:] / 10)
+        for day in pd.date_range(end=easter(2000 + year), periods=11)[:-1]:
+            holiday[12 * year + day.month - 1] *= np.exp(0.01)
     spikes = np.ones(240)
     spikes[[30, 100, 239]] = [10, 0.1, 1.5]
     foods = series(spark, eggs=smooth * season * holiday * spikes, flour=smooth * season)
@@ -128,7 +128,8 @@ def test_forecast_does_not_see_the_year_it_is_tested_on(spark, tmp_path):
         prices = [quote(date(2020 + m // 12, m % 12 + 1, 3), "F", 20 + m % 5) for m in range(36)]
         prices.append(quote(date(2023, 2, 1), "F", last_price))
         folder = datasets.write(tmp_path / name, prices=prices, categories=[food("F")])
-        return [row.forecast_price for row in sorted(models.price_forecast(spark, folder).collect())]
+        result = models.price_forecast(spark, folder).orderBy("month_start")
+        return [row.forecast_price for row in result.collect()]
 
     cheap = forecasts("cheap", 1)
     assert len(cheap) == 12

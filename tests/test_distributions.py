@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, rows, select
 from wagebasket.columns import CATEGORY, INDUSTRY
 from wagebasket.operators import bootstrap, inequality, medians
 from wagebasket.plans import models, prices, wages
+from wagebasket.sources.readers import Sources
 
 
 def huber_by_bisection(values: np.ndarray) -> tuple[int, float, float]:
@@ -55,8 +56,8 @@ def test_huber_means_are_the_same_for_whole_and_banded_groups(observations, grou
 def test_every_row_gets_the_median_of_its_groups_positive_values(observations, groups, hot_rows):
     result = medians.with_median(observations, ["name"], hot_rows)
     expected = [
-        (name, float(100 * np.median(values[values > 0])) if values.max() > 0 else None, len(values))
-        for name, values in groups.items()
+        (name, float(100 * np.median(group[group > 0])) if group.max() > 0 else None, len(group))
+        for name, group in groups.items()
     ]
     assert_same_rows(rows(result.groupBy("name", "median_cents").count()), expected)
 
@@ -72,6 +73,17 @@ def test_robust_annual_prices(spark, request, dataset):
     assert_same_rows(rows(prices.robust_annual_prices(spark, folder)), expected, 1e-10)
 
 
+@pytest.mark.parametrize("dataset", ["medium", "messy"])
+def test_core_food_inflation(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    steps = select(folder, "SELECT year, round(10000 * rise / before) AS bp FROM positive_steps")
+    expected = [
+        (int(year), *huber_by_bisection(changes.to_numpy() / 100))
+        for year, changes in steps.groupby("year").bp
+    ]
+    assert_same_rows(rows(prices.core_food_inflation(spark, folder)), expected, 1e-10)
+
+
 @pytest.mark.parametrize("band_width", [1, 1000, 10**9])
 def test_gini_equals_the_mean_difference_over_all_pairs(observations, groups, band_width):
     result = inequality.gini(observations.where("value > 0"), ["name"], band_width)
@@ -91,11 +103,11 @@ def stands_near(values: np.ndarray, estimate: float, quantile: float, tolerance:
 @pytest.mark.parametrize("dataset", ["medium", "messy"])
 def test_price_quantiles_stand_near_their_ranks(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
-    quotes = select(folder, "SELECT * FROM quotes WHERE cents > 0").groupby(["year", CATEGORY]).cents
+    quotes = select(folder, "SELECT * FROM quotes WHERE cents > 0").groupby(["year", CATEGORY])
     result = prices.approx_price_quantiles(spark, folder).collect()
     assert len(result) == quotes.ngroups
     for year, code, count, *estimates in result:
-        values = quotes.get_group((year, code)).to_numpy() / 100
+        values = quotes.get_group((year, code)).cents.to_numpy() / 100
         assert count == len(values)
         assert estimates == sorted(estimates)
         for estimate, quantile in zip(estimates, (0.1, 0.5, 0.9), strict=True):
@@ -160,7 +172,7 @@ def test_resampling_across_bands_has_the_spread_of_a_plain_bootstrap(observation
 
 
 def test_bootstrap_does_not_depend_on_partitioning(spark, messy):
-    tables = {name: spark.read.parquet(f"{messy}/{name}.parquet") for name in ("payroll", "industries")}
+    tables = Sources(spark, messy).open("payroll", "industries")
     shuffled = {name: table.repartition(5) for name, table in tables.items()}
     first, second = (rows(models.wage_change_bootstrap(spark, t)) for t in (tables, shuffled))
     assert first

@@ -88,4 +88,5 @@ def test_nulls_and_zero_divisors_give_null(spark, ansi):
         frame = frame.withColumn("unknown", F.when(F.col("one") < 0, F.col("one")))
         ratios = frame.select(exact.ratio("one", "zero"), exact.percent_change("unknown", "one"))
         assert ratios.first() == (None, None)
-        assert frame.agg(exact.mean("unknown"), exact.unrounded_mean("unknown")).first() == (None, None)
+        means = frame.agg(exact.mean("unknown"), exact.unrounded_mean("unknown"))
+        assert means.first() == (None, None)

@@ -12,12 +12,7 @@ from wagebasket.plans import models
 
 
 def true_paths(folder: str) -> pd.DataFrame:
-    changes = select(
-        folder,
-        """SELECT food_category_code, n.year, ln(n.price / o.price) AS change
-           FROM yearly_prices n JOIN yearly_prices o USING (food_category_code)
-           WHERE o.year = n.year - 1 AND n.price > 0 AND o.price > 0""",
-    )
+    changes = select(folder, "SELECT *, ln((before + rise) / before) AS change FROM positive_steps")
     return changes.pivot(index=CATEGORY, columns="year", values="change").dropna(thresh=5).fillna(0)
 
 

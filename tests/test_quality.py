@@ -25,7 +25,8 @@ def edit_distance(a: str, b: str) -> int:
     for row, letter in enumerate(a, 1):
         above, costs = costs, [row]
         for column, other in enumerate(b):
-            costs.append(min(above[column] + (letter != other), above[column + 1] + 1, costs[-1] + 1))
+            replaced = above[column] + (letter != other)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 

@@ -101,8 +101,8 @@ def test_price_alerts(spark, messy, tmp_path):
     for row in NATIONAL:
         value, before = row["value"], annual.get((row["date_from"].year - 1, row["category_code"]))
         if value and before and 0 < 5 * before < 4 * value:
-            rise = rounded(100 * (value - before) / before)
-            expected.add((row["price_id"], row["date_from"], row["category_code"], value, before, rise))
+            alert = (row["price_id"], row["date_from"], row["category_code"], value, before)
+            expected.add((*alert, rounded(100 * (value - before) / before)))
     assert_same_rows(rows(feed.result()), expected)
 
 

@@ -18,7 +18,8 @@ BREAD, MILK = "Chléb konzumní kmínový", "Mléko polotučné pasterované"
 
 
 def test_annual_means_skip_nulls_and_round_a_tie_away_from_zero(spark, worked):
-    wages, prices = rows(study.annual_wages(spark, worked)), rows(study.annual_prices(spark, worked))
+    wages = rows(study.annual_wages(spark, worked))
+    prices = rows(study.annual_prices(spark, worked))
     assert (len(wages), len(prices)) == (13, 17)
     assert {(2006, "A", "Zemědělství", 10000.67), (2007, "C", "Doprava", None)} <= set(wages)
     assert (2006, "bread", BREAD, 1.0, "kg", 16.01) in prices

@@ -39,7 +39,7 @@ def ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -
     )
 
     # Cutting the quotient off after one spare digit leaves a division without remainder.
-    shift = 10 ** (places + 1)
+    shift = F.lit(Decimal(10 ** (places + 1)))
     shifted = numerator * shift
     cut = F.try_divide(shifted - F.try_mod(shifted, denominator), denominator * shift)
 
@@ -76,12 +76,16 @@ def affordable_quantity(wage: Column | str, price: Column | str) -> Column:
     return ratio(wage, price, places=0).cast("long")
 
 
+def unrounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """Quotient as a double, for figures that go on into a model."""
+    return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
+
+
 def unrounded_mean(amount: Column | str) -> Column:
     """Aggregate: mean as a double. The sum is exact, so row order cannot change the result."""
-    return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
+    return unrounded_ratio(F.sum(amount), F.count(amount))
 
 
 def unrounded_change(new: Column | str, old: Column | str) -> Column:
     """Change from ``old`` to ``new`` in percent of ``old``, as a double."""
-    new, old = _column(new), _column(old)
-    return F.try_divide((new - old).cast("double") * 100, old.cast("double"))
+    return unrounded_ratio((_column(new) - _column(old)) * 100, old)

@@ -90,15 +90,14 @@ def industry_food_gaps(series: AnnualSeries, threshold: float) -> DataFrame:
         growth(series.wages, INDUSTRY, "avg_wages", "wage_growth_pct"),
         ["year"],
     )
+    # The rounded rates give the gap to within 0.01, which spares most pairs the exact arithmetic.
+    rough_gap = F.col("price_growth_pct").cast("double") - F.col("wage_growth_pct").cast("double")
     gap = exact.growth_gap("avg_price", "prev_avg_price", "avg_wages", "prev_avg_wages")
-    return pairs.select(
-        "year",
-        INDUSTRY,
-        CATEGORY,
-        "wage_growth_pct",
-        "price_growth_pct",
-        gap.alias("difference_pct"),
-    ).where(F.col("difference_pct") > threshold)
+    return (
+        pairs.withColumn("difference_pct", F.when(rough_gap > threshold - 0.02, gap))
+        .where(F.col("difference_pct") > threshold)
+        .select("year", INDUSTRY, CATEGORY, "wage_growth_pct", "price_growth_pct", "difference_pct")
+    )
 
 
 def regional_purchasing_power(
@@ -209,3 +208,36 @@ def real_wages(series: AnnualSeries) -> DataFrame:
     return with_change(deflated, [INDUSTRY], "real_wage", "real_change_pct").select(
         "year", INDUSTRY, "avg_wages", "real_wage", "real_change_pct"
     )
+
+
+def national_packs(series: AnnualSeries) -> DataFrame:
+    """Packs of each food that the national wage buys in each comparable year."""
+    packs = exact.affordable_quantity("avg_national_wage", "avg_price").alias("quantity_affordable")
+    priced = join_per_period(series.prices, national_wage(series.wages))
+    return priced.select("year", CATEGORY, packs)
+
+
+def deepest_setbacks(packs: DataFrame) -> DataFrame:
+    """Each food's deepest fall in :func:`national_packs` from an earlier peak, and its recovery.
+
+    Of equally deep falls the first counts. ``recovery_year`` is null until the peak is regained.
+    """
+    quantity, years = F.col("quantity_affordable"), history([CATEGORY])
+    peak_year = F.when(quantity == F.col("peak"), F.col("year"))
+    from_here_on = years.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    setback = F.struct("setback_pct", F.col("year").alias("low_year"), "peak_year", "recovery_year")
+    return (
+        packs.where(quantity > 0)
+        .withColumn("peak", F.max(quantity).over(years))
+        .withColumns(
+            {
+                "peak_year": F.max(peak_year).over(years),
+                "recovery_year": F.min(peak_year).over(from_here_on),
+                "setback_pct": exact.percent_change(quantity, "peak"),
+            }
+        )
+        .where(quantity < F.col("peak"))
+        .groupBy(CATEGORY)
+        .agg(F.min(setback).alias("deepest"))
+        .select(CATEGORY, "deepest.*")
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.columns import INDUSTRY, REGION
-from wagebasket.operators.joins import join_per_period
+from wagebasket.operators.joins import join_measured, join_per_period
 from wagebasket.operators.observations import is_measure
 from wagebasket.sources.workspace import checkpoint
 
@@ -65,7 +65,7 @@ def faulty_rows(table: AuditedTable, outcomes: DataFrame) -> DataFrame:
     """A table's faulty rows, whole and with their ``outcome``."""
     faults = outcomes.where((F.col("table_name") == table.name) & F.col("outcome").isin(*FAULTS))
     in_scope = table.rows.withColumn("cell", table.cell).where(F.col("cell.left_out").isNull())
-    return in_scope.join(faults.select("cell", "outcome"), "cell").drop("cell")
+    return join_measured(in_scope, faults.select("cell", "outcome"), ["cell"]).drop("cell")
 
 
 def _cell(left_out: Column, code: Column, year: Column) -> Column:

@@ -32,6 +32,7 @@ def resampled_means(
 ) -> DataFrame:
     """Each group's ``size``, its ``mean`` value, and an array of its ``resampled`` means."""
     amount = F.col("value").cast("double")
+    counted = F.struct(amount.alias("amount"), "copies")
     bands = checkpoint(
         observations.groupBy(*keys, "value")
         .agg(F.count("*").alias("copies"))
@@ -39,7 +40,7 @@ def resampled_means(
         .agg(
             F.sum("copies").alias("size"),
             F.sum(F.col("value") * F.col("copies")).alias("total"),
-            F.sort_array(F.collect_list(F.struct(amount.alias("amount"), "copies"))).alias("counts"),
+            F.sort_array(F.collect_list(counted)).alias("counts"),
         )
     )
     layouts = bands.groupBy(*keys).agg(
@@ -80,9 +81,10 @@ def wage_change_errors(
 ) -> DataFrame:
     """Each industry's mean wage over that of the year before, with its bootstrap standard error."""
     years = resampled_means(positive(reports), [INDUSTRY, "year"], resamples, seed)
+    years = years.where(F.col("size") >= min_reports)
     factors = F.zip_with("resampled", "prev_resampled", lambda now, before: now / before)
     return (
-        consecutive_years(years.where(F.col("size") >= min_reports), [INDUSTRY], "mean", "resampled")
+        consecutive_years(years, [INDUSTRY], "mean", "resampled")
         .withColumn("wage_factor", F.col("mean") / F.col("prev_mean"))
         .withColumn("factor", F.explode(factors))
         .groupBy(INDUSTRY, "year", "wage_factor")

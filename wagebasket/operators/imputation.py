@@ -19,9 +19,11 @@ from wagebasket.sources.workspace import checkpoint
 def wage_cells(reports: DataFrame, industries: DataFrame, hold_out: bool) -> DataFrame:
     """Wages per industry and quarter. ``hold_out`` hides a fifth, spread over both."""
     usable = observations.quarterly(observations.positive(reports))
-    cells = observations.listed_industries(_cells(usable, [INDUSTRY, "year", "quarter"]), industries)
+    cells = _cells(usable, [INDUSTRY, "year", "quarter"])
     slot = F.ascii(INDUSTRY).cast("long") + F.col("year") + F.col("quarter")
-    return cells.withColumn("is_hidden", F.lit(hold_out) & (slot % 5 == 0))
+    return observations.listed_industries(cells, industries).withColumn(
+        "is_hidden", F.lit(hold_out) & (slot % 5 == 0)
+    )
 
 
 def estimate_wages(cells: DataFrame) -> DataFrame:
@@ -75,7 +77,8 @@ def estimate_regional_prices(cells: DataFrame) -> DataFrame:
     grid = _each_with_all(cells.select("year", CATEGORY).distinct(), regions)
     keys = ["year", CATEGORY, REGION]
     model = grid.join(cells, keys, "left").repartition(CATEGORY)
-    for window, doubt in [(food_year, 0), (Window.partitionBy(CATEGORY, REGION), 1), (food_year, 0)]:
+    food_region = Window.partitionBy(CATEGORY, REGION)
+    for window, doubt in [(food_year, 0), (food_region, 1), (food_year, 0)]:
         model = _add_effect(model, window, F.lit(1), doubt)
     return _estimates(model, keys, "price")
 

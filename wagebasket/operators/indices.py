@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from wagebasket.columns import CATEGORY
 from wagebasket.functions import exact
-from wagebasket.operators.series import history, with_previous
+from wagebasket.operators.joins import join_per_period
+from wagebasket.operators.medians import huber_means
+from wagebasket.operators.series import consecutive_years, history, with_previous
+from wagebasket.sources.workspace import checkpoint
+
+
+def positive_steps(prices: DataFrame) -> DataFrame:
+    """Positive annual prices with a positive ``prev_avg_price`` in the calendar year before."""
+    positive = prices.where(F.col("avg_price") > 0).select("year", CATEGORY, "avg_price")
+    return consecutive_years(positive, [CATEGORY], "avg_price")
 
 
 def compound_growth(prices: DataFrame) -> DataFrame:
@@ -21,13 +30,13 @@ def compound_growth(prices: DataFrame) -> DataFrame:
         )
     )
     years = F.col("last_year") - F.col("first_year")
-    growth = F.col("last_price").cast("double") / F.col("first_price").cast("double")
+    growth = exact.unrounded_ratio("last_price", "first_price")
     return ends.where(years > 0).withColumn("annual_factor", F.pow(growth, 1 / years))
 
 
 def chained_index(prices: DataFrame) -> DataFrame:
-    """Chained Jevons index: each link is the geometric mean change of foods priced in both years."""
-    log_change = F.log(F.col("avg_price").cast("double") / F.col("prev_avg_price").cast("double"))
+    """Chained Jevons index: a link is the geometric mean change of foods priced in both years."""
+    log_change = F.log(exact.unrounded_ratio("avg_price", "prev_avg_price"))
     cohorts = _cohorts(prices.where(F.col("avg_price") > 0), F.avg(log_change).alias("log_link"))
     years = cohorts.groupBy("year").agg(
         F.zeroifnull(_of_matched("foods")).alias("matched_count"),
@@ -72,6 +81,33 @@ def composition_effect(prices: DataFrame) -> DataFrame:
     )
 
 
+def core_inflation(prices: DataFrame) -> DataFrame:
+    """The median and the Huber mean of the foods' changes on the calendar year before."""
+    change = exact.percent_change("avg_price", "prev_avg_price").alias("value")
+    changes = checkpoint(positive_steps(prices).select("year", change))
+    return huber_means(changes, ["year"]).toDF(
+        "year", "category_count", "median_change_pct", "robust_change_pct"
+    )
+
+
+def largest_contributions(prices: DataFrame, count: int) -> DataFrame:
+    """Each year's foods that add the most points, up or down, to the growth of the mean price."""
+    steps = checkpoint(positive_steps(prices))
+    bases = steps.groupBy("year").agg(F.sum("prev_avg_price").alias("base"))
+    rise = F.col("avg_price") - F.col("prev_avg_price")
+    largest_first = Window.partitionBy("year").orderBy(F.abs(rise).desc(), CATEGORY)
+    largest = steps.withColumn("contribution_rank", F.row_number().over(largest_first)).where(
+        F.col("contribution_rank") <= count
+    )
+    return join_per_period(largest, bases).select(
+        "year",
+        "contribution_rank",
+        CATEGORY,
+        exact.percent_change("avg_price", "prev_avg_price").alias("yoy_change_pct"),
+        exact.ratio(100 * rise, "base", places=4).alias("contribution_points"),
+    )
+
+
 def _cohorts(prices: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate each year's foods by the year in which they last appeared.
 

@@ -1,7 +1,7 @@
-"""Joins on keys that have few values, above all years.
+"""Joins that keep a large table spread out when few keys hold most of its rows.
 
-A study spans a few dozen years, so shuffling a large table by year would leave all but a few
-tasks idle. These joins keep the large side spread out and take the other side to it.
+A study spans a few dozen years and one food can hold a third of all quotes, so a plain shuffle by
+either key would leave most tasks idle.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,8 @@ from wagebasket.session import shuffle_partitions
 from wagebasket.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 256
+SALTED_KEYS = 10_000
+ROWS_PER_SALT = 100_000
 
 
 def join_per_period(
@@ -24,8 +25,11 @@ def join_per_period(
 
 
 def in_years_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """Rows whose year also occurs in another frame."""
-    return join_per_period(rows, other.select("year").distinct(), how="left_semi")
+    """Rows whose year also occurs in another frame.
+
+    Spark would push a semi join down to the scan, which then has to wait for the other frame.
+    """
+    return join_per_period(rows, other.select("year").distinct())
 
 
 def join_measured(
@@ -37,16 +41,38 @@ def join_measured(
 ) -> DataFrame:
     """Inner or left-sided join with a lookup that is usually small, but has no fixed bound.
 
-    The lookup is computed and measured first. Within ``broadcast_bytes`` it is broadcast. Beyond
-    that, the rows of each key are dealt out over salted keys that all get a copy of the lookup.
+    The lookup is computed and measured first. Within ``broadcast_bytes`` it is broadcast; beyond
+    that, :func:`join_salted` takes over.
     """
     lookup = checkpoint(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
-    dealt = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), SALTS))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(copies, [*on, "salt"], how).drop("salt")
+    return join_salted(rows, lookup, on, how)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Inner or left-sided shuffle join that deals the rows of hot keys out over several tasks.
+
+    A first pass counts the rows per key, and only the lookup rows of hot keys are copied. At most
+    ``SALTED_KEYS`` counts are broadcast; any further key holds too small a share to matter.
+    """
+    on = list(on)
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(shuffle_partitions(rows)))
+    hottest = rows.groupBy(*on).count().where(salts > 1).orderBy(F.desc("count")).limit(SALTED_KEYS)
+    hot_keys = F.broadcast(checkpoint(hottest.select(*on, salts.alias("salts"))))
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = rows.join(hot_keys, on, "left").withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = lookup.join(hot_keys, on, "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return dealt.join(copied, [*on, "salt"], how).drop("salt", "salts")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -54,4 +80,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by the bytes they read and would merge these partitions.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)

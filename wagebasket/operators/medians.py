@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from wagebasket.operators.joins import join_measured
 from wagebasket.sources.workspace import checkpoint
 
-HOT_GROUP_ROWS = 1_000_000
-BAND_CENTS = 100_000
+HOT_GROUP_ROWS = 200_000
+BAND_CENTS = 10_000
 
 
 def with_median(
@@ -31,11 +31,10 @@ def with_median(
     rows = _in_cents(observations).withColumn("weight", F.when(F.col("value") > 0, 1))
     ordinary, hot = _split_off_hot_groups(rows, keys, hot_rows)
     columns = [*observations.columns, "cents", "median_cents"]
-    result = _with_median(_WholeGroups(keys), ordinary).select(*columns)
+    result = _WholeGroups(keys).with_median(ordinary, "cents").select(*columns)
     if hot is None:
         return result
-    medians = _with_median(_BandedGroups(keys), _histogram(hot, keys))
-    medians = medians.select(*keys, "median_cents").distinct()
+    medians = _BandedGroups(keys).medians(_histogram(hot, keys), "cents")
     return result.union(join_measured(hot, medians, keys).select(*columns))
 
 
@@ -57,51 +56,65 @@ def huber_means(
 
 @dataclass(frozen=True)
 class _WholeGroups:
-    """Figures of groups that one task can sort."""
+    """Figures of groups of weighted points that one task can sort."""
 
     keys: Sequence[str]
 
-    def with_totals(self, points: DataFrame, **aggregates: Column) -> DataFrame:
-        group = Window.partitionBy(*self.keys)
-        return points.withColumns({name: total.over(group) for name, total in aggregates.items()})
-
     def with_running_sums(self, points: DataFrame, order: str, **terms: Column) -> DataFrame:
-        so_far = Window.partitionBy(*self.keys).orderBy(order)
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return points.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+        """Add each term's sum up to the point, and as ``<term>_total`` over the whole group."""
+        ordered = Window.partitionBy(*self.keys).orderBy(order)
+        frames = {
+            "": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+            "_total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+        }
+        return points.withColumns(
+            {name + end: F.sum(terms[name]).over(frames[end]) for name in terms for end in frames}
+        )
+
+    def with_median(self, points: DataFrame, of: str) -> DataFrame:
+        group = Window.partitionBy(*self.keys)
+        lower, upper = _middle_values(of)
+        ranked = self.with_running_sums(points, of, position=F.col("weight"))
+        median = (lower.over(group) + upper.over(group)) / 2
+        return ranked.select(*points.columns, median.alias(f"median_{of}"))
 
 
 @dataclass(frozen=True)
 class _BandedGroups:
-    """The same figures, without any task seeing more than one band of a group."""
+    """The same figures, without any task having to sort more than one band of a group."""
 
     keys: Sequence[str]
 
-    def with_totals(self, points: DataFrame, **aggregates: Column) -> DataFrame:
-        points = checkpoint(points)
-        totals = points.groupBy(*self.keys).agg(*_named(aggregates))
-        return join_measured(points, totals, self.keys)
-
     def with_running_sums(self, points: DataFrame, order: str, **terms: Column) -> DataFrame:
         band = [*self.keys, "band"]
-        points = checkpoint(points.withColumn("band", F.floor(F.col(order) / BAND_CENTS)))
-        lower_bands = Window.partitionBy(*self.keys).orderBy("band")
-        lower_bands = lower_bands.rowsBetween(Window.unboundedPreceding, -1)
-        offsets = (
-            points.groupBy(*band)
-            .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-            .select(*band, *(F.sum(name).over(lower_bands).alias(f"{name}_below") for name in terms))
+        points = points.withColumn("band", F.floor(F.col(order) / BAND_CENTS))
+        terms = {name: F.zeroifnull(term) for name, term in terms.items()}
+        bands = points.groupBy(*band).agg(*(F.sum(terms[name]).alias(name) for name in terms))
+        offsets = _WholeGroups(self.keys).with_running_sums(
+            bands, "band", **{f"bands_{name}": F.col(name) for name in terms}
+        )
+        points = _WholeGroups(band).with_running_sums(
+            points.join(offsets.drop(*terms), band), order, **terms
         )
-        within = _WholeGroups(band).with_running_sums(points.join(offsets, band), order, **terms)
-        sums = {name: F.zeroifnull(name) + F.zeroifnull(f"{name}_below") for name in terms}
-        return within.withColumns(sums).drop("band", *(f"{name}_below" for name in terms))
+        for name in terms:
+            lower_bands = F.col(f"bands_{name}") - F.col(f"{name}_total")
+            points = points.withColumns(
+                {name: lower_bands + F.col(name), f"{name}_total": F.col(f"bands_{name}_total")}
+            )
+        return points
 
+    def medians(self, points: DataFrame, of: str) -> DataFrame:
+        lower, upper = _middle_values(of)
+        ranked = self.with_running_sums(points, of, position=F.col("weight"))
+        return ranked.groupBy(*self.keys).agg(((lower + upper) / 2).alias(f"median_{of}"))
 
-_Groups = _WholeGroups | _BandedGroups
+    def with_median(self, points: DataFrame, of: str) -> DataFrame:
+        return join_measured(points, self.medians(points, of), self.keys)
 
 
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+def _middle_values(of: str) -> tuple[Column, Column]:
+    excess = 2 * F.col("position") - F.col("position_total")
+    return F.min(F.when(excess >= 0, F.col(of))), F.min(F.when(excess > 0, F.col(of)))
 
 
 def _in_cents(observations: DataFrame) -> DataFrame:
@@ -109,7 +122,7 @@ def _in_cents(observations: DataFrame) -> DataFrame:
 
 
 def _histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys, "cents").agg(F.sum("weight").alias("weight"))
+    return checkpoint(rows.groupBy(*keys, "cents").agg(F.sum("weight").alias("weight")))
 
 
 def _split_off_hot_groups(
@@ -121,45 +134,29 @@ def _split_off_hot_groups(
     return join_measured(rows, hot, keys, "left_anti"), join_measured(rows, hot, keys, "left_semi")
 
 
-def _with_middle(groups: _Groups, points: DataFrame, of: str, name: str) -> DataFrame:
-    ranked = groups.with_running_sums(points, of, position=F.col("weight"))
-    excess = 2 * F.col("position") - F.col("size")
-    middles = groups.with_totals(
-        ranked,
-        lower=F.min(F.when(excess >= 0, F.col(of))),
-        upper=F.min(F.when(excess > 0, F.col(of))),
-    )
-    middle = (F.col("lower") + F.col("upper")) / 2
-    return middles.withColumn(name, middle).drop("position", "lower", "upper")
-
-
-def _with_median(groups: _Groups, points: DataFrame) -> DataFrame:
-    sized = groups.with_totals(points, size=F.sum("weight"))
-    return _with_middle(groups, sized, "cents", "median_cents")
-
-
-def _huber_means(groups: _Groups, points: DataFrame) -> DataFrame:
-    cents, weight, median = F.col("cents"), F.col("weight"), F.col("median_cents")
-    deviations = _with_median(groups, points).withColumn("deviation", F.abs(cents - median))
-    points = _with_middle(groups, deviations, "deviation", "median_deviation")
+def _huber_means(groups: _WholeGroups | _BandedGroups, points: DataFrame) -> DataFrame:
+    cents, median = F.col("cents"), F.col("median_cents")
+    points = groups.with_median(points, "cents").withColumn("deviation", F.abs(cents - median))
+    points = groups.with_median(points, "deviation")
     clip = 2 * F.col("median_deviation")
 
     # The sum of clipped deviations falls along straight lines that bend at each value minus and
     # plus the clip. Running sums give its height at every bend; the root lies between two bends.
-    side = F.col("side")
-    bends = points.withColumn("side", F.explode(F.lit([1, -1]))).withColumn(
-        "bend", cents - side * clip
-    )
-    bend = F.col("bend")
+    side, bend, weight = F.col("side"), F.col("bend"), F.col("weight")
+    sides = points.withColumn("side", F.explode(F.lit([1, -1])))
     bends = groups.with_running_sums(
-        bends, "bend", slope=side * weight, offset=side * weight * bend
+        sides.withColumn("bend", cents - side * clip),
+        "bend",
+        size=F.when(side == 1, weight),
+        slope=side * weight,
+        offset=side * weight * bend,
     )
-    height = F.col("size") * clip - F.col("slope") * bend + F.col("offset")
+    height = F.col("size_total") * clip - F.col("slope") * bend + F.col("offset")
     left, above = F.max(F.when(height > 0, bend)), F.min(F.when(height > 0, height))
     right, below = F.min(F.when(height <= 0, bend)), F.max(F.when(height <= 0, height))
     root = left + (right - left) * above / (above - below)
     return bends.groupBy(*groups.keys).agg(
-        F.max("size").alias("size"),
+        F.max("size_total").alias("size"),
         (F.max(median) / 100).alias("median"),
         (F.when(F.max(clip) > 0, root).otherwise(F.max(median)) / 100).alias("huber_mean"),
     )

@@ -55,6 +55,27 @@ def inflation(quotes: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def change_frequency(national_quotes: DataFrame, categories: DataFrame) -> DataFrame:
+    """How often each food's price differs from the month before, and by how much when it does."""
+    price, before = F.col("avg_price"), F.col("month_ago")
+    size = F.when(price != before, F.abs(exact.percent_change(price, before)))
+    return (
+        rounded_monthly_prices(national_quotes, categories, [CATEGORY])
+        .withColumn("month", month_number("month_start"))
+        .withColumn("month_ago", periods_ago("avg_price", history([CATEGORY], "month"), 1))
+        .dropna(subset=["month_ago"])
+        .withColumn("size", size)
+        .groupBy(CATEGORY)
+        .agg(
+            F.count("*").alias("month_count"),
+            F.count_if(price > before).alias("rise_count"),
+            F.count_if(price < before).alias("fall_count"),
+            exact.ratio(100 * F.count("size"), F.count("*")).alias("change_frequency_pct"),
+            exact.ratio(F.sum("size"), F.count("size")).alias("mean_change_size_pct"),
+        )
+    )
+
+
 def rolling_stats(quotes: DataFrame, categories: DataFrame, days: int) -> DataFrame:
     """Count, mean, low and high of each food's and region's quotes over the trailing days."""
     daily = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.columns import CATEGORY
 from wagebasket.functions.text import fold
+from wagebasket.operators.joins import join_measured
 from wagebasket.sources.workspace import checkpoint
 
 
@@ -88,4 +89,4 @@ def food_name_variants(categories: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("group_size"), F.min(CATEGORY).alias("first_code"))
         .where(F.col("group_size") > 1)
     )
-    return folded.join(groups, "folded_name").select(CATEGORY, *groups.columns)
+    return join_measured(folded, groups, ["folded_name"]).select(CATEGORY, *groups.columns)

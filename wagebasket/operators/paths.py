@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.columns import CATEGORY
-from wagebasket.operators.series import consecutive_years
+from wagebasket.functions import exact
+from wagebasket.operators.indices import positive_steps
 from wagebasket.sources.workspace import checkpoint
 
 _DISTANCES_PER_STEP = 1_000_000
@@ -17,9 +18,9 @@ _DISTANCES_PER_STEP = 1_000_000
 
 def price_paths(prices: DataFrame, min_changes: int = 5) -> DataFrame:
     """The ``path`` of each food with enough yearly changes; a year without one counts as 0."""
-    change = F.log(F.col("avg_price").cast("double") / F.col("prev_avg_price").cast("double"))
+    change = F.log(exact.unrounded_ratio("avg_price", "prev_avg_price"))
     foods = checkpoint(
-        consecutive_years(prices.where(F.col("avg_price") > 0), [CATEGORY], "avg_price")
+        positive_steps(prices)
         .groupBy(CATEGORY)
         .agg(F.map_from_entries(F.collect_list(F.struct("year", change))).alias("changes"))
         .where(F.size("changes") >= min_changes)

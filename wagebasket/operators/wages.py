@@ -1,12 +1,12 @@
 """Wages across industries: falls, ranks, weights and subtotals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.columns import INDUSTRY
 from wagebasket.functions import exact
 from wagebasket.operators import observations
-from wagebasket.operators.series import history, periods_ago, yearly_mean
+from wagebasket.operators.series import consecutive_years, history, periods_ago, yearly_mean
 
 
 def fall_summary(changes: DataFrame) -> DataFrame:
@@ -72,14 +72,38 @@ def staffed_wages(
 
 def weighted_wage(staffed: DataFrame) -> DataFrame:
     """The mean of each year's :func:`staffed_wages`, with and without staff as weights."""
-    wage_bill = F.sum(F.col("wage") * F.col("staff"))
     return staffed.groupBy("year").agg(
         F.count("*").alias("industry_count"),
-        exact.ratio(wage_bill, F.sum("staff")).alias("weighted_wage"),
+        _weighted_mean("wage", "staff").alias("weighted_wage"),
         exact.mean("wage").alias("unweighted_wage"),
     )
 
 
+def shift_share(staffed: DataFrame) -> DataFrame:
+    """Growth of the staff-weighted wage, split into higher pay and staff moving between industries.
+
+    The pay effect is the growth with last year's staff kept in place; the mix effect is the rest.
+    Only industries in the :func:`staffed_wages` of both calendar years take part.
+    """
+    return (
+        consecutive_years(staffed, [INDUSTRY], "wage", "staff")
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("industry_count"),
+            _weighted_mean("wage", "staff").alias("now"),
+            _weighted_mean("wage", "prev_staff").alias("with_old_staff"),
+            _weighted_mean("prev_wage", "prev_staff").alias("before"),
+        )
+        .select(
+            "year",
+            "industry_count",
+            exact.percent_change("now", "before").alias("wage_growth_pct"),
+            exact.percent_change("with_old_staff", "before").alias("pay_effect_pct"),
+        )
+        .withColumn("mix_effect_pct", F.col("wage_growth_pct") - F.col("pay_effect_pct"))
+    )
+
+
 def derived_against_reported(reports: DataFrame, industries: DataFrame) -> DataFrame:
     """The mean of the industries' annual wages beside the reported all-industry wage."""
     means = yearly_mean(reports, [INDUSTRY], "wage")
@@ -122,3 +146,7 @@ def report_cube(reports: DataFrame, industries: DataFrame) -> DataFrame:
             F.max("greatest").alias("max_wage"),
         )
     )
+
+
+def _weighted_mean(wage: str, staff: str) -> Column:
+    return exact.mean_from_total(F.sum(F.col(wage) * F.col(staff)), F.sum(staff))

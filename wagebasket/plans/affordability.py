@@ -82,3 +82,11 @@ def real_wages(spark: SparkSession, location: Location, settings: Settings = DEF
     """Whether pay kept up with food: each industry's wage in the first year's food prices."""
     series = Inputs(spark, location, settings).series().keeping_wages()
     return as_report(affordability.real_wages(series))
+
+
+def affordability_setbacks(
+    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each food's deepest loss of affordability, and the year by which wages had made it up."""
+    packs = affordability.national_packs(Inputs(spark, location, settings).series())
+    return as_report(affordability.deepest_setbacks(packs))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wagebasket.columns import CATEGORY, CATEGORY_NAME, INDUSTRY, INDUSTRY_NAME, REGION
 from wagebasket.functions import exact, labels
 from wagebasket.functions.text import contains_any
-from wagebasket.operators import annual, observations, questions, series
+from wagebasket.operators import affordability, annual, observations, questions, series
 from wagebasket.operators.joins import in_years_of, join_per_period
 from wagebasket.plans.inputs import Inputs, as_report
 from wagebasket.plans.store import StudyStore
@@ -288,10 +288,7 @@ def packs_per_national_wage(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many packs of every food the national wage bought in every comparable year."""
-    both = Inputs(spark, location, settings).series()
-    packs = exact.affordable_quantity("avg_national_wage", "avg_price").alias("quantity_affordable")
-    priced = join_per_period(both.prices, annual.national_wage(both.wages))
-    return priced.select("year", CATEGORY, packs)
+    return affordability.national_packs(Inputs(spark, location, settings).series())
 
 
 def food_growth_gaps(

@@ -42,6 +42,7 @@ class Inputs(Sources):
         return monthly.monthly_prices(self.national_quotes(), self.categories)
 
     def series(self) -> annual.AnnualSeries:
+        self.open("payroll", "industries", "prices", "categories")
         return annual.AnnualSeries(self.annual_wages(), self.annual_prices())
 
     def macro_panel(self, span: DataFrame) -> DataFrame:

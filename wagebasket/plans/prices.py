@@ -32,6 +32,21 @@ def basket_composition_effect(
     return as_report(indices.composition_effect(prices))
 
 
+def core_food_inflation(
+    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The typical food's yearly price change, which a few extreme foods cannot move."""
+    return indices.core_inflation(Inputs(spark, location, settings).annual_prices())
+
+
+def inflation_contributions(
+    spark: SparkSession, location: Location, settings: Settings = DEFAULTS, count: int = 10
+) -> DataFrame:
+    """The ten foods that moved the national price most in each year, to explain a price jump."""
+    prices = Inputs(spark, location, settings).annual_prices()
+    return as_report(indices.largest_contributions(prices, count))
+
+
 def robust_annual_prices(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -56,6 +71,14 @@ def monthly_price_inflation(
     return as_report(monthly.inflation(inputs.quotes(), inputs.categories))
 
 
+def price_change_frequency(
+    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How often and how far each food's national price moves, which also exposes frozen quotes."""
+    inputs = Inputs(spark, location, settings)
+    return as_report(monthly.change_frequency(inputs.national_quotes(), inputs.categories))
+
+
 def rolling_price_stats(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, weeks: int = 52
 ) -> DataFrame:

@@ -69,7 +69,7 @@ def repeated_key_report(
 def series_gaps(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Missing years inside each series, where a change over several years passes as a yearly one."""
+    """Missing years inside each series, where a change over several years passes as yearly."""
     inputs = Inputs(spark, location, settings)
     gaps = {
         "wage": quality.year_gaps(inputs.annual_wages(), INDUSTRY, "avg_wages"),
@@ -111,6 +111,14 @@ def late_row_impact(
     return as_report(quality.late_row_impact(inputs.national_quotes(), inputs.categories))
 
 
+def correction_impact(
+    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far counting repeats and superseded quotes, as the study does, moves annual prices."""
+    inputs = Inputs(spark, location, settings)
+    return as_report(quality.correction_impact(inputs.prices, inputs.categories))
+
+
 def country_lookup(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, term: str = "Czech"
 ) -> DataFrame:

@@ -9,7 +9,8 @@ WITH pairs AS (
 years AS (
     SELECT year, count(now + before) AS matched, count(now) AS foods_now,
            count(before) AS foods_before,
-           round(sum(now) / count(now)) AS all_now, round(sum(before) / count(before)) AS all_before,
+           round(sum(now) / count(now)) AS all_now,
+           round(sum(before) / count(before)) AS all_before,
            round(sum(now) FILTER (before IS NOT NULL) / count(now + before)) AS matched_now,
            round(sum(before) FILTER (now IS NOT NULL) / count(now + before)) AS matched_before
     FROM pairs GROUP BY ALL

@@ -4,7 +4,8 @@ WITH folded AS (
                AS folded_name
     FROM categories
 )
-SELECT *, count(*) OVER namesakes AS group_size, min(food_category_code) OVER namesakes AS first_code
+SELECT *, count(*) OVER namesakes AS group_size,
+       min(food_category_code) OVER namesakes AS first_code
 FROM folded
 WHERE folded_name <> ''
 WINDOW namesakes AS (PARTITION BY folded_name)

@@ -41,6 +41,11 @@ yearly_prices AS (
     SELECT year, food_category_code, round(sum(cents) / count(cents))::BIGINT AS price
     FROM quotes WHERE region_code IS NULL GROUP BY ALL
 ),
+positive_steps AS (
+    SELECT n.year, food_category_code, n.price - o.price AS rise, o.price AS before
+    FROM yearly_prices n JOIN yearly_prices o USING (food_category_code)
+    WHERE o.year = n.year - 1 AND n.price > 0 AND o.price > 0
+),
 monthly_prices AS (
     SELECT food_category_code, month_start, sum(cents) / count(*) / 100 AS price
     FROM quotes WHERE region_code IS NULL AND cents > 0 GROUP BY ALL

@@ -1,5 +1,6 @@
 SELECT year, industry_branch_name, wage / 100 AS avg_wages, wage_before / 100 AS prev_avg_wages,
        change_bp / 100 AS yoy_change_pct,
-       CASE sign(change_bp) WHEN -1 THEN 'Pokles' WHEN 0 THEN 'Beze změny' ELSE 'Nárůst' END AS trend
+       CASE sign(change_bp) WHEN -1 THEN 'Pokles' WHEN 0 THEN 'Beze změny' ELSE 'Nárůst' END
+           AS trend
 FROM wage_steps JOIN industry_list USING (industry_branch_code)
 WHERE wage_before IS NOT NULL

@@ -115,7 +115,8 @@ class StudyStore:
 
     def tables(self) -> dict[str, DataFrame]:
         """Both tables by the names of the jobs that store them."""
-        return {"wage_price_panel": _finished(self.primary).read(), "macro_panel": self.indicators()}
+        panel = _finished(self.primary).read()
+        return {"wage_price_panel": panel, "macro_panel": self.indicators()}
 
     def answers(self, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
         """The five answers, each in its order of presentation, from one reading of the series."""

@@ -32,6 +32,13 @@ def employment_weighted_wage(
     return as_report(wages.weighted_wage(_staffed_wages(Inputs(spark, location, settings))))
 
 
+def wage_growth_sources(
+    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How much of the wage growth is higher pay, and how much is staff changing industry."""
+    return as_report(wages.shift_share(_staffed_wages(Inputs(spark, location, settings))))
+
+
 def wage_inequality(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:

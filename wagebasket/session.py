@@ -3,15 +3,23 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # One food can hold a third of all quotes: split its join partition even at an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task writes few years; keeping a file open for each is cheaper than sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
+    # Remove a checkpoint's files once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat the same stages. One class loader and a larger cache let them
+    # share the generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -25,9 +33,9 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session's shuffles start from."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that shuffles of a frame start from."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

@@ -1,8 +1,11 @@
 """Reading the source tables under their declared schemas."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +69,28 @@ class Sources:
             self._opened[name] = rows
         return self._opened[name]
 
+    def open(self, *names: str) -> dict[str, DataFrame]:
+        """Open tables side by side, as listing files and reading a schema is mostly waiting."""
+
+        def prefetch(name: str) -> None:
+            # A table that fails here fails again below, where the caller sees the error.
+            with suppress(Exception):
+                self.table(name)
+
+        threads = [
+            InheritableThread(partial(prefetch, name), session=self.spark)
+            for name in names
+            if name not in self._opened
+        ]
+        for thread in threads:
+            thread.start()
+        for thread in threads:
+            thread.join()
+        return {name: self.table(name) for name in names}
+
     def open_all(self) -> dict[str, DataFrame]:
         """Open every table, which also checks that none lacks a column."""
-        return {name: self.table(name) for name in SOURCES}
+        return self.open(*SOURCES)
 
     @property
     def payroll(self) -> DataFrame:

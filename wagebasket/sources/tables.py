@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.session import session_options
 from wagebasket.sources.folders import Folder
 from wagebasket.sources.readers import is_path
 from wagebasket.sources.schemas import Schema, conform, ddl
@@ -90,15 +89,10 @@ class StoredTable:
         if not self.exists():
             self.replace(rows)
             return
-        rows = conform(rows, self.schema, self.name)
-        if is_path(self.name):
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(self.partition_by).parquet(self.name)
-        else:
-            dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-            with session_options(rows.sparkSession, dynamic):
-                in_table_order = rows.select(*self.spark.table(self.name).columns)
-                in_table_order.write.insertInto(self.name, overwrite=True)
+        writer = conform(rows, self.schema, self.name).write.partitionBy(self.partition_by)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder().path, "overwrite")
+        if not is_path(self.name):
+            self.spark.catalog.recoverPartitions(self.name)
 
     def merge(self, changes: DataFrame, combine: Merge) -> list[int]:
         """Rewrite the partitions that the changes fall in, and return their partition values.

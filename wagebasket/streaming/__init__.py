@@ -6,4 +6,11 @@ from wagebasket.streaming.feed import Feed
 from wagebasket.streaming.ingest import PayrollIngest
 from wagebasket.streaming.latest import LatestPrices
 
-__all__ = ["AnnualPrices", "Feed", "LatestPrices", "PayrollIngest", "PriceAlerts", "WagePriceLevels"]
+__all__ = [
+    "AnnualPrices",
+    "Feed",
+    "LatestPrices",
+    "PayrollIngest",
+    "PriceAlerts",
+    "WagePriceLevels",
+]

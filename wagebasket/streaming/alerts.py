@@ -1,6 +1,5 @@
 """Alerts on sharp price rises."""
 
-from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from wagebasket.operators import observations
 from wagebasket.operators.annual import annual_prices
 from wagebasket.settings import DEFAULTS, Settings
 from wagebasket.sources.readers import Location
-from wagebasket.streaming.feed import Feed, append_batch
+from wagebasket.streaming.feed import Feed, Streams, append_batch
 
 _MONEY = exact.MONEY.simpleString()
 _QUOTE = {"price_id": "bigint", "date_from": "date", CATEGORY: "string", "value": _MONEY}
@@ -45,7 +44,7 @@ class PriceAlerts(Feed):
         self.baseline = self._table("baseline", _BASELINE, partition_by="year")
         self.alerts = self._table("alerts", _ALERT, partition_by="batch")
 
-    def start(self, streams: Mapping[str, DataFrame], interval: str | None = None) -> StreamingQuery:
+    def start(self, streams: Streams, interval: str | None = None) -> StreamingQuery:
         if not self.baseline.is_complete():
             self.renew_baseline()
         return super().start(streams, interval)
@@ -54,10 +53,10 @@ class PriceAlerts(Feed):
         """Store each food's positive annual prices under the years that follow them."""
         quotes = observations.national(observations.dated_quotes(self.static.prices))
         prices = annual_prices(quotes, self.static.categories).where(F.col("avg_price") > 0)
-        shifted = prices.withColumns({"year": F.col("year") + 1, "prev_avg_price": F.col("avg_price")})
-        self.baseline.replace(shifted.hint("rebalance", "year"))
+        year_later = {"year": F.col("year") + 1, "prev_avg_price": F.col("avg_price")}
+        self.baseline.replace(prices.withColumns(year_later).hint("rebalance", "year"))
 
-    def changes(self, streams: Mapping[str, DataFrame]) -> DataFrame:
+    def changes(self, streams: Streams) -> DataFrame:
         quotes = observations.national(observations.dated_quotes(streams["prices"]))
         return observations.positive(quotes).select(*_QUOTE, "year")
 

@@ -4,8 +4,6 @@ The state holds one sum and count per code and year. A batch emits only the figu
 changed; those meet the code lists and replace their stored rows, year folder by year folder.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from wagebasket.functions import exact
 from wagebasket.operators import observations
 from wagebasket.operators.series import yearly_mean
 from wagebasket.sources.tables import StoredTable, upsert_by
-from wagebasket.streaming.feed import Feed
+from wagebasket.streaming.feed import Feed, Streams
 
 _MONEY = exact.MONEY.simpleString()
 
@@ -30,7 +28,7 @@ class AnnualPrices(Feed):
         schema = {"year": "int", CATEGORY: "string", "quote_count": "bigint", "avg_price": _MONEY}
         return self._table("annual_prices", schema, partition_by="year")
 
-    def changes(self, streams: Mapping[str, DataFrame]) -> DataFrame:
+    def changes(self, streams: Streams) -> DataFrame:
         quotes = observations.national(observations.dated_quotes(streams["prices"]))
         return quotes.groupBy("year", CATEGORY).agg(
             F.count("value").alias("quote_count"), exact.mean("value").alias("avg_price")
@@ -70,7 +68,7 @@ class WagePriceLevels(Feed):
         }
         return self._table("levels", schema, partition_by="year")
 
-    def changes(self, streams: Mapping[str, DataFrame]) -> DataFrame:
+    def changes(self, streams: Streams) -> DataFrame:
         reports = observations.reports_of(
             streams["payroll"], self.settings.wage_type_code, self.settings.calculation_code
         )

@@ -22,6 +22,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+Streams = Mapping[str, DataFrame]
+
 
 class Feed(ABC):
     """A streaming job that keeps its tables and its progress in one folder.
@@ -47,7 +49,7 @@ class Feed(ABC):
         self.settings = settings
 
     @abstractmethod
-    def changes(self, streams: Mapping[str, DataFrame]) -> DataFrame:
+    def changes(self, streams: Streams) -> DataFrame:
         """The stream of rows to store, made from the ``streamed`` source tables."""
 
     @abstractmethod
@@ -58,7 +60,7 @@ class Feed(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
-    def start(self, streams: Mapping[str, DataFrame], interval: str | None = None) -> StreamingQuery:
+    def start(self, streams: Streams, interval: str | None = None) -> StreamingQuery:
         """Run on streams from any source: every ``interval``, or else until they are caught up."""
         changes = self.changes(
             {table: conform(streams[table], SOURCES[table], table) for table in self.streamed}
@@ -89,7 +91,7 @@ class Feed(ABC):
 
     def _store_once_computed(self, batch: DataFrame, batch_id: int) -> None:
         # Spark 4.1 cannot cache a batch that carries a sort order; coalescing drops it unshuffled.
-        batch = batch.coalesce(shuffle_partitions(batch.sparkSession)).persist()
+        batch = batch.coalesce(shuffle_partitions(batch)).persist()
         try:
             self.store(batch, batch_id)
         finally:

@@ -1,14 +1,12 @@
 """Landing payroll reports."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.columns import INDUSTRY
 from wagebasket.sources.schemas import SOURCES
 from wagebasket.sources.tables import StoredTable
-from wagebasket.streaming.feed import Feed, append_batch
+from wagebasket.streaming.feed import Feed, Streams, append_batch
 
 ACCEPTED = "accepted"
 
@@ -32,7 +30,7 @@ class PayrollIngest(Feed):
         schema = {**SOURCES["payroll"], "status": "string", "batch": "bigint"}
         return self._table("quarantine", schema, "batch")
 
-    def changes(self, streams: Mapping[str, DataFrame]) -> DataFrame:
+    def changes(self, streams: Streams) -> DataFrame:
         return streams["payroll"].dropDuplicates()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

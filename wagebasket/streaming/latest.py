@@ -1,7 +1,5 @@
 """The latest known price of each food."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from wagebasket.operators.versions import greatest_per_key
 from wagebasket.settings import DEFAULTS, Settings
 from wagebasket.sources.readers import Location
 from wagebasket.sources.tables import BucketedTable, upsert_by
-from wagebasket.streaming.feed import Feed
+from wagebasket.streaming.feed import Feed, Streams
 
 _SCHEMA = {
     CATEGORY: "string",
@@ -44,7 +42,7 @@ class LatestPrices(Feed):
         name = f"{folder}/latest_prices"
         self.prices = BucketedTable(spark, name, _SCHEMA, F.xxhash64(CATEGORY), buckets)
 
-    def changes(self, streams: Mapping[str, DataFrame]) -> DataFrame:
+    def changes(self, streams: Streams) -> DataFrame:
         quotes = observations.positive(observations.dated_quotes(streams["prices"]))
         precedence = ["date_from", "loaded_at", "price_id", "value"]
         return greatest_per_key(quotes, [CATEGORY, REGION], precedence)
