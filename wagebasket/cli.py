@@ -72,7 +72,8 @@ def _merge(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Run a feed on the files that arrive in an inbox."""
     feed = FEEDS[options.name](build_session(), options.sources, options.folder, _settings(options))
-    feed.follow(options.inbox, options.interval, options.files_per_batch).awaitTermination()
+    query = feed.follow(options.inbox, options.interval, options.partitions, options.files)
+    query.awaitTermination()
     _deliver(options.name, feed.result(), None)
 
 
@@ -151,5 +152,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="holds a folder per streamed table")
     stream.add_argument("--folder", required=True, help="for the feed's tables and progress")
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--partitions", type=int, help="tasks per batch; fixed at the first start")
+    stream.add_argument("--files", type=int, help="most files to take into one batch")
     return parser

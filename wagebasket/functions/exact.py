@@ -60,7 +60,7 @@ def mean(amount: Column | str) -> Column:
 def percent_change(new: Column | str, old: Column | str) -> Column:
     """Change from ``old`` to ``new`` in percent of ``old``, to two places."""
     new, old = _column(new), _column(old)
-    return ratio((new - old) * 100, old)
+    return ratio((new - old) * Decimal(100), old)
 
 
 def growth_gap(

@@ -34,8 +34,8 @@ def industry_purchasing_power(series: AnnualSeries) -> DataFrame:
     The prices are partitioned by food before the industries multiply them, so the window needs
     no shuffle of the multiplied rows.
     """
-    prices = spread(series.prices.select("year", CATEGORY, "avg_price"), CATEGORY)
-    pairs = join_measured(prices, series.wages.select("year", INDUSTRY, "avg_wages"), ["year"])
+    series = series.figures_only()
+    pairs = join_measured(spread(series.prices, CATEGORY), series.wages, ["year"])
     packs = exact.affordable_quantity("avg_wages", "avg_price").alias("quantity_affordable")
     before = F.lag("quantity_affordable").over(history([CATEGORY, INDUSTRY]))
     return pairs.select("year", INDUSTRY, CATEGORY, packs).withColumn(
@@ -48,10 +48,11 @@ def affordability_losses(series: AnnualSeries, count: int) -> DataFrame:
 
     Spark keeps only each task's worst rows per industry before it shuffles them for the ranking.
     """
+    series = series.figures_only().keeping_wages().keeping_prices()
     ends = end_years(series.comparable_years())
 
     def first_to_last(annual: DataFrame, key: str, figure: str) -> DataFrame:
-        usable = in_years_of(annual.where(F.col(figure) > 0), ends).select("year", key, figure)
+        usable = in_years_of(annual.where(F.col(figure) > 0), ends)
         return with_previous(usable, [key], figure).dropna(subset=[f"prev_{figure}"])
 
     pairs = join_measured(
@@ -74,10 +75,11 @@ def affordability_losses(series: AnnualSeries, count: int) -> DataFrame:
 
 def industry_food_gaps(series: AnnualSeries, threshold: float) -> DataFrame:
     """Every year, industry and food in which the price outgrew the wage by over the threshold."""
+    series = series.figures_only().keeping_wages().keeping_prices()
     steps = with_previous(series.comparable_years(), [], "year")
 
     def growth(annual: DataFrame, key: str, figure: str, name: str) -> DataFrame:
-        comparable = join_per_period(annual.select("year", key, figure), steps)
+        comparable = join_per_period(annual, steps)
         follows_on = F.lag("year").over(history([key])) == F.col("prev_year")
         return (
             with_change(comparable.withColumn("follows_on", follows_on), [key], figure, name)
@@ -199,6 +201,7 @@ def quarterly_gap(
 
 def real_wages(series: AnnualSeries) -> DataFrame:
     """Each industry's wage in the food prices of the first comparable year, with its change."""
+    series = series.figures_only().keeping_wages()
     levels = national_price(series.comparable_prices()).withColumn(
         "base_price", F.first("avg_national_price").over(history())
     )

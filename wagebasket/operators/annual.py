@@ -85,6 +85,13 @@ class AnnualSeries:
         """Recover both series from a :meth:`panel`."""
         return cls(panel.select(*WAGE_COLUMNS).distinct(), panel.select(*PRICE_COLUMNS).distinct())
 
+    def figures_only(self) -> "AnnualSeries":
+        """Both series without names and packs, so that checkpoints and joins carry less."""
+        return AnnualSeries(
+            self.wages.select("year", INDUSTRY, "avg_wages"),
+            self.prices.select("year", CATEGORY, "avg_price"),
+        )
+
     def keeping_wages(self) -> "AnnualSeries":
         """Checkpoint the wages, for an analysis that would otherwise scan the payroll twice."""
         return AnnualSeries(checkpoint(self.wages), self.prices)

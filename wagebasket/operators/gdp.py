@@ -34,7 +34,8 @@ def gdp_per_head(macro_panel: DataFrame) -> DataFrame:
     inhabited = macro_panel.where(F.col("population") > 0)
     countries = inhabited.select("country", "year", "gdp", "population").distinct()
     year = Window.partitionBy("year")
-    overall = exact.ratio(F.sum("gdp").over(year), F.sum("population").over(year))
+    inhabitants = F.sum(F.col("population").cast("decimal(20,0)"))
+    overall = exact.ratio(F.sum("gdp").over(year), inhabitants.over(year))
     return countries.withColumn("gdp_per_head", exact.ratio("gdp", "population")).select(
         "country",
         "year",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wagebasket.columns import CATEGORY, INDUSTRY, REGION
 from wagebasket.functions import exact
 from wagebasket.operators import observations
+from wagebasket.operators.joins import spread
 from wagebasket.sources.workspace import checkpoint
 
 
@@ -74,9 +75,15 @@ def estimate_regional_prices(cells: DataFrame) -> DataFrame:
     excess = F.col("known") - F.avg("known").over(food_year)
     cells = checkpoint(_with_known_logs(cells).withColumn("excess", excess))
     regions = cells.groupBy(REGION).agg(F.zeroifnull(F.avg("excess")).alias("fitted"))
-    grid = _each_with_all(cells.select("year", CATEGORY).distinct(), regions)
+    by_region = F.map_from_entries(F.collect_list(F.struct(REGION, F.struct("actual", "known"))))
+    # Partitioning by food before the regions multiply the rows serves all steps that follow.
+    foods = spread(cells, CATEGORY).groupBy("year", CATEGORY).agg(by_region.alias("cells"))
     keys = ["year", CATEGORY, REGION]
-    model = grid.join(cells, keys, "left").repartition(CATEGORY)
+    model = (
+        _each_with_all(foods, regions)
+        .withColumn("cell", F.col("cells")[F.col(REGION)])
+        .select(*keys, "cell.*", "fitted")
+    )
     food_region = Window.partitionBy(CATEGORY, REGION)
     for window, doubt in [(food_year, 0), (food_region, 1), (food_year, 0)]:
         model = _add_effect(model, window, F.lit(1), doubt)

@@ -68,7 +68,10 @@ def join_salted(
     hottest = rows.groupBy(*on).count().where(salts > 1).orderBy(F.desc("count")).limit(SALTED_KEYS)
     hot_keys = F.broadcast(checkpoint(hottest.select(*on, salts.alias("salts"))))
     salts = F.coalesce("salts", F.lit(1))
-    dealt = rows.join(hot_keys, on, "left").withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    # A task that is run again must deal as before, so the salt is not random. The partition number
+    # in it separates even identical rows.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    dealt = rows.join(hot_keys, on, "left").withColumn("salt", salt)
     copied = lookup.join(hot_keys, on, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

@@ -9,8 +9,11 @@ from wagebasket.columns import CATEGORY, CATEGORY_NAME, INDUSTRY, INDUSTRY_NAME
 from wagebasket.functions import exact, labels
 from wagebasket.functions.text import contains_any
 from wagebasket.operators.annual import AnnualSeries, national_wage
-from wagebasket.operators.joins import join_per_period
+from wagebasket.operators.joins import in_years_of, join_per_period
 from wagebasket.operators.series import end_years, with_change, with_previous
+from wagebasket.sources.workspace import checkpoint
+
+_STAPLE = (CATEGORY_NAME, "food_price_unit", "avg_price")
 
 
 def wage_changes(series: AnnualSeries) -> DataFrame:
@@ -40,25 +43,28 @@ def basket_prices(
 ) -> DataFrame:
     """Annual prices of the foods named after one of the terms. Identical foods merge."""
     staples = prices.where(contains_any(F.col(CATEGORY_NAME), terms, case_sensitive))
-    return staples.select("year", CATEGORY_NAME, "food_price_unit", "avg_price").distinct()
+    return staples.select("year", *_STAPLE).distinct()
 
 
 def purchasing_power(
     series: AnnualSeries, terms: Iterable[str], case_sensitive: bool = False
 ) -> DataFrame:
     """How many packs of each staple did the national wage buy at both ends of the period?"""
-    staples = basket_prices(series.prices, terms, case_sensitive)
+    # All other foods collapse into one row per year, which still shows that the year has prices.
+    # So one scan of the quotes gives both the staples and the comparable years.
+    staple = F.when(contains_any(F.col(CATEGORY_NAME), terms, case_sensitive), F.struct(*_STAPLE))
+    foods = checkpoint(series.prices.select("year", staple.alias("staple")).distinct())
+    staples = foods.where(F.col("staple").isNotNull()).select("year", "staple.*")
+    packs = exact.affordable_quantity("avg_national_wage", "avg_price")
     return (
-        join_per_period(staples, end_years(national_wage(series.comparable_wages())))
+        join_per_period(staples, end_years(in_years_of(national_wage(series.wages), foods)))
         .select(
             "year",
             F.col("avg_national_wage").alias("avg_monthly_wage_czk"),
             CATEGORY_NAME,
             F.col("avg_price").alias("price_per_unit"),
             "food_price_unit",
-            exact.affordable_quantity("avg_national_wage", "avg_price").alias(
-                "quantity_affordable"
-            ),
+            packs.alias("quantity_affordable"),
         )
         .orderBy("year", CATEGORY_NAME)
     )

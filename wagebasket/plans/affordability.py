@@ -19,7 +19,7 @@ def affordability_losses(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, count: int = 10
 ) -> DataFrame:
     """Each industry's ten foods that fared worst against its wage over the comparable period."""
-    series = Inputs(spark, location, settings).series().keeping_wages().keeping_prices()
+    series = Inputs(spark, location, settings).series()
     return as_report(affordability.affordability_losses(series, count))
 
 
@@ -27,7 +27,7 @@ def industry_category_gaps(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every year, industry and food in which the price markedly outgrew the wage."""
-    series = Inputs(spark, location, settings).series().keeping_wages().keeping_prices()
+    series = Inputs(spark, location, settings).series()
     return as_report(affordability.industry_food_gaps(series, settings.gap_threshold))
 
 
@@ -80,8 +80,7 @@ def quarterly_price_wage_gap(
 
 def real_wages(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether pay kept up with food: each industry's wage in the first year's food prices."""
-    series = Inputs(spark, location, settings).series().keeping_wages()
-    return as_report(affordability.real_wages(series))
+    return as_report(affordability.real_wages(Inputs(spark, location, settings).series()))
 
 
 def affordability_setbacks(

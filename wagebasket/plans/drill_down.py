@@ -156,26 +156,25 @@ def wages_in_period(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Annual wages from the first to the last comparable year, also of years without prices."""
-    both = Inputs(spark, location, settings).series().keeping_wages()
-    return as_report(series.within_span(both.wages, both.span()).drop(INDUSTRY_NAME))
+    both = Inputs(spark, location, settings).series().figures_only().keeping_wages()
+    return as_report(series.within_span(both.wages, both.span()))
 
 
 def wages_from_period_start(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Annual wages dated from the first comparable year; negative for years before it."""
-    both = Inputs(spark, location, settings).series().keeping_wages()
+    both = Inputs(spark, location, settings).series().figures_only().keeping_wages()
     elapsed = F.col("year") - both.span().select("first_year").scalar()
-    return as_report(both.wages.drop(INDUSTRY_NAME).withColumn("years_from_start", elapsed))
+    return as_report(both.wages.withColumn("years_from_start", elapsed))
 
 
 def end_year_prices(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All annual prices of the first or the last comparable year."""
-    both = Inputs(spark, location, settings).series().keeping_prices()
-    prices = in_years_of(both.prices, series.end_years(both.comparable_years()))
-    return as_report(prices.select("year", CATEGORY, "avg_price"))
+    both = Inputs(spark, location, settings).series().figures_only().keeping_prices()
+    return as_report(in_years_of(both.prices, series.end_years(both.comparable_years())))
 
 
 def wage_price_pairs(

@@ -47,7 +47,7 @@ positive_steps AS (
     WHERE o.year = n.year - 1 AND n.price > 0 AND o.price > 0
 ),
 monthly_prices AS (
-    SELECT food_category_code, month_start, sum(cents) / count(*) / 100 AS price
+    SELECT food_category_code, month_start, sum(cents) / 100 / count(*) AS price
     FROM quotes WHERE region_code IS NULL AND cents > 0 GROUP BY ALL
 ),
 wage_level AS (

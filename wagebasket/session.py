@@ -1,8 +1,10 @@
 """Creating and adjusting Spark sessions."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -22,15 +24,23 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_ADJUSTING = threading.RLock()
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session suited to the library's jobs. Any other session works too."""
-    builder = SparkSession.builder.appName("wagebasket")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
+    """Return a session suited to the library's jobs. Any other session works too.
+
+    The given options, and those of ``spark-submit``, win over :data:`SESSION_DEFAULTS`.
+    """
+    given = [*(options or {}).items(), *([("spark.master", master)] if master else [])]
+    # A SparkConf sees the submitted options only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
+    for key, value in SESSION_DEFAULTS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -40,15 +50,16 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set SQL options for the length of a block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    """Set SQL options for the length of a block, one thread at a time, then restore them."""
+    with _ADJUSTING:
+        earlier = {key: spark.conf.get(key, None) for key in options}
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

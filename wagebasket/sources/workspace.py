@@ -4,9 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagebasket.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,3 +41,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def written_out(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Compute a frame into the shared folder for the length of a block, for a session to read."""
+    folder = Folder(spark, fresh_path(spark, "rows"))
+    try:
+        frame.write.parquet(folder.path)
+        yield spark.read.schema(frame.schema).parquet(folder.path)
+    finally:
+        folder.delete()

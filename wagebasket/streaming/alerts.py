@@ -4,12 +4,12 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wagebasket.columns import CATEGORY
 from wagebasket.functions import exact
 from wagebasket.operators import observations
 from wagebasket.operators.annual import annual_prices
+from wagebasket.operators.joins import join_salted
 from wagebasket.settings import DEFAULTS, Settings
 from wagebasket.sources.readers import Location
 from wagebasket.streaming.feed import Feed, Streams, append_batch
@@ -44,10 +44,9 @@ class PriceAlerts(Feed):
         self.baseline = self._table("baseline", _BASELINE, partition_by="year")
         self.alerts = self._table("alerts", _ALERT, partition_by="batch")
 
-    def start(self, streams: Streams, interval: str | None = None) -> StreamingQuery:
+    def prepare(self) -> None:
         if not self.baseline.is_complete():
             self.renew_baseline()
-        return super().start(streams, interval)
 
     def renew_baseline(self) -> None:
         """Store each food's positive annual prices under the years that follow them."""
@@ -66,8 +65,7 @@ class PriceAlerts(Feed):
             return
         earlier = self.alerts.read_if_any().where(F.col("batch") < batch_id)
         alerts = (
-            self.baseline.read_partitions(years)
-            .join(batch, ["year", CATEGORY])
+            join_salted(batch, self.baseline.read_partitions(years), ["year", CATEGORY])
             .where(F.col("value") > F.col("prev_avg_price") * self.factor)
             .distinct()
             .join(observations.dated_in(earlier, years), list(_QUOTE), "left_anti")

@@ -13,6 +13,7 @@ from wagebasket.settings import DEFAULTS, Settings
 from wagebasket.sources.readers import Location, Sources, stream_source
 from wagebasket.sources.schemas import SOURCES, Schema, conform
 from wagebasket.sources.tables import StoredTable
+from wagebasket.sources.workspace import written_out
 
 # State grows with the number of keys, so it belongs on disk. The session's own choice wins.
 STATE_DEFAULTS = {
@@ -60,8 +61,20 @@ class Feed(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
-    def start(self, streams: Streams, interval: str | None = None) -> StreamingQuery:
-        """Run on streams from any source: every ``interval``, or else until they are caught up."""
+    def prepare(self) -> None:
+        """Store whatever the feed needs before its first batch; by default nothing."""
+
+    def start(
+        self, streams: Streams, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run on streams from any source.
+
+        Args:
+            interval: Time between batches. Without it the query stops once it has caught up.
+            partitions: Tasks per batch, by default the session's shuffle partitions. They are not
+                merged when they are small, and state keeps the number of its first start.
+        """
+        self.prepare()
         changes = self.changes(
             {table: conform(streams[table], SOURCES[table], table) for table in self.streamed}
         )
@@ -72,30 +85,33 @@ class Feed(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
-        state = {key: self.spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
-        with session_options(self.spark, state):
+        options = {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+        options["spark.sql.shuffle.partitions"] = str(partitions or shuffle_partitions(changes))
+        with session_options(self.spark, options):
             return writer.start()
 
     def follow(
-        self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
+        self,
+        inbox: str,
+        interval: str | None = None,
+        partitions: int | None = None,
+        files_per_batch: int | None = None,
     ) -> StreamingQuery:
-        """Run on the Parquet files that arrive in ``<inbox>/<table>``."""
+        """:meth:`start` on the Parquet files that arrive in ``<inbox>/<table>``."""
         streams = {
             table: stream_source(self.spark, f"{inbox}/{table}", table, files_per_batch)
             for table in self.streamed
         }
-        return self.start(streams, interval)
+        return self.start(streams, interval, partitions)
 
     def _table(self, name: str, schema: Schema, partition_by: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
     def _store_once_computed(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark 4.1 cannot cache a batch that carries a sort order; coalescing drops it unshuffled.
-        batch = batch.coalesce(shuffle_partitions(batch)).persist()
-        try:
-            self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # Storing reads a batch several times. Reading it back through the caller's session also
+        # brings the adaptive joins that a stateful query's own session has switched off.
+        with written_out(batch, self.spark) as rows:
+            self.store(rows, batch_id)
 
 
 def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:

@@ -19,7 +19,7 @@ class PayrollIngest(Feed):
     """
 
     streamed = ("payroll",)
-    output_mode = "append"
+    output_mode = "update"
 
     @property
     def accepted(self) -> StoredTable:
@@ -31,7 +31,16 @@ class PayrollIngest(Feed):
         return self._table("quarantine", schema, "batch")
 
     def changes(self, streams: Streams) -> DataFrame:
-        return streams["payroll"].dropDuplicates()
+        # Unlike dropDuplicates, an aggregate collapses copies before the shuffle, so a flood of one
+        # row does not land in one task. In a stream the current time is that of the batch.
+        payroll = streams["payroll"]
+        return (
+            payroll.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*payroll.columns)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rows = with_status(batch, self.static.industries)
