@@ -52,6 +52,11 @@ def messy(tmp_path_factory) -> str:
     return datasets.write(tmp_path_factory.mktemp("messy"), **datasets.messy())
 
 
+@pytest.fixture(scope="session")
+def sparse(tmp_path_factory) -> str:
+    return datasets.write(tmp_path_factory.mktemp("sparse"), **datasets.sparse())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return datasets.write(tmp_path_factory.mktemp("empty"))

@@ -172,6 +172,17 @@ def messy(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def sparse(seed: int = 1) -> dict[str, list[dict]]:
+    """So few messy rows that whole years are missing, null, zero or negative."""
+    rng, tables = random.Random(seed), messy(seed)
+    for name, count in (("payroll", 90), ("prices", 130)):
+        tables[name] = [
+            row | {"value": money(rng.choice([None, None, 0, -8, 8, 8, 8.01, 12, 40]))}
+            for row in tables[name][:count]
+        ]
+    return tables
+
+
 def _messy_reports(rng: random.Random, codes: list[str]) -> list[dict]:
     rows = []
     for code, year in itertools.product([*codes, None, "a", "A "], range(2008, 2023)):

@@ -8,21 +8,29 @@ import pytest
 from tests.support import assert_matches_sql, physical_plan
 from wagebasket.plans.catalogue import jobs
 from wagebasket.plans.sql import statement_for
+from wagebasket.sources.readers import Sources
 
 STATED = {name: job for name, job in jobs().items() if statement_for(job)}
 UNSTATED = {name: job for name, job in jobs().items() if name not in STATED}
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def locations(spark, medium, messy, sparse, empty) -> dict:
+    """What the jobs get for each folder. The messy rows are dealt out over several partitions."""
+    dealt = {name: rows.repartition(3) for name, rows in Sources(spark, messy).open_all().items()}
+    return {medium: medium, messy: dealt, sparse: sparse, empty: empty}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, name, medium, messy, empty):
+def test_job_matches_its_sql(spark, name, locations):
     def check(folder: str) -> None:
-        result = STATED[name](spark, folder)
+        result = STATED[name](spark, locations[folder])
         assert not UNSCALABLE.search(physical_plan(result))
         assert_matches_sql(result, folder, statement_for(STATED[name]))
 
     with ThreadPoolExecutor() as threads:
-        list(threads.map(check, [medium, messy, empty]))
+        list(threads.map(check, locations))
 
 
 @pytest.mark.parametrize("name", UNSTATED)

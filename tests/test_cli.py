@@ -19,6 +19,14 @@ def test_report_takes_settings_and_stores_its_rows(spark, worked, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path)).select("year")) == [(2009,)]
 
 
+def test_a_reports_own_parameters_can_be_seen_and_set(spark, worked, tmp_path, capsys):
+    main(["describe", "slowest_category"])
+    options = ["--sources", worked, "--set", "count=2", "--output", str(tmp_path)]
+    main(["report", "slowest_category", *options])
+    assert "--set count=1" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+
 def test_study_then_refresh(spark, worked, tmp_path, capsys):
     options = ["--sources", worked, "--primary", f"{tmp_path}/a", "--secondary", f"{tmp_path}/b"]
     main(["study", *options, "--output", f"{tmp_path}/answers"])

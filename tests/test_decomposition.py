@@ -90,7 +90,7 @@ def test_adjustment_recovers_a_moving_season_easter_and_spikes(spark):
 def test_adjustment_factors_multiply_back_to_every_price(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     result = models.seasonally_adjusted_prices(spark, folder).toPandas().sort_values(KEY)
-    expected = monthly_prices(folder).groupby(CATEGORY).filter(lambda rows: len(rows) >= 24)
+    expected = monthly_prices(folder)
     parts = result[["adjusted_price", "seasonal_factor", "holiday_factor", "spike_factor"]]
     np.testing.assert_allclose(parts.prod(axis=1, skipna=False), expected.price, rtol=1e-12)
     assert (result.spike_factor != 1).mean() < 0.1
@@ -102,6 +102,11 @@ def test_a_constant_price_sold_in_one_season_needs_no_adjustment(spark):
     np.testing.assert_allclose(result.adjusted_price, np.full(30, 12.5))
 
 
+def test_a_short_series_is_published_unadjusted(spark):
+    result = decomposition.seasonally_adjust(series(spark, new=[10, 30, 11])).orderBy(*KEY)
+    assert [row[2:] for row in result.collect()] == [(p, 1, 1, 1, p, None) for p in (10, 30, 11)]
+
+
 @pytest.mark.parametrize("dataset", ["small", "medium", "large"])
 def test_forecast_beats_repeating_the_last_price(spark, request, dataset):
     folder = request.getfixturevalue(dataset)

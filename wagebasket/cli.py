@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
@@ -40,9 +41,19 @@ def _list(options: argparse.Namespace) -> None:
             print(f"  {name:28}{inspect.getdoc(entry).splitlines()[0]}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    """Explain one report and list its own parameters."""
+    job = jobs()[options.name]
+    print(inspect.getdoc(job))
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name not in ("spark", "location", "settings"):
+            print(f"  --set {name}={json.dumps(parameter.default)}")
+
+
 def _report(options: argparse.Namespace) -> None:
     """Run one report."""
-    report = jobs()[options.name](build_session(), options.sources, _settings(options))
+    job, extras = jobs()[options.name], dict(options.extras)
+    report = job(build_session(), options.sources, _settings(options), **extras)
     _deliver(options.name, report, options.output)
 
 
@@ -97,6 +108,14 @@ def _settings(options: argparse.Namespace) -> Settings:
     return Settings(**{name: value for name, value in given.items() if value is not None})
 
 
+def _assignment(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _source_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--sources", required=True, help="folder or database of the source tables")
@@ -131,10 +150,20 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--secondary", required=True, help="table of country indicators")
 
     command("list", _list)
+    command("describe", _describe).add_argument("name", choices=jobs(), metavar="REPORT")
 
     report = command("report", _report, sources)
     report.add_argument("name", choices=jobs(), metavar="REPORT")
     report.add_argument("--output", help="table to replace; without it the first rows are shown")
+    report.add_argument(
+        "--set",
+        dest="extras",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="one of the report's own parameters",
+    )
 
     study = command("study", _study, sources, tables)
     study.add_argument("--build-id", help="give the same id again to finish a stopped run")

@@ -23,30 +23,11 @@ PRICE_COLUMNS = (
 )
 
 
-def with_industry_names(rows: DataFrame, industries: DataFrame) -> DataFrame:
-    """Add each industry's name. Rows without a listed industry drop out."""
-    return rows.join(
-        industries.withColumnsRenamed({"code": INDUSTRY, "name": INDUSTRY_NAME}), INDUSTRY
-    )
-
-
-def with_food_details(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add each food's name, pack size and unit. Rows without a listed food drop out."""
-    details = categories.withColumnsRenamed(
-        {
-            "code": CATEGORY,
-            "name": CATEGORY_NAME,
-            "price_value": "food_price_value",
-            "price_unit": "food_price_unit",
-        }
-    )
-    return rows.join(details, CATEGORY)
-
-
 def annual_wages(reports: DataFrame, industries: DataFrame) -> DataFrame:
     """Mean reported wage per year and listed industry."""
     means = yearly_mean(reports, [INDUSTRY], "avg_wages")
-    return with_industry_names(means, industries).select(*WAGE_COLUMNS)
+    names = industries.withColumnsRenamed({"code": INDUSTRY, "name": INDUSTRY_NAME})
+    return means.join(names, INDUSTRY).select(*WAGE_COLUMNS)
 
 
 def annual_prices(quotes: DataFrame, categories: DataFrame) -> DataFrame:
@@ -56,7 +37,15 @@ def annual_prices(quotes: DataFrame, categories: DataFrame) -> DataFrame:
     year however many quotes a food has.
     """
     means = yearly_mean(quotes, [CATEGORY], "avg_price")
-    return with_food_details(means, categories).select(*PRICE_COLUMNS)
+    details = categories.withColumnsRenamed(
+        {
+            "code": CATEGORY,
+            "name": CATEGORY_NAME,
+            "price_value": "food_price_value",
+            "price_unit": "food_price_unit",
+        }
+    )
+    return means.join(details, CATEGORY).select(*PRICE_COLUMNS)
 
 
 def national_wage(wages: DataFrame) -> DataFrame:

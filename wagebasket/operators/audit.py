@@ -31,6 +31,7 @@ class AuditedTable:
 def audited_payroll(
     payroll: DataFrame, industries: DataFrame, value_type_code: int, calculation_code: int
 ) -> AuditedTable:
+    """Payroll rows are in scope if they report the given measure for a single industry."""
     is_wage = F.coalesce(is_measure(value_type_code, calculation_code), F.lit(False))
     left_out = F.when(~is_wage, "other_measure").when(F.col(INDUSTRY).isNull(), "all_industries")
     cell = _cell(left_out, F.col(INDUSTRY), F.col("payroll_year"))
@@ -38,6 +39,7 @@ def audited_payroll(
 
 
 def audited_prices(prices: DataFrame, categories: DataFrame) -> AuditedTable:
+    """Price rows are in scope if they are national."""
     left_out = F.when(F.col(REGION).isNotNull(), "regional")
     cell = _cell(left_out, F.col("category_code"), F.year("date_from"))
     return AuditedTable("prices", prices, categories, cell)

@@ -42,18 +42,22 @@ def smooth_trend(monthly: DataFrame, smoothness: float = LONG_RUN_SMOOTHNESS) ->
 def seasonally_adjust(monthly: DataFrame) -> DataFrame:
     """Split each price into factors for the season, Easter and a spike, and the adjusted rest.
 
-    The three factors and ``adjusted_price`` multiply to ``price``. Foods need two years of prices.
+    The three factors and ``adjusted_price`` multiply to ``price``. A food with under two years of
+    prices cannot show a season: it keeps its prices, with factors of 1 and no ``trend_price``.
     """
 
     def fit(months: np.ndarray, prices: np.ndarray) -> _Rows:
-        parts = _decompose(months, prices)
-        factors = np.exp([parts.season, parts.holiday, parts.spike])
-        figures = [prices, *factors, prices / factors.prod(axis=0), np.exp(parts.trend)]
-        return _Rows(~np.isnan(prices), months, figures)
+        priced = ~np.isnan(prices)
+        factors, trend = np.ones((3, *prices.shape)), np.full(prices.shape, np.nan)
+        long_enough = priced.sum(axis=0) >= MIN_SEASONAL_MONTHS
+        if long_enough.any():
+            parts = _decompose(months[:, long_enough], prices[:, long_enough])
+            factors[..., long_enough] = np.exp([parts.season, parts.holiday, parts.spike])
+            trend[:, long_enough] = np.exp(parts.trend)
+        return _Rows(priced, months, [prices, *factors, prices / factors.prod(axis=0), trend])
 
     factors = ["seasonal_factor", "holiday_factor", "spike_factor"]
-    names = ["price", *factors, "adjusted_price", "trend_price"]
-    return _fit_each_food(monthly, MIN_SEASONAL_MONTHS, fit, names)
+    return _fit_each_food(monthly, 1, fit, ["price", *factors, "adjusted_price", "trend_price"])
 
 
 def forecast_next_year(monthly: DataFrame) -> DataFrame:

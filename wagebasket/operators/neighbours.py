@@ -38,13 +38,9 @@ def nearest_paths(
     """
     # Of many equal paths only the first few can be anyone's neighbours, as ties go by code.
     candidates = checkpoint(_first(paths, count + 1, ["path"], [CATEGORY]).drop("rank"))
-    cells = min(math.isqrt(candidates.count()), MAX_CELLS)
-    if cells:
-        drawn = candidates.orderBy(F.xxhash64(CATEGORY)).limit(cells + TRIAL_FOODS).collect()
-        sample = np.array([row.path for row in drawn])
-        centres = assign(candidates, sample[:cells]).means
-        centres = centres[assign(candidates, centres).sizes > 0]
-        probes = _cells_to_search(candidates, centres, sample[-TRIAL_FOODS:], count, recall)
+    foods = candidates.count()
+    if foods:
+        centres, probes = _build_index(candidates, min(math.isqrt(foods), MAX_CELLS), count, recall)
         pairs = _search(paths, candidates, centres, probes, count, tile_foods)
     else:
         pairs = paths.sparkSession.createDataFrame([], _PAIRS)
@@ -70,6 +66,17 @@ def _closest_pairs(
     return point, target, np.linalg.norm(points[point] - targets[target], axis=1)
 
 
+def _build_index(
+    candidates: DataFrame, cells: int, count: int, recall: float
+) -> tuple[np.ndarray, int]:
+    """The centres of the cells, none of them empty, and how many cells each food must search."""
+    drawn = candidates.orderBy(F.xxhash64(CATEGORY)).limit(cells + TRIAL_FOODS).collect()
+    sample = np.array([row.path for row in drawn])
+    centres = assign(candidates, sample[:cells]).means
+    centres = centres[assign(candidates, centres).sizes > 0]
+    return centres, _cells_to_search(candidates, centres, sample[-TRIAL_FOODS:], count, recall)
+
+
 def _cells_to_search(
     candidates: DataFrame, centres: np.ndarray, trials: np.ndarray, count: int, recall: float
 ) -> int:
@@ -94,21 +101,22 @@ def _cells_to_search(
 
 
 def _search(
-    paths: DataFrame,
+    visitors: DataFrame,
     candidates: DataFrame,
     centres: np.ndarray,
     probes: int,
     count: int,
     tile_foods: int,
 ) -> DataFrame:
-    """Each food's nearest candidates in each cell that it searches.
+    """Each visitor's nearest candidates in each cell that it searches.
 
     A crowded or much-visited cell is cut into tiles, which together still cover all of it.
     """
-    visitors = paths.select("*", nearest_centres(centres, probes).alias("cells"), F.lit(True))
-    members = candidates.select("*", nearest_centres(centres), F.lit(False))
-    placed = checkpoint(visitors.union(members).toDF(CATEGORY, "path", "cells", "visits"))
-    placed = placed.select(CATEGORY, "path", "visits", F.explode("cells").alias("cell"))
+    searched = nearest_centres(centres, probes)
+    visitors = visitors.withColumns({"visits": F.lit(True), "cell": searched})
+    members = candidates.withColumns({"visits": F.lit(False), "cell": nearest_centres(centres)})
+    placed = checkpoint(visitors.unionByName(members, allowMissingColumns=True))
+    placed = placed.withColumn("cell", F.explode("cell"))
     visits = F.col("visits")
     # The broadcast has one row per cell.
     tiling = placed.groupBy("cell").agg(
@@ -120,16 +128,6 @@ def _search(
         one = F.array(F.pmod(F.xxhash64(CATEGORY), F.col(total)))
         return F.explode(F.when(takes_one, one).otherwise(F.sequence(F.lit(0), F.col(total) - 1)))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        sides = tile.filter(tile["visits"]), tile.filter(pc.invert(tile["visits"]))
-        visiting, resident = (side.sort_by(CATEGORY) for side in sides)
-        point, target, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-        if len(visiting) and len(resident):
-            points, targets = (as_matrix(t["path"].combine_chunks()) for t in (visiting, resident))
-            point, target, distance = _closest_pairs(points, targets, count + 1)
-        codes = visiting[CATEGORY].take(point), resident[CATEGORY].take(target)
-        return pa.table([*codes, distance], [CATEGORY, "neighbour_code", "distance"])
-
     tiled = (
         placed.join(F.broadcast(tiling), "cell")
         .withColumn("row", slots("rows", takes_one=visits))
@@ -137,4 +135,16 @@ def _search(
         .drop("rows", "columns")
     )
     tile = ("cell", "row", "column")
-    return spread(tiled, *tile).groupBy(*tile).applyInArrow(compare, _PAIRS)
+    tiles = spread(tiled, *tile).groupBy(*tile)
+    return tiles.applyInArrow(lambda rows: _compare(rows, count + 1), _PAIRS)
+
+
+def _compare(tile: pa.Table, count: int) -> pa.Table:
+    visitors = tile.filter(tile["visits"])
+    members = tile.filter(pc.invert(tile["visits"])).sort_by(CATEGORY)
+    point, target, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    if len(visitors) and len(members):
+        points, targets = (as_matrix(side["path"].combine_chunks()) for side in (visitors, members))
+        point, target, distance = _closest_pairs(points, targets, count)
+    codes = visitors[CATEGORY].take(point), members[CATEGORY].take(target)
+    return pa.table([*codes, distance], [CATEGORY, "neighbour_code", "distance"])

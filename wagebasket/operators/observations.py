@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.columns import CATEGORY, INDUSTRY, REGION
+from wagebasket.columns import CATEGORY, INDUSTRY, INDUSTRY_NAME, REGION
+from wagebasket.operators.joins import join_measured
 
 
 def is_measure(value_type_code: int, calculation_code: int) -> Column:
@@ -72,10 +73,23 @@ def positive(observations: DataFrame) -> DataFrame:
 
 
 def listed_industries(rows: DataFrame, industries: DataFrame) -> DataFrame:
-    """Rows whose industry is in the code list, written exactly as there."""
+    """Aggregated rows whose industry is in the code list, written exactly as there."""
     return rows.join(industries.select(F.col("code").alias(INDUSTRY)), INDUSTRY, "left_semi")
 
 
+def with_industry(reports: DataFrame, industries: DataFrame, how: str = "inner") -> DataFrame:
+    """Add its industry's name, and ``is_listed``, to each single report.
+
+    One industry may hold a third of the reports, so they are not shuffled by industry.
+    """
+    names = industries.select(
+        F.col("code").alias(INDUSTRY),
+        F.col("name").alias(INDUSTRY_NAME),
+        F.lit(True).alias("is_listed"),
+    )
+    return join_measured(reports, names, [INDUSTRY], how)
+
+
 def listed_foods(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Rows whose food is in the code list, written exactly as there.
 

@@ -13,7 +13,7 @@ from wagebasket.functions import exact
 from wagebasket.operators.indices import positive_steps
 from wagebasket.sources.workspace import checkpoint
 
-_DISTANCES_PER_STEP = 1_000_000
+_POINTS_PER_STEP = 128
 
 
 def price_paths(prices: DataFrame, min_changes: int = 5) -> DataFrame:
@@ -37,18 +37,17 @@ def as_matrix(paths: pa.Array) -> np.ndarray:
 
 
 def nearest(points: np.ndarray, targets: np.ndarray, count: int = 1) -> np.ndarray:
-    """For each point, the row numbers of its nearest targets, in no particular order."""
-    count = min(count, len(targets))
+    """For each point, the row numbers of its nearest targets; of equally near ones the first."""
     half_norms = (targets**2).sum(axis=1) / 2
-    found = []
-    for step in np.array_split(points, 1 + len(points) * len(targets) // _DISTANCES_PER_STEP):
+    found = np.empty((len(points), min(count, len(targets))), int)
+    for start in range(0, len(points), _POINTS_PER_STEP):
+        step = slice(start, start + _POINTS_PER_STEP)
         # The point's own norm is the same for all targets, so it does not affect their order.
-        remoteness = half_norms - step @ targets.T
-        if count == 1:
-            found.append(remoteness.argmin(axis=1)[:, None])
-        else:
-            found.append(remoteness.argpartition(count - 1, axis=1)[:, :count].copy())
-    return np.concatenate(found)
+        remoteness = half_norms - points[step] @ targets.T
+        for place in range(found.shape[1]):
+            found[step, place] = remoteness.argmin(axis=1)
+            remoteness[np.arange(len(remoteness)), found[step, place]] = np.inf
+    return found
 
 
 def nearest_centres(centres: np.ndarray, count: int = 1) -> Column:

@@ -11,14 +11,22 @@ from wagebasket.sources.readers import Location
 def industry_purchasing_power(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How many packs of each food each industry's wage bought per year, and how that changed."""
+    """How many packs of each food each industry's wage bought per year, and how that changed.
+
+    One row per comparable year, industry and food. The change is in packs, against the previous
+    year that has both.
+    """
     return affordability.industry_purchasing_power(Inputs(spark, location, settings).series())
 
 
 def affordability_losses(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, count: int = 10
 ) -> DataFrame:
-    """Each industry's ten foods that fared worst against its wage over the comparable period."""
+    """Each industry's ten foods that fared worst against its wage over the comparable period.
+
+    The change is that of wage over price between the first and the last comparable year, for
+    industries and foods with a positive figure in both. Ties go by food code.
+    """
     series = Inputs(spark, location, settings).series()
     return as_report(affordability.affordability_losses(series, count))
 
@@ -26,7 +34,10 @@ def affordability_losses(
 def industry_category_gaps(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every year, industry and food in which the price markedly outgrew the wage."""
+    """Every year, industry and food in which the price markedly outgrew the wage.
+
+    Both are compared with the previous comparable year; one that lacks that year has no growth.
+    """
     series = Inputs(spark, location, settings).series()
     return as_report(affordability.industry_food_gaps(series, settings.gap_threshold))
 
@@ -34,7 +45,10 @@ def industry_category_gaps(
 def regional_purchasing_power(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How much milk and bread the national wage bought in each region and year."""
+    """How much milk and bread the national wage bought in each region and year.
+
+    This uses the regional quotes that the study leaves out, for every year that has wages.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(
         affordability.regional_purchasing_power(
@@ -46,14 +60,22 @@ def regional_purchasing_power(
 def unit_price_affordability(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Prices per kilogram, litre or piece, so that foods in different packs can be compared."""
+    """Prices per kilogram, litre or piece, so that foods in different packs can be compared.
+
+    Also gives how many of those units the national wage buys, unrounded. Foods with another unit,
+    no usable pack size or no positive price drop out.
+    """
     return affordability.unit_price_affordability(Inputs(spark, location, settings).series())
 
 
 def monthly_purchasing_power(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Monthly affordability of each food, also for months that the wage data has not reached."""
+    """Monthly affordability of each food, also for months that the wage data has not reached.
+
+    A month's mean positive national quote is set against the all-industry wage of the latest
+    quarter that ended before the month began.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(
         affordability.monthly_purchasing_power(
@@ -65,7 +87,10 @@ def monthly_purchasing_power(
 def quarterly_price_wage_gap(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Price growth minus wage growth by quarter, which shows squeezes that a year averages out."""
+    """Price growth minus wage growth by quarter, which shows squeezes that a year averages out.
+
+    Each quarter is compared with the same quarter a year earlier, which removes the season.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(
         affordability.quarterly_gap(
@@ -79,13 +104,19 @@ def quarterly_price_wage_gap(
 
 
 def real_wages(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Whether pay kept up with food: each industry's wage in the first year's food prices."""
+    """Whether pay kept up with food: each industry's wage in the first year's food prices.
+
+    Wages are deflated by the national price. The change is against the industry's previous row.
+    """
     return as_report(affordability.real_wages(Inputs(spark, location, settings).series()))
 
 
 def affordability_setbacks(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each food's deepest loss of affordability, and the year by which wages had made it up."""
+    """Each food's deepest loss of affordability, and the year by which wages had made it up.
+
+    Affordability is the packs that the national wage buys. Foods that never fell back have no row.
+    """
     packs = affordability.national_packs(Inputs(spark, location, settings).series())
     return as_report(affordability.deepest_setbacks(packs))

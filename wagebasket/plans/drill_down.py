@@ -64,8 +64,7 @@ def named_wage_reports(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The wage reports that find their industry in the code list, with its name."""
-    inputs = Inputs(spark, location, settings)
-    named = annual.with_industry_names(inputs.wage_reports(), inputs.industries)
+    named = Inputs(spark, location, settings).industry_reports()
     return as_report(named.select(*_REPORT, INDUSTRY_NAME))
 
 

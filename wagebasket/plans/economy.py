@@ -12,7 +12,10 @@ from wagebasket.sources.workspace import checkpoint
 
 
 def gdp_growth(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each European country's GDP change on its previous known year in the comparable period."""
+    """Each European country's GDP change on its previous known year in the comparable period.
+
+    A country's first year stays, without a change. Repeated rows count once.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(gdp.gdp_growth(inputs.macro_panel(inputs.series().span())))
 
@@ -20,7 +23,11 @@ def gdp_growth(spark: SparkSession, location: Location, settings: Settings = DEF
 def european_gdp_per_head(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """European countries ranked by GDP per inhabitant, to place the home country among them."""
+    """European countries ranked by GDP per inhabitant, to place the home country among them.
+
+    One row per country and year of the comparable period that has a GDP and inhabitants. Ties share
+    a rank, and each row also carries that year's figure for all these countries together.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(gdp.gdp_per_head(inputs.macro_panel(inputs.series().span())))
 
@@ -28,7 +35,11 @@ def european_gdp_per_head(
 def gdp_wage_price_growth(
     spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Question 5: the home country's GDP growth beside wage and food price growth that year."""
+    """Question 5: the home country's GDP growth beside wage and food price growth that year.
+
+    One row per comparable year with a known earlier GDP in the period, in order. Wages and prices
+    are compared with the previous row of the answer, so the first row has no growth for them.
+    """
     home_growth, levels = _home_growth_and_levels(spark, location, settings)
     return as_report(questions.gdp_wage_price_growth(home_growth, levels))
 
@@ -36,21 +47,31 @@ def gdp_wage_price_growth(
 def gdp_lagged_effect(
     spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """GDP growth beside wage and price growth of the same and of the following year."""
+    """GDP growth beside wage and price growth of the same and of the following year.
+
+    ``year`` dates the GDP growth; the wage and price growth are those of ``lag_years`` later.
+    """
     return as_report(_lagged_effect(spark, location, settings))
 
 
 def gdp_correlation(
     spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How strongly wage and price growth move with GDP growth, at once and a year later."""
+    """How strongly wage and price growth move with GDP growth, at once and a year later.
+
+    Pearson correlations over the ``n`` complete rows of :func:`gdp_lagged_effect` per lag; null
+    where a series is constant.
+    """
     return gdp.lagged_correlation(_lagged_effect(spark, location, settings))
 
 
 def category_gdp_correlation(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How strongly each food's price growth follows GDP growth, at once and a year later."""
+    """How strongly each food's price growth follows GDP growth, at once and a year later.
+
+    Growth is measured between successive calendar years only. A food needs three pairs for a lag.
+    """
     inputs = Inputs(spark, location, settings)
     return gdp.food_correlation(inputs.annual_prices(), inputs.home_economy())
 
@@ -58,7 +79,11 @@ def category_gdp_correlation(
 def gdp_effect_models(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The points of wage growth that a point of GDP growth brings each industry, now and later."""
+    """The points of wage growth that a point of GDP growth brings each industry, now and later.
+
+    A least-squares fit per industry with at least five years. The coefficients are null where GDP
+    grew too evenly to tell the effects apart.
+    """
     inputs = Inputs(spark, location, settings)
     return gdp.wage_response_models(inputs.annual_wages(), inputs.home_economy())
 

@@ -22,30 +22,41 @@ class Inputs(Sources):
         )
 
     def industry_reports(self) -> DataFrame:
-        """The wage reports of listed industries."""
-        return observations.listed_industries(self.wage_reports(), self.industries)
+        """The wage reports of listed industries, with their names."""
+        self.open("payroll", "industries")
+        return observations.with_industry(self.wage_reports(), self.industries)
 
     def quotes(self) -> DataFrame:
         """Dated price rows, national and regional."""
         return observations.dated_quotes(self.prices)
 
     def national_quotes(self) -> DataFrame:
+        """Dated price rows for the whole country."""
         return observations.national(self.quotes())
 
     def annual_wages(self) -> DataFrame:
+        """Mean wage per year and listed industry."""
+        self.open("payroll", "industries")
         return annual.annual_wages(self.wage_reports(), self.industries)
 
     def annual_prices(self) -> DataFrame:
+        """Mean national price per year and listed food."""
+        self.open("prices", "categories")
         return annual.annual_prices(self.national_quotes(), self.categories)
 
     def monthly_prices(self) -> DataFrame:
+        """Unrounded mean of the positive national quotes per month and listed food."""
+        self.open("prices", "categories")
         return monthly.monthly_prices(self.national_quotes(), self.categories)
 
     def series(self) -> annual.AnnualSeries:
+        """Annual wages and annual prices together."""
         self.open("payroll", "industries", "prices", "categories")
         return annual.AnnualSeries(self.annual_wages(), self.annual_prices())
 
     def macro_panel(self, span: DataFrame) -> DataFrame:
+        """The indicators of the home continent over a span of years."""
+        self.open("economies", "countries")
         return annual.macro_panel(self.economies, self.countries, span, self.settings.continent)
 
     def home_economy(self) -> DataFrame:

@@ -23,14 +23,22 @@ from wagebasket.sources.readers import Location
 def price_trend_smoothing(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The smooth long-run trend of each food's national monthly price, also across gaps."""
+    """The smooth long-run trend of each food's national monthly price, also across gaps.
+
+    One row per month between the first and the last price of each food that has at least three. The
+    trend is a Hodrick-Prescott filter of the log prices.
+    """
     return decomposition.smooth_trend(Inputs(spark, location, settings).monthly_prices())
 
 
 def seasonally_adjusted_prices(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """National monthly prices without their moving season, Easter effect and one-off spikes."""
+    """National monthly prices without their moving season, Easter effect and one-off spikes.
+
+    One row per food and priced month, with the three factors that were removed, the adjusted price
+    and the underlying trend.
+    """
     return decomposition.seasonally_adjust(Inputs(spark, location, settings).monthly_prices())
 
 
@@ -48,7 +56,11 @@ def price_forecast(
 def regional_price_parities(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each region's general food price level per year, although regions quote different foods."""
+    """Each region's general food price level per year, although regions quote different foods.
+
+    A parity of 1.05 is 5 % dearer than the geometric mean of the regions that shared foods link it
+    to.
+    """
     inputs = Inputs(spark, location, settings)
     return regions.price_parities(inputs.quotes(), inputs.categories)
 
@@ -56,7 +68,11 @@ def regional_price_parities(
 def regional_price_imputation(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, hold_out: bool = True
 ) -> DataFrame:
-    """Each food's annual price in the regions that have no quote, tested on hidden known ones."""
+    """Each food's annual price in the regions that have no quote, tested on hidden known ones.
+
+    Hidden prices come back with their ``actual_price``. Without ``hold_out`` none is hidden, and
+    all go into the estimates.
+    """
     inputs = Inputs(spark, location, settings)
     cells = imputation.regional_cells(inputs.quotes(), inputs.categories, hold_out)
     return imputation.estimate_regional_prices(cells)
@@ -65,7 +81,11 @@ def regional_price_imputation(
 def missing_wage_imputation(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, hold_out: bool = True
 ) -> DataFrame:
-    """Industries' quarterly wages that are missing or withheld, tested on hidden known ones."""
+    """Industries' quarterly wages that are missing or withheld, tested on hidden known ones.
+
+    Hidden wages come back with their ``actual_wage``. Without ``hold_out`` none is hidden, and all
+    go into the estimates.
+    """
     inputs = Inputs(spark, location, settings)
     cells = imputation.wage_cells(inputs.wage_reports(), inputs.industries, hold_out)
     return imputation.estimate_wages(cells)
@@ -78,7 +98,11 @@ def wage_change_bootstrap(
     resamples: int = 250,
     seed: int = 0,
 ) -> DataFrame:
-    """A resampled standard error for each yearly wage change, to tell real falls from noise."""
+    """A resampled standard error for each yearly wage change, to tell real falls from noise.
+
+    One row per industry and year that, like the year before, has at least five positive reports. A
+    ``wage_factor`` within about two standard errors of 1 may be chance. Reruns give the same rows.
+    """
     reports = Inputs(spark, location, settings).industry_reports()
     return bootstrap.wage_change_errors(reports, resamples, seed)
 
@@ -86,7 +110,11 @@ def wage_change_bootstrap(
 def similar_price_paths(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, count: int = 5
 ) -> DataFrame:
-    """For each food, the five foods whose yearly price changes were most alike."""
+    """For each food, the five foods whose yearly price changes were most alike.
+
+    Foods need five yearly changes. Distances are exact; the search is approximate and finds about
+    97 % of the true nearest foods.
+    """
     foods = paths.price_paths(Inputs(spark, location, settings).annual_prices())
     return neighbours.nearest_paths(foods, count)
 
@@ -94,7 +122,10 @@ def similar_price_paths(
 def price_path_clusters(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, clusters: int = 6
 ) -> DataFrame:
-    """Foods grouped into six clusters whose prices changed alike over the years."""
+    """Foods grouped into six clusters whose prices changed alike over the years.
+
+    Foods need five yearly changes. The clusters are k-means of their yearly log changes.
+    """
     foods = paths.price_paths(Inputs(spark, location, settings).annual_prices())
     return clustering.cluster_paths(foods, clusters)
 
@@ -102,7 +133,11 @@ def price_path_clusters(
 def gdp_causal_effect(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A verdict, over all industries and all foods, on whether GDP growth drives later growth."""
+    """A verdict, over all industries and all foods, on whether GDP growth drives later growth.
+
+    One row for wages and one for prices; :mod:`wagebasket.operators.causality` describes the test.
+    It shows that GDP moves first, which a cause common to both could also bring about.
+    """
     inputs = Inputs(spark, location, settings)
     listed = annual.continent_indicators(inputs.economies, inputs.countries, settings.continent)
     home = listed.where(F.col("country") == settings.home_country).distinct()

@@ -13,21 +13,32 @@ from wagebasket.sources.readers import Location
 def compound_price_growth(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each food's steady yearly price factor, which swings and gaps in between do not bias."""
+    """Each food's steady yearly price factor, which swings and gaps in between do not bias.
+
+    It leads from the food's first positive annual price to its last; 1 means no change.
+    """
     return as_report(indices.compound_growth(Inputs(spark, location, settings).annual_prices()))
 
 
 def food_price_index(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A chained food price index that depends neither on pack sizes nor on the mix of foods."""
+    """A chained food price index that depends neither on pack sizes nor on the mix of foods.
+
+    The index starts at 100. Each year's link is the geometric mean change of the foods that have a
+    positive price both in that year and in the previous year of the index.
+    """
     return indices.chained_index(Inputs(spark, location, settings).annual_prices())
 
 
 def basket_composition_effect(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How much of the national price growth comes only from foods entering or leaving."""
+    """How much of the national price growth comes only from foods entering or leaving.
+
+    One row per comparable year after the first, with the foods matched, entered and left, and the
+    growth over all foods beside that over the matched ones.
+    """
     prices = Inputs(spark, location, settings).series().comparable_prices()
     return as_report(indices.composition_effect(prices))
 
@@ -35,14 +46,22 @@ def basket_composition_effect(
 def core_food_inflation(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The typical food's yearly price change, which a few extreme foods cannot move."""
+    """The typical food's yearly price change, which a few extreme foods cannot move.
+
+    One row per year, with the median and the Huber mean over the foods that have a positive price
+    in it and in the year before.
+    """
     return indices.core_inflation(Inputs(spark, location, settings).annual_prices())
 
 
 def inflation_contributions(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, count: int = 10
 ) -> DataFrame:
-    """The ten foods that moved the national price most in each year, to explain a price jump."""
+    """The ten foods that moved the national price most in each year, to explain a price jump.
+
+    Over all foods with a positive price in both years, the points add up to the growth of their
+    mean price.
+    """
     prices = Inputs(spark, location, settings).annual_prices()
     return as_report(indices.largest_contributions(prices, count))
 
@@ -50,7 +69,11 @@ def inflation_contributions(
 def robust_annual_prices(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Annual national prices that resist mistyped quotes: the median and the Huber mean."""
+    """Annual national prices that resist mistyped quotes: the median and the Huber mean.
+
+    The Huber mean uses every quote, but lets none pull harder than one that lies two median
+    absolute deviations away. Both figures are exact and unrounded.
+    """
     inputs = Inputs(spark, location, settings)
     quotes = observations.valued(inputs.national_quotes()).dropna(subset=[CATEGORY])
     means = medians.huber_means(quotes, [CATEGORY, "year"])
@@ -66,7 +89,10 @@ def robust_annual_prices(
 def monthly_price_inflation(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each food's monthly price, nationally and per region, against last month and last year."""
+    """Each food's monthly price, nationally and per region, against last month and last year.
+
+    Only positive quotes count. A change is null if exactly that earlier month has no price.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(monthly.inflation(inputs.quotes(), inputs.categories))
 
@@ -74,7 +100,10 @@ def monthly_price_inflation(
 def price_change_frequency(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How often and how far each food's national price moves, which also exposes frozen quotes."""
+    """How often and how far each food's national price moves, which also exposes frozen quotes.
+
+    Counted over the ``month_count`` months that follow a month with a price.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(monthly.change_frequency(inputs.national_quotes(), inputs.categories))
 
@@ -82,7 +111,11 @@ def price_change_frequency(
 def rolling_price_stats(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, weeks: int = 52
 ) -> DataFrame:
-    """The trailing 52-week mean, low and high of each food's price, nationally and per region."""
+    """The trailing 52-week mean, low and high of each food's price, nationally and per region.
+
+    One row per date with a positive quote. The mean is over quotes, not dates, and a window at the
+    start of a series simply holds fewer of them.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(monthly.rolling_stats(inputs.quotes(), inputs.categories, days=7 * weeks))
 
@@ -90,21 +123,31 @@ def rolling_price_stats(
 def monthly_price_fill(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each food's national monthly prices, with the months that have no quote interpolated."""
+    """Each food's national monthly prices, with the months that have no quote interpolated.
+
+    Filled months are marked and lie on a straight line. Nothing is added beyond a series' ends.
+    """
     return monthly.fill_gaps(Inputs(spark, location, settings).monthly_prices())
 
 
 def price_seasonality(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How dear each food usually is in each month, relative to its yearly level."""
+    """How dear each food usually is in each month, relative to its yearly level.
+
+    Twelve indices per food, averaging 1, from the years in which all its months have a national
+    price.
+    """
     return monthly.seasonal_indices(Inputs(spark, location, settings).monthly_prices())
 
 
 def price_trend_models(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A growth rate for each food, nationally and per region, fitted to all its quotes."""
+    """A growth rate for each food, nationally and per region, fitted to all its quotes.
+
+    The fit is a straight line through the log prices, for series that span at least a year.
+    """
     inputs = Inputs(spark, location, settings)
     return monthly.log_linear_trends(inputs.quotes(), inputs.categories)
 
@@ -112,7 +155,10 @@ def price_trend_models(
 def regional_price_spread(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The cheapest and the dearest region for each food and year, and how far apart they are."""
+    """The cheapest and the dearest region for each food and year, and how far apart they are.
+
+    Only positive quotes count, and a food needs two regions in a year.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(regions.price_spread(inputs.quotes(), inputs.categories))
 
@@ -120,7 +166,11 @@ def regional_price_spread(
 def approx_price_quantiles(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Approximate low, median and high price of each food and year over all its quotes."""
+    """Approximate low, median and high price of each food and year over all its quotes.
+
+    The 10th, 50th and 90th percentile of the positive quotes, national and regional alike. Each is
+    a price that was really quoted, within 0.1 % of its rank.
+    """
     inputs = Inputs(spark, location, settings)
     return sketches.price_quantiles(inputs.quotes(), inputs.categories)
 
@@ -128,5 +178,9 @@ def approx_price_quantiles(
 def approx_survey_coverage(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Roughly how many foods and quotes were collected per region, in each year and so far."""
+    """Roughly how many foods and quotes were collected per region, in each year and so far.
+
+    All dated rows count, whatever their code or value. Row counts are exact; the distinct counts
+    are typically within 2 %.
+    """
     return sketches.coverage(Inputs(spark, location, settings).quotes())

@@ -27,7 +27,10 @@ KEYS = {
 def source_load_profile(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How complete each declared column of the six sources is; fails if one is missing."""
+    """How complete each declared column of the six sources is; fails if one is missing.
+
+    Counts are exact. A text is padded if it is empty, or starts or ends with a space.
+    """
     tables = Inputs(spark, location, settings).open_all()
     return _stack("table_name", {name: quality.column_profile(tables[name]) for name in tables})
 
@@ -60,7 +63,10 @@ def excluded_row_audit(
 def repeated_key_report(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keys that come more than once, and so weight the means or multiply joined rows."""
+    """Keys that come more than once, and so weight the means or multiply joined rows.
+
+    A ``version_count`` of 1 means plain repeats; more means corrections or conflicts.
+    """
     inputs = Inputs(spark, location, settings)
     repeats = {name: quality.repeated_keys(inputs.table(name), key) for name, key in KEYS.items()}
     return _stack("table_name", repeats)
@@ -69,7 +75,11 @@ def repeated_key_report(
 def series_gaps(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Missing years inside each series, where a change over several years passes as yearly."""
+    """Missing years inside each series, where a change over several years passes as yearly.
+
+    One row per run of years without a value in an industry's wage, a food's national price or a
+    country's GDP.
+    """
     inputs = Inputs(spark, location, settings)
     gaps = {
         "wage": quality.year_gaps(inputs.annual_wages(), INDUSTRY, "avg_wages"),
@@ -90,7 +100,10 @@ def all_industry_wage_check(
 def national_price_check(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How often a food's national price lies outside the regional quotes of the same week."""
+    """How often a food's national price lies outside the regional quotes of the same week.
+
+    One row per food and year, over the dates that have quotes of both kinds.
+    """
     inputs = Inputs(spark, location, settings)
     return quality.national_against_regional(inputs.quotes(), inputs.categories)
 
@@ -98,7 +111,11 @@ def national_price_check(
 def price_outliers(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, factor: float = 3
 ) -> DataFrame:
-    """Quotes so far from their food's usual price that they distort the annual means."""
+    """Quotes so far from their food's usual price that they distort the annual means.
+
+    A quote is listed if it is not positive, or is off the median of its food's positive quotes that
+    year by more than the factor. Repeated quotes are listed as often as they occur.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(quality.outlying_quotes(inputs.quotes(), inputs.categories, factor))
 
@@ -106,7 +123,11 @@ def price_outliers(
 def late_row_impact(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How far late rows and corrections moved each annual price after an early run."""
+    """How far late rows and corrections moved each annual price after an early run.
+
+    The early run is made on 1 February of the following year. Prices without a late row are left
+    out.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(quality.late_row_impact(inputs.national_quotes(), inputs.categories))
 
@@ -114,7 +135,10 @@ def late_row_impact(
 def correction_impact(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How far counting repeats and superseded quotes, as the study does, moves annual prices."""
+    """How far counting repeats and superseded quotes, as the study does, moves annual prices.
+
+    One row per food and year whose price changes when only each quote's last version counts.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(quality.correction_impact(inputs.prices, inputs.categories))
 
@@ -130,7 +154,11 @@ def country_lookup(
 def country_name_matching(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, max_edits: int = 2
 ) -> DataFrame:
-    """Countries that the join on name loses, each with the listed name that was probably meant."""
+    """Countries that the join on name loses, each with the listed name that was probably meant.
+
+    The suggestion is the listed name fewest edits away, ignoring case and surrounding spaces; null
+    if none is within ``max_edits``.
+    """
     inputs = Inputs(spark, location, settings)
     return names.unlisted_countries(inputs.economies, inputs.countries, max_edits)
 
@@ -138,7 +166,10 @@ def country_name_matching(
 def category_name_variants(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Foods listed under several codes with one name, apart from case, accents and spacing."""
+    """Foods listed under several codes with one name, apart from case, accents and spacing.
+
+    One row per such code, with the size of its group and the group's first code.
+    """
     return names.food_name_variants(Inputs(spark, location, settings).categories)
 
 

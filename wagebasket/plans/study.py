@@ -22,14 +22,22 @@ from wagebasket.sources.readers import Location
 def annual_wages(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Average gross wage per industry and year, over all years of the payroll data."""
+    """Average gross wage per industry and year, over all years of the payroll data.
+
+    Only industries in the code list count, so all-industry figures drop out. An industry whose
+    reports of a year all lack a value keeps its row, with a null wage.
+    """
     return as_report(Inputs(spark, location, settings).annual_wages())
 
 
 def annual_prices(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Average national price per food and year, with its pack, over all years of the quotes."""
+    """Average national price per food and year, with its pack, over all years of the quotes.
+
+    Only foods in the code list count. Every national quote weighs the same, whatever its date, and
+    a food whose quotes of a year all lack a value keeps its row, with a null price.
+    """
     return as_report(Inputs(spark, location, settings).annual_prices())
 
 
@@ -59,7 +67,11 @@ def national_price(
 def wage_trend(
     spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Question 1: each industry's yearly wage change, labelled fall, no change or rise."""
+    """Question 1: each industry's yearly wage change, labelled fall, no change or rise.
+
+    One row per industry and year whose previous wage is known, ordered by industry name and year.
+    The label follows the rounded change.
+    """
     return as_report(questions.wage_trend(_series(spark, location, settings)))
 
 
@@ -74,7 +86,10 @@ def wage_declines(
 def basket_prices(
     spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Annual prices of milk and bread in every comparable year, found by words in their names."""
+    """Annual prices of milk and bread in every comparable year, found by words in their names.
+
+    Case is ignored, accents are not. Foods equal in name, unit and price give a single row.
+    """
     prices = _series(spark, location, settings).comparable_prices()
     return as_report(questions.basket_prices(prices, settings.basket_terms))
 
@@ -82,7 +97,11 @@ def basket_prices(
 def purchasing_power(
     spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Question 2: the milk and bread that the national wage bought in the first and last year."""
+    """Question 2: the milk and bread that the national wage bought in the first and last year.
+
+    One row per end year and distinct staple, ordered by year and name. The quantity counts packs of
+    whatever size, to the nearest whole one.
+    """
     series = _series(spark, location, settings)
     return as_report(questions.purchasing_power(series, settings.basket_terms))
 
@@ -90,14 +109,21 @@ def purchasing_power(
 def price_changes(
     spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each food's annual price with its percent change on the previous comparable year."""
+    """Each food's annual price with its percent change on the previous comparable year.
+
+    A food's first year stays, without a change.
+    """
     return as_report(questions.price_changes(_series(spark, location, settings)))
 
 
 def price_growth_ranking(
     spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Question 3: all foods ordered by their mean yearly price change, the slowest first."""
+    """Question 3: all foods ordered by their mean yearly price change, the slowest first.
+
+    The mean is arithmetic, so swings raise it; ``compound_price_growth`` is free of that. Foods
+    without any change drop out, and codes that share a name keep separate rows.
+    """
     return as_report(questions.price_growth_ranking(_series(spark, location, settings)))
 
 
@@ -115,7 +141,11 @@ def slowest_category(
 def price_wage_gap(
     spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Question 4: national price growth minus wage growth, flagged where it is marked."""
+    """Question 4: national price growth minus wage growth, flagged where it is marked.
+
+    One row per comparable year after the first, in order. The gap is taken before the two rates are
+    rounded, so it can be 0.01 off their printed difference.
+    """
     levels = _series(spark, location, settings).national_levels()
     return as_report(questions.price_wage_gap(levels, settings.gap_threshold))
 

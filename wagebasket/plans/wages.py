@@ -13,7 +13,11 @@ from wagebasket.sources.readers import Location
 def industry_wage_summary(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One verdict per industry: how often, how long and how deeply its wage fell."""
+    """One verdict per industry: how often, how long and how deeply its wage fell.
+
+    An unknown change ends a run of falls; a missing year does not. Of equally bad years the first
+    is named.
+    """
     changes = questions.wage_changes(Inputs(spark, location, settings).series())
     return as_report(wages.fall_summary(changes))
 
@@ -21,28 +25,42 @@ def industry_wage_summary(
 def industry_wage_ranks(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Industries ranked by wage in each year, showing who moved up or down."""
+    """Industries ranked by wage in each year, showing who moved up or down.
+
+    Ties share a rank. The gain is against the calendar year before, and the wage is also given in
+    percent of the national wage.
+    """
     return as_report(wages.ranks(Inputs(spark, location, settings).annual_wages()))
 
 
 def employment_weighted_wage(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The national wage weighted by each industry's staff, beside the unweighted mean."""
+    """The national wage weighted by each industry's staff, beside the unweighted mean.
+
+    Both means are over the industries that have a wage and a positive staff figure that year.
+    """
     return as_report(wages.weighted_wage(_staffed_wages(Inputs(spark, location, settings))))
 
 
 def wage_growth_sources(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How much of the wage growth is higher pay, and how much is staff changing industry."""
+    """How much of the wage growth is higher pay, and how much is staff changing industry.
+
+    One row per year, for the staff-weighted wage. The two effects add up to its growth.
+    """
     return as_report(wages.shift_share(_staffed_wages(Inputs(spark, location, settings))))
 
 
 def wage_inequality(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The Gini coefficient of each year's reported wages, beside the country's published one."""
+    """The Gini coefficient of each year's reported wages, beside the country's published one.
+
+    Every positive report of a listed industry is one observation. The coefficient is exact and runs
+    from 0 to 100.
+    """
     inputs = Inputs(spark, location, settings)
     measured = inequality.gini(observations.positive(inputs.industry_reports()), ["year"])
     measured = measured.withColumnsRenamed({"size": "report_count", "gini": "wage_gini"})
@@ -53,7 +71,10 @@ def wage_inequality(
 def wage_report_cube(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A reporting table of wages by year, quarter and industry, with all subtotals."""
+    """A reporting table of wages by year, quarter and industry, with all subtotals.
+
+    A null year, quarter or industry marks a total over it. Means are over reports, not subgroups.
+    """
     inputs = Inputs(spark, location, settings)
     return as_report(wages.report_cube(inputs.wage_reports(), inputs.industries))
 
@@ -61,7 +82,10 @@ def wage_report_cube(
 def approx_wage_deciles(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Approximate deciles of each year's reported wages, a more typical income than the mean."""
+    """Approximate deciles of each year's reported wages, a more typical income than the mean.
+
+    Each is a positive wage that was really reported, within 0.01 % of the decile's rank.
+    """
     return sketches.wage_deciles(Inputs(spark, location, settings).industry_reports())
 
 

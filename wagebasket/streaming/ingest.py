@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.columns import INDUSTRY
+from wagebasket.operators.observations import with_industry
 from wagebasket.sources.schemas import SOURCES
 from wagebasket.sources.tables import StoredTable
 from wagebasket.streaming.feed import Feed, Streams, append_batch
@@ -62,9 +63,9 @@ def with_status(payroll: DataFrame, industries: DataFrame) -> DataFrame:
     status = (
         F.when(F.isnull("payroll_year"), "no_year")
         .when(F.isnull("value_type_code") | F.isnull("calculation_code"), "no_measure")
-        .when(F.isnotnull(INDUSTRY) & F.isnull("code"), "unknown_code")
+        .when(F.isnotnull(INDUSTRY) & F.isnull("is_listed"), "unknown_code")
         .when(F.isnull("value"), "null_value")
         .otherwise(ACCEPTED)
     )
-    looked_up = payroll.join(industries, F.col(INDUSTRY) == F.col("code"), "left")
+    looked_up = with_industry(payroll, industries, "left")
     return looked_up.select(*payroll.columns, status.alias("status"))
