@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, rows, select
 from wagebasket.columns import CATEGORY, INDUSTRY
 from wagebasket.operators import bootstrap, inequality, medians
 from wagebasket.plans import models, prices, wages
+from wagebasket.session import session_options
 from wagebasket.sources.readers import Sources
 
 
@@ -46,15 +47,21 @@ def observations(spark, groups):
     return spark.createDataFrame(values, "name string, value decimal(18,2)").checkpoint()
 
 
-@pytest.mark.parametrize("hot_rows", [100, medians.HOT_GROUP_ROWS])
-def test_huber_means_are_the_same_for_whole_and_banded_groups(observations, groups, hot_rows):
+@pytest.fixture(params=["100", "1000000"], ids=["banded", "whole"])
+def either_method(spark, request):
+    with session_options(spark, {"spark.wagebasket.hotGroupRows": request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("either_method")
+def test_huber_means_are_the_same_for_whole_and_banded_groups(observations, groups):
     expected = [(name, *huber_by_bisection(values)) for name, values in groups.items()]
-    assert_same_rows(rows(medians.huber_means(observations, ["name"], hot_rows)), expected, 1e-10)
+    assert_same_rows(rows(medians.huber_means(observations, ["name"])), expected, 1e-10)
 
 
-@pytest.mark.parametrize("hot_rows", [100, medians.HOT_GROUP_ROWS])
-def test_every_row_gets_the_median_of_its_groups_positive_values(observations, groups, hot_rows):
-    result = medians.with_median(observations, ["name"], hot_rows)
+@pytest.mark.usefixtures("either_method")
+def test_every_row_gets_the_median_of_its_groups_positive_values(observations, groups):
+    result = medians.with_median(observations, ["name"])
     expected = [
         (name, float(100 * np.median(group[group > 0])) if group.max() > 0 else None, len(group))
         for name, group in groups.items()

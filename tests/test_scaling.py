@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, rows
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows
 from wagebasket.operators import joins
-from wagebasket.plans import affordability, prices, study
+from wagebasket.plans import affordability, prices, quality, stored, study, wages
+from wagebasket.plans.sql import statement_for
 from wagebasket.session import session_options
 
 
@@ -18,6 +19,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.maxMetadataStringLength": "1000",
+        "spark.wagebasket.rowsPerSalt": "2",
     }
     with session_options(spark, options):
         yield
@@ -85,12 +87,12 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_keeps_the_rows_of_a_plain_join(skewed, lookup, how):
-    salted = joins.join_salted(skewed, lookup, ["key"], how, rows_per_salt=100)
+    salted = joins.join_salted(skewed, lookup, ["key"], how)
     assert_same_rows(rows(salted), rows(skewed.join(lookup, "key", how)))
 
 
 def test_salting_spreads_the_hot_key(skewed, lookup):
-    salted = joins.join_salted(skewed, lookup, ["key"], "left_semi", rows_per_salt=100)
+    salted = joins.join_salted(skewed, lookup, ["key"], "left_semi")
     tasks = salted.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0).alias("hot"))
     assert max(row.hot for row in tasks.collect()) < 1500
 
@@ -98,7 +100,26 @@ def test_salting_spreads_the_hot_key(skewed, lookup):
 @pytest.mark.parametrize(
     ("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")]
 )
-def test_a_lookup_is_broadcast_only_within_its_limit(skewed, lookup, limit, strategy):
-    joined = joins.join_measured(skewed, lookup, ["key"], broadcast_bytes=limit)
+def test_a_lookup_is_broadcast_only_within_its_limit(spark, skewed, lookup, limit, strategy):
+    with session_options(spark, {"spark.wagebasket.broadcastBytes": str(limit)}):
+        joined = joins.join_measured(skewed, lookup, ["key"])
     assert next(step for step in steps(physical_plan(joined)) if step.endswith("Join")) == strategy
     assert_same_rows(rows(joined), rows(skewed.join(lookup, "key")))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stored.wage_price_panel,
+        affordability.industry_purchasing_power,
+        affordability.industry_category_gaps,
+        wages.wage_inequality,
+        quality.excluded_row_audit,
+        quality.price_outliers,
+        quality.category_name_variants,
+    ],
+)
+def test_results_stay_the_same_beyond_every_size_limit(spark, messy, job):
+    limits = {"spark.wagebasket.broadcastBytes": "0", "spark.wagebasket.hotGroupRows": "40"}
+    with session_options(spark, limits):
+        assert_matches_sql(job(spark, messy), messy, statement_for(job))

@@ -27,7 +27,7 @@ def test_extra_columns_are_ignored_and_others_cast(spark, worked):
 def test_a_missing_column_is_named_with_its_table(spark, worked, tmp_path):
     read_source(spark, worked, "prices").drop("value").write.parquet(f"{tmp_path}/prices.parquet")
     with pytest.raises(MissingColumnError, match="table prices has no column value"):
-        read_source(spark, str(tmp_path), "prices")
+        read_source(spark, tmp_path, "prices")
 
 
 def test_sources_are_found_in_a_catalog_database(spark, worked):

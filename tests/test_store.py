@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import datasets
-from tests.datasets import HOME, quote, report
+from tests.datasets import quote, report
 from tests.support import assert_matches_sql, assert_same_rows, data_files, rows
 from wagebasket import Settings
 from wagebasket.plans import economy, stored, study
@@ -97,7 +97,7 @@ def test_refresh_rewrites_only_the_touched_years_and_can_be_repeated(spark, tmp_
     folder = datasets.write(tmp_path / "sources", **tables)
     store = StudyStore(spark, f"{tmp_path}/primary")
     store.rebuild(Inputs(spark, folder, Settings(loaded_before=LATER)))
-    before = data_files(tmp_path / "primary")
+    before, totals = data_files(tmp_path / "primary"), store.yearly_totals()
 
     for _ in range(2):
         assert store.refresh(Inputs(spark, folder, Settings()), LATER) == [2007, 2011]
@@ -105,7 +105,11 @@ def test_refresh_rewrites_only_the_touched_years_and_can_be_repeated(spark, tmp_
 
     changed = before ^ data_files(tmp_path / "primary")
     assert {file.parent.name for file in changed} == {"year=2007", "year=2011"}
-    assert (HOME, 2011) in rows(store.indicators().select("country", "year"))
+    grown = store.changes_since(totals).where("rows_after <> rows_before")
+    assert sorted(rows(grown)) == [
+        ("macro_panel", 2011, 0, 1, 1100),
+        ("wage_price_panel", 2011, 0, 1, 25),
+    ]
 
 
 def test_a_table_that_was_never_built_cannot_be_refreshed(spark, worked):

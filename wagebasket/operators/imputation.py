@@ -73,12 +73,13 @@ def estimate_regional_prices(cells: DataFrame) -> DataFrame:
     """
     food_year = Window.partitionBy(CATEGORY, "year")
     excess = F.col("known") - F.avg("known").over(food_year)
-    cells = checkpoint(_with_known_logs(cells).withColumn("excess", excess))
+    keys = ["year", CATEGORY, REGION]
+    cells = _with_known_logs(cells).select(*keys, "actual", "known", excess.alias("excess"))
+    cells = checkpoint(cells)
     regions = cells.groupBy(REGION).agg(F.zeroifnull(F.avg("excess")).alias("fitted"))
     by_region = F.map_from_entries(F.collect_list(F.struct(REGION, F.struct("actual", "known"))))
     # Partitioning by food before the regions multiply the rows serves all steps that follow.
     foods = spread(cells, CATEGORY).groupBy("year", CATEGORY).agg(by_region.alias("cells"))
-    keys = ["year", CATEGORY, REGION]
     model = (
         _each_with_all(foods, regions)
         .withColumn("cell", F.col("cells")[F.col(REGION)])

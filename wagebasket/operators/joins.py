@@ -9,12 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.session import shuffle_partitions
+from wagebasket.session import limit, shuffle_partitions
 from wagebasket.sources.workspace import checkpoint
 
-BROADCAST_BYTES = 64 * 1024 * 1024
 SALTED_KEYS = 10_000
-ROWS_PER_SALT = 100_000
 
 
 def join_per_period(
@@ -33,30 +31,22 @@ def in_years_of(rows: DataFrame, other: DataFrame) -> DataFrame:
 
 
 def join_measured(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Inner or left-sided join with a lookup that is usually small, but has no fixed bound.
 
-    The lookup is computed and measured first. Within ``broadcast_bytes`` it is broadcast; beyond
+    The lookup is computed and measured first. Within the session's limit it is broadcast; beyond
     that, :func:`join_salted` takes over.
     """
     lookup = checkpoint(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if size <= limit(rows, "broadcastBytes"):
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_salted(rows, lookup, on, how)
 
 
 def join_salted(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Inner or left-sided shuffle join that deals the rows of hot keys out over several tasks.
 
@@ -64,7 +54,8 @@ def join_salted(
     ``SALTED_KEYS`` counts are broadcast; any further key holds too small a share to matter.
     """
     on = list(on)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(shuffle_partitions(rows)))
+    shares = F.ceil(F.col("count") / limit(rows, "rowsPerSalt"))
+    salts = F.least(shares, F.lit(shuffle_partitions(rows)))
     hottest = rows.groupBy(*on).count().where(salts > 1).orderBy(F.desc("count")).limit(SALTED_KEYS)
     hot_keys = F.broadcast(checkpoint(hottest.select(*on, salts.alias("salts"))))
     salts = F.coalesce("salts", F.lit(1))

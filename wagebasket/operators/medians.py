@@ -14,22 +14,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.operators.joins import join_measured
+from wagebasket.session import limit
 from wagebasket.sources.workspace import checkpoint
 
-HOT_GROUP_ROWS = 1_000_000
 BAND_CENTS = 10_000
 
 
-def with_median(
-    observations: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def with_median(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each row's ``value`` in ``cents``, and the ``median_cents`` of its group.
 
     Only positive values count for the median; it is null in a group that has none. Keys and
     values must not be null.
     """
     rows = _in_cents(observations).withColumn("weight", F.when(F.col("value") > 0, 1))
-    ordinary, hot = _split_off_hot_groups(rows, keys, hot_rows)
+    ordinary, hot = _split_off_hot_groups(rows, keys)
     columns = [*observations.columns, "cents", "median_cents"]
     result = _WholeGroups(keys).with_median(ordinary, "cents").select(*columns)
     if hot is None:
@@ -38,16 +36,14 @@ def with_median(
     return result.union(join_measured(hot, medians, keys).select(*columns))
 
 
-def huber_means(
-    observations: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def huber_means(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's ``size``, ``median`` and ``huber_mean``. Keys and values must not be null.
 
     The Huber mean is the point at which the deviations sum to zero once each is clipped to twice
     the median absolute deviation, so that no single value can pull it far.
     """
     rows = _in_cents(observations).select(*keys, "cents", F.lit(1).alias("weight"))
-    ordinary, hot = _split_off_hot_groups(rows, keys, hot_rows)
+    ordinary, hot = _split_off_hot_groups(rows, keys)
     result = _huber_means(_WholeGroups(keys), ordinary)
     if hot is None:
         return result
@@ -126,9 +122,10 @@ def _histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _split_off_hot_groups(
-    rows: DataFrame, keys: Sequence[str], hot_rows: int
+    rows: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
-    hot = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > hot_rows).drop("count"))
+    is_hot = F.col("count") > limit(rows, "hotGroupRows")
+    hot = checkpoint(rows.groupBy(*keys).count().where(is_hot).drop("count"))
     if hot.isEmpty():
         return rows, None
     return join_measured(rows, hot, keys, "left_anti"), join_measured(rows, hot, keys, "left_semi")

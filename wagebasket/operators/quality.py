@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wagebasket.columns import CATEGORY, REGION
 from wagebasket.functions import exact
 from wagebasket.functions.text import is_padded
-from wagebasket.operators.medians import HOT_GROUP_ROWS, with_median
+from wagebasket.operators.medians import with_median
 from wagebasket.operators.observations import dated_quotes, listed_foods, national, valued
 from wagebasket.operators.series import with_previous
 from wagebasket.operators.versions import current_versions
@@ -97,9 +97,7 @@ def national_against_regional(quotes: DataFrame, categories: DataFrame) -> DataF
     return listed_foods(years, categories)
 
 
-def outlying_quotes(
-    quotes: DataFrame, categories: DataFrame, factor: float, hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def outlying_quotes(quotes: DataFrame, categories: DataFrame, factor: float) -> DataFrame:
     """Quotes that are not positive, or are off their food's yearly median by over a factor."""
     candidates = valued(quotes).dropna(subset=[CATEGORY])
     cents, median = F.col("cents"), F.col("median_cents")
@@ -109,7 +107,7 @@ def outlying_quotes(
         .when(factor * cents < median, "low")
     )
     outliers = (
-        with_median(candidates, [CATEGORY, "year"], hot_rows)
+        with_median(candidates, [CATEGORY, "year"])
         .withColumn("reason", reason)
         .dropna(subset=["reason"])
     )

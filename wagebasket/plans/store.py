@@ -15,7 +15,7 @@ from wagebasket.plans.inputs import Inputs
 from wagebasket.settings import DEFAULTS, Settings
 from wagebasket.sources.schemas import MACRO_PANEL, WAGE_PRICE_PANEL
 from wagebasket.sources.tables import StoredTable
-from wagebasket.sources.workspace import fresh_path
+from wagebasket.sources.workspace import checkpoint, fresh_path
 
 # The column of each output whose sum serves as its control total.
 CONTROL_COLUMNS = {
@@ -118,6 +118,27 @@ class StudyStore:
         panel = _finished(self.primary).read()
         return {"wage_price_panel": panel, "macro_panel": self.indicators()}
 
+    def yearly_totals(self) -> DataFrame:
+        """Each table's ``rows`` and control ``total`` per year, kept so as to outlast a rebuild."""
+        totals = (
+            rows.groupBy(F.lit(name).alias("table_name"), "year").agg(
+                F.count("*").alias("rows"), F.sum(CONTROL_COLUMNS[name]).alias("total")
+            )
+            for name, rows in self.tables().items()
+        )
+        return checkpoint(reduce(DataFrame.union, totals))
+
+    def changes_since(self, earlier_totals: DataFrame) -> DataFrame:
+        """What a rebuild or a refresh did to each table and year, from :meth:`yearly_totals`."""
+        before = earlier_totals.select("table_name", "year", F.col("rows").alias("rows_before"))
+        return before.join(self.yearly_totals(), ["table_name", "year"], "full").select(
+            "table_name",
+            "year",
+            F.zeroifnull("rows_before").alias("rows_before"),
+            F.zeroifnull("rows").alias("rows_after"),
+            F.col("total").alias("total_after"),
+        )
+
     def answers(self, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
         """The five answers, each in its order of presentation, from one reading of the series."""
         home_growth = gdp.of_country(gdp.gdp_growth(self.indicators()), settings.home_country)

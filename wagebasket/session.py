@@ -24,6 +24,16 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Sizes at which operators change their method. Each can be set like any other Spark option.
+LIMITS = {
+    # A measured lookup up to this size is broadcast.
+    "spark.wagebasket.broadcastBytes": 64 * 1024 * 1024,
+    # A salted join deals a key's rows out in shares of about this size.
+    "spark.wagebasket.rowsPerSalt": 100_000,
+    # A group with more rows is not sorted by a single task.
+    "spark.wagebasket.hotGroupRows": 1_000_000,
+}
+
 _ADJUSTING = threading.RLock()
 
 
@@ -43,6 +53,12 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def limit(frame: DataFrame, name: str) -> int:
+    """One of the :data:`LIMITS`, by the last part of its name, as a frame's session has it."""
+    key = f"spark.wagebasket.{name}"
+    return int(frame.sparkSession.conf.get(key, str(LIMITS[key])))
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that shuffles of a frame start from."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

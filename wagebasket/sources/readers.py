@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from contextlib import suppress
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from wagebasket.functions.periods import wall_clock
 from wagebasket.sources.schemas import SOURCES, conform, ddl
 
-Location = str | Mapping[str, str | DataFrame]
+Location = str | Path | Mapping[str, str | DataFrame]
 
 
 def is_path(name: str) -> bool:
@@ -30,6 +31,8 @@ def read_source(spark: SparkSession, location: Location, table: str) -> DataFram
     """
     if isinstance(location, Mapping):
         source = location[table]
+    elif isinstance(location, Path):
+        source = str(location.absolute() / f"{table}.parquet")
     elif is_path(location):
         source = f"{location.rstrip('/')}/{table}.parquet"
     else:
