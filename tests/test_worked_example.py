@@ -9,10 +9,8 @@ from tests.datasets import HOME, country, economy, food, industry, quote, report
 from tests.support import rows
 from wagebasket import Settings
 from wagebasket.functions.labels import GAP
-from wagebasket.operators import gdp, questions
 from wagebasket.plans import economy as economy_jobs
 from wagebasket.plans import stored, study
-from wagebasket.plans.inputs import Inputs, as_report
 
 BREAD, MILK = "Chléb konzumní kmínový", "Mléko polotučné pasterované"
 
@@ -25,6 +23,11 @@ def test_annual_means_skip_nulls_and_round_a_tie_away_from_zero(spark, worked):
     assert (2006, "bread", BREAD, 1.0, "kg", 16.01) in prices
 
 
+def test_annual_prices_of_one_region(spark, worked):
+    prices = study.annual_prices(spark, worked, region_code="R1")
+    assert rows(prices) == [(2006, "bread", BREAD, 1, "kg", 999)]
+
+
 def test_primary_table_pairs_every_industry_with_every_food(spark, worked):
     years = Counter(row.year for row in stored.wage_price_panel(spark, worked).collect())
     assert years == {2006: 9, 2007: 9, 2008: 9, 2009: 3, 2010: 8}
@@ -63,8 +66,8 @@ def test_another_basket_counts_packs_whatever_their_size(spark, worked):
 
 
 def test_case_sensitive_terms_miss_a_capitalised_name(spark, worked):
-    prices = Inputs(spark, worked, Settings()).annual_prices()
-    basket = questions.basket_prices(prices, ["mléko", "Chléb"], case_sensitive=True)
+    settings = Settings(basket_terms=("mléko", "Chléb"))
+    basket = study.purchasing_power(spark, worked, settings, case_sensitive=True)
     assert {row.food_category_name for row in basket.collect()} == {BREAD}
 
 
@@ -98,11 +101,13 @@ def test_gdp_wage_price_growth(spark, worked):
 
 
 def test_first_years_growth_can_be_filled_in(spark, worked):
-    inputs = Inputs(spark, worked, Settings())
-    growth = gdp.of_country(gdp.gdp_growth(inputs.macro_panel(inputs.series().span())), HOME)
-    levels = inputs.series().national_levels()
-    answer = questions.gdp_wage_price_growth(growth, levels, fill_first_year=True)
-    assert rows(as_report(answer))[0] == (2007, 1060, 6, 16500, 10, 20.67, 24)
+    answer = economy_jobs.gdp_wage_price_growth(spark, worked, fill_first_year=True)
+    assert rows(answer)[0] == (2007, 1060, 6, 16500, 10, 20.67, 24)
+
+
+def test_a_longer_lag_pairs_gdp_growth_with_later_years(spark, worked):
+    effects = economy_jobs.gdp_lagged_effect(spark, worked, lags=[3])
+    assert rows(effects) == [(3, 2007, 6, 70.79, -12.28)]
 
 
 def test_gdp_correlation(spark, worked):

@@ -1,5 +1,7 @@
 """Question 5 and its follow-ups: does the economy's growth show in wages and food prices?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.operators import gdp, questions
@@ -33,36 +35,46 @@ def european_gdp_per_head(
 
 
 def gdp_wage_price_growth(
-    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    location: Location | StudyStore,
+    settings: Settings = DEFAULTS,
+    fill_first_year: bool = False,
 ) -> DataFrame:
     """Question 5: the home country's GDP growth beside wage and food price growth that year.
 
     One row per comparable year with a known earlier GDP in the period, in order. Wages and prices
-    are compared with the previous row of the answer, so the first row has no growth for them.
+    are compared with the previous row of the answer, so the first row has no growth for them
+    unless ``fill_first_year`` is set.
     """
     home_growth, levels = _home_growth_and_levels(spark, location, settings)
-    return as_report(questions.gdp_wage_price_growth(home_growth, levels))
+    return as_report(questions.gdp_wage_price_growth(home_growth, levels, fill_first_year))
 
 
 def gdp_lagged_effect(
-    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    location: Location | StudyStore,
+    settings: Settings = DEFAULTS,
+    lags: Sequence[int] = gdp.LAGS,
 ) -> DataFrame:
     """GDP growth beside wage and price growth of the same and of the following year.
 
     ``year`` dates the GDP growth; the wage and price growth are those of ``lag_years`` later.
     """
-    return as_report(_lagged_effect(spark, location, settings))
+    return as_report(_lagged_effect(spark, location, settings, lags))
 
 
 def gdp_correlation(
-    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    location: Location | StudyStore,
+    settings: Settings = DEFAULTS,
+    lags: Sequence[int] = gdp.LAGS,
 ) -> DataFrame:
     """How strongly wage and price growth move with GDP growth, at once and a year later.
 
     Pearson correlations over the ``n`` complete rows of :func:`gdp_lagged_effect` per lag; null
     where a series is constant.
     """
-    return gdp.lagged_correlation(_lagged_effect(spark, location, settings))
+    return gdp.lagged_correlation(_lagged_effect(spark, location, settings, lags))
 
 
 def category_gdp_correlation(
@@ -103,7 +115,7 @@ def _home_growth_and_levels(
 
 
 def _lagged_effect(
-    spark: SparkSession, location: Location | StudyStore, settings: Settings
+    spark: SparkSession, location: Location | StudyStore, settings: Settings, lags: Sequence[int]
 ) -> DataFrame:
     home_growth, levels = _home_growth_and_levels(spark, location, settings)
-    return gdp.lagged_effect(home_growth, questions.national_growth(levels))
+    return gdp.lagged_effect(home_growth, questions.national_growth(levels), lags)

@@ -11,6 +11,7 @@ Jobs on the comparable years take either the location of the sources or a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagebasket.columns import REGION
 from wagebasket.functions import labels
 from wagebasket.operators import annual, questions
 from wagebasket.plans.inputs import Inputs, as_report
@@ -31,14 +32,20 @@ def annual_wages(
 
 
 def annual_prices(
-    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    location: Location,
+    settings: Settings = DEFAULTS,
+    region_code: str | None = None,
 ) -> DataFrame:
     """Average national price per food and year, with its pack, over all years of the quotes.
 
-    Only foods in the code list count. Every national quote weighs the same, whatever its date, and
-    a food whose quotes of a year all lack a value keeps its row, with a null price.
+    Only foods in the code list count. Every quote weighs the same, whatever its date, and a food
+    whose quotes of a year all lack a value keeps its row, with a null price. With a
+    ``region_code``, that region's quotes take the place of the national ones.
     """
-    return as_report(Inputs(spark, location, settings).annual_prices())
+    inputs = Inputs(spark, location, settings)
+    quotes = inputs.quotes().where(F.col(REGION).eqNullSafe(region_code))
+    return as_report(annual.annual_prices(quotes, inputs.categories))
 
 
 def comparable_period(
@@ -84,18 +91,24 @@ def wage_declines(
 
 
 def basket_prices(
-    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    location: Location | StudyStore,
+    settings: Settings = DEFAULTS,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Annual prices of milk and bread in every comparable year, found by words in their names.
 
-    Case is ignored, accents are not. Foods equal in name, unit and price give a single row.
+    Accents matter, case by default does not. Foods equal in name, unit and price give one row.
     """
     prices = _series(spark, location, settings).comparable_prices()
-    return as_report(questions.basket_prices(prices, settings.basket_terms))
+    return as_report(questions.basket_prices(prices, settings.basket_terms, case_sensitive))
 
 
 def purchasing_power(
-    spark: SparkSession, location: Location | StudyStore, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    location: Location | StudyStore,
+    settings: Settings = DEFAULTS,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Question 2: the milk and bread that the national wage bought in the first and last year.
 
@@ -103,7 +116,7 @@ def purchasing_power(
     whatever size, to the nearest whole one.
     """
     series = _series(spark, location, settings)
-    return as_report(questions.purchasing_power(series, settings.basket_terms))
+    return as_report(questions.purchasing_power(series, settings.basket_terms, case_sensitive))
 
 
 def price_changes(
