@@ -107,9 +107,8 @@ def test_a_short_series_is_published_unadjusted(spark):
     assert [row[2:] for row in result.collect()] == [(p, 1, 1, 1, p, None) for p in (10, 30, 11)]
 
 
-@pytest.mark.parametrize("dataset", ["small", "medium", "large"])
-def test_forecast_beats_repeating_the_last_price(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
+def forecast_error(spark, folder: str) -> float:
+    """Check the rows of a forecast; return its error relative to repeating the last price."""
     result = models.price_forecast(spark, folder).toPandas()
     prices = monthly_prices(folder)
     test_year = prices.month_start.max().year
@@ -125,7 +124,16 @@ def test_forecast_beats_repeating_the_last_price(spark, request, dataset):
     assert np.isfinite(np.log(result.forecast_price)).all()
     error = np.abs(np.log(result.forecast_price / result.actual_price)).mean()
     naive = np.abs(np.log(last.price.repeat(12).to_numpy() / result.actual_price)).mean()
-    assert error <= 0.9 * naive
+    return error / naive
+
+
+@pytest.mark.parametrize("dataset", ["small", "medium", "large"])
+def test_forecast_beats_repeating_the_last_price(spark, request, dataset):
+    assert forecast_error(spark, request.getfixturevalue(dataset)) <= 0.9
+
+
+def test_messy_sources_give_the_right_forecast_rows(spark, messy):
+    assert np.isfinite(forecast_error(spark, messy))
 
 
 def test_forecast_does_not_see_the_year_it_is_tested_on(spark, tmp_path):

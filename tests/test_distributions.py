@@ -151,7 +151,7 @@ def test_coverage_estimates_are_near_the_true_counts(spark, request, dataset):
     assert (np.abs(estimates - counts) <= 0.1 * counts).all()
 
 
-@pytest.mark.parametrize("dataset", ["small", "medium", "large"])
+@pytest.mark.parametrize("dataset", ["small", "medium", "large", "messy"])
 def test_bootstrap_errors_agree_with_the_delta_method(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     expected = select(

@@ -46,7 +46,7 @@ def next_to_a_half(draw) -> tuple[int, int]:
 any_cents = cents_up_to(LARGEST_CENTS)
 
 
-@settings(max_examples=12, deadline=None, database=None)
+@settings(max_examples=12, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(any_cents, any_cents) | next_to_a_half(), min_size=40, max_size=80))
 @example([(1005, 1000), (-1005, 1000), (5, 0), (0, 0), (LARGEST_CENTS, 1), (1, -LARGEST_CENTS)])
 def test_ratios_round_like_fractions(spark, pairs):
@@ -62,7 +62,7 @@ def test_ratios_round_like_fractions(spark, pairs):
     ]
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(*[cents_up_to(10**15)] * 4), min_size=30, max_size=60))
 @example([(80003, 60000, 4, 3), (4, 3, 80003, 60000)])
 def test_growth_gap_rounds_like_fractions(spark, figures):
@@ -71,7 +71,7 @@ def test_growth_gap_rounds_like_fractions(spark, figures):
     assert [row[0] for row in result.collect()] == expected
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(any_cents, min_size=1))
 @example([LARGEST_CENTS] * 50)
 @example([1] * 10_000 + [0] * 10_001)

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import datasets
@@ -112,6 +113,23 @@ def test_refresh_rewrites_only_the_touched_years_and_can_be_repeated(spark, tmp_
     ]
 
 
+def test_a_failed_refresh_is_noticed_and_can_be_run_again(spark, worked, monkeypatch):
+    def fail(*arguments):
+        raise OSError("staged failure")
+
+    store, inputs = StudyStore(spark), Inputs(spark, worked, Settings())
+    store.rebuild(inputs)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="staged"):
+        patch.setattr(DataFrameWriter, "parquet", fail)
+        store.refresh(inputs, datasets.LOADED)
+    with pytest.raises(UnfinishedBuildError):
+        study.wage_trend(spark, store)
+
+    store.refresh(inputs, datasets.LOADED)
+
+    assert_built_from(store, worked)
+
+
 def test_a_table_that_was_never_built_cannot_be_refreshed(spark, worked):
     with pytest.raises(UnfinishedBuildError):
         StudyStore(spark).refresh(Inputs(spark, worked, Settings()), LATER)

@@ -52,7 +52,7 @@ def affordability_losses(series: AnnualSeries, count: int) -> DataFrame:
     ends = end_years(series.comparable_years())
 
     def first_to_last(annual: DataFrame, key: str, figure: str) -> DataFrame:
-        usable = in_years_of(annual.where(F.col(figure) > 0), ends)
+        usable = spread(in_years_of(annual.where(F.col(figure) > 0), ends), key)
         return with_previous(usable, [key], figure).dropna(subset=[f"prev_{figure}"])
 
     pairs = join_measured(

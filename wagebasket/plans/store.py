@@ -32,7 +32,7 @@ _OUTDATED = "outdated"
 
 
 class UnfinishedBuildError(RuntimeError):
-    """A table is missing, half written, or was left behind by a rebuild that stopped."""
+    """A table is missing, half written, or was left behind by a run that stopped."""
 
 
 class StudyStore:
@@ -87,7 +87,8 @@ class StudyStore:
         that has only now become comparable appears whole, and repeating a refresh, or one that
         was cut short, is harmless.
         """
-        primary = _finished(self.primary)
+        if not self.primary.was_built():
+            raise UnfinishedBuildError(f"{self.primary.name} must be built before it is refreshed")
         reports, quotes = inputs.wage_reports(), inputs.national_quotes()
         is_new = F.col("loaded_at") >= wall_clock(loaded_since)
         news = _series(inputs, reports.where(is_new), quotes.where(is_new))
@@ -97,7 +98,7 @@ class StudyStore:
             reports = reports.where(F.col("year").isin(years))
             quotes = observations.dated_in(quotes, years)
             self._outdate_secondary()
-            primary.replace_partitions(_series(inputs, reports, quotes).panel())
+            self.primary.replace_partitions(_series(inputs, reports, quotes).panel())
         return years
 
     def span(self) -> DataFrame:
@@ -182,5 +183,5 @@ def _series(inputs: Inputs, reports: DataFrame, quotes: DataFrame) -> annual.Ann
 
 def _finished(table: StoredTable) -> StoredTable:
     if not table.is_complete() or _OUTDATED in table.stamps():
-        raise UnfinishedBuildError(f"{table.name} is missing or out of date; rebuild the study")
+        raise UnfinishedBuildError(f"{table.name} is missing or unfinished; run its build again")
     return table

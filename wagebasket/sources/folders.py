@@ -1,5 +1,8 @@
 """Folders on any file system that Spark can write to."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,10 +27,27 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def touch(self, name: str) -> None:
-        """Leave an empty marker file in the folder."""
-        self._files.create((self / name)._path).close()
+    def mark(self, name: str, text: str = "") -> None:
+        """Leave a small marker file in the folder."""
+        with closing(self._files.create((self / name)._path)) as file:
+            file.write(text.encode())
+
+    def marker(self, name: str) -> str | None:
+        """The text of a marker file, or None if there is none."""
+        if not (self / name).exists():
+            return None
+        with closing(self._files.open((self / name)._path)) as file:
+            return file.readAllBytes().decode()
+
+
+class ScratchFolder(Folder):
+    """A folder with a new, unique name. It is the only kind that the library ever removes."""
+
+    def __init__(self, parent: Folder, purpose: str) -> None:
+        super().__init__(parent._spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
 
-    def delete(self) -> None:
-        """Remove the path and all below it. Only for paths that this run created."""
+    def remove(self, first: str | None = None) -> None:
+        """Remove the folder, starting with one named entry if the order matters."""
+        if first:
+            self._files.delete((self / first)._path, False)
         self._files.delete(self._path, True)

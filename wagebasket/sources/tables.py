@@ -1,17 +1,17 @@
 """Derived tables, stored as Parquet under a path or a catalog name."""
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.sources.folders import Folder
+from wagebasket.sources.folders import Folder, ScratchFolder
 from wagebasket.sources.readers import is_path
 from wagebasket.sources.schemas import Schema, conform, ddl
 
 # Spark's readers skip names that start with an underscore.
+_STATE = "_state"
 _STAMPS = "_stamps"
 _STAGED = "_staged"
 _COMPLETE = "_COMPLETE"
@@ -44,9 +44,13 @@ class StoredTable:
             return self._folder().exists()
         return self.spark.catalog.tableExists(self.name)
 
-    def is_complete(self) -> bool:
+    def was_built(self) -> bool:
         """Whether the table exists and its last :meth:`replace` ran to the end."""
-        return self.exists() and (self._folder() / _COMPLETE).exists()
+        return self.exists() and (self._folder() / _STATE).exists()
+
+    def is_complete(self) -> bool:
+        """Whether the table was built, and no later change of its partitions was cut short."""
+        return self.exists() and self._folder().marker(_STATE) == "whole"
 
     def partitions(self) -> list[int]:
         """The values of the partition column, from the folder names and without a scan."""
@@ -82,7 +86,7 @@ class StoredTable:
             writer.option("partitionOverwriteMode", "static").save(self.name)
         else:
             writer.saveAsTable(self.name)
-        self._folder().touch(_COMPLETE)
+        self._folder().mark(_STATE, "whole")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, and leave the others untouched."""
@@ -90,9 +94,12 @@ class StoredTable:
             self.replace(rows)
             return
         writer = conform(rows, self.schema, self.name).write.partitionBy(self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder().path, "overwrite")
+        folder = self._folder()
+        folder.mark(_STATE, "changing")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(folder.path, "overwrite")
         if not is_path(self.name):
             self.spark.catalog.recoverPartitions(self.name)
+        folder.mark(_STATE, "whole")
 
     def merge(self, changes: DataFrame, combine: Merge) -> list[int]:
         """Rewrite the partitions that the changes fall in, and return their partition values.
@@ -112,18 +119,17 @@ class StoredTable:
             return touched
         self._finish_interrupted_merges()
         if touched:
-            stage = self._folder() / _STAGED / uuid.uuid4().hex
+            stage = ScratchFolder(self._folder() / _STAGED, "merge")
             combine(self.read_partitions(touched), changes).write.parquet(stage.path)
-            stage.touch(_COMPLETE)
+            stage.mark(_COMPLETE)
             self._publish(stage)
             # The marker goes first, so that a half-removed stage never passes for a whole one.
-            (stage / _COMPLETE).delete()
-            stage.delete()
+            stage.remove(first=_COMPLETE)
         return touched
 
     def stamp(self, label: str) -> None:
         """Label the table's present contents. Replacing the table drops its labels."""
-        (self._folder() / _STAMPS).touch(label)
+        (self._folder() / _STAMPS).mark(label)
 
     def stamps(self) -> list[str]:
         """The labels of the table's present contents."""
@@ -153,7 +159,7 @@ class StoredTable:
         for stage in (staged / name for name in staged.names()):
             if (stage / _COMPLETE).exists() and not (stage / _PUBLISHED).exists():
                 self._publish(stage)
-                stage.touch(_PUBLISHED)
+                stage.mark(_PUBLISHED)
 
     def _refuse_foreign_files(self) -> None:
         own = ("_", ".", f"{self.partition_by}=" if self.partition_by else "part-")

@@ -3,13 +3,12 @@
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagebasket.sources.folders import Folder
+from wagebasket.sources.folders import Folder, ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,16 +24,20 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="wagebasket-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
+    """An unused folder in the shared folder."""
+    return ScratchFolder(Folder(spark, shared_folder(spark)), purpose)
+
+
 def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Where to store a table that was given no name."""
+    return scratch_folder(spark, purpose).path
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -46,9 +49,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 @contextmanager
 def written_out(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Compute a frame into the shared folder for the length of a block, for a session to read."""
-    folder = Folder(spark, fresh_path(spark, "rows"))
+    folder = scratch_folder(spark, "rows")
     try:
         frame.write.parquet(folder.path)
         yield spark.read.schema(frame.schema).parquet(folder.path)
     finally:
-        folder.delete()
+        folder.remove()
+
+
+def _temporary_folder() -> str:
+    made_here = tempfile.mkdtemp(prefix="wagebasket-")
+    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
+    return made_here
