@@ -9,7 +9,7 @@ from wagebasket.columns import CATEGORY
 from wagebasket.functions import exact
 from wagebasket.operators import observations
 from wagebasket.operators.annual import annual_prices
-from wagebasket.operators.joins import join_salted
+from wagebasket.operators.joins import join_measured
 from wagebasket.settings import DEFAULTS, Settings
 from wagebasket.sources.readers import Location
 from wagebasket.streaming.feed import Feed, Streams, append_batch
@@ -63,9 +63,13 @@ class PriceAlerts(Feed):
         years = [row.year for row in batch.select("year").distinct().collect()]
         if not years:
             return
+        keys = ["year", CATEGORY]
+        needed = self.baseline.read_partitions(years).join(
+            batch.select(*keys).distinct(), keys, "left_semi"
+        )
         earlier = self.alerts.read_if_any().where(F.col("batch") < batch_id)
         alerts = (
-            join_salted(batch, self.baseline.read_partitions(years), ["year", CATEGORY])
+            join_measured(batch, needed, keys)
             .where(F.col("value") > F.col("prev_avg_price") * self.factor)
             .distinct()
             .join(observations.dated_in(earlier, years), list(_QUOTE), "left_anti")
