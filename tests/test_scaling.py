@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows
 from wagebasket.operators import joins
-from wagebasket.plans import affordability, prices, quality, stored, study, wages
+from wagebasket.plans import affordability, drill_down, prices, quality, stored, study, wages
 from wagebasket.plans.sql import statement_for
 from wagebasket.session import session_options
 
@@ -60,8 +60,11 @@ def test_the_food_list_is_not_broadcast_and_meets_only_aggregated_quotes(spark,
     assert below_join.count("HashAggregate") == 2
 
 
-def test_rows_multiplied_by_the_industries_are_not_shuffled(spark, small):
-    operators = steps(physical_plan(affordability.industry_purchasing_power(spark, small)))
+@pytest.mark.parametrize(
+    "job", [drill_down.wage_price_pairs, affordability.industry_purchasing_power]
+)
+def test_rows_multiplied_by_the_industries_are_not_shuffled(spark, small, job):
+    operators = steps(physical_plan(job(spark, small)))
     assert "Exchange" not in operators[: operators.index("BroadcastHashJoin")]
 
 

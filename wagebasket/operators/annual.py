@@ -112,10 +112,10 @@ class AnnualSeries:
     def panel(self) -> DataFrame:
         """Each industry's wage beside each food's price, per comparable year.
 
-        The prices are laid out by year before they are multiplied, so the panel can be written
-        into year folders without being shuffled itself.
+        The prices are cut into even ranges of year and food before they are multiplied, so all
+        tasks share the writing of the few year folders and the panel itself is never shuffled.
         """
-        prices = self.prices.hint("rebalance", "year")
+        prices = self.prices.repartitionByRange("year", CATEGORY)
         return join_measured(prices, self.wages, ["year"]).select(*WAGE_PRICE_PANEL)
 
 
