@@ -50,6 +50,12 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], toleran
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_ordered(frame: DataFrame, *columns: str) -> None:
+    """Rows come in ascending order of the columns: text by code points, nulls first."""
+    order = [[(row[name] is not None, row[name]) for name in columns] for row in frame.collect()]
+    assert order == sorted(order), f"rows are not ordered by {columns}"
+
+
 def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
     """A result has the columns, types and rows of a SQL statement."""
     with connect(folder) as connection:

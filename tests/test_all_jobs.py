@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, assert_ordered, physical_plan
+from wagebasket.columns import CATEGORY, CATEGORY_NAME
 from wagebasket.plans.catalogue import jobs
 from wagebasket.plans.sql import statement_for
 from wagebasket.sources.readers import Sources
@@ -38,3 +39,14 @@ def test_job_without_sql_gives_no_rows_for_empty_sources(spark, name, empty):
     result = UNSTATED[name](spark, empty)
     assert not UNSCALABLE.search(physical_plan(result))
     assert result.collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("price_list", ["year", CATEGORY_NAME, CATEGORY]),
+        ("foods_by_price", ["avg_price", CATEGORY]),
+    ],
+)
+def test_listing_comes_in_order(spark, messy, name, order):
+    assert_ordered(STATED[name](spark, messy), *order)

@@ -1,12 +1,15 @@
 """The shape of the plans, and joins on a key that holds a third of the rows."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows
-from wagebasket.operators import joins
+from wagebasket.operators import joins, paths
 from wagebasket.plans import affordability, drill_down, prices, quality, stored, study, wages
 from wagebasket.plans.sql import statement_for
 from wagebasket.session import session_options
@@ -126,3 +129,8 @@ def test_results_stay_the_same_beyond_every_size_limit(spark, messy, job):
     limits = {"spark.wagebasket.broadcastBytes": "0", "spark.wagebasket.hotGroupRows": "40"}
     with session_options(spark, limits):
         assert_matches_sql(job(spark, messy), messy, statement_for(job))
+
+
+def test_task_code_loads_where_the_package_is_missing():
+    load = "import pickle, sys; sys.modules['wagebasket'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(paths.nearest), check=True)

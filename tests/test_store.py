@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import datasets
 from tests.datasets import quote, report
-from tests.support import assert_matches_sql, assert_same_rows, data_files, rows
+from tests.support import assert_matches_sql, assert_ordered, assert_same_rows, data_files, rows
 from wagebasket import Settings
 from wagebasket.plans import economy, stored, study
 from wagebasket.plans.current_quotes import CurrentQuotes
@@ -49,11 +49,7 @@ def test_stored_tables_give_each_answer_in_order(spark, messy, outputs, question
     alone = question(spark, StudyStore(spark, "wages_and_prices", "indicators"))
     for answer in (as_report(outputs[question.__name__]), alone):
         assert_matches_sql(answer, messy, statement_for(question))
-        order = [
-            [(row[column] is not None, row[column]) for column in QUESTIONS[question]]
-            for row in answer.collect()
-        ]
-        assert order == sorted(order)
+        assert_ordered(answer, *QUESTIONS[question])
 
 
 def test_secondary_table_takes_its_years_from_a_stored_primary(spark, worked, tmp_path):
