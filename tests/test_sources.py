@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, rows
 from wagebasket.sources import workspace
-from wagebasket.sources.readers import read_source
+from wagebasket.sources.readers import read_source, stream_source
 from wagebasket.sources.schemas import SOURCES, MissingColumnError, ddl
 from wagebasket.sources.tables import BucketedTable, ForeignFolderError, StoredTable, upsert_by
 
@@ -28,6 +28,8 @@ def test_a_missing_column_is_named_with_its_table(spark, worked, tmp_path):
     read_source(spark, worked, "prices").drop("value").write.parquet(f"{tmp_path}/prices.parquet")
     with pytest.raises(MissingColumnError, match="table prices has no column value"):
         read_source(spark, tmp_path, "prices")
+    with pytest.raises(MissingColumnError, match="table prices has no column value"):
+        stream_source(spark, f"{tmp_path}/prices.parquet", "prices")
 
 
 def test_sources_are_found_in_a_catalog_database(spark, worked):

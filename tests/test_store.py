@@ -133,7 +133,7 @@ def test_a_table_that_was_never_built_cannot_be_refreshed(spark, worked):
 
 def test_merged_quotes_depend_neither_on_batch_order_nor_on_repeats(spark, messy, tmp_path):
     prices = read_source(spark, messy, "prices")
-    table = CurrentQuotes(spark, str(tmp_path))
+    table = CurrentQuotes(spark, str(tmp_path), ids_per_bucket=1000)
     for part in (2, 0, 1, 0):
         table.merge(prices.where(F.pmod(F.hash(*prices.columns), 3) == part))
 

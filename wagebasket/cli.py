@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from wagebasket import streaming
 from wagebasket.plans.catalogue import jobs
-from wagebasket.plans.current_quotes import CurrentQuotes
+from wagebasket.plans.current_quotes import IDS_PER_BUCKET, CurrentQuotes
 from wagebasket.plans.inputs import Inputs
 from wagebasket.plans.store import StudyStore, control_totals
 from wagebasket.session import build_session
@@ -77,7 +77,7 @@ def _merge(options: argparse.Namespace) -> None:
     """Merge a batch of price rows into the table of current quotes."""
     spark = build_session()
     batch = read_source(spark, {"prices": options.batch}, "prices")
-    CurrentQuotes(spark, options.table).merge(batch)
+    CurrentQuotes(spark, options.table, options.ids_per_bucket).merge(batch)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -175,6 +175,12 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge", _merge)
     merge.add_argument("--batch", required=True, help="price rows to merge in")
     merge.add_argument("--table", required=True, help="table of current quotes")
+    merge.add_argument(
+        "--ids-per-bucket",
+        type=int,
+        default=IDS_PER_BUCKET,
+        help="about a thousandth of the range of ids; the same for every merge into a table",
+    )
 
     stream = command("stream", _stream, sources)
     stream.add_argument("name", choices=FEEDS, metavar="FEED")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.session import limit, shuffle_partitions
+from wagebasket.session import shuffle_partitions, size_limit
 from wagebasket.sources.workspace import checkpoint
 
 SALTED_KEYS = 10_000
@@ -40,7 +40,7 @@ def join_measured(
     """
     lookup = checkpoint(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit(rows, "broadcastBytes"):
+    if size <= size_limit(rows, "broadcastBytes"):
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_salted(rows, lookup, on, how)
 
@@ -54,7 +54,7 @@ def join_salted(
     ``SALTED_KEYS`` counts are broadcast; any further key holds too small a share to matter.
     """
     on = list(on)
-    shares = F.ceil(F.col("count") / limit(rows, "rowsPerSalt"))
+    shares = F.ceil(F.col("count") / size_limit(rows, "rowsPerSalt"))
     salts = F.least(shares, F.lit(shuffle_partitions(rows)))
     hottest = rows.groupBy(*on).count().where(salts > 1).orderBy(F.desc("count")).limit(SALTED_KEYS)
     hot_keys = F.broadcast(checkpoint(hottest.select(*on, salts.alias("salts"))))

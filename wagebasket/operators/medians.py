@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.operators.joins import join_measured
-from wagebasket.session import limit
+from wagebasket.session import size_limit
 from wagebasket.sources.workspace import checkpoint
 
 BAND_CENTS = 10_000
@@ -124,7 +124,7 @@ def _histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _split_off_hot_groups(
     rows: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
-    is_hot = F.col("count") > limit(rows, "hotGroupRows")
+    is_hot = F.col("count") > size_limit(rows, "hotGroupRows")
     hot = checkpoint(rows.groupBy(*keys).count().where(is_hot).drop("count"))
     if hot.isEmpty():
         return rows, None

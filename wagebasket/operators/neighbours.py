@@ -21,7 +21,7 @@ from wagebasket.sources.workspace import checkpoint
 
 MAX_CELLS = 65_536
 TRIAL_FOODS = 300
-TILE_FOODS = 20_000
+TILE_FOODS = 50_000
 
 _PAIRS = f"{CATEGORY} string, neighbour_code string, distance double"
 

@@ -7,16 +7,24 @@ from wagebasket.operators.versions import current_versions
 from wagebasket.sources.schemas import SOURCES
 from wagebasket.sources.tables import BucketedTable
 
-# About a million successive ids share a bucket, so a batch of recent quotes touches few buckets.
-_ID_BLOCK_BITS = 20
+BUCKETS = 1024
+IDS_PER_BUCKET = 1_000_000
 
 
 class CurrentQuotes:
-    """One row per ``price_id``, kept up to date by merging in batches of price rows."""
-
-    def __init__(self, spark: SparkSession, name: str, buckets: int = 1024) -> None:
-        block = F.shiftright("price_id", _ID_BLOCK_BITS)
-        self._table = BucketedTable(spark, name, SOURCES["prices"], block, buckets)
+    """One row per ``price_id``, kept up to date by merging in batches of price rows.
+
+    Successive ids share a bucket, so a batch of recent quotes and their corrections rewrites few
+    buckets. That holds while the ids do not wrap around the buckets: for more than a billion ids,
+    create the table with about a thousandth of their range as ``ids_per_bucket``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, ids_per_bucket: int = IDS_PER_BUCKET
+    ) -> None:
+        self._table = BucketedTable(
+            spark, name, SOURCES["prices"], F.col("price_id"), BUCKETS, ids_per_bucket
+        )
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new ids and correct known ones.

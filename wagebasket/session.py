@@ -14,8 +14,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task writes few years; keeping a file open for each is cheaper than sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "24",
-    # Sketches per year and region exceed the 128 groups after which a task would sort its rows.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Remove a checkpoint's files once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building a plan.
@@ -55,7 +53,7 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def limit(frame: DataFrame, name: str) -> int:
+def size_limit(frame: DataFrame, name: str) -> int:
     """One of the :data:`LIMITS`, by the last part of its name, as a frame's session has it."""
     key = f"spark.wagebasket.{name}"
     return int(frame.sparkSession.conf.get(key, str(LIMITS[key])))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.functions.periods import wall_clock
+from wagebasket.sources.folders import Folder
 from wagebasket.sources.schemas import SOURCES, conform, ddl
 
 Location = str | Path | Mapping[str, str | DataFrame]
@@ -45,7 +46,12 @@ def read_source(spark: SparkSession, location: Location, table: str) -> DataFram
 def stream_source(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder in which Parquet files with rows of one source table keep arriving."""
+    """Follow a folder in which Parquet files with rows of one source table keep arriving.
+
+    A stream reads a missing column as null, so a file that is already there is checked first.
+    """
+    if any(name.endswith(".parquet") for name in Folder(spark, inbox).names()):
+        conform(spark.read.parquet(inbox), SOURCES[table], table)
     reader = spark.readStream.schema(ddl(SOURCES[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -169,14 +169,26 @@ class StoredTable:
 
 
 class BucketedTable:
-    """A table without a natural partition column, split into buckets by a number from its key."""
+    """A table without a natural partition column, split into buckets by a number from its key.
+
+    Successive numbers fill a bucket in runs of ``run_length``; after the last bucket comes the
+    first again.
+    """
 
     def __init__(
-        self, spark: SparkSession, name: str, schema: Schema, number: Column, buckets: int
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: Schema,
+        number: Column,
+        buckets: int,
+        run_length: int = 1,
     ) -> None:
         self._table = StoredTable(spark, name, {**schema, "bucket": "int"}, partition_by="bucket")
-        self._bucket = F.pmod(number, buckets)
-        self._layout = f"{buckets}-buckets"
+        # Integer division rounds towards zero, which would make the run around zero twice as long.
+        run = F.call_function("div", number, F.lit(run_length))
+        self._bucket = F.pmod(run - (number % run_length < 0).cast("int"), buckets)
+        self._layout = f"{buckets}-buckets-in-runs-of-{run_length}"
 
     def read(self) -> DataFrame:
         """The stored rows, or none before the first merge."""
@@ -186,7 +198,7 @@ class BucketedTable:
         """Rewrite the buckets that the changes fall in; see :meth:`StoredTable.merge`.
 
         Raises:
-            ValueError: If the table has another number of buckets, where keys would not meet.
+            ValueError: If the table was bucketed differently, so that keys would not meet.
         """
         if stamps := set(self._table.stamps()) - {self._layout}:
             raise ValueError(f"{self._table.name} has {stamps.pop()}, not {self._layout}")
