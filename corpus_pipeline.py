@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, once. Rows without words or id stay."""
+    """Keep the least id of each group of near duplicates, once. Rows without words or id stay."""
     return drop_near_duplicates(docs, words=5, percent=80)
 
 
@@ -43,7 +43,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet the source weights. Those without words are left out."""
+    """Repeat or leave out documents to meet the source weights. Those without words go."""
     return mix_sources(docs, cyclic_weights(docs, jobs.SOURCE_WEIGHTS))
 
 

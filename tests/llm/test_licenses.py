@@ -34,7 +34,8 @@ def test_phrases_are_found_at_all_their_places(spark):
     draws = random.Random(0)
     words = "cc CC by BY all rights reserved RİGHTS general public license é".split()
     gaps = [" ", " ", " ", "-", "_", ".\n", "", "\u00a0"]
-    made = ["".join(draws.choice(words) + draws.choice(gaps) for _ in range(99)) for _ in range(300)]
+    parts = [word + gap for word in words for gap in gaps]
+    made = ["".join(draws.choices(parts, k=99)) for _ in range(300)]
     texts = [*ODD_TEXTS, *made, "cc by cc by", "cc", prose(0, 300_000) + " All rights reserved"]
     found = sorted(scan_licenses(corpus(spark, texts), FAMILY_PHRASES).collect())
     assert [row[1:] for row in found] == [*map(brute_force, texts)]
@@ -43,7 +44,7 @@ def test_phrases_are_found_at_all_their_places(spark):
 def test_neighbouring_diagonals_make_one_span(spark):
     lead = ["some", "words", "before"]
     cases = {
-        "inserted": ([*lead, *NOTICE[:9], "x", "y", *NOTICE[9:20], "z", *NOTICE[20:]], [(3, 36, 3)]),
+        "added": ([*lead, *NOTICE[:9], "x", "y", *NOTICE[9:20], "z", *NOTICE[20:]], [(3, 36, 3)]),
         "dropped": ([*NOTICE[:10], *NOTICE[13:], *lead], [(0, 27, 3)]),
         "changed at the ends": ([*lead, "w0", "x", *NOTICE[2:29], "y", *lead], [(3, 33, 2)]),
         "cut off": (NOTICE[2:26], [(0, 24, 6)]),

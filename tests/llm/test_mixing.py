@@ -25,7 +25,7 @@ def targets_by_resharing(sizes: dict, weights: dict) -> dict:
         rest = sum(sizes.values()) - sum(full.values())
         others = {source: weight for source, weight in weights.items() if source not in full}
         shares = {s: Fraction(rest * weight, sum(others.values())) for s, weight in others.items()}
-        over = {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]}
+        over = {s: 3 * sizes[s] for s, share in shares.items() if share > 3 * sizes[s]}
         if not over:
             return shares | full
         full |= over

@@ -4,7 +4,6 @@ import random
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, table, words_of
@@ -70,7 +69,8 @@ def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     text, other = prose(0, 60), prose(1, 60)
     kept = [(1, min(text, other)), (None, text), (None, text), (4, None), (5, ""), (6, "")]
     kept += [(7, whole), (9, at_79)]
-    docs = table(spark, [*kept, (1, text), (1, other), (2, text), (3, other), (4, None), (8, at_80)])
+    dropped = [(1, text), (1, other), (2, text), (3, other), (4, None), (8, at_80)]
+    docs = table(spark, kept + dropped)
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns
     assert sorted((row[:2] for row in result.collect()), key=repr) == sorted(kept, key=repr)

@@ -40,13 +40,15 @@ def random_strings(spark, scanner, texts) -> list[list[str]]:
 
 
 def test_rules_match_plain_regular_expressions(spark, scanner):
-    parts = "token|PassWord|api_key|ſecret|to\u212aen|:|=| |'|\"|abcde|f|AKIA|é|\U0001f600".split("|")
+    parts = "token|PassWord|api_key|ſecret|to\u212aen|:|=| |'|\"|abcde|f|AKIA|é".split("|")
+    parts.append("\U0001f600")
     draws = random.Random(0)
     made = ["".join(draws.choices([*parts, "ABCDEFG1", HEX[:12]], k=60)) for _ in range(1500)]
     edges = ["token:token:abcdefg", "AKIA" + "A" * 15, "AKIA" + "A" * 16, "0" * 23, "0" * 24]
     texts = [*ODD_TEXTS, *made, *edges, f'token = "{HEX}"']
     found = applied(spark, texts, scanner.spans("text"))
-    assert [[s for s in spans if s.kind != "random"] for spans in found] == [*map(rule_spans, texts)]
+    by_rule = [[span for span in spans if span.kind != "random"] for spans in found]
+    assert by_rule == [*map(rule_spans, texts)]
     assert found[-1] == [("assign", 9, 49), ("hex", 9, 49), ("random", 9, 49)]
     assert found[: len(ODD_TEXTS)] == [[]] * len(ODD_TEXTS)
 

@@ -76,13 +76,15 @@ def test_counts_under_many_ties_and_unknown_characters(spark, byte_fallback, pie
 def test_encoding_and_decoding_of_odd_and_long_texts(spark, name):
     library = Tokenizer.from_file(str(tokenizer_file(name)))
     codec = BytePairCodec(tokenizer_file(name))
-    parts = [*"    \n\t'sSaeÉΣİ1!<語\u0301\u00a0\u2003\x1c", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+    parts = [*"    \n\t'sSaeÉΣİ1!<語\u0301\u00a0\u2003\x1c"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
     anything = [chr(code) for code in range(0, 0x20000, 7) if not 0xD800 <= code < 0xE000]
     texts = ODD_TEXTS + LONG_TEXTS + jumbles(parts, 3000) + jumbles(anything + [" "] * 4000, 500)
     ids = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     decoded = library.decode_batch(ids, skip_special_tokens=False)
     assert applied(spark, texts, codec.round_trip("text")) == [*zip(ids, decoded, strict=True)]
-    assert applied(spark, ODD_TEXTS, codec.decode(codec.encode("text"))) == decoded[: len(ODD_TEXTS)]
+    in_two_steps = codec.decode(codec.encode("text"))
+    assert applied(spark, ODD_TEXTS, in_two_steps) == decoded[: len(ODD_TEXTS)]
     assert applied(spark, [None, ""], codec.round_trip("text", packed=True)) == [(b"", "")] * 2
     assert applied(spark, [], codec.encode("text")) == []
 

@@ -1,6 +1,5 @@
 """Compact forms of integer arrays: fixed-width, Elias-Fano, and compressed for a shuffle."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np

@@ -135,7 +135,7 @@ def token_digests(spark: SparkSession, corpus: str, tokenizers: Folder = None) -
 
 
 def language_scores(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's log10 probability under unigrams and trigrams of four fifths of the corpus."""
+    """Each document's log10 probability by unigrams and trigrams of four fifths of the corpus."""
     scores = score_corpus(read_table(spark, corpus, "documents"), learn_from=~_in_fold(1, of=5))
     return scores.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
 

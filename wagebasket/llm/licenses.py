@@ -93,6 +93,7 @@ NOTICES = (
 )
 
 _DOCUMENT = ["id", "text_hash", "n_words"]
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def scan_licenses(
@@ -138,9 +139,6 @@ def scan_licenses(
     return found.select(F.col("id").alias(id_column), "n_words", "spans")
 
 
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _words(text: Column) -> Column:
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
@@ -206,15 +204,14 @@ def _votes(split: DataFrame, table: DataFrame, widths: Sequence[int]) -> DataFra
         "around_start": first,
         "around": F.array_join(around, " "),
     }
-    return (
-        matches.withColumns(keys)
-        .groupBy("id", "text_hash", "template", "slack", *keys)
-        .agg(F.count("*").alias("votes"), F.min("offset").alias("low"), F.max("offset").alias("high"))
+    diagonals = matches.withColumns(keys).groupBy("id", "text_hash", "template", "slack", *keys)
+    return diagonals.agg(
+        F.count("*").alias("votes"), F.min("offset").alias("low"), F.max("offset").alias("high")
     )
 
 
 def _pool_neighbours(diagonals: DataFrame) -> DataFrame:
-    """The strongest diagonal of each neighbourhood, with the pooled votes and its outer diagonals."""
+    """The strongest diagonal of each neighbourhood, with its votes and outer diagonals."""
     # In these units, diagonals at most ``slack`` apart are at most 1 apart.
     position = F.col("diagonal") / (F.col("slack") + 0.5)
     near = Window.partitionBy(*_DOCUMENT, "template").orderBy(position).rangeBetween(-1, 1)

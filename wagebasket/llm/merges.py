@@ -14,7 +14,7 @@ GONE = -1
 
 
 class MergeTable:
-    """Merges in order of rank. The lowest-ranked pair of a fragment goes first, then the leftmost."""
+    """Merges in order of rank. A fragment's lowest-ranked pair goes first, then the leftmost."""
 
     def __init__(self, merges: Sequence[Sequence[str]], ids: Mapping[str, int]) -> None:
         self._pairs = pa.array([ids[left] << 32 | ids[right] for left, right in merges], pa.int64())

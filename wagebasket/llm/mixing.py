@@ -128,7 +128,8 @@ def _targets(lengths: DataFrame, weights: DataFrame, share: float, max_repeats:
     Sources fill up in order of limit over weight. If those before one are full, the others divide
     the rest at some amount per weight; the true amount is the largest of these.
     """
-    sizes = lengths.groupBy("origin").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    total = F.sum(F.col("size") * F.col("count"))
+    sizes = lengths.groupBy("origin").agg(total.alias("source_size"))
     sources = sizes.join(weights, "origin", "left").fillna({"weight": 0.0})
     weight = F.col("weight")
     limit = F.when(weight > 0, F.col("source_size") * max_repeats).otherwise(0)
@@ -150,4 +151,5 @@ def _quotas(lengths: pa.Table, seed: int) -> pa.Table:
     sizes, counts = lengths["size"].to_numpy(), lengths["count"].to_numpy()
     extra = fit_budget(sizes, counts, budget, seed=seed + source_size)
     kept = lengths.select([*_LENGTH, "source_size", "target"])
-    return kept.append_column("passes", [np.full(len(sizes), passes)]).append_column("extra", [extra])
+    kept = kept.append_column("passes", [np.full(len(sizes), passes)])
+    return kept.append_column("extra", [extra])

@@ -9,7 +9,7 @@ _MATRIX_COLUMNS = 2048
 
 
 def spanning_links(components: np.ndarray, sets: pa.Array, percent: int) -> pa.Table:
-    """Pairs ``a, b`` of components, fewer than there are, that connect all those with similar sets."""
+    """The fewest pairs ``a, b`` of components that connect all those with similar sets."""
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     shared = _intersections(sets.flatten().to_numpy(), sizes)
     similar = (100 + percent) * shared >= percent * np.add.outer(sizes, sizes)

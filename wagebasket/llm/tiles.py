@@ -107,7 +107,8 @@ def search_in_tiles(
         search(wanted, offered[useful], leaders)
         return leaders.settle()
 
-    asked, stored = tiled(queries, own(blocks), every(shards)), tiled(rows, every(blocks), own(shards))
+    asked = tiled(queries, own(blocks), every(shards))
+    stored = tiled(rows, every(blocks), own(shards))
     schema = f"query_id bigint, vec_id bigint, score {score_type}"
     found = asked.cogroup(stored).applyInArrow(search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

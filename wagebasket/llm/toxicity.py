@@ -116,7 +116,8 @@ def train_toxicity(
         bags = bags.select("label", "draw", "bag.*").toArrow()
     vectors, weights, bias = _fit(bags, ratios, training)
     # Undo the shift of the odds that sampling the classes at different rates has caused.
-    return ToxicityModel(buckets, vectors, weights, bias + np.log(np.maximum(totals / per_class, 1)))
+    bias += np.log(np.maximum(totals / per_class, 1))
+    return ToxicityModel(buckets, vectors, weights, bias)
 
 
 def _class_sizes(labelled: DataFrame) -> np.ndarray:

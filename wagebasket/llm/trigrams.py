@@ -106,7 +106,8 @@ class Trigrams:
         """p(w | v) without the back-off weight of v, and the weights of the contexts w and v w."""
         c_w, c_v = self.words[w], self.words[v]
         as_context = self._back_off(pairs * (w != self.end), self._expected(c_v, c_w))
-        return self.unigram(c_w) + pairs / self._strength(c_v), as_context * self._back_off(c_w, c_w)
+        ratio = self.unigram(c_w) + pairs / self._strength(c_v)
+        return ratio, as_context * self._back_off(c_w, c_w)
 
     def _expected(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return first / max(self.words.total, 1) * second
