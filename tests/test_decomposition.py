@@ -73,14 +73,14 @@ def test_adjustment_recovers_a_moving_season_easter_and_spikes(spark):
         for day in pd.date_range(end=easter(2000 + year), periods=11)[:-1]:
             holiday[12 * year + day.month - 1] *= np.exp(0.01)
     spikes = np.ones(240)
-    spikes[[30, 100, 239]] = [10, 0.1, 1.5]
+    spikes[[30, 100, 230, 239]] = [10, 0.1, 1.5, 10]
     foods = series(spark, eggs=smooth * season * holiday * spikes, flour=smooth * season)
 
     result = decomposition.seasonally_adjust(foods).toPandas().sort_values(KEY)
 
     eggs, flour = (rows for _, rows in result.groupby(CATEGORY))
     assert np.std(np.log(eggs.adjusted_price / smooth)) < 0.007
-    assert list(np.flatnonzero(np.abs(np.log(eggs.spike_factor)) > 0.1)) == [30, 100, 239]
+    assert list(np.flatnonzero(np.abs(np.log(eggs.spike_factor)) > 0.1)) == [30, 100, 230, 239]
     assert np.ptp(np.log(eggs.holiday_factor.iloc[2::12])) == pytest.approx(0.1, abs=0.015)
     assert (flour.holiday_factor == 1).all()
     assert flour.seasonal_factor.iloc[3] < 1.09 < 1.13 < flour.seasonal_factor.iloc[231]
@@ -102,9 +102,49 @@ def test_a_constant_price_sold_in_one_season_needs_no_adjustment(spark):
     np.testing.assert_allclose(result.adjusted_price, np.full(30, 12.5))
 
 
-def test_a_short_series_is_published_unadjusted(spark):
-    result = decomposition.seasonally_adjust(series(spark, new=[10, 30, 11])).orderBy(*KEY)
-    assert [row[2:] for row in result.collect()] == [(p, 1, 1, 1, p, None) for p in (10, 30, 11)]
+def adjusted(spark, **prices_by_food) -> dict[str, pd.DataFrame]:
+    result = decomposition.seasonally_adjust(series(spark, **prices_by_food)).toPandas()
+    return dict(list(result.sort_values(KEY).groupby(CATEGORY)))
+
+
+def test_a_spike_is_removed_from_a_series_of_any_length(spark):
+    spiked = {
+        f"{place} of {length}": np.where(np.arange(length) == place, 200, 20)
+        for length in (3, 6, 13, 23, 24, 25, 60)
+        for place in range(length)
+    }
+    for name, rows in adjusted(spark, **spiked, single=[20]).items():
+        np.testing.assert_allclose(rows[["adjusted_price", "trend_price"]], 20, err_msg=name)
+
+
+def test_a_lasting_step_survives_wherever_it_falls(spark):
+    stepped = {
+        f"{place} of {length}": np.where(np.arange(length) >= place, 26, 20)
+        for length in (2, 6, 23, 24, 36, 120)
+        for place in range(1, length)
+    }
+    for name, rows in adjusted(spark, **stepped).items():
+        np.testing.assert_allclose(rows.adjusted_price, stepped[name], err_msg=name)
+        np.testing.assert_allclose(rows.trend_price, stepped[name], err_msg=name)
+
+
+@pytest.mark.parametrize("step_month", [55, 116])
+def test_a_step_survives_under_season_growth_and_noise(spark, step_month):
+    time = np.arange(120)
+    noise = np.random.default_rng(2).normal(0, 0.005, 120)
+    true = np.where(time >= step_month, 26, 20) * np.exp(0.003 * time + noise)
+    (rows,) = adjusted(spark, food=true * np.exp(0.1 * np.sin(2 * np.pi * time / 12))).values()
+    np.testing.assert_allclose(rows.adjusted_price, true, rtol=0.01)
+    assert (rows.spike_factor == 1).all()
+
+
+def test_no_run_of_months_in_the_sample_data_passes_for_spikes(spark, large):
+    result = models.seasonally_adjusted_prices(spark, large).toPandas().set_index(KEY).sort_index()
+    runs = np.sign(np.log(result.spike_factor)).groupby(CATEGORY).rolling(3).sum()
+    assert runs.abs().max() < 3
+    stepped = result.loc["K1001872"].loc[date(2009, 6, 1) : date(2009, 11, 1)]
+    assert (stepped.spike_factor == 1).all()
+    assert (stepped.adjusted_price.iloc[1:] > 1.12 * stepped.adjusted_price.iloc[0]).all()
 
 
 def forecast_error(spark, folder: str) -> float:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.columns import CATEGORY
 from wagebasket.functions.periods import FIRST_YEAR, LAST_YEAR, month_number, month_start
+from wagebasket.operators.breaks import find_breaks, middle, successive_changes
 from wagebasket.operators.joins import spread
 from wagebasket.sources.workspace import checkpoint
 
@@ -23,8 +24,9 @@ LONG_RUN_SMOOTHNESS = 14400
 CYCLE_SMOOTHNESS = 200
 SEASON_MEMORY_YEARS = 3
 EASTER_DAYS = 10
-SPIKE_DEVIATIONS = 4.5
-MIN_SEASONAL_MONTHS = 24
+MIN_FORECAST_MONTHS = 24
+# The least log change that counts as a spike in each pass. The first leaves Easter's effect alone.
+SPIKE_TOLERANCES = (0.2, 0.02, 0.02, 0.02)
 
 
 def smooth_trend(monthly: DataFrame, smoothness: float = LONG_RUN_SMOOTHNESS) -> DataFrame:
@@ -42,19 +44,16 @@ def smooth_trend(monthly: DataFrame, smoothness: float = LONG_RUN_SMOOTHNESS) ->
 def seasonally_adjust(monthly: DataFrame) -> DataFrame:
     """Split each price into factors for the season, Easter and a spike, and the adjusted rest.
 
-    The three factors and ``adjusted_price`` multiply to ``price``. A food with under two years of
-    prices cannot show a season: it keeps its prices, with factors of 1 and no ``trend_price``.
+    The three factors and ``adjusted_price`` multiply to ``price``. A jump is a spike only if the
+    price comes back; one that lasts stays in ``adjusted_price`` and ``trend_price``. Series of any
+    length are treated alike, but a calendar month needs prices of two years to show a season.
     """
 
     def fit(months: np.ndarray, prices: np.ndarray) -> _Rows:
-        priced = ~np.isnan(prices)
-        factors, trend = np.ones((3, *prices.shape)), np.full(prices.shape, np.nan)
-        long_enough = priced.sum(axis=0) >= MIN_SEASONAL_MONTHS
-        if long_enough.any():
-            parts = _decompose(months[:, long_enough], prices[:, long_enough])
-            factors[..., long_enough] = np.exp([parts.season, parts.holiday, parts.spike])
-            trend[:, long_enough] = np.exp(parts.trend)
-        return _Rows(priced, months, [prices, *factors, prices / factors.prod(axis=0), trend])
+        parts = _decompose(months, prices)
+        factors = np.exp([parts.season, parts.holiday, parts.spike])
+        figures = [prices, *factors, prices / factors.prod(axis=0), np.exp(parts.trend)]
+        return _Rows(~np.isnan(prices), months, figures)
 
     factors = ["seasonal_factor", "holiday_factor", "spike_factor"]
     return _fit_each_food(monthly, 1, fit, ["price", *factors, "adjusted_price", "trend_price"])
@@ -78,7 +77,7 @@ def forecast_next_year(monthly: DataFrame) -> DataFrame:
         forecast = np.exp(level + drift * ahead + parts.season[-12:])
         return _Rows(np.ones(forecast.shape, bool), months[-1] + ahead, [forecast])
 
-    return _fit_each_food(monthly, MIN_SEASONAL_MONTHS, fit, ["forecast_price"])
+    return _fit_each_food(monthly, MIN_FORECAST_MONTHS, fit, ["forecast_price"])
 
 
 def backtest_forecast(monthly: DataFrame) -> DataFrame:
@@ -166,7 +165,7 @@ def _centred_time(weights: np.ndarray) -> np.ndarray:
 
 def _slope(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     time = _centred_time(weights)
-    return (weights * time * values).sum(axis=0) / (weights * time**2).sum(axis=0)
+    return (weights * time * values).sum(axis=0) / (weights * time**2).sum(axis=0).clip(1e-9)
 
 
 def _smooth(
@@ -198,35 +197,41 @@ def _smooth(
     return np.where(inside, line + solution[:-2], 0)
 
 
-def _decompose(months: np.ndarray, prices: np.ndarray, passes: int = 4) -> _Parts:
-    """Fit trend, season and Easter in turn, each to what the others leave, ignoring spikes."""
+def _decompose(months: np.ndarray, prices: np.ndarray) -> _Parts:
+    """Fit breaks, trend, Easter and season in turn, each to what the others leave."""
     priced = ~np.isnan(prices)
     inside, logs = _between_ends(priced), np.nan_to_num(np.log(prices))
     exposure = _easter_exposure(months)
-    stiff_trend = _smooth(logs, priced, inside, 10 * LONG_RUN_SMOOTHNESS)
-    regular = _without_spikes(logs - stiff_trend, priced, tolerance=np.log(3))
-    season = _moving_season(logs - _smooth(logs, regular, inside, LONG_RUN_SMOOTHNESS), regular)
-    holiday = np.zeros_like(logs)
-    for _ in range(passes):
-        trend = _smooth(logs - season - holiday, regular, inside, CYCLE_SMOOTHNESS)
+    recurring = np.tile(_by_year(priced).sum(axis=0) > 1, (len(prices) // 12, 1))
+    season, holiday = _typical_season(logs, priced), np.zeros_like(logs)
+    for tolerance in SPIKE_TOLERANCES:
+        spike, level, regular = find_breaks(logs - season - holiday, priced, tolerance)
+        steady = logs - season - holiday - spike - level
+        trend = level + _smooth(steady, priced, inside, CYCLE_SMOOTHNESS)
         holiday = _holiday_effect(logs - trend, regular, exposure)
-        season = _moving_season(logs - trend - holiday, regular)
-        rest = logs - trend - season - holiday
-        regular = _without_spikes(rest, priced, tolerance=0.02)
-    return _Parts(trend, season, holiday, np.where(priced & ~regular, rest, 0), regular)
+        season = _moving_season(logs - trend - holiday, regular & recurring)
+    spike, _, regular = find_breaks(logs - season - holiday, priced, SPIKE_TOLERANCES[-1])
+    return _Parts(trend, season, holiday, spike, regular)
+
+
+def _by_year(values: np.ndarray) -> np.ndarray:
+    return values.reshape(len(values) // 12, 12, -1)
 
 
-def _without_spikes(rest: np.ndarray, priced: np.ndarray, tolerance: float) -> np.ndarray:
-    """The priced months within the tolerance or a few robust deviations: at least half of them."""
-    deviation = 1.4826 * np.nanmedian(np.where(priced, np.abs(rest), np.nan), axis=0)
-    return priced & (np.abs(rest) <= np.maximum(SPIKE_DEVIATIONS * deviation, tolerance))
+def _typical_season(logs: np.ndarray, priced: np.ndarray) -> np.ndarray:
+    """A fixed season from the median change into each calendar month, which no break can bend."""
+    changes = successive_changes(logs, priced)
+    changes = _by_year(changes - middle(changes))
+    # A year without any season breaks the tie between two years that disagree.
+    typical = middle(np.concatenate([changes, np.zeros_like(changes[:1])]))
+    typical *= np.isfinite(changes).sum(axis=0) > 1
+    season = (typical - typical.mean(axis=0)).cumsum(axis=0)
+    return np.tile(season - season.mean(axis=0), (len(changes), 1))
 
 
 def _moving_season(detrended: np.ndarray, regular: np.ndarray) -> np.ndarray:
     """Mean of each calendar month over nearby years, centred to cancel out within each year."""
-    by_year = (len(detrended) // 12, 12, -1)
-    totals = _blur_years((regular * detrended).reshape(by_year))
-    weights = _blur_years(regular.reshape(by_year))
+    totals, weights = _blur_years(_by_year(regular * detrended)), _blur_years(_by_year(regular))
     seen = weights > 0
     means = np.divide(totals, weights, out=np.zeros_like(totals), where=seen)
     centre = means.sum(axis=1, keepdims=True) / np.maximum(seen.sum(axis=1, keepdims=True), 1)
