@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import select
 from wagebasket.columns import CATEGORY
+from wagebasket.operators import neighbours
 from wagebasket.operators.clustering import cluster_paths
 from wagebasket.operators.neighbours import nearest_paths
 from wagebasket.plans import models
@@ -71,12 +72,43 @@ def test_similar_paths_are_mostly_the_true_nearest(spark, request, dataset):
 
 def test_crowded_cells_are_searched_whole_in_tiles(spark):
     paths = crowded(900)
-    result = nearest_paths(as_frame(spark, paths), 5, tile_foods=25).toPandas()
+    tree = neighbours.Tree(tile_foods=25)
+    result = nearest_paths(as_frame(spark, paths), 5, tree=tree).toPandas()
     check_neighbours(result, paths)
     last_copy = result[result[CATEGORY] == "F00897"]
     assert sorted(last_copy.neighbour_code) == list(paths.index[:15:3])
 
 
+def test_comparisons_per_food_stay_about_level_for_sixteen_times_the_foods(spark, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), neighbours._compare
+
+    def counting(tile, count):
+        visitors = sum(tile["visits"].to_pylist())
+        compared.add(visitors * (len(tile) - visitors))
+        return compare(tile, count)
+
+    def comparisons_per_food(foods: int) -> float:
+        # Twelve yearly changes that follow four common causes.
+        draws = np.random.default_rng(4)
+        points = (draws.normal(size=(12, 4)) @ draws.normal(size=(4, foods))).T
+        compared.value = 0
+        tree = neighbours.Tree(cell_foods=24, branches=16, first_width=6)
+        found = nearest_paths(as_frame(spark, numbered(points)), 5, 0.93, tree).toPandas()
+        found = found.sort_values([CATEGORY, "neighbour_rank"]).distance.to_numpy().reshape(-1, 5)
+        fifth = [np.partition(np.linalg.norm(points - own, axis=1), 5)[5] for own in points[:1000]]
+        assert np.mean(found[:1000].T <= np.array(fifth) + 1e-6) >= 0.9
+        return compared.value / foods
+
+    monkeypatch.setattr(neighbours, "_compare", counting)
+    assert comparisons_per_food(32_000) < 1.75 * comparisons_per_food(2_000)
+
+
+def test_a_search_that_finds_too_little_is_widened(spark):
+    paths = numbered(np.random.default_rng(5).normal(size=(400, 30)))
+    tree = neighbours.Tree(cell_foods=8, first_width=1)
+    check_neighbours(nearest_paths(as_frame(spark, paths), 5, tree=tree).toPandas(), paths)
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_few_foods_get_all_the_others_as_neighbours(spark, count):
     paths = crowded(count)
@@ -93,3 +125,8 @@ def test_clusters_are_settled_and_beat_equal_groups(spark, request, dataset):
 def test_every_different_path_gets_a_cluster_beside_a_crowd_of_equal_ones(spark, others):
     paths = numbered([[0.1, 0.1]] * 200 + [[step, -step] for step in range(1, others + 1)])
     check_clusters(cluster_paths(as_frame(spark, paths), 6).toPandas(), paths)
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_paths(as_frame(spark, crowded(900)), 6, unsettled_share=0, max_passes=1)

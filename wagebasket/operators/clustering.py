@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.columns import CATEGORY
-from wagebasket.operators.paths import assign, nearest_centres, vector_sum
+from wagebasket.operators.paths import assign, nearest_centre, vector_sum
 from wagebasket.sources.workspace import checkpoint
 
 # Paths closer to each other than this differ by floating-point noise only.
@@ -18,12 +18,15 @@ _SAME_PATH = 1e-7
 
 
 def cluster_paths(
-    paths: DataFrame, clusters: int, unsettled_share: float = 0.02, max_passes: int = 50
+    paths: DataFrame, clusters: int, unsettled_share: float = 0.02, max_passes: int = 1000
 ) -> DataFrame:
     """Give each food a ``cluster_id``. All clusters are used if enough paths differ.
 
     Passes stop once at most ``unsettled_share`` of the foods are nearer to another cluster's mean
     than to their own.
+
+    Raises:
+        RuntimeError: If that takes more than ``max_passes``. Unsettled labels are never returned.
     """
     growth = F.aggregate("path", F.lit(0.0), lambda total, change: total + change)
     ordered = checkpoint(
@@ -44,9 +47,9 @@ def cluster_paths(
             current.means[unused[0]] = current.farthest
         following = assign(ordered, current.means, before=centres)
         if not revives and following.moved <= unsettled_share * foods:
-            break
+            return ordered.select(CATEGORY, nearest_centre(centres).alias("cluster_id"))
         centres, current = current.means, following
-    return ordered.select(CATEGORY, nearest_centres(centres)[0].alias("cluster_id"))
+    raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
 
 
 def _means_of_equal_groups(ordered: DataFrame, foods: int, years: int, groups: int) -> np.ndarray:

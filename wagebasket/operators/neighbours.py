@@ -1,12 +1,16 @@
-"""Approximate nearest neighbours among price paths, by an inverted-file index.
+"""Approximate nearest neighbours among price paths, through a tree of cells.
 
-Paths are divided into cells around k-means centres, and each food searches only the cells nearest
-to it. How many cells that takes depends on the data, so it is measured on a fixed number of trial
-foods whose true neighbours are found exactly.
+One food in every so many leads a cell, one leader in every so many leads a cell of leaders, and so
+on up to a single cell. Each belongs to the nearest leader of the level above. All foods walk down
+together and keep a few leaders at each level, so a food meets a number of others that grows with
+the depth of the tree. Every level is a shuffle; no list of leaders is collected.
+
+How many leaders to keep depends on the data. The finished search is measured on trial foods whose
+true neighbours are known, and is repeated twice as wide until it has found enough of them.
 """
 
-import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,136 +19,151 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.columns import CATEGORY
-from wagebasket.operators.joins import spread
-from wagebasket.operators.paths import as_matrix, assign, nearest, nearest_centres
+from wagebasket.operators.joins import join_measured, spread
+from wagebasket.operators.paths import as_matrix, nearest
 from wagebasket.sources.workspace import checkpoint
 
-MAX_CELLS = 65_536
-TRIAL_FOODS = 300
-TILE_FOODS = 50_000
+# Enough to measure the recall to about half a percentage point, however many foods there are.
+TRIAL_FOODS = 1_000
 
 _PAIRS = f"{CATEGORY} string, neighbour_code string, distance double"
+_NEAREST_FIRST = ["distance", "neighbour_code"]
+
+
+class Tree(NamedTuple):
+    """The shape of the search.
+
+    Attributes:
+        cell_foods: The foods per cell, on average.
+        branches: The leaders per cell of leaders, on average.
+        first_width: How many leaders a food keeps in the first attempt.
+        tile_foods: About how many foods of either side one comparison step holds in memory.
+    """
+
+    cell_foods: int = 128
+    branches: int = 256
+    first_width: int = 8
+    tile_foods: int = 20_000
 
 
 def nearest_paths(
-    paths: DataFrame, count: int, recall: float = 0.97, tile_foods: int = TILE_FOODS
+    paths: DataFrame, count: int, recall: float = 0.95, tree: Tree = Tree()
 ) -> DataFrame:
     """Each food's nearest other foods, ranked by their true Euclidean distance, then by code.
 
     Args:
         count: Neighbours per food; all other foods if there are fewer.
-        recall: Share of the true neighbours that the search should find.
-        tile_foods: About how many foods of either side one comparison step holds in memory.
+        recall: Share of the true neighbours that the search must find.
     """
     # Of many equal paths only the first few can be anyone's neighbours, as ties go by code.
-    candidates = checkpoint(_first(paths, count + 1, ["path"], [CATEGORY]).drop("rank"))
-    foods = candidates.count()
-    if foods:
-        centres, probes = _build_index(candidates, min(math.isqrt(foods), MAX_CELLS), count, recall)
-        pairs = _search(paths, candidates, centres, probes, count, tile_foods)
-    else:
-        pairs = paths.sparkSession.createDataFrame([], _PAIRS)
-    others = pairs.where(F.col(CATEGORY) != F.col("neighbour_code"))
-    others = others.withColumn("distance", F.round("distance", 6))
-    return _first(others, count, [CATEGORY], ["distance", "neighbour_code"]).select(
-        CATEGORY, F.col("rank").alias("neighbour_rank"), "neighbour_code", "distance"
-    )
-
+    firsts = _first(paths, count + 1, ["path"], [CATEGORY]).drop("rank")
+    candidates = checkpoint(firsts.withColumn("draw", F.xxhash64(CATEGORY) / 2.0**64 + 0.5))
+    foods, least_draw = candidates.agg(F.count("*"), F.min("draw")).first()
+    if not foods:
+        return _ranked(paths.sparkSession.createDataFrame([], _PAIRS), count)
+
+    levels, share = [candidates], 1 / tree.cell_foods
+    while share * foods > tree.first_width:
+        levels.insert(0, candidates.where(F.col("draw") <= max(share, least_draw)))
+        share /= tree.branches
+    width, trials = max(tree.first_width, count + 1), None
+    # A search that keeps every leader compares all with all, which the root cell does directly.
+    while width < foods / tree.cell_foods:
+        trials = trials or checkpoint(_true_radii(paths, candidates, count))
+        found = checkpoint(_descend(paths, levels, width, count, tree.tile_foods))
+        if _recall(found, trials) >= recall:
+            return found
+        width *= 2
+    return _descend(paths, [candidates], width, count, tree.tile_foods)
+
+
+def _descend(
+    paths: DataFrame, levels: list[DataFrame], width: int, count: int, tile_foods: int
+) -> DataFrame:
+    """Walk from the root to the last level, keeping each food's ``width`` nearest leaders."""
+    visits = paths.withColumns({"cell": F.lit(""), "rank": F.lit(1)})
+    for leaders in levels[:-1]:
+        met = _search(visits, leaders, width, tile_foods)
+        kept = checkpoint(_first(met, width, [CATEGORY], _NEAREST_FIRST).drop("distance"))
+        visits = paths.join(kept.withColumnRenamed("neighbour_code", "cell"), CATEGORY)
+    return _ranked(_search(visits, levels[-1], count + 1, tile_foods), count)
 
-def _first(rows: DataFrame, count: int, keys: list[str], order: list[str]) -> DataFrame:
-    """Each group's first rows. Spark trims the groups in every task before shuffling them."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
+def _search(visits: DataFrame, level: DataFrame, count: int, tile_foods: int) -> DataFrame:
+    """Each food's nearest foods of a level, in each cell that it visits.
 
-def _closest_pairs(
-    points: np.ndarray, targets: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers of each point and of its nearest targets, and the distances between them."""
-    found = nearest(points, targets, count)
-    point, target = np.repeat(np.arange(len(points)), found.shape[1]), found.ravel()
-    return point, target, np.linalg.norm(points[point] - targets[target], axis=1)
+    A food of the level lies in the first cell that it visits itself. A crowded or much-visited cell
+    is cut into tiles, which together still cover all of it.
+    """
+    members = visits.where(F.col("rank") == 1).join(level, CATEGORY, "left_semi")
+    placed = visits.withColumn("visits", F.lit(True)).unionByName(
+        members.withColumn("visits", F.lit(False))
+    )
+    visiting = F.col("visits")
+    tiling = placed.groupBy("cell").agg(
+        (F.floor(F.count_if(visiting) / tile_foods) + 1).alias("rows"),
+        (F.floor(F.count_if(~visiting) / tile_foods) + 1).alias("columns"),
+    )
 
+    def slots(side: str, takes_one: Column) -> Column:
+        total = F.coalesce(side, F.lit(1))
+        one = F.array(F.pmod(F.xxhash64(CATEGORY), total))
+        return F.explode(F.when(takes_one, one).otherwise(F.sequence(F.lit(0), total - 1)))
 
-def _build_index(
-    candidates: DataFrame, cells: int, count: int, recall: float
-) -> tuple[np.ndarray, int]:
-    """The centres of the cells, none of them empty, and how many cells each food must search."""
-    drawn = candidates.orderBy(F.xxhash64(CATEGORY)).limit(cells + TRIAL_FOODS).collect()
-    sample = np.array([row.path for row in drawn])
-    centres = assign(candidates, sample[:cells]).means
-    centres = centres[assign(candidates, centres).sizes > 0]
-    return centres, _cells_to_search(candidates, centres, sample[-TRIAL_FOODS:], count, recall)
+    tiled = (
+        join_measured(placed, tiling.where(F.col("rows") * F.col("columns") > 1), ["cell"], "left")
+        .withColumn("row", slots("rows", takes_one=visiting))
+        .withColumn("column", slots("columns", takes_one=~visiting))
+        .drop("rows", "columns", "rank")
+    )
+    tile = ("cell", "row", "column")
+    tiles = spread(tiled, *tile).groupBy(*tile)
+    return tiles.applyInArrow(lambda rows: _compare(rows, count), _PAIRS)
 
 
-def _cells_to_search(
-    candidates: DataFrame, centres: np.ndarray, trials: np.ndarray, count: int, recall: float
-) -> int:
-    """How many of their nearest cells hold the wanted share of the trials' true neighbours."""
+def _true_radii(paths: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """The distance of each trial food's last true neighbour, from one scan of all candidates."""
+    drawn = paths.orderBy(F.xxhash64(F.lit("trial"), CATEGORY)).limit(TRIAL_FOODS).toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trial, target, distance = _closest_pairs(trials, as_matrix(batch["path"]), count + 1)
-            path = batch["path"].take(target)
-            yield pa.record_batch({"trial": trial, "distance": distance, "path": path})
-
-    close = candidates.mapInArrow(scan, "trial long, distance double, path array<double>")
-    # The nearest path to a trial is its own.
-    neighbours = _first(close, count + 1, ["trial"], ["distance"]).where(F.col("rank") > 1)
-    needed = [1]
-    for row in neighbours.collect():
-        remoteness = np.linalg.norm(centres - trials[row.trial], axis=1)
-        home = nearest(np.array([row.path]), centres).item()
-        needed.append((remoteness <= remoteness[home]).sum())
-    # No cell is empty, so one more cell than neighbours always yields enough of them.
-    return max(math.ceil(np.quantile(needed, recall)), count + 1)
-
-
-def _search(
-    visitors: DataFrame,
-    candidates: DataFrame,
-    centres: np.ndarray,
-    probes: int,
-    count: int,
-    tile_foods: int,
-) -> DataFrame:
-    """Each visitor's nearest candidates in each cell that it searches.
+            yield from _closest_pairs(drawn, pa.table(batch), count + 1).to_batches()
 
-    A crowded or much-visited cell is cut into tiles, which together still cover all of it.
-    """
-    searched = nearest_centres(centres, probes)
-    visitors = visitors.withColumns({"visits": F.lit(True), "cell": searched})
-    members = candidates.withColumns({"visits": F.lit(False), "cell": nearest_centres(centres)})
-    placed = checkpoint(visitors.unionByName(members, allowMissingColumns=True))
-    placed = placed.withColumn("cell", F.explode("cell"))
-    visits = F.col("visits")
-    # The broadcast has one row per cell.
-    tiling = placed.groupBy("cell").agg(
-        (F.floor(F.count_if(visits) / tile_foods) + 1).alias("rows"),
-        (F.floor(F.count_if(~visits) / tile_foods) + 1).alias("columns"),
-    )
+    neighbours = _ranked(candidates.mapInArrow(scan, _PAIRS), count)
+    return neighbours.groupBy(CATEGORY).agg(F.max("distance").alias("radius"))
 
-    def slots(total: str, takes_one: Column) -> Column:
-        one = F.array(F.pmod(F.xxhash64(CATEGORY), F.col(total)))
-        return F.explode(F.when(takes_one, one).otherwise(F.sequence(F.lit(0), F.col(total) - 1)))
 
-    tiled = (
-        placed.join(F.broadcast(tiling), "cell")
-        .withColumn("row", slots("rows", takes_one=visits))
-        .withColumn("column", slots("columns", takes_one=~visits))
-        .drop("rows", "columns")
+def _recall(found: DataFrame, trials: DataFrame) -> float:
+    is_true = (F.col("distance") <= F.col("radius")).cast("int")
+    return found.join(F.broadcast(trials), CATEGORY).agg(F.avg(is_true)).first()[0]
+
+
+def _ranked(pairs: DataFrame, count: int) -> DataFrame:
+    others = pairs.where(F.col(CATEGORY) != F.col("neighbour_code"))
+    others = others.withColumn("distance", F.round("distance", 6))
+    return _first(others, count, [CATEGORY], _NEAREST_FIRST).select(
+        CATEGORY, F.col("rank").alias("neighbour_rank"), "neighbour_code", "distance"
     )
-    tile = ("cell", "row", "column")
-    tiles = spread(tiled, *tile).groupBy(*tile)
-    return tiles.applyInArrow(lambda rows: _compare(rows, count + 1), _PAIRS)
+
+
+def _first(rows: DataFrame, count: int, keys: list[str], order: list[str]) -> DataFrame:
+    """Each group's first rows. Spark trims the groups in every task before shuffling them."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _compare(tile: pa.Table, count: int) -> pa.Table:
-    visitors = tile.filter(tile["visits"])
-    members = tile.filter(pc.invert(tile["visits"])).sort_by(CATEGORY)
+    visiting = tile["visits"]
+    return _closest_pairs(tile.filter(visiting), tile.filter(pc.invert(visiting)), count)
+
+
+def _closest_pairs(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:
+    members = members.sort_by(CATEGORY)
     point, target, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     if len(visitors) and len(members):
         points, targets = (as_matrix(side["path"].combine_chunks()) for side in (visitors, members))
-        point, target, distance = _closest_pairs(points, targets, count)
+        found = nearest(points, targets, count)
+        point, target = np.repeat(np.arange(len(points)), found.shape[1]), found.ravel()
+        distance = np.linalg.norm(points[point] - targets[target], axis=1)
     codes = visitors[CATEGORY].take(point), members[CATEGORY].take(target)
     return pa.table([*codes, distance], [CATEGORY, "neighbour_code", "distance"])

@@ -50,14 +50,12 @@ def nearest(points: np.ndarray, targets: np.ndarray, count: int = 1) -> np.ndarr
     return found
 
 
-def nearest_centres(centres: np.ndarray, count: int = 1) -> Column:
-    """Array of the numbers of the centres nearest to a row's ``path``."""
+def nearest_centre(centres: np.ndarray) -> Column:
+    """The number of the centre nearest to a row's ``path``."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("int")
     def find(paths: pa.Array) -> pa.Array:
-        found = nearest(as_matrix(paths), centres, count)
-        starts = np.arange(0, found.size + 1, found.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, found.ravel().astype(np.int32))
+        return pa.array(nearest(as_matrix(paths), centres)[:, 0], pa.int32())
 
     return find("path")
 
