@@ -1,12 +1,14 @@
 """Comparing results with expected rows and with SQL."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.plans.sql import with_shared_steps
 from wagebasket.sources.schemas import SOURCES
@@ -36,6 +38,29 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gathers the plans of all that this thread runs in a block, checkpoints and writes too."""
+    store, context = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext
+    label, plans = uuid.uuid4().hex, []
+
+    def latest_id() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList()
+        return -1 if runs.isEmpty() else runs.last().executionId()
+
+    first = latest_id() + 1
+    context.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        context.setJobDescription(None)
+    for run in map(store.execution, range(first, latest_id() + 1)):
+        if run.isDefined() and run.get().description() == label:
+            plans.append(run.get().physicalPlanDescription())
+    assert plans, "nothing was run"
+
+
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files below a folder. Spark never gives a rewritten file its old name."""
     return set(folder.rglob("*.parquet"))

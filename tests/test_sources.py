@@ -4,17 +4,24 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import data_files, rows
-from wagebasket.sources import workspace
-from wagebasket.sources.readers import read_source, stream_source
+from wagebasket.functions.ids import id_range
+from wagebasket.plans import stored
+from wagebasket.sources import footers, workspace
+from wagebasket.sources.readers import Inbox, read_source
 from wagebasket.sources.schemas import SOURCES, MissingColumnError, ddl
-from wagebasket.sources.tables import BucketedTable, ForeignFolderError, StoredTable, upsert_by
+from wagebasket.sources.tables import ForeignFolderError, StoredTable, UnfinishedBuildError
 
 SCHEMA = {"year": "int", "code": "string", "amount": "int"}
 
 
+def upsert(stored_rows, changes):
+    return stored_rows.join(changes, ["year", "code"], "left_anti").union(changes)
+
+
 def test_extra_columns_are_ignored_and_others_cast(spark, worked):
     declared = read_source(spark, worked, "economies")
     loose = declared.withColumns({"note": F.lit("x"), "year": F.col("year").cast("long")})
@@ -29,7 +36,31 @@ def test_a_missing_column_is_named_with_its_table(spark, worked, tmp_path):
     with pytest.raises(MissingColumnError, match="table prices has no column value"):
         read_source(spark, tmp_path, "prices")
     with pytest.raises(MissingColumnError, match="table prices has no column value"):
-        stream_source(spark, f"{tmp_path}/prices.parquet", "prices")
+        Inbox(spark, f"{tmp_path}/prices.parquet", "prices").check()
+
+
+@pytest.mark.parametrize("only_spark_reads", [False, True])
+def test_a_column_missing_from_one_file_stops_the_study(
+    spark, worked, tmp_path, monkeypatch, only_spark_reads
+):
+    if only_spark_reads:
+        monkeypatch.setattr(footers, "_arrow_can_open", lambda file: False)
+    location = {table: f"{worked}/{table}.parquet" for table in SOURCES}
+    prices = read_source(spark, location, "prices").where("region_code IS NULL")
+    location["prices"] = f"{tmp_path}/own prices"
+    prices.repartition(3).write.parquet(f"{tmp_path}/own prices/delivery=1")
+    assert read_source(spark, location, "prices").count() == prices.count()
+
+    prices.drop("region_code").write.parquet(f"{tmp_path}/own prices/delivery=2")
+    with pytest.raises(MissingColumnError, match="prices has no column region_code in .*=2/"):
+        stored.full_study_run(spark, location, primary=f"{tmp_path}/a", secondary=f"{tmp_path}/b")
+    assert [path.name for path in tmp_path.iterdir()] == ["own prices"]
+
+
+def test_a_partition_folder_counts_as_a_column(spark, worked, tmp_path):
+    payroll = read_source(spark, worked, "payroll")
+    payroll.write.partitionBy("payroll_year").parquet(f"{tmp_path}/payroll.parquet")
+    assert set(rows(read_source(spark, tmp_path, "payroll"))) == set(rows(payroll))
 
 
 def test_sources_are_found_in_a_catalog_database(spark, worked):
@@ -62,11 +93,18 @@ def test_replacing_leaves_only_the_new_rows(table, frame):
     assert rows(table.read()) == []
 
 
-def test_upsert_matches_null_keys_and_keeps_other_rows(table, frame):
-    table.merge(frame((2020, "a", 1), (2021, None, 2), (2021, "", 3)), upsert_by("year", "code"))
-    touched = table.merge(frame((2021, None, 20), (2022, "b", 4)), upsert_by("year", "code"))
+def test_a_replace_that_fails_leaves_the_old_rows_readable(table, frame):
+    table.replace(frame((2020, "a", 1), (2021, "b", 2)))
+    with pytest.raises(PySparkException, match="staged failure"):
+        table.replace(frame((2021, "c", 3)).withColumn("amount", F.raise_error("staged failure")))
+    assert sorted(rows(table.read())) == [(2020, "a", 1), (2021, "b", 2)]
+
+
+def test_a_merge_changes_its_partitions_and_keeps_other_rows(table, frame):
+    table.merge(frame((2020, "a", 1), (2021, "a", 2), (2021, "", 3)), upsert)
+    touched = table.merge(frame((2021, "a", 20), (2022, "b", 4)), upsert)
     assert sorted(touched) == [2021, 2022]
-    expected = [(2020, "a", 1), (2021, "", 3), (2022, "b", 4), (2021, None, 20)]
+    expected = [(2020, "a", 1), (2021, "", 3), (2022, "b", 4), (2021, "a", 20)]
     assert rows(table.read().orderBy("amount")) == expected
 
 
@@ -79,32 +117,35 @@ def test_a_folder_with_other_files_is_not_replaced(spark, frame, tmp_path):
 
 def test_a_merge_that_dies_while_swapping_is_finished_by_the_next(spark, frame, tmp_path):
     class DiesWhileSwapping(StoredTable):
-        def replace_partitions(self, rows):
+        def _swap_in(self, rows):
+            rows.write.partitionBy("year").parquet(f"{tmp_path}/.spark-staging-1")
             for file in data_files(tmp_path / "year=2020"):
                 file.unlink()
             raise KeyboardInterrupt
 
-    upsert = upsert_by("year", "code")
     table = StoredTable(spark, str(tmp_path), SCHEMA, "year")
     table.replace(frame((2020, "a", 1), (2020, "b", 2)))
     with pytest.raises(KeyboardInterrupt):
         DiesWhileSwapping(spark, table.name, SCHEMA, "year").merge(frame((2020, "b", 3)), upsert)
+    with pytest.raises(UnfinishedBuildError):
+        table.read_if_any()
 
     table.merge(frame((2020, "c", 4)), upsert)
+    with pytest.raises(PySparkException, match="staged"):
+        table.merge(frame((2020, "d", 0)).withColumn("amount", F.raise_error("staged")), upsert)
     table.merge(frame((2021, "a", 5)), upsert)
 
     expected = [(2020, "a", 1), (2020, "b", 3), (2020, "c", 4), (2021, "a", 5)]
     assert sorted(rows(table.read())) == expected
+    assert [stage.name for stage in tmp_path.glob(".spark-staging-*")] == [".spark-staging-1"]
 
 
-def test_a_bucketed_table_keeps_its_number_of_buckets(spark, frame, tmp_path):
-    def merge_into(buckets: int) -> None:
-        table = BucketedTable(spark, str(tmp_path), SCHEMA, F.xxhash64("code"), buckets)
-        table.merge(frame((2020, "a", 1)), upsert_by("code"))
-
-    merge_into(4)
-    with pytest.raises(ValueError, match="has 4-buckets"):
-        merge_into(8)
+def test_ranges_of_ids_never_wrap(spark):
+    ids = [-(2**63), -11, -10, -1, 0, 9, 10, 40_959, 40_960, 40_979, 40_980, 10**12, 2**63 - 1]
+    frame = spark.createDataFrame([(number,) for number in ids], "id bigint")
+    ranges = [row[0] for row in frame.select(id_range("id", 10)).collect()]
+    assert ranges[1:-2] == [-2, -1, -1, 0, 0, 1, 4095, 4096, 4096, 4097]
+    assert -125_000 < ranges[0] < -4097 and 4097 < ranges[-2] < ranges[-1] < 125_000
 
 
 def test_unnamed_tables_go_to_the_configured_folder(spark):

@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 
 from tests import datasets
 from tests.datasets import quote, report
-from tests.support import assert_matches_sql, assert_ordered, assert_same_rows, data_files, rows
+from tests.support import (
+    assert_matches_sql,
+    assert_ordered,
+    assert_same_rows,
+    data_files,
+    executed_plans,
+    rows,
+)
 from wagebasket import Settings
 from wagebasket.plans import economy, stored, study
 from wagebasket.plans.current_quotes import CurrentQuotes
 from wagebasket.plans.inputs import Inputs, as_report
 from wagebasket.plans.sql import statement_for
 from wagebasket.plans.store import StudyStore, UnfinishedBuildError
+from wagebasket.session import session_options
 from wagebasket.sources.readers import Sources, read_source
 from wagebasket.sources.schemas import MissingColumnError
 
@@ -134,8 +142,9 @@ def test_a_table_that_was_never_built_cannot_be_refreshed(spark, worked):
 def test_merged_quotes_depend_neither_on_batch_order_nor_on_repeats(spark, messy, tmp_path):
     prices = read_source(spark, messy, "prices")
     table = CurrentQuotes(spark, str(tmp_path), ids_per_bucket=1000)
-    for part in (2, 0, 1, 0):
-        table.merge(prices.where(F.pmod(F.hash(*prices.columns), 3) == part))
+    for part, limit in ((2, "9999999"), (0, "0"), (1, "9999999"), (0, "9999999")):
+        with session_options(spark, {"spark.wagebasket.broadcastBytes": limit}):
+            table.merge(prices.where(F.pmod(F.hash(*prices.columns), 3) == part))
 
     def precedence(row) -> list:
         fields = (row.loaded_at, row.value, row.date_from, row.category_code, row.region_code)
@@ -152,7 +161,22 @@ def test_a_correction_may_blank_a_value_and_rewrites_only_its_bucket(spark, tmp_
     table.merge(read_source(spark, datasets.write(tmp_path / "a", prices=first), "prices"))
     before = data_files(tmp_path / "quotes")
 
-    table.merge(read_source(spark, datasets.write(tmp_path / "b", prices=correction), "prices"))
+    with executed_plans(spark) as plans:
+        table.merge(read_source(spark, datasets.write(tmp_path / "b", prices=correction), "prices"))
 
+    assert sum("InsertIntoHadoopFsRelationCommand" in plan for plan in plans) == 1
     assert dict(rows(table.read().select("price_id", "value"))) == {-5: 10, 7: None, 3 * 10**9: 10}
     assert (len(before), len(before & data_files(tmp_path / "quotes"))) == (3, 2)
+
+
+def test_current_quotes_keep_their_buckets_and_are_not_served_half_changed(spark, worked, tmp_path):
+    prices, table = read_source(spark, worked, "prices"), CurrentQuotes(spark, str(tmp_path), 1000)
+    table.merge(prices)
+    with pytest.raises(ValueError, match="has ranges-of-1000"):
+        CurrentQuotes(spark, str(tmp_path), 8).merge(prices)
+    with pytest.raises(Exception, match="staged failure"):
+        table.merge(prices.withColumn("value", F.raise_error("staged failure")))
+    with pytest.raises(UnfinishedBuildError):
+        table.read()
+    table.merge(prices.limit(0))
+    assert_same_rows(rows(table.read()), rows(prices))

@@ -4,13 +4,17 @@ import random
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import datasets
 from tests.datasets import quote, report
 from tests.support import assert_same_rows, data_files, rows
 from wagebasket import streaming
+from wagebasket.sources.schemas import ddl
+from wagebasket.streaming.batch_log import BatchLog
 
 TABLES = datasets.messy()
 FOODS = {row["code"] for row in TABLES["categories"]}
@@ -119,8 +123,8 @@ def test_payroll_ingest(spark, messy, tmp_path):
     feed = run_with_a_crash(streaming.PayrollIngest, spark, messy, tmp_path)
     distinct = {(*row.values(), status(row)) for row in TABLES["payroll"]}
     accepted = {row for row in distinct if row[-1] == "accepted"}
-    assert_same_rows(rows(feed.accepted.read().drop("batch")), [row[:-1] for row in accepted])
-    assert_same_rows(rows(feed.quarantine.read().drop("batch")), distinct - accepted)
+    assert_same_rows(rows(feed.accepted.read().drop("id_range")), [row[:-1] for row in accepted])
+    assert_same_rows(rows(feed.quarantine.read().drop("id_range")), distinct - accepted)
     assert sum(row.row_count for row in feed.result().collect()) == len(distinct)
 
 
@@ -143,3 +147,87 @@ def test_a_year_appears_once_both_streams_have_it_and_others_stay_put(spark, wor
         query.stop()
     assert sorted(rows(feed.result())) == [(2020, 1000, 20, 50), (2021, 1000, 25, 40)]
     assert before < data_files(tmp_path / "feed")
+
+
+def deliver(feed: streaming.Feed, inbox, name: str, arrivals: list[dict]):
+    """Let one more file arrive, and run the feed until it has caught up."""
+    (table,) = feed.streamed
+    datasets.write_table(inbox / table / f"{name}.parquet", table, arrivals)
+    query = feed.follow(str(inbox))
+    query.awaitTermination()
+    return query
+
+
+def spoil(folder) -> None:
+    """Deliberately corrupt stored files, so that reading any of them fails."""
+    assert data_files(folder)
+    for file in data_files(folder):
+        file.write_bytes(b"made-up damage")
+
+
+@pytest.mark.parametrize("kind", [streaming.LatestPrices, streaming.AnnualPrices])
+def test_a_small_batch_writes_only_its_own_rows(spark, messy, tmp_path, kind):
+    feed = kind(spark, messy, f"{tmp_path}/feed")
+    deliver(feed, tmp_path, "history", [quote(2020, f"F{number}", 10) for number in range(5000)])
+    before = data_files(tmp_path / "feed")
+    deliver(feed, tmp_path, "news", [quote(2020, f"F{number}", 12) for number in range(100)])
+    after = data_files(tmp_path / "feed")
+    assert before < after
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 100
+    assert feed.prices.read().count() == 5000
+
+
+def test_alerts_read_only_the_years_of_their_batch(spark, worked, tmp_path):
+    feed = streaming.PriceAlerts(spark, worked, f"{tmp_path}/feed")
+    old, repeated, new = (quote(year, "milk", 99) for year in (2007, 2009, 2009))
+    deliver(feed, tmp_path, "first", [old, repeated])
+    spoil(tmp_path / "feed" / "alerts" / "0-0" / "year=2007")
+    deliver(feed, tmp_path, "second", [repeated, new])
+    alerted = sorted(row.price_id for row in feed.alerts.read([2009]).collect())
+    assert alerted == [repeated["price_id"], new["price_id"]]
+
+
+def test_ingest_keeps_no_state_and_reads_only_the_ids_near_its_batch(spark, worked, tmp_path):
+    feed = streaming.PayrollIngest(spark, worked, f"{tmp_path}/feed")
+    old, repeated, new = (report(2001, "A", 1, payroll_id=n) for n in (1, 7_000_000, 7_000_001))
+    deliver(feed, tmp_path, "first", [old, repeated])
+    spoil(tmp_path / "feed" / "payroll" / "0-0" / "id_range=0")
+    query = deliver(feed, tmp_path, "second", [repeated, new, new])
+    assert query.lastProgress.stateOperators == []
+    assert sorted(row[0] for row in rows(feed.accepted.read([7]))) == [7_000_000, 7_000_001]
+
+
+def test_a_file_without_a_column_stops_a_running_feed(spark, worked, tmp_path):
+    feed = streaming.AnnualPrices(spark, worked, f"{tmp_path}/feed")
+    first, arriving = tmp_path / "prices" / "0.parquet", tmp_path / "arriving.parquet"
+    datasets.write_table(first, "prices", [quote(2020, "milk", 10), quote(2020, "milk", 999, "R1")])
+    query = feed.follow(str(tmp_path), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        pq.write_table(pq.read_table(first).drop_columns("region_code"), arriving)
+        arriving.rename(tmp_path / "prices" / "1.parquet")
+        with pytest.raises(StreamingQueryException, match="table prices has no column region_code"):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+    with pytest.raises(StreamingQueryException, match="MissingColumnError"):
+        feed.follow(str(tmp_path)).awaitTermination()
+    assert rows(feed.result()) == [(2020, "milk", 1, 10)]
+
+
+def test_a_log_shows_whole_batches_through_failures_repeats_and_compaction(spark, tmp_path):
+    schema = {"code": "string", "amount": "int"}
+    log, expected = BatchLog(spark, str(tmp_path), schema, keys=["code"], base=2), {}
+    for batch_id in range(7):
+        changes = {[None, "", "a"][batch_id % 3]: -batch_id, f"only in {batch_id}": batch_id}
+        batch = spark.createDataFrame(list(changes.items()), ddl(schema)).coalesce(1)
+        with pytest.raises(PySparkException, match="staged failure"):
+            log.append(batch.withColumn("amount", F.raise_error("staged failure")), batch_id)
+        assert_same_rows(rows(log.read()), expected.items())
+        log.append(batch, batch_id)
+        log.append(batch, batch_id)
+        expected |= changes
+    assert_same_rows(rows(log.read()), expected.items())
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["0-0", "1-0", "2-0"]
+    with pytest.raises(ValueError, match="holds 7 batches"):
+        log.append(batch, 0)

@@ -11,8 +11,9 @@ from pyspark import cloudpickle
 
 from wagebasket.session import build_session
 from wagebasket.settings import Settings
+from wagebasket.sources.layout import Layout
 
-__all__ = ["Settings", "build_session"]
+__all__ = ["Layout", "Settings", "build_session"]
 
 # The few NumPy steps travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

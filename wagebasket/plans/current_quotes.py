@@ -3,36 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagebasket.functions.ids import IDS_PER_RANGE, id_range
 from wagebasket.operators.versions import current_versions
+from wagebasket.session import size_limit
 from wagebasket.sources.schemas import SOURCES
-from wagebasket.sources.tables import BucketedTable
+from wagebasket.sources.tables import StoredTable
 
-BUCKETS = 1024
-IDS_PER_BUCKET = 1_000_000
+# What an id takes up in a broadcast hash table.
+_BYTES_PER_ID = 64
 
 
 class CurrentQuotes:
     """One row per ``price_id``, kept up to date by merging in batches of price rows.
 
-    Successive ids share a bucket, so a batch of recent quotes and their corrections rewrites few
-    buckets. That holds while the ids do not wrap around the buckets: for more than a billion ids,
-    create the table with about a thousandth of their range as ``ids_per_bucket``.
+    Each range of ids has a bucket of its own. A batch of recent quotes and their corrections thus
+    rewrites few buckets, each of them once, and new ids never land among old history.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str, ids_per_bucket: int = IDS_PER_BUCKET
-    ) -> None:
-        self._table = BucketedTable(
-            spark, name, SOURCES["prices"], F.col("price_id"), BUCKETS, ids_per_bucket
-        )
+    def __init__(self, spark: SparkSession, name: str, ids_per_bucket: int = IDS_PER_RANGE) -> None:
+        self._table = StoredTable(spark, name, {**SOURCES["prices"], "bucket": "int"}, "bucket")
+        self._bucket = id_range("price_id", ids_per_bucket)
+        self._layout = f"ranges-of-{ids_per_bucket}"
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new ids and correct known ones.
 
         Stored and arriving rows compete by one rule, so batches may come in any order, or twice.
+
+        Raises:
+            ValueError: If the table has other buckets, so that versions would not meet.
         """
-        self._table.merge(batch, lambda stored, new: current_versions(stored.union(new), "bucket"))
+        if stamps := set(self._table.stamps()) - {self._layout}:
+            raise ValueError(f"{self._table.name} has {stamps.pop()}, not {self._layout}")
+        self._table.merge(batch.withColumn("bucket", self._bucket), _corrected)
+        self._table.stamp(self._layout)
 
     def read(self) -> DataFrame:
-        """The current quotes, with the columns of the ``prices`` source."""
-        return self._table.read()
+        """The current quotes, with the columns of the ``prices`` source; none before a merge.
+
+        Raises:
+            UnfinishedBuildError: While a merge is under way or was cut short.
+        """
+        return self._table.read_if_any().drop("bucket")
+
+
+def _corrected(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Only stored rows with an id of the batch compete, if those ids are few enough to look up."""
+    if _BYTES_PER_ID * batch.count() > size_limit(batch, "broadcastBytes"):
+        return current_versions(stored.union(batch), "bucket")
+    ids = F.broadcast(batch.select("price_id"))
+    contested = stored.join(ids, "price_id", "left_semi").union(batch)
+    return stored.join(ids, "price_id", "left_anti").union(current_versions(contested, "bucket"))

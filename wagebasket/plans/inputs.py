@@ -12,7 +12,7 @@ class Inputs(Sources):
     """The source tables, and the selections and series that a study's settings make of them."""
 
     def __init__(self, spark: SparkSession, location: Location, settings: Settings) -> None:
-        super().__init__(spark, location, settings.loaded_before)
+        super().__init__(spark, location, settings.loaded_before, settings.layout)
         self.settings = settings
 
     def wage_reports(self) -> DataFrame:

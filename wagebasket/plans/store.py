@@ -5,16 +5,17 @@ from datetime import datetime
 from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagebasket.columns import CATEGORY_NAME, INDUSTRY_NAME
 from wagebasket.functions.periods import wall_clock
 from wagebasket.operators import annual, gdp, observations, questions
 from wagebasket.operators.series import year_span
 from wagebasket.plans.inputs import Inputs
 from wagebasket.settings import DEFAULTS, Settings
 from wagebasket.sources.schemas import MACRO_PANEL, WAGE_PRICE_PANEL
-from wagebasket.sources.tables import StoredTable
+from wagebasket.sources.tables import StoredTable, UnfinishedBuildError
 from wagebasket.sources.workspace import checkpoint, fresh_path
 
 # The column of each output whose sum serves as its control total.
@@ -28,11 +29,16 @@ CONTROL_COLUMNS = {
     "gdp_wage_price_growth": "gdp_growth_pct",
 }
 
-_OUTDATED = "outdated"
-
+# The figure by which each answer is quoted.
+HEADLINE_COLUMNS = {
+    "wage_trend": "avg_wages",
+    "purchasing_power": "quantity_affordable",
+    "price_growth_ranking": "avg_annual_growth_pct",
+    "price_wage_gap": "difference_pct",
+    "gdp_wage_price_growth": "gdp_growth_pct",
+}
 
-class UnfinishedBuildError(RuntimeError):
-    """A table is missing, half written, or was left behind by a run that stopped."""
+_OUTDATED = "outdated"
 
 
 class StudyStore:
@@ -174,6 +180,23 @@ def control_totals(outputs: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (summary(name, rows) for name, rows in outputs.items()))
 
 
+def headline_figures(outputs: dict[str, DataFrame]) -> DataFrame:
+    """Every row of the five answers in one table: its year, industry or food, and main figure."""
+
+    def figures(name: str, rows: DataFrame) -> DataFrame:
+        def first_of(*columns: str) -> Column:
+            return next((rows[column] for column in columns if column in rows.columns), F.lit(None))
+
+        return rows.select(
+            F.lit(name).alias("output_name"),
+            first_of("year").cast("int").alias("year"),
+            first_of(INDUSTRY_NAME, CATEGORY_NAME).cast("string").alias("item_name"),
+            rows[HEADLINE_COLUMNS[name]].cast("double").alias("figure"),
+        )
+
+    return reduce(DataFrame.union, (figures(name, outputs[name]) for name in HEADLINE_COLUMNS))
+
+
 def _series(inputs: Inputs, reports: DataFrame, quotes: DataFrame) -> annual.AnnualSeries:
     return annual.AnnualSeries(
         annual.annual_wages(reports, inputs.industries),

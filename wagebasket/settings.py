@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import datetime
 
+from wagebasket.sources.layout import DECLARED, Layout
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -18,6 +20,7 @@ class Settings:
         gap_threshold: Percentage points by which prices must outgrow wages to be flagged.
         loaded_before: If set, payroll and price rows loaded at or after this time are ignored,
             which reproduces a run made at that time.
+        layout: How the source tables differ from the declared ones; by default not at all.
     """
 
     wage_type_code: int = 1
@@ -28,6 +31,7 @@ class Settings:
     basket_terms: tuple[str, ...] = ("mléko", "chléb")
     gap_threshold: float = 10
     loaded_before: datetime | None = None
+    layout: Layout = DECLARED
 
 
 DEFAULTS = Settings()

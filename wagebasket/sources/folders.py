@@ -27,6 +27,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """Names of the entries that a glob pattern finds below the folder."""
+        found = self._files.globStatus((self / pattern)._path) or []
+        return [entry.getPath().getName() for entry in found]
+
     def mark(self, name: str, text: str = "") -> None:
         """Leave a small marker file in the folder."""
         with closing(self._files.create((self / name)._path)) as file:
@@ -46,8 +51,5 @@ class ScratchFolder(Folder):
     def __init__(self, parent: Folder, purpose: str) -> None:
         super().__init__(parent._spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
 
-    def remove(self, first: str | None = None) -> None:
-        """Remove the folder, starting with one named entry if the order matters."""
-        if first:
-            self._files.delete((self / first)._path, False)
+    def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.functions.periods import wall_clock
-from wagebasket.sources.folders import Folder
-from wagebasket.sources.schemas import SOURCES, conform, ddl
+from wagebasket.sources.footers import require_columns
+from wagebasket.sources.layout import DECLARED, Layout
+from wagebasket.sources.schemas import SOURCES, ddl
 
 Location = str | Path | Mapping[str, str | DataFrame]
 
@@ -22,8 +23,10 @@ def is_path(name: str) -> bool:
     return "/" in name
 
 
-def read_source(spark: SparkSession, location: Location, table: str) -> DataFrame:
-    """Read one source table, failing on a missing column and ignoring extra ones.
+def read_source(
+    spark: SparkSession, location: Location, table: str, layout: Layout = DECLARED
+) -> DataFrame:
+    """Read one source table, failing if any of its files lacks a column and ignoring extra ones.
 
     Args:
         location: A folder that holds ``<table>.parquet``, a catalog database that holds
@@ -38,41 +41,70 @@ def read_source(spark: SparkSession, location: Location, table: str) -> DataFram
         source = f"{location.rstrip('/')}/{table}.parquet"
     else:
         source = f"{location}.{table}"
-    if isinstance(source, str):
-        source = spark.read.parquet(source) if is_path(source) else spark.table(source)
-    return conform(source, SOURCES[table], table)
+    if not isinstance(source, str):
+        return layout.conform(source, table)
+    stored = spark.read.parquet(source) if is_path(source) else spark.table(source)
+    rows, files = layout.conform(stored, table), stored.inputFiles()
+    # The schema of a single file at a path is the one that was just checked.
+    if len(files) > 1 if is_path(source) else _is_plain_parquet(spark, source):
+        require_columns(spark, files, layout.stored_schema(table), table)
+    return rows
 
 
-def stream_source(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a folder in which Parquet files with rows of one source table keep arriving.
+def table_property(spark: SparkSession, name: str, label: str) -> str | None:
+    """A line of a catalog table's description, such as ``Location``."""
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
+    return {row.col_name: row.data_type for row in details.collect()}.get(label)
 
-    A stream reads a missing column as null, so a file that is already there is checked first.
-    """
-    if any(name.endswith(".parquet") for name in Folder(spark, inbox).names()):
-        conform(spark.read.parquet(inbox), SOURCES[table], table)
-    reader = spark.readStream.schema(ddl(SOURCES[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+
+def _is_plain_parquet(spark: SparkSession, name: str) -> bool:
+    return (table_property(spark, name, "Provider") or "").lower() == "parquet"
+
+
+class Inbox:
+    """A folder in which Parquet files with rows of one source table keep arriving."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, table: str, layout: Layout = DECLARED
+    ) -> None:
+        self._spark, self._folder, self._table = spark, folder, table
+        self._schema = layout.stored_schema(table)
+        self._checked: set[str] = set()
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows as stored. A missing column reads as null, so :meth:`check` each batch."""
+        reader = self._spark.readStream.schema(ddl(self._schema))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self._folder)
+
+    def check(self) -> None:
+        """Raise MissingColumnError if a file that came since the last check lacks a column."""
+        files = set(self._spark.read.schema(ddl(self._schema)).parquet(self._folder).inputFiles())
+        require_columns(self._spark, sorted(files - self._checked), self._schema, self._table)
+        self._checked = files
 
 
 class Sources:
     """The six source tables at one location, each opened when it is first used."""
 
     def __init__(
-        self, spark: SparkSession, location: Location, loaded_before: datetime | None = None
+        self,
+        spark: SparkSession,
+        location: Location,
+        loaded_before: datetime | None = None,
+        layout: Layout = DECLARED,
     ) -> None:
         self.spark = spark
         self._location = location
         self._loaded_before = loaded_before
+        self._layout = layout
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """One source table, without the rows loaded at or after the cut-off if there is one."""
         if name not in self._opened:
-            rows = read_source(self.spark, self._location, name)
+            rows = read_source(self.spark, self._location, name, self._layout)
             if self._loaded_before and "loaded_at" in SOURCES[name]:
                 rows = rows.where(F.col("loaded_at") < wall_clock(self._loaded_before))
             self._opened[name] = rows

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Schema = Mapping[str, str]
@@ -84,6 +84,12 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    columns = (F.lit(None).cast(kind).alias(name) for name, kind in schema.items())
+    return spark.range(1).select(*columns).limit(0)
+
+
 def conform(frame: DataFrame, schema: Schema, table: str) -> DataFrame:
     """Select and cast the declared columns, dropping all others.
 
@@ -91,7 +97,7 @@ def conform(frame: DataFrame, schema: Schema, table: str) -> DataFrame:
         MissingColumnError: Naming the table and each declared column that it lacks.
     """
     present = {name.lower() for name in frame.columns}
-    missing = [name for name in schema if name not in present]
+    missing = [name for name in schema if name.lower() not in present]
     if missing:
         raise MissingColumnError(f"table {table} has no column {', '.join(missing)}")
     if frame.dtypes == list(schema.items()):

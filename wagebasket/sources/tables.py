@@ -1,21 +1,28 @@
 """Derived tables, stored as Parquet under a path or a catalog name."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.sources.folders import Folder, ScratchFolder
-from wagebasket.sources.readers import is_path
-from wagebasket.sources.schemas import Schema, conform, ddl
+from wagebasket.sources.folders import Folder
+from wagebasket.sources.readers import is_path, table_property
+from wagebasket.sources.schemas import Schema, conform, ddl, no_rows
+from wagebasket.sources.workspace import written_out
 
 # Spark's readers skip names that start with an underscore.
 _STATE = "_state"
-_STAMPS = "_stamps"
-_STAGED = "_staged"
-_COMPLETE = "_COMPLETE"
+STAMPS = "_stamps"
 _PUBLISHED = "_PUBLISHED"
+# Spark writes new partitions into such a folder, marks it complete, and then swaps them in.
+_STAGE_PREFIX = ".spark-staging-"
+_COMPLETE = "_SUCCESS"
+_STAGED_OVERWRITE = {
+    "partitionOverwriteMode": "dynamic",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -24,6 +31,10 @@ class ForeignFolderError(ValueError):
     """A table's path holds files that are not part of such a table."""
 
 
+class UnfinishedBuildError(RuntimeError):
+    """A table is missing, half written, or was left behind by a run that stopped."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table that the library writes. One writer at a time may work on it.
@@ -58,7 +69,13 @@ class StoredTable:
         return sorted(int(value) for column, _, value in entries if column == self.partition_by)
 
     def read(self) -> DataFrame:
-        """The rows as they are stored now. Fails if the table was never written."""
+        """The rows as they are stored now.
+
+        Raises:
+            UnfinishedBuildError: If the table was never written, or a change has not finished.
+        """
+        if not self.is_complete():
+            raise UnfinishedBuildError(f"{self.name} is missing or unfinished; run its job again")
         if is_path(self.name):
             return self._read_path(self.name)
         self.spark.catalog.refreshTable(self.name)
@@ -66,7 +83,7 @@ class StoredTable:
 
     def read_if_any(self) -> DataFrame:
         """The stored rows, or none if the table was never written."""
-        return self.read() if self.exists() else self._no_rows()
+        return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
     def read_partitions(self, values: Sequence[int]) -> DataFrame:
         """The stored rows of some partitions."""
@@ -75,9 +92,18 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace an earlier one whole.
 
+        An earlier table is not touched until all new rows lie in the shared folder, so it stays
+        readable if computing them fails.
+
         Raises:
             ForeignFolderError: If the path holds other files, which a mistyped name would lose.
         """
+        rows = conform(rows, self.schema, self.name)
+        with written_out(rows, self.spark) if self.exists() else nullcontext(rows) as finished:
+            self.overwrite(finished)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """:meth:`replace` in a single write, for a table whose earlier rows no longer matter."""
         writer = conform(rows, self.schema, self.name).write.format("parquet").mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
@@ -89,129 +115,82 @@ class StoredTable:
         self._folder().mark(_STATE, "whole")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, and leave the others untouched."""
+        """Replace the partitions that the rows fall in, and leave the others untouched.
+
+        The rows are written once, beside the table, and swapped in when all of them are there.
+        """
         if not self.exists():
             self.replace(rows)
             return
-        writer = conform(rows, self.schema, self.name).write.partitionBy(self.partition_by)
-        folder = self._folder()
-        folder.mark(_STATE, "changing")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(folder.path, "overwrite")
-        if not is_path(self.name):
-            self.spark.catalog.recoverPartitions(self.name)
-        folder.mark(_STATE, "whole")
+        self._folder().mark(_STATE, "changing")
+        self._swap_in(conform(rows, self.schema, self.name))
+        self._folder().mark(_STATE, "whole")
 
     def merge(self, changes: DataFrame, combine: Merge) -> list[int]:
         """Rewrite the partitions that the changes fall in, and return their partition values.
 
-        The merged partitions are staged in full before they replace the stored ones. If a run
-        dies while they are being swapped in, the next merge finishes the swap first, so no row
-        is lost.
+        If a run dies while the merged partitions are being swapped in, the next merge finishes the
+        swap first, so no row is lost.
 
         Args:
-            changes: Rows with the table's columns. They are read twice.
+            changes: Rows with the table's columns. They are read more than once.
             combine: Makes the partitions' new rows from their stored rows and the changes.
         """
         changes = conform(changes, self.schema, self.name)
         touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-        if not self.exists():
-            self.replace(self._clustered(combine(self._no_rows(), changes)))
+        if not self.was_built():
+            self.replace(self._clustered(combine(self._rows_of_a_stopped_build(), changes)))
             return touched
-        self._finish_interrupted_merges()
+        if not self.is_complete():
+            self._finish_interrupted_swaps()
         if touched:
-            stage = ScratchFolder(self._folder() / _STAGED, "merge")
-            combine(self.read_partitions(touched), changes).write.parquet(stage.path)
-            stage.mark(_COMPLETE)
-            self._publish(stage)
-            # The marker goes first, so that a half-removed stage never passes for a whole one.
-            stage.remove(first=_COMPLETE)
+            merged = combine(self.read_partitions(touched), changes)
+            self.replace_partitions(self._clustered(merged))
         return touched
 
     def stamp(self, label: str) -> None:
         """Label the table's present contents. Replacing the table drops its labels."""
-        (self._folder() / _STAMPS).mark(label)
+        (self._folder() / STAMPS).mark(label)
 
     def stamps(self) -> list[str]:
         """The labels of the table's present contents."""
-        return (self._folder() / _STAMPS).names() if self.exists() else []
+        return (self._folder() / STAMPS).names() if self.exists() else []
 
     def _folder(self) -> Folder:
         if is_path(self.name):
             return Folder(self.spark, self.name)
-        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": self.name})
-        return Folder(self.spark, details.where(F.col("col_name") == "Location").first().data_type)
+        return Folder(self.spark, table_property(self.spark, self.name, "Location"))
 
     def _read_path(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(path).select(*self.schema)
 
-    def _no_rows(self) -> DataFrame:
-        columns = (F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items())
-        return self.spark.range(1).select(*columns).limit(0)
+    def _rows_of_a_stopped_build(self) -> DataFrame:
+        if self.exists():
+            return self._read_path(self._folder().path)
+        return no_rows(self.spark, self.schema)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.partition_by)
 
-    def _publish(self, stage: Folder) -> None:
-        self.replace_partitions(self._clustered(self._read_path(stage.path)))
+    def _swap_in(self, rows: DataFrame) -> None:
+        writer = rows.write.partitionBy(self.partition_by).options(**_STAGED_OVERWRITE)
+        writer.parquet(self._folder().path, "overwrite")
+        if not is_path(self.name):
+            self.spark.catalog.recoverPartitions(self.name)
 
-    def _finish_interrupted_merges(self) -> None:
-        staged = self._folder() / _STAGED
-        for stage in (staged / name for name in staged.names()):
+    def _finish_interrupted_swaps(self) -> None:
+        """Publish what complete stages still hold. Without one, no partition has been touched."""
+        folder = self._folder()
+        for stage in (folder / name for name in folder.names() if name.startswith(_STAGE_PREFIX)):
             if (stage / _COMPLETE).exists() and not (stage / _PUBLISHED).exists():
-                self._publish(stage)
+                self._swap_in(self._read_path(stage.path))
                 stage.mark(_PUBLISHED)
+        if not is_path(self.name):
+            self.spark.catalog.recoverPartitions(self.name)
+        folder.mark(_STATE, "whole")
 
     def _refuse_foreign_files(self) -> None:
         own = ("_", ".", f"{self.partition_by}=" if self.partition_by else "part-")
         foreign = [name for name in self._folder().names() if not name.startswith(own)]
         if foreign:
             raise ForeignFolderError(f"{self.name} holds {foreign[0]}, which is not table data")
-
-
-class BucketedTable:
-    """A table without a natural partition column, split into buckets by a number from its key.
-
-    Successive numbers fill a bucket in runs of ``run_length``; after the last bucket comes the
-    first again.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        schema: Schema,
-        number: Column,
-        buckets: int,
-        run_length: int = 1,
-    ) -> None:
-        self._table = StoredTable(spark, name, {**schema, "bucket": "int"}, partition_by="bucket")
-        # Integer division rounds towards zero, which would make the run around zero twice as long.
-        run = F.call_function("div", number, F.lit(run_length))
-        self._bucket = F.pmod(run - (number % run_length < 0).cast("int"), buckets)
-        self._layout = f"{buckets}-buckets-in-runs-of-{run_length}"
-
-    def read(self) -> DataFrame:
-        """The stored rows, or none before the first merge."""
-        return self._table.read_if_any().drop("bucket")
-
-    def merge(self, changes: DataFrame, combine: Merge) -> None:
-        """Rewrite the buckets that the changes fall in; see :meth:`StoredTable.merge`.
-
-        Raises:
-            ValueError: If the table was bucketed differently, so that keys would not meet.
-        """
-        if stamps := set(self._table.stamps()) - {self._layout}:
-            raise ValueError(f"{self._table.name} has {stamps.pop()}, not {self._layout}")
-        self._table.merge(changes.withColumn("bucket", self._bucket), combine)
-        self._table.stamp(self._layout)
-
-
-def upsert_by(*keys: str) -> Merge:
-    """The merge in which changed rows replace stored rows with equal keys, nulls being equal."""
-
-    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
-        kept = stored.alias("stored").join(changed.alias("changed"), same_key, "left_anti")
-        return kept.unionByName(changed)
-
-    return combine

@@ -12,11 +12,12 @@ from wagebasket.operators.annual import annual_prices
 from wagebasket.operators.joins import join_measured
 from wagebasket.settings import DEFAULTS, Settings
 from wagebasket.sources.readers import Location
-from wagebasket.streaming.feed import Feed, Streams, append_batch
+from wagebasket.sources.tables import StoredTable
+from wagebasket.streaming.feed import Feed, Streams
 
 _MONEY = exact.MONEY.simpleString()
 _QUOTE = {"price_id": "bigint", "date_from": "date", CATEGORY: "string", "value": _MONEY}
-_ALERT = {**_QUOTE, "prev_avg_price": _MONEY, "rise_pct": "decimal(38,2)", "batch": "bigint"}
+_ALERT = {**_QUOTE, "prev_avg_price": _MONEY, "rise_pct": "decimal(38,2)", "year": "int"}
 _BASELINE = {"year": "int", CATEGORY: "string", "prev_avg_price": _MONEY}
 
 
@@ -24,8 +25,8 @@ class PriceAlerts(Feed):
     """Raises one alert per national quote above ``factor`` times its food's price a year before.
 
     The baseline is stored at the first start, from the static ``prices`` table, and stays as it is
-    over restarts. A batch reads only the baseline years that it needs. The stored alerts
-    themselves tell which quotes have alerted before, so the stream carries no state.
+    over restarts. The stored alerts themselves tell which quotes have alerted before, so the stream
+    carries no state. Of both tables, a batch reads only the years of its quotes.
     """
 
     streamed = ("prices",)
@@ -41,8 +42,8 @@ class PriceAlerts(Feed):
     ) -> None:
         super().__init__(spark, location, folder, settings)
         self.factor = factor
-        self.baseline = self._table("baseline", _BASELINE, partition_by="year")
-        self.alerts = self._table("alerts", _ALERT, partition_by="batch")
+        self.baseline = StoredTable(spark, f"{folder}/baseline", _BASELINE, partition_by="year")
+        self.alerts = self._log("alerts", _ALERT, partition_by="year")
 
     def prepare(self) -> None:
         if not self.baseline.is_complete():
@@ -61,21 +62,19 @@ class PriceAlerts(Feed):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         years = [row.year for row in batch.select("year").distinct().collect()]
-        if not years:
-            return
         keys = ["year", CATEGORY]
         needed = self.baseline.read_partitions(years).join(
             batch.select(*keys).distinct(), keys, "left_semi"
         )
-        earlier = self.alerts.read_if_any().where(F.col("batch") < batch_id)
+        earlier = self.alerts.read(years, batches=batch_id)
         alerts = (
             join_measured(batch, needed, keys)
             .where(F.col("value") > F.col("prev_avg_price") * self.factor)
             .distinct()
-            .join(observations.dated_in(earlier, years), list(_QUOTE), "left_anti")
+            .join(earlier, list(_QUOTE), "left_anti")
             .withColumn("rise_pct", exact.percent_change("value", "prev_avg_price"))
         )
-        append_batch(self.alerts, alerts, batch_id)
+        self.alerts.append(alerts, batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read_if_any().drop("batch")
+        return self.alerts.read().drop("year")

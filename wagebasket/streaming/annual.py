@@ -1,7 +1,7 @@
 """Annual figures that follow the arriving rows.
 
 The state holds one sum and count per code and year. A batch emits only the figures that it
-changed; those meet the code lists and replace their stored rows, year folder by year folder.
+changed, and only those are written. They meet the code lists when they are read.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from wagebasket.columns import CATEGORY, INDUSTRY
 from wagebasket.functions import exact
 from wagebasket.operators import observations
 from wagebasket.operators.series import yearly_mean
-from wagebasket.sources.tables import StoredTable, upsert_by
+from wagebasket.streaming.batch_log import BatchLog
 from wagebasket.streaming.feed import Feed, Streams
 
 _MONEY = exact.MONEY.simpleString()
@@ -24,9 +24,9 @@ class AnnualPrices(Feed):
     output_mode = "update"
 
     @property
-    def prices(self) -> StoredTable:
+    def prices(self) -> BatchLog:
         schema = {"year": "int", CATEGORY: "string", "quote_count": "bigint", "avg_price": _MONEY}
-        return self._table("annual_prices", schema, partition_by="year")
+        return self._log("annual_prices", schema, keys=["year", CATEGORY])
 
     def changes(self, streams: Streams) -> DataFrame:
         quotes = observations.national(observations.dated_quotes(streams["prices"]))
@@ -35,11 +35,11 @@ class AnnualPrices(Feed):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        listed = observations.listed_foods(batch, self.static.categories)
-        self.prices.merge(listed, upsert_by("year", CATEGORY))
+        self.prices.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.prices.read_if_any()
+        listed = observations.listed_foods(self.prices.read(), self.static.categories)
+        return listed.select(*self.prices.schema)
 
 
 class WagePriceLevels(Feed):
@@ -53,20 +53,20 @@ class WagePriceLevels(Feed):
     output_mode = "update"
 
     @property
-    def figures(self) -> StoredTable:
+    def figures(self) -> BatchLog:
         """Annual wages, which have no food, and annual prices, which have no industry."""
         schema = {"year": "int", INDUSTRY: "string", CATEGORY: "string", "mean": _MONEY}
-        return self._table("annual_figures", schema, partition_by="year")
+        return self._log("annual_figures", schema, ["year", INDUSTRY, CATEGORY], "year")
 
     @property
-    def levels(self) -> StoredTable:
+    def levels(self) -> BatchLog:
         schema = {
             "year": "int",
             "avg_national_wage": _MONEY,
             "avg_national_price": _MONEY,
             "quantity_affordable": "bigint",
         }
-        return self._table("levels", schema, partition_by="year")
+        return self._log("levels", schema, keys=["year"])
 
     def changes(self, streams: Streams) -> DataFrame:
         reports = observations.reports_of(
@@ -79,14 +79,15 @@ class WagePriceLevels(Feed):
         return yearly_mean(both, [INDUSTRY, CATEGORY], "mean")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        listed = observations.listed_industries(batch, self.static.industries).unionByName(
-            observations.listed_foods(batch, self.static.categories)
+        changed = self.figures.append(batch, batch_id)
+        figures = self.figures.read(changed.partitions())
+        listed = observations.listed_industries(figures, self.static.industries).unionByName(
+            observations.listed_foods(figures, self.static.categories)
         )
-        years = self.figures.merge(listed, upsert_by("year", INDUSTRY, CATEGORY))
-        self.levels.replace_partitions(_national_levels(self.figures.read_partitions(years)))
+        self.levels.append(_national_levels(listed), batch_id)
 
     def result(self) -> DataFrame:
-        return self.levels.read_if_any()
+        return self.levels.read()
 
 
 def _national_levels(figures: DataFrame) -> DataFrame:

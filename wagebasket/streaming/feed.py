@@ -1,19 +1,17 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wagebasket.session import session_options, shuffle_partitions
 from wagebasket.settings import DEFAULTS, Settings
-from wagebasket.sources.readers import Location, Sources, stream_source
-from wagebasket.sources.schemas import SOURCES, Schema, conform
-from wagebasket.sources.tables import StoredTable
-from wagebasket.sources.workspace import written_out
+from wagebasket.sources.readers import Inbox, Location, Sources
+from wagebasket.sources.schemas import Schema
+from wagebasket.streaming.batch_log import BatchLog
 
 # State grows with the number of keys, so it belongs on disk. The session's own choice wins.
 STATE_DEFAULTS = {
@@ -32,6 +30,7 @@ class Feed(ABC):
     Starting a feed again on the same folder carries on where it stopped. Spark then repeats the
     batch that was under way, and storing a batch twice leaves the same tables, so no row is lost
     or doubled. Rows may come years late and still count, which is why no feed has a watermark.
+    A batch writes only what it changes, and results always show whole batches.
 
     Args:
         location: Where the static tables, such as the code lists, are.
@@ -45,7 +44,7 @@ class Feed(ABC):
         self, spark: SparkSession, location: Location, folder: str, settings: Settings = DEFAULTS
     ) -> None:
         self.spark = spark
-        self.static = Sources(spark, location)
+        self.static = Sources(spark, location, layout=settings.layout)
         self.folder = folder
         self.settings = settings
 
@@ -65,7 +64,11 @@ class Feed(ABC):
         """Store whatever the feed needs before its first batch; by default nothing."""
 
     def start(
-        self, streams: Streams, interval: str | None = None, partitions: int | None = None
+        self,
+        streams: Streams,
+        interval: str | None = None,
+        partitions: int | None = None,
+        inboxes: Sequence[Inbox] = (),
     ) -> StreamingQuery:
         """Run on streams from any source.
 
@@ -73,15 +76,22 @@ class Feed(ABC):
             interval: Time between batches. Without it the query stops once it has caught up.
             partitions: Tasks per batch, by default the session's shuffle partitions. They are not
                 merged when they are small, and state keeps the number of its first start.
+            inboxes: Folders whose new files must have all columns before a batch is stored.
         """
+
+        def check_and_store(batch: DataFrame, batch_id: int) -> None:
+            for inbox in inboxes:
+                inbox.check()
+            self.store(batch, batch_id)
+
         self.prepare()
         changes = self.changes(
-            {table: conform(streams[table], SOURCES[table], table) for table in self.streamed}
+            {table: self.settings.layout.conform(streams[table], table) for table in self.streamed}
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             changes.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._store_once_computed)
+            .foreachBatch(check_and_store)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
@@ -98,22 +108,12 @@ class Feed(ABC):
         files_per_batch: int | None = None,
     ) -> StreamingQuery:
         """:meth:`start` on the Parquet files that arrive in ``<inbox>/<table>``."""
-        streams = {
-            table: stream_source(self.spark, f"{inbox}/{table}", table, files_per_batch)
-            for table in self.streamed
-        }
-        return self.start(streams, interval, partitions)
-
-    def _table(self, name: str, schema: Schema, partition_by: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
-
-    def _store_once_computed(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing reads a batch several times. Reading it back through the caller's session also
-        # brings the adaptive joins that a stateful query's own session has switched off.
-        with written_out(batch, self.spark) as rows:
-            self.store(rows, batch_id)
-
-
-def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Add rows to a table that is partitioned by ``batch``; a repeated batch replaces itself."""
-    table.replace_partitions(rows.withColumn("batch", F.lit(batch_id)))
+        spark, layout = self.spark, self.settings.layout
+        inboxes = {name: Inbox(spark, f"{inbox}/{name}", name, layout) for name in self.streamed}
+        streams = {name: inboxes[name].stream(files_per_batch) for name in inboxes}
+        return self.start(streams, interval, partitions, list(inboxes.values()))
+
+    def _log(
+        self, name: str, schema: Schema, keys: Sequence[str] = (), partition_by: str | None = None
+    ) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema, keys, partition_by)

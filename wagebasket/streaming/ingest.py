@@ -4,59 +4,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.columns import INDUSTRY
+from wagebasket.functions.ids import id_range
 from wagebasket.operators.observations import with_industry
 from wagebasket.sources.schemas import SOURCES
-from wagebasket.sources.tables import StoredTable
-from wagebasket.streaming.feed import Feed, Streams, append_batch
+from wagebasket.sources.workspace import written_out
+from wagebasket.streaming.batch_log import BatchLog
+from wagebasket.streaming.feed import Feed, Streams
 
 ACCEPTED = "accepted"
 
+_STORED = {**SOURCES["payroll"], "id_range": "int"}
+
 
 class PayrollIngest(Feed):
     """Stores each distinct payroll row once, and sets aside those that cannot be used.
 
-    A repeat may arrive any time after its original, so the state remembers every row. Corrections
-    differ from their originals and are kept.
+    A repeat may arrive any time after its original, so each batch is held against the stored rows
+    of its own ranges of ids. The stream carries no state. Corrections differ from their originals
+    and are kept.
     """
 
     streamed = ("payroll",)
-    output_mode = "update"
+    output_mode = "append"
 
     @property
-    def accepted(self) -> StoredTable:
-        return self._table("payroll", {**SOURCES["payroll"], "batch": "bigint"}, "batch")
+    def accepted(self) -> BatchLog:
+        return self._log("payroll", _STORED, partition_by="id_range")
 
     @property
-    def quarantine(self) -> StoredTable:
-        schema = {**SOURCES["payroll"], "status": "string", "batch": "bigint"}
-        return self._table("quarantine", schema, "batch")
+    def quarantine(self) -> BatchLog:
+        return self._log("quarantine", {**_STORED, "status": "string"}, partition_by="id_range")
 
     def changes(self, streams: Streams) -> DataFrame:
-        # Unlike dropDuplicates, an aggregate collapses copies before the shuffle, so a flood of one
-        # row does not land in one task. In a stream the current time is that of the batch.
-        payroll = streams["payroll"]
-        return (
-            payroll.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*payroll.columns)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
+        return streams["payroll"].withColumn("id_range", F.zeroifnull(id_range("payroll_id")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rows = with_status(batch, self.static.industries)
-        append_batch(self.accepted, rows.where(F.col("status") == ACCEPTED), batch_id)
-        append_batch(self.quarantine, rows.where(F.col("status") != ACCEPTED), batch_id)
+        ranges = [row.id_range for row in batch.select("id_range").distinct().collect()]
+        new = batch.distinct().subtract(self._stored(ranges, batch_id).drop("status"))
+        with written_out(with_status(new, self.static.industries), self.spark) as rows:
+            self.accepted.append(rows.where(F.col("status") == ACCEPTED), batch_id)
+            self.quarantine.append(rows.where(F.col("status") != ACCEPTED), batch_id)
 
     def result(self) -> DataFrame:
-        """Rows and their total value per status and year, over both stored tables."""
-        accepted = self.accepted.read_if_any().withColumn("status", F.lit(ACCEPTED))
+        """Rows and their total value per status and year, over the batches in both tables."""
         return (
-            accepted.unionByName(self.quarantine.read_if_any())
+            self._stored(None, self.quarantine.batches())
             .groupBy("status", "payroll_year")
             .agg(F.count("*").alias("row_count"), F.sum("value").alias("value_total"))
         )
 
+    def _stored(self, ranges: list[int] | None, batches: int) -> DataFrame:
+        accepted = self.accepted.read(ranges, batches).withColumn("status", F.lit(ACCEPTED))
+        return accepted.union(self.quarantine.read(ranges, batches))
+
 
 def with_status(payroll: DataFrame, industries: DataFrame) -> DataFrame:
     """Add each row's ``status``: its first fault, or that it is accepted."""

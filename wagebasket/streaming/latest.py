@@ -1,14 +1,11 @@
 """The latest known price of each food."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wagebasket.columns import CATEGORY, REGION
 from wagebasket.operators import observations
 from wagebasket.operators.versions import greatest_per_key
-from wagebasket.settings import DEFAULTS, Settings
-from wagebasket.sources.readers import Location
-from wagebasket.sources.tables import BucketedTable, upsert_by
+from wagebasket.streaming.batch_log import BatchLog
 from wagebasket.streaming.feed import Feed, Streams
 
 _SCHEMA = {
@@ -24,23 +21,15 @@ class LatestPrices(Feed):
     """Keeps the newest positive quote of each food, nationally and in each region.
 
     Quotes are ranked by their week before their arrival, so a late quote for an old week never
-    displaces a newer week. A batch rewrites the ``buckets`` of foods that it touches.
+    displaces a newer week.
     """
 
     streamed = ("prices",)
     output_mode = "update"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: Location,
-        folder: str,
-        settings: Settings = DEFAULTS,
-        buckets: int = 16,
-    ) -> None:
-        super().__init__(spark, location, folder, settings)
-        name = f"{folder}/latest_prices"
-        self.prices = BucketedTable(spark, name, _SCHEMA, F.xxhash64(CATEGORY), buckets)
+    @property
+    def prices(self) -> BatchLog:
+        return self._log("latest_prices", _SCHEMA, keys=[CATEGORY, REGION])
 
     def changes(self, streams: Streams) -> DataFrame:
         quotes = observations.positive(observations.dated_quotes(streams["prices"]))
@@ -48,8 +37,7 @@ class LatestPrices(Feed):
         return greatest_per_key(quotes, [CATEGORY, REGION], precedence)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        listed = observations.listed_foods(batch, self.static.categories)
-        self.prices.merge(listed, upsert_by(CATEGORY, REGION))
+        self.prices.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.prices.read()
+        return observations.listed_foods(self.prices.read(), self.static.categories)
