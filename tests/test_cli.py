@@ -1,9 +1,12 @@
 """The command line."""
 
+import re
+
 from tests import datasets
 from tests.support import rows
 from wagebasket.cli import FEEDS, main
 from wagebasket.plans.catalogue import jobs
+from wagebasket.sources.schemas import SOURCES
 
 
 def test_list_describes_every_report_and_feed(capsys):
@@ -44,3 +47,16 @@ def test_merge_and_stream(spark, worked, tmp_path, capsys):
     main(["stream", "annual_prices", *options])
     assert spark.read.parquet(f"{tmp_path}/current").count() == len(prices)
     assert "16.01" in capsys.readouterr().out
+
+
+def test_load_then_report_on_renamed_columns(spark, worked, tmp_path, capsys):
+    (tmp_path / "csv").mkdir()
+    header = ",".join(SOURCES["prices"])
+    (tmp_path / "csv" / "a.csv").write_text(f"{header}\n1,2020-06-15,F,,9.5,\n")
+    tables = ["--table", f"{tmp_path}/prices.parquet", "--quarantine", f"{tmp_path}/rest"]
+    main(["load", "--delivery", f"{tmp_path}/csv", *tables])
+    foods = spark.createDataFrame([("F", "Sýr", 1.0, "kg")], ["kod", *[*SOURCES["categories"]][1:]])
+    foods.write.parquet(f"{tmp_path}/categories.parquet")
+    columns = ["--column", "categories.code=kod", "--column", "prices.loaded_at="]
+    main(["report", "annual_prices", "--sources", str(tmp_path), *columns])
+    assert re.search(r"2020\| +F\| +Sýr.* 9\.5\|", capsys.readouterr().out)

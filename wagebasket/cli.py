@@ -10,12 +10,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wagebasket import streaming
+from wagebasket.functions.ids import IDS_PER_RANGE
 from wagebasket.plans.catalogue import jobs
-from wagebasket.plans.current_quotes import IDS_PER_BUCKET, CurrentQuotes
+from wagebasket.plans.current_quotes import CurrentQuotes
 from wagebasket.plans.inputs import Inputs
+from wagebasket.plans.price_files import PriceFileLoad
 from wagebasket.plans.store import StudyStore, control_totals
 from wagebasket.session import build_session
 from wagebasket.settings import Settings
+from wagebasket.sources.layout import Layout
 from wagebasket.sources.readers import read_source
 from wagebasket.sources.tables import StoredTable
 
@@ -80,6 +83,13 @@ def _merge(options: argparse.Namespace) -> None:
     CurrentQuotes(spark, options.table, options.ids_per_bucket).merge(batch)
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Load CSV files of price quotes into a typed table, and the rest into a quarantine."""
+    tables = PriceFileLoad(build_session(), options.table, options.quarantine)
+    tables.load(options.delivery)
+    _deliver("rows", tables.summary().orderBy("delivery_year", "status"), None)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Run a feed on the files that arrive in an inbox."""
     feed = FEEDS[options.name](build_session(), options.sources, options.folder, _settings(options))
@@ -104,7 +114,9 @@ def _open_study(options: argparse.Namespace) -> tuple[Inputs, StudyStore]:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    given = {field.name: getattr(options, field.name) for field in fields(Settings)}
+    given = {field.name: getattr(options, field.name, None) for field in fields(Settings)}
+    mapped = (assignment.partition("=") for assignment in options.columns)
+    given["layout"] = Layout({name: own or None for name, _, own in mapped}, options.decimal_places)
     return Settings(**{name: value for name, value in given.items() if value is not None})
 
 
@@ -128,6 +140,15 @@ def _source_options() -> argparse.ArgumentParser:
     settings.add_argument("--basket-terms", type=lambda terms: tuple(terms.split(",")))
     settings.add_argument("--gap-threshold", type=float)
     settings.add_argument("--loaded-before", type=datetime.fromisoformat)
+    settings.add_argument("--decimal-places", type=int, default=2, help="of wages and prices")
+    settings.add_argument(
+        "--column",
+        dest="columns",
+        action="append",
+        default=[],
+        metavar="TABLE.COLUMN=NAME",
+        help="a column's name in your table; no name if it is absent",
+    )
     return parser
 
 
@@ -178,10 +199,15 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument(
         "--ids-per-bucket",
         type=int,
-        default=IDS_PER_BUCKET,
-        help="about a thousandth of the range of ids; the same for every merge into a table",
+        default=IDS_PER_RANGE,
+        help="width of the first ranges of ids; the same for every merge into a table",
     )
 
+    load = command("load", _load)
+    load.add_argument("--delivery", required=True, help="folder of CSV files with headers")
+    load.add_argument("--table", required=True, help="table of prices to replace")
+    load.add_argument("--quarantine", required=True, help="table of unreadable rows to replace")
+
     stream = command("stream", _stream, sources)
     stream.add_argument("name", choices=FEEDS, metavar="FEED")
     stream.add_argument("--inbox", required=True, help="holds a folder per streamed table")
