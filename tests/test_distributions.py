@@ -61,12 +61,12 @@ def test_huber_means_are_the_same_for_whole_and_banded_groups(observations, grou
 
 @pytest.mark.usefixtures("either_method")
 def test_every_row_gets_the_median_of_its_groups_positive_values(observations, groups):
-    result = medians.with_median(observations, ["name"])
+    result = medians.with_median(medians.histogram(observations, ["name"]), ["name"])
     expected = [
         (name, float(100 * np.median(group[group > 0])) if group.max() > 0 else None, len(group))
         for name, group in groups.items()
     ]
-    assert_same_rows(rows(result.groupBy("name", "median_cents").count()), expected)
+    assert_same_rows(rows(result.groupBy("name", "median_cents").sum("count")), expected)
 
 
 @pytest.mark.parametrize("dataset", ["medium", "messy"])

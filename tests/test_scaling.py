@@ -8,9 +8,18 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows
+from tests.support import assert_matches_sql, assert_same_rows, executed_plans, physical_plan, rows
 from wagebasket.operators import joins, paths
-from wagebasket.plans import affordability, drill_down, prices, quality, stored, study, wages
+from wagebasket.plans import (
+    affordability,
+    drill_down,
+    models,
+    prices,
+    quality,
+    stored,
+    study,
+    wages,
+)
 from wagebasket.plans.sql import statement_for
 from wagebasket.session import session_options
 
@@ -78,6 +87,32 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small, job):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", physical_plan(job(spark, small)))
 
 
+def test_regional_quotes_meet_the_staples_before_they_are_aggregated(spark, small):
+    plan = physical_plan(affordability.regional_purchasing_power(spark, small))
+    above_scan = plan[: plan.index("/prices.parquet")]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_scan.rpartition("HashAggregate")[2])
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_outliers_take_two_scans_of_the_quotes_despite_hot_groups(spark, small, broadcast_bytes):
+    limits = {"hotGroupRows": "40", "broadcastBytes": broadcast_bytes}
+    limits = {f"spark.wagebasket.{name}": value for name, value in limits.items()}
+    with session_options(spark, limits), executed_plans(spark) as plans:
+        quality.price_outliers(spark, small).collect()
+    plan = "".join(plan.partition("== Initial Plan ==")[0] for plan in plans)
+    assert "band#" in plan
+    assert len(scans(plan, "prices")) == 2
+
+
+def test_the_regions_to_estimate_are_broadcast_only_within_the_limit(spark, messy):
+    with session_options(spark, {"spark.wagebasket.broadcastBytes": "0"}):
+        shuffled = models.regional_price_imputation(spark, messy)
+    broadcast = models.regional_price_imputation(spark, messy)
+    assert re.search(r"SortMergeJoin \[year#\d+, salt", physical_plan(shuffled))
+    assert "SortMergeJoin" not in physical_plan(broadcast)
+    assert_same_rows(rows(shuffled), rows(broadcast), tolerance=1e-9)
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows have key 0; others have a rare key or none."""
@@ -119,6 +154,8 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, skewed, lookup, limi
         stored.wage_price_panel,
         affordability.industry_purchasing_power,
         affordability.industry_category_gaps,
+        affordability.regional_purchasing_power,
+        affordability.wage_shortfall,
         wages.wage_inequality,
         quality.excluded_row_audit,
         quality.price_outliers,

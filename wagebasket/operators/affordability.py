@@ -13,6 +13,7 @@ from wagebasket.functions.text import contains_any
 from wagebasket.operators import observations
 from wagebasket.operators.annual import AnnualSeries, national_price, national_wage
 from wagebasket.operators.joins import in_years_of, join_measured, join_per_period, spread
+from wagebasket.operators.medians import count_below
 from wagebasket.operators.monthly import rounded_monthly_prices
 from wagebasket.operators.questions import growth_comparison
 from wagebasket.operators.series import (
@@ -23,6 +24,7 @@ from wagebasket.operators.series import (
     with_previous,
     yearly_mean,
 )
+from wagebasket.sources.workspace import checkpoint
 
 # Pack units, each with its base unit and how many of it make one base unit.
 BASE_UNITS = {"kg": ("kg", 1), "g": ("kg", 1000), "l": ("l", 1), "ml": ("l", 1000), "ks": ("ks", 1)}
@@ -106,10 +108,11 @@ def regional_purchasing_power(
     quotes: DataFrame, categories: DataFrame, wages: DataFrame, terms: Iterable[str]
 ) -> DataFrame:
     """Packs of each staple that the national wage buys at each region's annual price."""
-    staples = categories.where(contains_any(F.col("name"), terms))
-    prices = yearly_mean(observations.regional(quotes), [REGION, CATEGORY], "avg_price")
+    staples = categories.where(contains_any(F.col("name"), terms)).select("code").toDF(CATEGORY)
+    wanted = join_measured(observations.regional(quotes), staples, [CATEGORY], "left_semi")
+    prices = yearly_mean(wanted, [REGION, CATEGORY], "avg_price")
     packs = exact.affordable_quantity("avg_national_wage", "avg_price")
-    return join_per_period(observations.listed_foods(prices, staples), national_wage(wages)).select(
+    return join_per_period(prices, national_wage(wages)).select(
         "year",
         REGION,
         CATEGORY,
@@ -244,3 +247,29 @@ def deepest_setbacks(packs: DataFrame) -> DataFrame:
         .agg(F.min(setback).alias("deepest"))
         .select(CATEGORY, "deepest.*")
     )
+
+
+def wage_shortfall(series: AnnualSeries, reports: DataFrame) -> DataFrame:
+    """The wage that keeps each food as affordable as at first, and the reports that fall short.
+
+    Needed and reported wages of a year are ranked together, so no food is paired with a report.
+    """
+    levels = national_wage(series.wages).where(F.col("avg_national_wage") > 0)
+    priced = join_per_period(series.prices.where(F.col("avg_price") > 0), levels)
+    base = F.first(F.struct("year", "avg_national_wage", "avg_price")).over(history([CATEGORY]))
+    needed = exact.ratio(F.col("base.avg_national_wage") * F.col("avg_price"), "base.avg_price")
+    foods = checkpoint(
+        priced.withColumn("base", base).select(
+            "year", CATEGORY, F.col("base.year").alias("base_year"), needed.alias("value")
+        )
+    )
+    ranks = count_below(observations.positive(reports), foods, ["year"])
+    return foods.join(ranks, ["year", "value"]).select(
+        "year",
+        CATEGORY,
+        "base_year",
+        F.col("value").alias("needed_wage"),
+        F.col("size").alias("report_count"),
+        F.col("below").alias("short_count"),
+        exact.ratio(100 * F.col("below"), "size").alias("short_pct"),
+    )

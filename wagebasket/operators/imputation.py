@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wagebasket.columns import CATEGORY, INDUSTRY, REGION
 from wagebasket.functions import exact
 from wagebasket.operators import observations
-from wagebasket.operators.joins import spread
+from wagebasket.operators.joins import join_measured, spread
 from wagebasket.sources.workspace import checkpoint
 
 
@@ -31,7 +31,7 @@ def estimate_wages(cells: DataFrame) -> DataFrame:
     """Estimate the :func:`wage_cells` that are hidden, or missing in a quarter that others have."""
     cells = checkpoint(_with_known_logs(cells))
     quarters = cells.select("year", "quarter").distinct()
-    grid = _each_with_all(cells.select(INDUSTRY).distinct(), quarters)
+    grid = _in_every_period(cells.select(INDUSTRY).distinct(), quarters)
     model = grid.join(cells, grid.columns, "left").withColumn(
         "fitted", F.zeroifnull(cells.agg(F.avg("known")).scalar())
     )
@@ -80,8 +80,10 @@ def estimate_regional_prices(cells: DataFrame) -> DataFrame:
     by_region = F.map_from_entries(F.collect_list(F.struct(REGION, F.struct("actual", "known"))))
     # Partitioning by food before the regions multiply the rows serves all steps that follow.
     foods = spread(cells, CATEGORY).groupBy("year", CATEGORY).agg(by_region.alias("cells"))
+    # Nothing bounds the number of region codes, so they are measured before they are broadcast.
+    region_years = _in_every_period(regions, cells.select("year").distinct())
     model = (
-        _each_with_all(foods, regions)
+        join_measured(foods, region_years, ["year"])
         .withColumn("cell", F.col("cells")[F.col(REGION)])
         .select(*keys, "cell.*", "fitted")
     )
@@ -107,9 +109,9 @@ def _with_known_logs(cells: DataFrame) -> DataFrame:
     return cells.withColumn("known", F.when(~F.col("is_hidden"), F.log("typical"))).drop("typical")
 
 
-def _each_with_all(rows: DataFrame, axis: DataFrame) -> DataFrame:
-    """Repeat each row along a short axis: the quarters of the calendar or a country's regions."""
-    entries = axis.agg(F.collect_list(F.struct("*"))).scalar()
+def _in_every_period(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """Repeat each row for some years or quarters, whose number the calendar bounds."""
+    entries = periods.agg(F.collect_list(F.struct("*"))).scalar()
     return rows.withColumn("entries", entries).select(*rows.columns, F.inline("entries"))
 
 

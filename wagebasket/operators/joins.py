@@ -31,7 +31,11 @@ def in_years_of(rows: DataFrame, other: DataFrame) -> DataFrame:
 
 
 def join_measured(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left-sided join with a lookup that is usually small, but has no fixed bound.
 
@@ -42,26 +46,35 @@ def join_measured(
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= size_limit(rows, "broadcastBytes"):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return join_salted(rows, lookup, on, how)
+    return join_salted(rows, lookup, on, how, counts)
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left-sided shuffle join that deals the rows of hot keys out over several tasks.
 
     A first pass counts the rows per key, and only the lookup rows of hot keys are copied. At most
     ``SALTED_KEYS`` counts are broadcast; any further key holds too small a share to matter.
+
+    Args:
+        counts: The ``count`` of rows per key, if it is known already. It saves the first pass.
     """
     on = list(on)
     shares = F.ceil(F.col("count") / size_limit(rows, "rowsPerSalt"))
     salts = F.least(shares, F.lit(shuffle_partitions(rows)))
-    hottest = rows.groupBy(*on).count().where(salts > 1).orderBy(F.desc("count")).limit(SALTED_KEYS)
+    counts = rows.groupBy(*on).count() if counts is None else counts
+    hottest = counts.where(salts > 1).orderBy(F.desc("count")).limit(SALTED_KEYS)
     hot_keys = F.broadcast(checkpoint(hottest.select(*on, salts.alias("salts"))))
     salts = F.coalesce("salts", F.lit(1))
     # A task that is run again must deal as before, so the salt is not random. The partition number
     # in it separates even identical rows.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
     dealt = rows.join(hot_keys, on, "left").withColumn("salt", salt)
     copied = lookup.join(hot_keys, on, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), salts - 1))

@@ -1,13 +1,13 @@
 """Exact medians and Huber means per group, whatever the size of a group.
 
-Groups are counted first. An ordinary group is sorted by a single task, so all its figures cost one
-shuffle. A hot group is reduced to counts per distinct value and cut into bands of values, which
-different tasks sort.
+One scan reduces the observations to counts per group and distinct value. An ordinary group is then
+sorted by a single task, so all its figures cost one shuffle. A hot group, one with very many
+distinct values, is cut into bands of values, which different tasks sort.
 
 Amounts are handled as cents in doubles, which hold them and their halves exactly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,20 +20,39 @@ from wagebasket.sources.workspace import checkpoint
 BAND_CENTS = 10_000
 
 
-def with_median(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each row's ``value`` in ``cents``, and the ``median_cents`` of its group.
+def histogram(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of each ``value`` in each group, computed once."""
+    return checkpoint(observations.groupBy(*keys, "value").count())
+
+
+def with_median(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to a :func:`histogram` each value in ``cents``, and the ``median_cents`` of its group.
 
     Only positive values count for the median; it is null in a group that has none. Keys and
     values must not be null.
     """
-    rows = _in_cents(observations).withColumn("weight", F.when(F.col("value") > 0, 1))
-    ordinary, hot = _split_off_hot_groups(rows, keys)
-    columns = [*observations.columns, "cents", "median_cents"]
-    result = _WholeGroups(keys).with_median(ordinary, "cents").select(*columns)
-    if hot is None:
-        return result
-    medians = _BandedGroups(keys).medians(_histogram(hot, keys), "cents")
-    return result.union(join_measured(hot, medians, keys).select(*columns))
+    points = _in_cents(counted).withColumn("weight", F.when(F.col("value") > 0, F.col("count")))
+    columns = [*counted.columns, "cents", "median_cents"]
+    return _by_size(
+        points, keys, lambda groups, own: groups.with_median(own, "cents").select(*columns)
+    )
+
+
+def count_below(observations: DataFrame, limits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each distinct key and ``value`` of the limits: the ``size`` of that group of observations
+    and how many of them lie strictly ``below`` it. No pairs are formed.
+    """
+    marked = observations.select(*keys, "value", F.lit(1).alias("weight")).unionByName(
+        limits.select(*keys, "value", F.lit(0).alias("weight"))
+    )
+    points = marked.groupBy(*keys, "value").agg(
+        F.sum("weight").alias("weight"), (F.min("weight") == 0).alias("is_limit")
+    )
+    ranked = _BandedGroups(keys).with_running_sums(
+        checkpoint(_in_cents(points)), "cents", size=F.col("weight")
+    )
+    below = (F.col("size") - F.col("weight")).alias("below")
+    return ranked.where("is_limit").select(*keys, "value", F.col("size_total").alias("size"), below)
 
 
 def huber_means(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,12 +61,8 @@ def huber_means(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
     The Huber mean is the point at which the deviations sum to zero once each is clipped to twice
     the median absolute deviation, so that no single value can pull it far.
     """
-    rows = _in_cents(observations).select(*keys, "cents", F.lit(1).alias("weight"))
-    ordinary, hot = _split_off_hot_groups(rows, keys)
-    result = _huber_means(_WholeGroups(keys), ordinary)
-    if hot is None:
-        return result
-    return result.union(_huber_means(_BandedGroups(keys), _histogram(hot, keys)))
+    points = _in_cents(histogram(observations, keys)).withColumnRenamed("count", "weight")
+    return _by_size(points.drop("value"), keys, _huber_means)
 
 
 @dataclass(frozen=True)
@@ -117,18 +132,14 @@ def _in_cents(observations: DataFrame) -> DataFrame:
     return observations.withColumn("cents", (F.col("value") * 100).cast("double"))
 
 
-def _histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return checkpoint(rows.groupBy(*keys, "cents").agg(F.sum("weight").alias("weight")))
-
-
-def _split_off_hot_groups(
-    rows: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    is_hot = F.col("count") > size_limit(rows, "hotGroupRows")
-    hot = checkpoint(rows.groupBy(*keys).count().where(is_hot).drop("count"))
+def _by_size(points: DataFrame, keys: Sequence[str], figures: Callable) -> DataFrame:
+    """Compute figures for the ordinary groups whole, and for the hot groups in bands."""
+    is_hot = F.col("count") > size_limit(points, "hotGroupRows")
+    hot = checkpoint(points.groupBy(*keys).count().where(is_hot).drop("count"))
     if hot.isEmpty():
-        return rows, None
-    return join_measured(rows, hot, keys, "left_anti"), join_measured(rows, hot, keys, "left_semi")
+        return figures(_WholeGroups(keys), points)
+    whole = figures(_WholeGroups(keys), join_measured(points, hot, keys, "left_anti"))
+    return whole.union(figures(_BandedGroups(keys), join_measured(points, hot, keys, "left_semi")))
 
 
 def _huber_means(groups: _WholeGroups | _BandedGroups, points: DataFrame) -> DataFrame:

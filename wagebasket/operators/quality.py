@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wagebasket.columns import CATEGORY, REGION
 from wagebasket.functions import exact
 from wagebasket.functions.text import is_padded
-from wagebasket.operators.medians import with_median
+from wagebasket.operators.joins import join_measured
+from wagebasket.operators.medians import histogram, with_median
 from wagebasket.operators.observations import dated_quotes, listed_foods, national, valued
 from wagebasket.operators.series import with_previous
 from wagebasket.operators.versions import current_versions
@@ -98,20 +99,21 @@ def national_against_regional(quotes: DataFrame, categories: DataFrame) -> DataF
 
 
 def outlying_quotes(quotes: DataFrame, categories: DataFrame, factor: float) -> DataFrame:
-    """Quotes that are not positive, or are off their food's yearly median by over a factor."""
-    candidates = valued(quotes).dropna(subset=[CATEGORY])
+    """Quotes that are not positive, or are off their food's yearly median by over a factor.
+
+    One scan counts the distinct values, which settles the outlying ones. A second picks their rows.
+    """
+    candidates, keys = valued(quotes).dropna(subset=[CATEGORY]), [CATEGORY, "year"]
+    counted = histogram(candidates, keys)
     cents, median = F.col("cents"), F.col("median_cents")
     reason = (
         F.when(cents <= 0, "not_positive")
         .when(cents > factor * median, "high")
         .when(factor * cents < median, "low")
     )
-    outliers = (
-        with_median(candidates, [CATEGORY, "year"])
-        .withColumn("reason", reason)
-        .dropna(subset=["reason"])
-    )
-    return listed_foods(outliers, categories).select(
+    outlying = with_median(counted, keys).withColumn("reason", reason).dropna(subset=["reason"])
+    lookup = listed_foods(outlying, categories).drop("count", "cents")
+    return join_measured(candidates, lookup, [*keys, "value"], counts=counted).select(
         "price_id",
         "date_from",
         F.col(CATEGORY).alias("category_code"),

@@ -120,3 +120,15 @@ def affordability_setbacks(
     """
     packs = affordability.national_packs(Inputs(spark, location, settings).series())
     return as_report(affordability.deepest_setbacks(packs))
+
+
+def wage_shortfall(
+    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Who falls behind each food's price: how many reported wages stay below the wage it takes.
+
+    One row per year and food with a positive price and national wage. The needed wage buys as many
+    packs as the national wage did in the food's first such year. The counts are exact.
+    """
+    inputs = Inputs(spark, location, settings)
+    return as_report(affordability.wage_shortfall(inputs.series(), inputs.industry_reports()))
