@@ -10,6 +10,7 @@ from wagebasket.operators import (
     causality,
     clustering,
     decomposition,
+    episodes,
     imputation,
     neighbours,
     paths,
@@ -37,11 +38,27 @@ def seasonally_adjusted_prices(
     """National monthly prices without their moving season, Easter effect and one-off spikes.
 
     One row per food and priced month, with the three factors that were removed, the adjusted price
-    and the underlying trend.
+    and the underlying trend. Lasting price jumps stay in both.
     """
     return decomposition.seasonally_adjust(Inputs(spark, location, settings).monthly_prices())
 
 
+def food_inflation_episodes(
+    spark: SparkSession,
+    location: Location,
+    settings: Settings = DEFAULTS,
+    min_months: int = 6,
+    penalty: float = 0.5,
+) -> DataFrame:
+    """When each food's price surges began and ended: its history in episodes of steady inflation.
+
+    One row per food and month that was also priced a year earlier. An episode has at least
+    ``min_months`` rows, and is begun only if it saves more than ``penalty`` in log deviations.
+    """
+    monthly = Inputs(spark, location, settings).monthly_prices()
+    return episodes.inflation_episodes(monthly, min_months, penalty)
+
+
 def price_forecast(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, hold_out: bool = True
 ) -> DataFrame:
@@ -112,8 +129,8 @@ def similar_price_paths(
 ) -> DataFrame:
     """For each food, the five foods whose yearly price changes were most alike.
 
-    Foods need five yearly changes. Distances are exact; the search is approximate and finds about
-    97 % of the true nearest foods.
+    Foods need five yearly changes. Distances are exact; the search is approximate, and is widened
+    until it finds 95 % of the true nearest foods.
     """
     foods = paths.price_paths(Inputs(spark, location, settings).annual_prices())
     return neighbours.nearest_paths(foods, count)
