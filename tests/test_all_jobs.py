@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_ordered, physical_plan
+from tests.support import assert_matches_sql, assert_ordered, executed_plans
 from wagebasket.columns import CATEGORY, CATEGORY_NAME
 from wagebasket.plans.catalogue import jobs
 from wagebasket.plans.sql import statement_for
@@ -26,9 +26,10 @@ def locations(spark, medium, messy, sparse, empty) -> dict:
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql(spark, name, locations):
     def check(folder: str) -> None:
-        result = STATED[name](spark, locations[folder])
-        assert not UNSCALABLE.search(physical_plan(result))
-        assert_matches_sql(result, folder, statement_for(STATED[name]))
+        with executed_plans(spark) as plans:
+            result = STATED[name](spark, locations[folder])
+            assert_matches_sql(result, folder, statement_for(STATED[name]))
+        assert not any(map(UNSCALABLE.search, plans))
 
     with ThreadPoolExecutor() as threads:
         list(threads.map(check, locations))
@@ -36,9 +37,9 @@ def test_job_matches_its_sql(spark, name, locations):
 
 @pytest.mark.parametrize("name", UNSTATED)
 def test_job_without_sql_gives_no_rows_for_empty_sources(spark, name, empty):
-    result = UNSTATED[name](spark, empty)
-    assert not UNSCALABLE.search(physical_plan(result))
-    assert result.collect() == []
+    with executed_plans(spark) as plans:
+        assert UNSTATED[name](spark, empty).collect() == []
+    assert not any(map(UNSCALABLE.search, plans))
 
 
 @pytest.mark.parametrize(
