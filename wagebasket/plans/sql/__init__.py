@@ -18,5 +18,7 @@ def with_shared_steps(query: str) -> str:
 def statement_for(job: Callable) -> str | None:
     """The statement in ``sql/<job's module>/<job's name>.sql`` beside a job, if there is one."""
     package, _, module = job.__module__.rpartition(".")
+    if not package:
+        return None
     path = files(package) / "sql" / module / f"{job.__name__}.sql"
     return with_shared_steps(path.read_text(encoding="utf-8")) if path.is_file() else None
