@@ -239,7 +239,8 @@ def _parcels(
         gaps = [] if rising is None else [np.diff(rising[rows], prepend=0)]
         parcels.append(pack_columns(*(column[rows] for column in columns), *gaps))
     addresses = np.full(len(targets), block), targets.astype(np.int64)
-    return pa.record_batch([*addresses, pa.array(parcels, pa.binary())], ["block", "shard", "parcel"])
+    columns = [*addresses, pa.array(parcels, pa.binary())]
+    return pa.record_batch(columns, ["block", "shard", "parcel"])
 
 
 def _answers(parcels: pa.RecordBatch, model: Trigrams, trie: list) -> pa.RecordBatch:
