@@ -78,7 +78,7 @@ def token_counts(spark: SparkSession, corpus: str, tokenizers: Folder = None) ->
 def approximate_neighbours(spark: SparkSession, corpus: str) -> DataFrame:
     """The twenty nearest that the trees find among all vectors, for every twentieth id."""
     vectors = read_table(spark, corpus, "embeddings")
-    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20, factor=6)
 
 
 def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
