@@ -1,11 +1,18 @@
 """Folders on any file system that Spark can write to."""
 
+import re
 import uuid
 from contextlib import closing
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task reaches what Spark calls by this URI."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 class Folder:
     """The few folder operations that Spark's readers and writers do not offer."""
 
@@ -18,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, for readers that do not know Spark's default file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -9,11 +9,11 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
+from wagebasket.sources.folders import arrow_location
 from wagebasket.sources.schemas import MissingColumnError
 
 FILES_PER_TASK = 64
@@ -44,7 +44,7 @@ def _arrow_can_open(file: str) -> bool:
 
 
 def _footer_columns(file: str) -> list[str]:
-    store, path = FileSystem.from_uri(file)
+    store, path = arrow_location(file)
     return pq.read_schema(path, filesystem=store).names
 
 
