@@ -97,7 +97,7 @@ class LanguageModel:
 
     def _build(self, blocks: DataFrame, scratch: Scratch) -> None:
         """Count the trigrams of each block, and merge each shard's counts into its trie."""
-        model, folder = self.trigrams, self.folder
+        model, folder = self.trigrams, Folder(blocks.sparkSession, self.folder).uri()
 
         def count(batches: Batches) -> Batches:
             for block in unpack_blocks(batches):
@@ -118,7 +118,7 @@ class LanguageModel:
         scratch.store(parcels.groupBy("shard").applyInArrow(write, "shard bigint"))
 
     def _score(self, blocks: DataFrame, id_column: str, scratch: Scratch) -> DataFrame:
-        model, folder = self.trigrams, self.folder
+        model, folder = self.trigrams, Folder(blocks.sparkSession, self.folder).uri()
 
         def ask(batches: Batches) -> Batches:
             for block in unpack_blocks(batches):

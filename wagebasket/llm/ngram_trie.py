@@ -12,13 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import LocalFileSystem
 
 from wagebasket.llm.compact import EliasFano, PackedInts
 from wagebasket.llm.texts import offsets_of
+from wagebasket.sources.folders import arrow_location
 
 ABSENT = -1
 
+_PARTS = pa.list_(pa.list_(pa.uint64()))
+
 
 class Nodes(NamedTuple):
     """A level as plain arrays: each node's parent in the level above, and its word id."""
@@ -72,9 +75,9 @@ class Level:
         return self._values[places] + self._least
 
 
-def write_trie(levels: Sequence[Level], location: str) -> None:
+def write_trie(levels: Sequence[Level], uri: str) -> None:
     """Store the levels as an Arrow file. It appears whole, also if two attempts write at once."""
-    files, path = _file_system(location)
+    files, path = arrow_location(uri)
     table = pa.table([pa.array([level.parts for level in levels], _PARTS)], ["parts"])
     files.create_dir(path.rpartition("/")[0])
     draft = f"{path}.{uuid.uuid4().hex}"
@@ -83,17 +86,10 @@ def write_trie(levels: Sequence[Level], location: str) -> None:
     files.move(draft, path)
 
 
-def open_trie(location: str) -> list[Level]:
+def open_trie(uri: str) -> list[Level]:
     """Map a shard into memory, or read it if its store is not mounted as a folder."""
-    files, path = _file_system(location)
+    files, path = arrow_location(uri)
     mounted = isinstance(files, LocalFileSystem)
     with pa.memory_map(path) if mounted else files.open_input_file(path) as source:
         levels = pa.ipc.open_file(source).read_all()["parts"]
     return [Level([part.values.to_numpy() for part in level]) for level in levels]
-
-
-_PARTS = pa.list_(pa.list_(pa.uint64()))
-
-
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(location) if ":/" in location else (LocalFileSystem(), location)
