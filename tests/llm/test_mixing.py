@@ -89,9 +89,11 @@ def test_named_weights_a_share_and_a_size_of_the_callers(spark):
 
 
 def test_a_very_long_text_and_an_empty_table(spark):
-    docs = table(spark, [(1, "w " * 1_000_000, "a"), (2, "w " * 300_000, "b")], SCHEMA)
-    plan = plan_mix(docs, {"a": 1, "b": 1}).select("doc_id", "copies")
-    assert dict(plan.collect()) == {1: 1, 2: 2}
+    sizes = [(1_000_000, "a"), (240_000, "a"), (300_000, "b")]
+    docs = table(spark, [(size, "w " * size, source) for size, source in sizes], SCHEMA)
+    plan = plan_mix(docs, {"a": 1, "b": 1}).select("size", "copies")
+    # Both targets are 770,000, which the longest text would overshoot by far.
+    assert dict(plan.collect()) == {1_000_000: 0, 240_000: 3, 300_000: 3}
     assert mix_sources(table(spark, [], SCHEMA), {"a": 1}).collect() == []
 
 

@@ -70,11 +70,10 @@ def test_only_the_secret_is_changed(results):
 
 def test_the_mix_repeats_the_documents_of_small_sources(results):
     assert set(results["mixing"]) <= set(results["secrets"])
-    total = sum(len(words_of(row.text)) for row in results["secrets"])
+    sizes = Counter(row.source for row in results["secrets"] for _ in words_of(row.text))
     taken = Counter(row.source for row in results["mixing"] for _ in words_of(row.text))
-    assert taken[None] == 3 * 2
-    assert taken["b"] == pytest.approx((total - 6) * 2 / 8, abs=0.5)
-    assert taken["c"] == pytest.approx((total - 6) * 1 / 8, abs=0.5)
+    assert (taken[None], taken["b"]) == (3 * sizes[None], 3 * sizes["b"])
+    assert taken["c"] == pytest.approx((sizes.total() - taken[None] - taken["b"]) / 6, abs=0.5)
 
 
 def test_a_run_encodes_every_row_of_the_mix(spark, folder, results):

@@ -21,6 +21,9 @@ from wagebasket.sources.workspace import checkpoint
 
 Weights = Mapping[str | None, float] | DataFrame
 
+# The share of its target by which a source may be off before its documents are repeated unevenly.
+EVEN_MISS = 0.01
+
 _LENGTH = ["origin", "size"]
 _QUOTAS = (
     "origin struct<source: string>, size bigint, source_size bigint, target double, "
@@ -46,9 +49,10 @@ def plan_mix(
     """For each row: ``doc_id, source, size, source_size, target, copies, taken`` and its ``draw``.
 
     The sources divide ``share`` of all sizes by weight. A target stops at ``max_repeats`` times
-    its source's size and the excess is divided again. The copies of a source's documents differ by
-    at most one, and their sizes (``taken``) add up as near to the target as :func:`fit_budget`
-    gets. The result depends on the rows and the seed, not on their partitioning.
+    its source's size and the excess is divided again. The sizes ``taken`` add up as near to the
+    target as :func:`fit_budget` gets. The copies of a source's documents differ by at most one,
+    unless a few long ones would make that miss the target by over 1 %. The result depends on the
+    rows and the seed, not on their partitioning.
 
     Null is a source, and an id, like any other. Documents of size 0, such as null and empty texts,
     are never taken. Documents of equal size are ordered by a hash of the seed, id and text. Each of
@@ -72,7 +76,7 @@ def plan_mix(
     lengths = slices.groupBy(*_LENGTH).agg(F.sum("count").alias("count"))
 
     def solve(table: pa.Table) -> pa.Table:
-        return _quotas(table, seed)
+        return _quotas(table, max_repeats, seed)
 
     targets = _targets(lengths, _weight_table(docs, weights), share, max_repeats)
     quotas = lengths.join(targets, "origin").groupBy("origin").applyInArrow(solve, _QUOTAS)
@@ -143,13 +147,19 @@ def _targets(lengths: DataFrame, weights: DataFrame, share: float, max_repeats:
     return sources.select("origin", "source_size", target.alias("target"))
 
 
-def _quotas(lengths: pa.Table, seed: int) -> pa.Table:
-    """One source's whole passes, and how many documents of each length are taken once more."""
+def _quotas(lengths: pa.Table, max_repeats: int, seed: int) -> pa.Table:
+    """For each length of one source: the whole passes, and how many documents come once more."""
     lengths = lengths.sort_by("size")
     source_size, target = lengths["source_size"][0].as_py(), lengths["target"][0].as_py()
-    passes, budget = divmod(math.floor(target + 0.5), max(source_size, 1))
     sizes, counts = lengths["size"].to_numpy(), lengths["count"].to_numpy()
-    extra = fit_budget(sizes, counts, budget, seed=seed + source_size)
+    budget, seed = math.floor(target + 0.5), seed + source_size
+
+    def miss(numbers: np.ndarray) -> int:
+        return abs(sizes @ numbers - budget)
+
+    passes, rest = divmod(budget, max(source_size, 1))
+    taken = passes * counts + fit_budget(sizes, counts, rest, seed)
+    if miss(taken) > EVEN_MISS * budget:
+        taken = min(taken, fit_budget(sizes, max_repeats * counts, budget, seed), key=miss)
     kept = lengths.select([*_LENGTH, "source_size", "target"])
-    kept = kept.append_column("passes", [np.full(len(sizes), passes)])
-    return kept.append_column("extra", [extra])
+    return kept.append_column("passes", [taken // counts]).append_column("extra", [taken % counts])
