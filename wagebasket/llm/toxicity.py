@@ -6,7 +6,7 @@ for Efficient Text Classification", 2017).
 
 One insult in a thousand words hardly moves a mean, and chance patterns in the other words would
 drown it. So Spark first counts in how many documents of each class a subword occurs. Only subwords
-that differ significantly get a vector; the others stay at zero. Vectors and softmax are then
+that differ clearly get a vector; the others stay at zero. Vectors and softmax are then
 trained together in NumPy. Scoring reads every text whole and shuffles nothing.
 """
 
@@ -37,12 +37,14 @@ class Training:
         max_subwords: The most subwords that get a vector. The optimiser holds at most one count
             for each example and each of these.
         min_evidence: The G statistic from which a subword counts; 10.83 is the 0.1 % level.
+        min_ratio: How many times more often it must also occur in one class than in the other.
         penalty: The weight of half the squared parameters against the summed log loss.
     """
 
     max_examples: int = 20_000
     max_subwords: int = 4_096
     min_evidence: float = 10.83
+    min_ratio: float = 2.0
     dimensions: int = 8
     steps: int = 300
     batch_examples: int = 4_096
@@ -158,6 +160,7 @@ def _telling_subwords(sample: DataFrame, training: Training) -> tuple[np.ndarray
         F.log((toxic / n_toxic + 1 / size) / (clean / n_clean + 1 / size)).alias("ratio"),
     )
     telling = rated.where(F.col("evidence") >= training.min_evidence)
+    telling = telling.where(F.exp(F.abs("ratio")) >= training.min_ratio)
     best = telling.orderBy(F.desc("evidence"), "bucket").limit(training.max_subwords).toArrow()
     return best["bucket"].to_numpy(), best["ratio"].to_numpy()
 
