@@ -6,6 +6,7 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
@@ -106,6 +107,14 @@ def test_fragments_are_merged_apart_and_leftmost_first():
     assert symbols[symbols != merges.GONE].tolist() == [0, 2, *[1] * (long // 2 - 1), 2]
 
 
+def test_a_word_is_cut_between_bytes_that_no_token_joins(monkeypatch):
+    ends_seen = []
+    monkeypatch.setattr(merges.MergeTable, "merge", lambda _, symbols, ends: ends_seen.extend(ends))
+    BytePairCodec(tokenizer_file(jobs.MERGES_FILE))._encode(pa.array(["theqzone"]))
+    # No token holds "qz". The fragments are "theq", "zone" and the space that closes the word.
+    assert np.flatnonzero(ends_seen).tolist() == [3, 7, 8]
+
+
 def test_a_file_that_would_be_misread_is_refused(tmp_path):
     described = json.loads(tokenizer_file(jobs.MERGES_FILE).read_text(encoding="utf-8"))
     described["model"]["dropout"] = 0.1
