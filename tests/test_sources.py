@@ -45,16 +45,18 @@ def test_a_column_missing_from_one_file_stops_the_study(
 ):
     if only_spark_reads:
         monkeypatch.setattr(footers, "_arrow_can_open", lambda file: False)
+    else:
+        monkeypatch.delattr(footers, "_gaps_in_rows")
     location = {table: f"{worked}/{table}.parquet" for table in SOURCES}
     prices = read_source(spark, location, "prices").where("region_code IS NULL")
-    location["prices"] = f"{tmp_path}/own prices"
-    prices.repartition(3).write.parquet(f"{tmp_path}/own prices/delivery=1")
+    location["prices"] = f"{tmp_path}/mé ceny"
+    prices.repartition(3).write.parquet(f"{tmp_path}/mé ceny/delivery=1")
     assert read_source(spark, location, "prices").count() == prices.count()
 
-    prices.drop("region_code").write.parquet(f"{tmp_path}/own prices/delivery=2")
+    prices.drop("region_code").write.parquet(f"{tmp_path}/mé ceny/delivery=2")
     with pytest.raises(MissingColumnError, match="prices has no column region_code in .*=2/"):
         stored.full_study_run(spark, location, primary=f"{tmp_path}/a", secondary=f"{tmp_path}/b")
-    assert [path.name for path in tmp_path.iterdir()] == ["own prices"]
+    assert [path.name for path in tmp_path.iterdir()] == ["mé ceny"]
 
 
 def test_a_partition_folder_counts_as_a_column(spark, worked, tmp_path):

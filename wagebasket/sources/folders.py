@@ -1,8 +1,10 @@
 """Folders on any file system that Spark can write to."""
 
 import re
+import string
 import uuid
 from contextlib import closing
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import SparkSession
 
 def arrow_location(uri: str) -> tuple[FileSystem, str]:
     """The file system and path by which a Python task reaches what Spark calls by this URI."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=string.punctuation)))
 
 
 class Folder:
@@ -27,7 +29,7 @@ class Folder:
 
     def uri(self) -> str:
         """The full address, for readers that do not know Spark's default file system."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        return self._files.makeQualified(self._path).toUri().toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

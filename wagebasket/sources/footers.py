@@ -19,6 +19,12 @@ from wagebasket.sources.schemas import MissingColumnError
 FILES_PER_TASK = 64
 
 
+def input_files(frame: DataFrame) -> list[str]:
+    """The URIs of a frame's files. ``inputFiles`` would ask the JVM for them one by one."""
+    files = frame.sparkSession._jvm.scala.Predef.genericWrapArray(frame._jdf.inputFiles())
+    return files.mkString(" ").split()
+
+
 def require_columns(
     spark: SparkSession, files: Sequence[str], columns: Collection[str], table: str
 ) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.functions.periods import wall_clock
-from wagebasket.sources.footers import require_columns
+from wagebasket.sources.footers import input_files, require_columns
 from wagebasket.sources.layout import DECLARED, Layout
 from wagebasket.sources.schemas import SOURCES, ddl
 
@@ -44,9 +44,10 @@ def read_source(
     if not isinstance(source, str):
         return layout.conform(source, table)
     stored = spark.read.parquet(source) if is_path(source) else spark.table(source)
-    rows, files = layout.conform(stored, table), stored.inputFiles()
+    rows, files = layout.conform(stored, table), input_files(stored)
     # The schema of a single file at a path is the one that was just checked.
-    if len(files) > 1 if is_path(source) else _is_plain_parquet(spark, source):
+    unchecked = len(files) > 1 if is_path(source) else _is_plain_parquet(spark, source)
+    if unchecked:
         require_columns(spark, files, layout.stored_schema(table), table)
     return rows
 
@@ -80,7 +81,7 @@ class Inbox:
 
     def check(self) -> None:
         """Raise MissingColumnError if a file that came since the last check lacks a column."""
-        files = set(self._spark.read.schema(ddl(self._schema)).parquet(self._folder).inputFiles())
+        files = set(input_files(self._spark.read.schema(ddl(self._schema)).parquet(self._folder)))
         require_columns(self._spark, sorted(files - self._checked), self._schema, self._table)
         self._checked = files
 
