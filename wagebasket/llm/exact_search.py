@@ -9,6 +9,7 @@ the survivors are compacted into a list as soon as that is cheaper than a matrix
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +42,15 @@ def exact_top_k(
     Of rows that share an id, the least vector counts, once.
     """
 
-    def quantised(frame: DataFrame) -> DataFrame:
-        usable = frame.where(squared_norm(vector_column) <= (3e9 / scale) ** 2)
-        vector = F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale))
-        return usable.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
+    def usable(frame: DataFrame) -> DataFrame:
+        return frame.where(squared_norm(vector_column) <= (3e9 / scale) ** 2).select(
+            F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")
+        )
 
-    return search_in_tiles(quantised(queries), quantised(rows), k, branch_and_bound, tiling)
+    def search(asking: np.ndarray, held: np.ndarray, leaders: Leaders) -> None:
+        branch_and_bound(*(np.floor(scale * x).astype(np.int64) for x in (asking, held)), leaders)
+
+    return search_in_tiles(usable(queries), usable(rows), k, search, pa.int64(), tiling)
 
 
 def branch_and_bound(queries: np.ndarray, rows: np.ndarray, leaders: Leaders) -> None:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wagebasket.operators.joins import spread
 from wagebasket.sources.workspace import checkpoint
@@ -69,20 +70,25 @@ def squared_norm(vector: str | Column) -> Column:
 
 
 def search_in_tiles(
-    queries: DataFrame, rows: DataFrame, k: int, search: TileSearch, tiling: Tiling
+    queries: DataFrame,
+    rows: DataFrame,
+    k: int,
+    search: TileSearch,
+    score_type: pa.DataType,
+    tiling: Tiling,
 ) -> DataFrame:
     """Each query's ``k`` best rows other than its own: ``query_id, rank, vec_id, score``.
 
-    Both frames have an ``id`` and a ``vector`` without nulls, whose element type the scores take.
+    Both frames have an ``id`` and a ``vector`` without nulls, which the search gets as doubles.
     Rows without an id take no part, and of rows that share one, the least vector counts. Shorter
     vectors are padded with zeros.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    score_type = rows.schema["vector"].dataType.elementType.simpleString()
     queries, rows = _one_per_id(queries), _one_per_id(rows)
     blocks = max(1, math.ceil(queries.count() / tiling.block_queries))
     shards = max(1, math.ceil(rows.count() / tiling.shard_rows))
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
 
     def own(parts: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
@@ -96,10 +102,9 @@ def search_in_tiles(
 
     def search_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
         if not asking.num_rows or not held.num_rows:
-            types = [pa.int64(), pa.int64(), held.schema.field("vector").type.value_type]
-            return pa.table([pa.array([], kind) for kind in types], ["query_id", "vec_id", "score"])
+            return schema.empty_table()
         held = held.sort_by("id")
-        matrix = _matrix(pa.concat_arrays([*asking["vector"].chunks, *held["vector"].chunks]))
+        matrix = _matrix([*asking["vector"].chunks, *held["vector"].chunks])
         wanted, offered = matrix[: asking.num_rows], matrix[asking.num_rows :]
         # Copies tie, so after the query's own row only the first k of them can be among the best.
         useful = _copy_numbers(offered) <= k
@@ -109,8 +114,7 @@ def search_in_tiles(
 
     asked = tiled(queries, own(blocks), every(shards))
     stored = tiled(rows, every(blocks), own(shards))
-    schema = f"query_id bigint, vec_id bigint, score {score_type}"
-    found = asked.cogroup(stored).applyInArrow(search_tile, schema)
+    found = asked.cogroup(stored).applyInArrow(search_tile, from_arrow_schema(schema))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -120,9 +124,10 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return checkpoint(named.groupBy("id").agg(F.min("vector").alias("vector")))
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
+def _matrix(parts: list[pa.Array]) -> np.ndarray:
+    vectors = pa.concat_arrays([part.cast(pa.list_(pa.float64())) for part in parts])
     lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)), values.dtype)
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
 

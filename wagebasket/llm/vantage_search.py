@@ -11,6 +11,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,12 +52,11 @@ def nearest_neighbours(
     def usable(frame: DataFrame) -> DataFrame:
         norm = squared_norm(vector_column)
         return frame.where((norm > 0) & (norm < float("inf"))).select(
-            F.col(id_column).cast("long").alias("id"),
-            F.col(vector_column).cast("array<double>").alias("vector"),
+            F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")
         )
 
     search = partial(search_tree, factor=factor, leaf_rows=leaf_rows)
-    return search_in_tiles(usable(queries), usable(rows), k, search, tiling)
+    return search_in_tiles(usable(queries), usable(rows), k, search, pa.float64(), tiling)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
