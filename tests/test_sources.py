@@ -1,5 +1,6 @@
 """Reading sources, storing tables and the shared folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -142,12 +143,28 @@ def test_a_merge_that_dies_while_swapping_is_finished_by_the_next(spark, frame,
     assert [stage.name for stage in tmp_path.glob(".spark-staging-*")] == [".spark-staging-1"]
 
 
+def test_a_partition_lost_in_a_failed_swap_is_never_passed_over(spark, frame, tmp_path):
+    class LosesAPartition(StoredTable):
+        def _swap_in(self, rows):
+            shutil.rmtree(tmp_path / "year=2020")
+            raise OSError("staged failure")
+
+    table, change = StoredTable(spark, str(tmp_path), SCHEMA, "year"), frame((2020, "b", 3))
+    table.replace(frame((2020, "a", 1), (2021, "a", 2)))
+    with pytest.raises(OSError, match="staged"):
+        LosesAPartition(spark, table.name, SCHEMA, "year").merge(change, upsert)
+    with pytest.raises(UnfinishedBuildError, match="lost partition 2020"):
+        table.merge(change, upsert)
+
+
 def test_ranges_of_ids_never_wrap(spark):
-    ids = [-(2**63), -11, -10, -1, 0, 9, 10, 40_959, 40_960, 40_979, 40_980, 10**12, 2**63 - 1]
+    millions = [-2, -1, 0, 1, 4095, 4096, 4097, 4098, 10**6]
+    ids = [-(2**63), *(10**6 * number + 999_999 for number in millions), 2**63 - 1]
     frame = spark.createDataFrame([(number,) for number in ids], "id bigint")
-    ranges = [row[0] for row in frame.select(id_range("id", 10)).collect()]
-    assert ranges[1:-2] == [-2, -1, -1, 0, 0, 1, 4095, 4096, 4096, 4097]
-    assert -125_000 < ranges[0] < -4097 and 4097 < ranges[-2] < ranges[-1] < 125_000
+    fixed, widening = zip(*frame.select(id_range("id", 10), id_range("id")).collect(), strict=True)
+    assert list(fixed) == [number // 10 for number in ids]
+    assert widening[1:-2] == (-2, -1, 0, 1, 4095, 4096, 4096, 4097)
+    assert 4097 < widening[-2] < widening[-1] == -1 - widening[0] < 75_000
 
 
 def test_unnamed_tables_go_to_the_configured_folder(spark):

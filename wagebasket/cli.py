@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wagebasket import streaming
-from wagebasket.functions.ids import IDS_PER_RANGE
 from wagebasket.plans.catalogue import jobs
 from wagebasket.plans.current_quotes import CurrentQuotes
 from wagebasket.plans.inputs import Inputs
@@ -199,8 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument(
         "--ids-per-bucket",
         type=int,
-        default=IDS_PER_RANGE,
-        help="width of the first ranges of ids; the same for every merge into a table",
+        help="the same for every merge into a table; by default ranges widen as the ids grow",
     )
 
     load = command("load", _load)

@@ -3,19 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-IDS_PER_RANGE = 1_000_000
-
+_FIRST_WIDTH = 1_000_000
 _RANGE_BITS = 11
 
 
-def id_range(ids: str, width: int = IDS_PER_RANGE) -> Column:
-    """The number of the range that a 64-bit id falls in. It never falls as ids rise.
+def id_range(ids: str, width: int | None = None) -> Column:
+    """The number of the range of ``width`` ids that an id falls in. It never falls as ids rise.
 
-    The first 4,096 ranges on either side of zero hold ``width`` ids each. From there on the width
-    doubles whenever the ids do, so even sparse ids make fewer than a quarter of a million ranges.
+    Without a width, the first 4,096 ranges on either side of zero hold a million ids each, and then
+    the width doubles whenever the ids do. So even sparse ids make fewer than 150,000 ranges.
     """
     sign = F.shiftright(ids, 63)
-    run = F.call_function("div", sign.bitwiseXOR(F.col(ids)), F.lit(width))
-    doublings = F.greatest(F.floor(F.log2(run)).cast("int") - _RANGE_BITS, F.lit(0))
-    number = F.shiftleft(doublings, _RANGE_BITS) + F.call_function("shiftright", run, doublings)
-    return sign.bitwiseXOR(number).cast("int")
+    run = F.call_function("div", sign.bitwiseXOR(F.col(ids)), F.lit(width or _FIRST_WIDTH))
+    if width is None:
+        doublings = F.greatest(F.floor(F.log2(run)).cast("int") - _RANGE_BITS, F.lit(0))
+        run = F.shiftleft(doublings, _RANGE_BITS) + F.call_function("shiftright", run, doublings)
+    return sign.bitwiseXOR(run)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.functions.ids import IDS_PER_RANGE, id_range
+from wagebasket.functions.ids import id_range
 from wagebasket.operators.versions import current_versions
 from wagebasket.session import size_limit
 from wagebasket.sources.schemas import SOURCES
@@ -18,12 +18,16 @@ class CurrentQuotes:
 
     Each range of ids has a bucket of its own. A batch of recent quotes and their corrections thus
     rewrites few buckets, each of them once, and new ids never land among old history.
+
+    Args:
+        ids_per_bucket: By default ranges widen as the ids grow, which suits sparse ids too. Give a
+            width if the ids are dense but start far from zero.
     """
 
-    def __init__(self, spark: SparkSession, name: str, ids_per_bucket: int = IDS_PER_RANGE) -> None:
-        self._table = StoredTable(spark, name, {**SOURCES["prices"], "bucket": "int"}, "bucket")
+    def __init__(self, spark: SparkSession, name: str, ids_per_bucket: int | None = None) -> None:
+        self._table = StoredTable(spark, name, {**SOURCES["prices"], "bucket": "bigint"}, "bucket")
         self._bucket = id_range("price_id", ids_per_bucket)
-        self._layout = f"ranges-of-{ids_per_bucket}"
+        self._layout = f"ranges-of-{ids_per_bucket}" if ids_per_bucket else "widening-ranges"
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new ids and correct known ones.

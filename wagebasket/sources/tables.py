@@ -15,6 +15,7 @@ from wagebasket.sources.workspace import written_out
 # Spark's readers skip names that start with an underscore.
 _STATE = "_state"
 STAMPS = "_stamps"
+_BEFORE = "_partitions_before"
 _PUBLISHED = "_PUBLISHED"
 # Spark writes new partitions into such a folder, marks it complete, and then swaps them in.
 _STAGE_PREFIX = ".spark-staging-"
@@ -122,9 +123,11 @@ class StoredTable:
         if not self.exists():
             self.replace(rows)
             return
-        self._folder().mark(_STATE, "changing")
+        folder = self._folder()
+        folder.mark(_BEFORE, " ".join(map(str, self.partitions())))
+        folder.mark(_STATE, "changing")
         self._swap_in(conform(rows, self.schema, self.name))
-        self._folder().mark(_STATE, "whole")
+        folder.mark(_STATE, "whole")
 
     def merge(self, changes: DataFrame, combine: Merge) -> list[int]:
         """Rewrite the partitions that the changes fall in, and return their partition values.
@@ -135,6 +138,9 @@ class StoredTable:
         Args:
             changes: Rows with the table's columns. They are read more than once.
             combine: Makes the partitions' new rows from their stored rows and the changes.
+
+        Raises:
+            UnfinishedBuildError: If the file system failed in a swap and a partition is gone.
         """
         changes = conform(changes, self.schema, self.name)
         touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
@@ -179,12 +185,14 @@ class StoredTable:
             self.spark.catalog.recoverPartitions(self.name)
 
     def _finish_interrupted_swaps(self) -> None:
-        """Publish what complete stages still hold. Without one, no partition has been touched."""
+        """Publish what complete stages still hold, and make sure that no partition is missing."""
         folder = self._folder()
         for stage in (folder / name for name in folder.names() if name.startswith(_STAGE_PREFIX)):
             if (stage / _COMPLETE).exists() and not (stage / _PUBLISHED).exists():
                 self._swap_in(self._read_path(stage.path))
                 stage.mark(_PUBLISHED)
+        if lost := {*map(int, (folder.marker(_BEFORE) or "").split())} - {*self.partitions()}:
+            raise UnfinishedBuildError(f"{self.name} has lost partition {min(lost)}; build it anew")
         if not is_path(self.name):
             self.spark.catalog.recoverPartitions(self.name)
         folder.mark(_STATE, "whole")

@@ -13,7 +13,7 @@ from wagebasket.streaming.feed import Feed, Streams
 
 ACCEPTED = "accepted"
 
-_STORED = {**SOURCES["payroll"], "id_range": "int"}
+_STORED = {**SOURCES["payroll"], "id_range": "bigint"}
 
 
 class PayrollIngest(Feed):
