@@ -35,11 +35,26 @@ def distinct_paths(columns: Sequence[np.ndarray]) -> tuple[list[Nodes], np.ndarr
     levels, node = [], 0
     for words in columns:
         bits = int(words.max(initial=0)).bit_length()
-        keys, node = np.unique(node << bits | words, return_inverse=True)
+        keys, node = _numbered(node << bits | words)
         levels.append(Nodes(keys >> bits, keys & ((1 << bits) - 1)))
     return levels, node
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and each key's place among them."""
+    row_bits = len(keys).bit_length()
+    if not len(keys) or int(keys.max()).bit_length() + row_bits > 64:
+        return np.unique(keys, return_inverse=True)
+    # Sorting keys that carry their row numbers is several times faster than sorting indirectly.
+    tagged = (keys << row_bits | np.arange(len(keys))).view(np.uint64)
+    tagged.sort()
+    ordered, rows = (tagged >> row_bits).view(np.int64), tagged.view(np.int64) & (1 << row_bits) - 1
+    is_new = np.append(True, ordered[1:] != ordered[:-1])
+    places = np.empty_like(rows)
+    places[rows] = is_new.cumsum() - 1
+    return ordered[is_new], places
+
+
 class Level:
     """The nodes of one level in compact form, each with an integer value."""
 
