@@ -13,15 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 
-from wagebasket.llm.texts import (
-    ArrayFunction,
-    mix,
-    offsets_of,
-    sliced_udf,
-    split_words,
-    strings,
-    whole_text,
-)
+from wagebasket.llm.texts import ArrayFunction, mix, offsets_of, sliced_udf, split_words, whole_text
 
 
 def shingles(text: str | Column, words: int) -> Column:
@@ -69,12 +61,9 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     A text with fewer words has one shingle, its whole sequence. A text without words has none.
     """
     split = split_words(texts)
-    hashes = np.fromiter(
-        map(xxhash.xxh3_64_intdigest, strings(split.distinct.cast(pa.large_binary()))), np.uint64
-    )
     # Zeros after each text keep shingles from reaching into the next, and complete a short one.
     starts = offsets_of(split.lengths + (words - 1))
-    padded = np.insert(hashes[split.codes], np.repeat(np.cumsum(split.lengths), words - 1), 0)
+    padded = np.insert(split.hashes[split.codes], np.cumsum(split.lengths).repeat(words - 1), 0)
     rolled = np.zeros(len(padded) - words + 1, np.uint64)
     for step in range(words):
         rolled = mix(rolled + padded[step : step + len(rolled)])

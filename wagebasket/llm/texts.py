@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,20 +77,22 @@ def strings(texts: pa.Array) -> list:
 
 
 class Words(NamedTuple):
-    """The words of some texts: ``distinct[codes]``, of which each text has ``lengths`` in turn."""
+    """The words of some texts: ``hashes[codes]``, of which each text has ``lengths`` in turn."""
 
-    distinct: pa.Array
+    hashes: np.ndarray
     codes: np.ndarray
     lengths: np.ndarray
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Lower-case A to Z and split at ASCII white space."""
+    """Lower-case A to Z, split at ASCII white space, and hash each distinct word to 64 bits."""
     trimmed = pc.ascii_lower(pc.ascii_trim_whitespace(texts))
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     coded = lists.flatten().dictionary_encode()
     lengths = lists.value_lengths().fill_null(0)
-    return Words(coded.dictionary, coded.indices.to_numpy(), lengths.to_numpy())
+    distinct = strings(coded.dictionary.cast(pa.large_binary()))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
+    return Words(hashes, coded.indices.to_numpy(), lengths.to_numpy())
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """A corpus as blocks of word ids, numbered from the most frequent word.
 
 Words are counted within a block before anything is shuffled, so a word costs one row per block
-however common it is. The vocabulary grows with the corpus, and is joined and never broadcast.
+however common it is. Words travel as 64-bit hashes. The vocabulary grows with the corpus, and is
+joined and never broadcast.
 """
 
 from collections.abc import Iterator
@@ -16,8 +17,8 @@ from wagebasket.llm.compact import pack_columns, unpack_columns
 from wagebasket.llm.scratch import Scratch
 from wagebasket.llm.texts import offsets_of, slices, split_words, whole_text
 
-# The token that closes every text. No word holds white space.
-END = "\n"
+# The token that closes every text, in the place of a word's hash.
+END = 0
 BLOCK_BYTES = 12 << 20
 
 _DOCUMENTS = "ids array<bigint>, learned array<boolean>, lengths array<bigint>"
@@ -63,12 +64,12 @@ def text_blocks(docs: DataFrame, id_column: str, text_column: str, learned: Colu
         F.coalesce(learned, F.lit(False)).alias("learned"),
         whole_text(text_column).alias("text"),
     )
-    schema = f"{_DOCUMENTS}, words array<string>, counts array<bigint>, tokens binary"
+    schema = f"{_DOCUMENTS}, words array<bigint>, counts array<bigint>, tokens binary"
     return texts.mapInArrow(split, schema).withColumn("block", F.monotonically_increasing_id())
 
 
 def rank_words(blocks: DataFrame, scratch: Scratch) -> tuple[DataFrame, WordCounts]:
-    """The ``word`` and ``id`` of all counted words, by falling count and then by code points."""
+    """The ``word`` and ``id`` of all counted words, by falling count and then by hash."""
     entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where(F.col("counts") > 0)
     totals = entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("total"))
     ordered = totals.orderBy(F.desc("total"), "word")
@@ -103,7 +104,7 @@ def numbered_blocks(
 
 @dataclass(frozen=True)
 class Block:
-    """A numbered block, unpacked. Each document has ``lengths`` tokens, of which the last is END."""
+    """A numbered block, unpacked. Each document has ``lengths`` tokens, the last being END."""
 
     number: int
     ids: pa.Array
@@ -126,7 +127,7 @@ def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 
 def _text_block(texts: pa.RecordBatch) -> pa.RecordBatch:
     split = split_words(texts["text"])
-    words = pa.concat_arrays([split.distinct, pa.array([END], split.distinct.type)])
+    words = np.append(split.hashes.view(np.int64), END)
     tokens = np.insert(split.codes, np.cumsum(split.lengths), len(words) - 1)
     lengths = split.lengths.astype(np.int64) + 1
     learned = texts["learned"].to_numpy(zero_copy_only=False).repeat(lengths)
