@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, corpus, fold, prose, table, words_of
 from wagebasket.llm import jobs
-from wagebasket.llm.compact import EliasFano, pack_columns, unpack_columns
+from wagebasket.llm.compact import EliasFano, pack_rows, unpack_rows
 from wagebasket.llm.language_model import PRIOR, LanguageModel, score_corpus
 from wagebasket.llm.trigrams import STEP
 
@@ -114,7 +114,10 @@ def test_elias_fano_stays_within_its_bound():
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 300), st.integers(-(2**63), 2**63 - 1))))
-def test_packed_columns_come_back(rows):
-    columns = np.array(rows, np.int64).reshape(-1, 2).T
-    assert np.array_equal(unpack_columns(pack_columns(*columns)), columns)
+@given(st.lists(st.tuples(st.integers(0, 300), st.integers(0, 2**63 - 1))), st.integers(1, 5000))
+def test_packed_rows_come_back(rows, repeats):
+    columns = np.array(rows * repeats, np.int64).reshape(-1, 2).T
+    starts = np.arange(0, columns.shape[1], 3)
+    unpacked, found_starts = unpack_rows(pack_rows(columns, starts), 2)
+    assert np.array_equal(unpacked, columns)
+    assert np.array_equal(found_starts, starts)

@@ -1,9 +1,15 @@
-"""Compact forms of integer arrays: fixed-width, Elias-Fano, and compressed for a shuffle."""
+"""Compact forms of integer arrays: fixed-width, Elias-Fano, and variable-length for a shuffle."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
-import zstandard
+import pyarrow as pa
+
+from wagebasket.llm.texts import buffers, from_buffers, offsets_of
+
+# Pieces of this many rows stay in the processor's cache.
+_PIECE_ROWS = 1 << 14
 
 
 class PackedInts:
@@ -88,26 +94,39 @@ class EliasFano:
         return np.unpackbits(self._highs.view(np.uint8)).view(bool)
 
 
-def pack_columns(*columns: np.ndarray) -> bytes:
-    """Compress integer columns of one length, each byte position with statistics of its own."""
-    columns = [np.ascontiguousarray(column, "<i8").view("<u8") for column in columns]
-    widths = [(int(column.max(initial=1)).bit_length() + 7) // 8 for column in columns]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * len(columns[0]))
-    parts = [bytes([len(widths), *widths])]
-    for column, width in zip(columns, widths, strict=True):
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack_columns(packed: bytes) -> np.ndarray:
-    """The columns given to :func:`pack_columns`, as the rows of a matrix."""
-    widths = packed[1 : 1 + packed[0]]
-    data = np.frombuffer(zstandard.decompress(packed[1 + len(widths) :]), np.uint8)
-    length = len(data) // sum(widths)
-    planes = iter(data.reshape(sum(widths), length))
-    columns = np.zeros((len(widths), length, 8), np.uint8)
-    for column, width in zip(columns, widths, strict=True):
-        for position in range(width):
-            column[:, position] = next(planes)
-    return columns.view("<i8")[..., 0]
+def pack_rows(columns: Sequence[np.ndarray], starts: Sequence[int] = (0,)) -> pa.Array:
+    """Rows of non-negative integers, seven bits to a byte, as one binary value from each start."""
+    pieces, sizes = [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)]
+    for first in range(0, len(columns[0]), _PIECE_ROWS):
+        some = slice(first, first + _PIECE_ROWS)
+        values = np.column_stack([column[some] for column in columns]).ravel()
+        lengths = np.ones(len(values), np.uint8)
+        for bits in range(7, int(values.max()).bit_length(), 7):
+            lengths += values >= 1 << bits
+        offsets = offsets_of(lengths)
+        data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+        while len(values):
+            data[places] = values.astype(np.uint8) | 0x80
+            more = np.flatnonzero(values > 0x7F)
+            values, places = values[more] >> 7, places[more] + 1
+        data[offsets[1:] - 1] &= 0x7F
+        pieces.append(data)
+        sizes.append(np.diff(offsets[:: len(columns)]))
+    cuts = offsets_of(np.concatenate(sizes))[np.append(starts, -1)]
+    return from_buffers(np.concatenate(pieces), cuts).cast(pa.binary())
+
+
+def unpack_rows(packed: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and the starts that :func:`pack_rows` would make these binary values from."""
+    data, offsets = buffers(packed)
+    lasts = np.flatnonzero(data <= 0x7F)
+    values = data[lasts].astype(np.int64)
+    for first in range(0, len(lasts), width * _PIECE_ROWS):
+        some = slice(first, first + width * _PIECE_ROWS)
+        piece, places = values[some], lasts[some] - 1
+        longer = np.arange(len(piece))
+        # Walk back from each value's last byte until the last byte of another.
+        while len(more := np.flatnonzero((digits := data[places]) > 0x7F)):
+            longer, places = longer[more], places[more] - 1
+            piece[longer] = piece[longer] << 7 | digits[more] & 0x7F
+    return values.reshape(-1, width).T, lasts.searchsorted(offsets[:-1]) // width

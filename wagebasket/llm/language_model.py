@@ -2,8 +2,9 @@
 
 Every trigram is counted and kept. The model is cut into shards of bounded size, each an Elias-Fano
 trie in a file of the shared folder. It grows with the corpus and is never broadcast. For scoring,
-the trigrams of the texts travel to their shards in compressed parcels, and sums per document travel
-back. See :mod:`wagebasket.llm.trigrams` for the smoothing.
+the trigrams of the texts travel to their shards in packed parcels, and sums per document travel
+back. All parcels of a block are packed at once, so it costs little that they shrink as shards
+multiply. See :mod:`wagebasket.llm.trigrams` for the smoothing.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one END per text.
 Texts are read whole; a null or empty one is a single END. Every row is a document of its own,
@@ -15,14 +16,15 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.llm.compact import pack_columns, unpack_columns
-from wagebasket.llm.ngram_trie import Nodes, distinct_paths, open_trie, write_trie
+from wagebasket.llm.compact import pack_rows, unpack_rows
+from wagebasket.llm.ngram_trie import Level, Nodes, distinct_paths, open_trie, write_trie
 from wagebasket.llm.scratch import Scratch, write_table
 from wagebasket.llm.texts import offsets_of, slices, strings
 from wagebasket.llm.trigrams import HOT_PAIRS, STEP, Trigrams, pair_keys, paths_of
@@ -44,6 +46,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _PARCELS = "block bigint, shard bigint, parcel binary"
 _PARCEL_BYTES = 4 << 20
+_UNMERGED_TRIGRAMS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -106,11 +109,13 @@ class LanguageModel:
                 yield _parcels(block.number, model.shard_of(*counted[:3]), counted)
 
         def write(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-            trie = _merged(np.zeros((4, 0), np.int64))
+            held, unmerged = [], 0
             for batch in batches:
-                arrived = map(unpack_columns, strings(batch["parcel"].drop_null()))
-                trie = _merged(np.hstack([_flattened(*trie), *arrived]))
-            write_trie(model.build(*trie), _shard_file(folder, key[0].as_py()))
+                if unmerged > _UNMERGED_TRIGRAMS:
+                    held, unmerged = [_flattened(*_merged(np.hstack(held)))], 0
+                held.append(unpack_rows(batch["parcel"].drop_null(), 4)[0])
+                unmerged += held[-1].shape[1]
+            write_trie(model.build(*_merged(np.hstack(held))), _shard_file(folder, key[0].as_py()))
             yield pa.record_batch({"shard": [key[0].as_py()]})
 
         every_shard = blocks.sparkSession.range(model.shards).toDF("shard")
@@ -127,17 +132,17 @@ class LanguageModel:
                 yield _parcels(block.number, model.shard_of(*paths), paths, rising=rows)
 
         def answer(batches: Batches) -> Batches:
+            opened = lru_cache(1)(open_trie)
             for batch in batches:
                 shards, starts = np.unique(batch["shard"], return_index=True)
                 for shard, start, stop in zip(shards, starts, [*starts[1:], None], strict=True):
-                    trie, parcels = open_trie(_shard_file(folder, shard)), batch[start:stop]
+                    trie, parcels = opened(_shard_file(folder, shard)), batch[start:stop]
                     for some in slices(parcels["parcel"], _PARCEL_BYTES):
                         yield _answers(parcels[some], model, trie)
 
         def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-            parcels = (parcel for batch in batches for parcel in strings(batch["parcel"]))
-            sums = [(gaps.cumsum(), steps) for gaps, steps in map(unpack_columns, parcels)]
-            scores = STEP * np.bincount(*np.hstack(sums))
+            sums = np.hstack([_document_sums(batch["parcel"]) for batch in batches])
+            scores = STEP * np.bincount(*sums)
             yield pa.record_batch({"block": [key[0].as_py()], "scores": [scores]})
 
         # Parcels are answered one by one, so Spark may split the partition of a busy shard.
@@ -233,27 +238,32 @@ def _parcels(
 ) -> pa.RecordBatch:
     """Pack the rows of each shard. A ``rising`` column follows the others as its gaps."""
     order = shards.argsort(kind="stable")
-    targets, starts = np.unique(shards[order], return_index=True)
-    parcels = []
-    for rows in np.split(order, starts)[1:]:
-        gaps = [] if rising is None else [np.diff(rising[rows], prepend=0)]
-        parcels.append(pack_columns(*(column[rows] for column in columns), *gaps))
-    addresses = np.full(len(targets), block), targets.astype(np.int64)
-    columns = [*addresses, pa.array(parcels, pa.binary())]
-    return pa.record_batch(columns, ["block", "shard", "parcel"])
+    shards, columns = shards[order].astype(np.int64), [column[order] for column in columns]
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    if rising is not None:
+        columns.append(np.diff(rising[order], prepend=0))
+        columns[-1][starts] = rising[order[starts]]
+    parcels = [np.full(len(starts), block), shards[starts], pack_rows(columns, starts)]
+    return pa.record_batch(parcels, ["block", "shard", "parcel"])
 
 
-def _answers(parcels: pa.RecordBatch, model: Trigrams, trie: list) -> pa.RecordBatch:
+def _answers(parcels: pa.RecordBatch, model: Trigrams, trie: list[Level]) -> pa.RecordBatch:
     """Replace each parcel of trigrams by one of the sums of their values per document."""
-    asked = [unpack_columns(parcel) for parcel in strings(parcels["parcel"])]
-    values = model.look_up(trie, np.hstack([columns[:3] for columns in asked]))
-    answers, done = [], 0
-    for *_, gaps in asked:
-        starts = np.append(0, np.flatnonzero(gaps[1:]) + 1)
-        sums = np.add.reduceat(values[done : done + len(gaps)], starts)
-        answers.append(pack_columns(gaps[starts], sums))
-        done += len(gaps)
-    return parcels.set_column(2, "parcel", pa.array(answers, pa.binary()))
+    (*paths, gaps), starts = unpack_rows(parcels["parcel"], 4)
+    is_first = gaps > 0
+    is_first[starts] = True
+    firsts = np.flatnonzero(is_first)
+    sums = np.add.reduceat(model.look_up(trie, paths), firsts)
+    answers = pack_rows([gaps[firsts], 2 * np.abs(sums) + (sums < 0)], firsts.searchsorted(starts))
+    return parcels.set_column(2, "parcel", answers)
+
+
+def _document_sums(answers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and the signed sums in the parcels that :func:`_answers` made."""
+    (gaps, sums), starts = unpack_rows(answers, 2)
+    passed = offsets_of(gaps)
+    rows = passed[1:] - passed[starts].repeat(np.diff(starts, append=len(gaps)))
+    return rows, np.where(sums & 1, -1, 1) * (sums >> 1)
 
 
 def _unigram_scores(blocks: DataFrame, model: Trigrams) -> DataFrame:

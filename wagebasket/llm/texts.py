@@ -68,7 +68,9 @@ def from_buffers(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths begin when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return offsets.cumsum(out=offsets)
 
 
 def strings(texts: pa.Array) -> list:

@@ -86,7 +86,7 @@ class Trigrams:
             Level.of(third, _steps(longer * back_off[pair])),
         ]
 
-    def look_up(self, trie: list[Level], paths: np.ndarray) -> np.ndarray:
+    def look_up(self, trie: list[Level], paths: list[np.ndarray]) -> np.ndarray:
         """The value of the longest known n-gram of each path, in steps."""
         (first, second, third), leaves = distinct_paths(paths)
         words = trie[0].find(first)

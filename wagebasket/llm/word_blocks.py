@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.llm.compact import pack_columns, unpack_columns
+from wagebasket.llm.compact import pack_rows, unpack_rows
 from wagebasket.llm.scratch import Scratch
 from wagebasket.llm.texts import offsets_of, slices, split_words, whole_text
 
@@ -91,10 +91,10 @@ def numbered_blocks(
     """Stored text blocks without their word lists, their ``tokens`` being ids of the vocabulary."""
 
     def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
-        (places,) = unpack_columns(block["tokens"][0].as_py())
+        (places,), _ = unpack_rows(block["tokens"].combine_chunks(), 1)
         ids = np.full(places.max() + 1, unknown)
         ids[known["place"].to_numpy()] = known["id"].to_numpy()
-        return block.drop_columns("tokens").append_column("tokens", [[pack_columns(ids[places])]])
+        return block.drop_columns("tokens").append_column("tokens", pack_rows([ids[places]]))
 
     entries = blocks.select("block", F.posexplode("words").alias("place", "word"))
     known = scratch.store(entries.join(vocabulary, "word").select("block", "place", "id"))
@@ -115,13 +115,14 @@ class Block:
 
 def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for row in batch.to_struct_array():
+        for place, row in enumerate(batch.to_struct_array()):
+            (tokens,), _ = unpack_rows(batch["tokens"][place : place + 1], 1)
             yield Block(
                 row["block"].as_py(),
                 row["ids"].values,
                 row["learned"].values.to_numpy(zero_copy_only=False),
                 row["lengths"].values.to_numpy(),
-                *unpack_columns(row["tokens"].as_py()),
+                tokens,
             )
 
 
@@ -139,4 +140,4 @@ def _text_block(texts: pa.RecordBatch) -> pa.RecordBatch:
         "counts": np.bincount(tokens[learned], minlength=len(words)),
     }
     columns = {name: pa.ListArray.from_arrays([0, len(held)], held) for name, held in lists.items()}
-    return pa.record_batch({**columns, "tokens": [pack_columns(tokens)]})
+    return pa.record_batch({**columns, "tokens": pack_rows([tokens])})
