@@ -3,7 +3,7 @@
 Every trigram is counted and kept. The model is cut into shards of bounded size, each an Elias-Fano
 trie in a file of the shared folder. It grows with the corpus and is never broadcast. For scoring,
 the trigrams of the texts travel to their shards in packed parcels, and sums per document travel
-back. All parcels of a block are packed at once, so it costs little that they shrink as shards
+back. Parcels are packed many at once, so it costs little that they shrink as shards
 multiply. See :mod:`wagebasket.llm.trigrams` for the smoothing.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one END per text.
@@ -26,15 +26,15 @@ from pyspark.sql import functions as F
 from wagebasket.llm.compact import pack_rows, unpack_rows
 from wagebasket.llm.ngram_trie import Level, Nodes, distinct_paths, open_trie, write_trie
 from wagebasket.llm.scratch import Scratch, write_table
-from wagebasket.llm.texts import offsets_of, slices, strings
+from wagebasket.llm.texts import offsets_of, slices
 from wagebasket.llm.trigrams import HOT_PAIRS, STEP, Trigrams, pair_keys, paths_of
 from wagebasket.llm.word_blocks import (
     END,
     WordCounts,
     numbered_blocks,
+    passages,
     rank_words,
     text_blocks,
-    unpack_blocks,
 )
 from wagebasket.sources.folders import Folder
 from wagebasket.sources.workspace import checkpoint
@@ -45,7 +45,7 @@ SHARD_TOKENS = 1 << 19
 Batches = Iterator[pa.RecordBatch]
 
 _PARCELS = "block bigint, shard bigint, parcel binary"
-_PARCEL_BYTES = 4 << 20
+_PARCEL_BYTES = 3 << 20
 _UNMERGED_TRIGRAMS = 1 << 20
 
 
@@ -103,10 +103,9 @@ class LanguageModel:
         model, folder = self.trigrams, Folder(blocks.sparkSession, self.folder).uri()
 
         def count(batches: Batches) -> Batches:
-            for block in unpack_blocks(batches):
-                tokens = block.tokens[block.learned.repeat(block.lengths)]
-                counted = _flattened(*_merged([*paths_of(tokens, model.end), None]))
-                yield _parcels(block.number, model.shard_of(*counted[:3]), counted)
+            for part in passages(batches):
+                counted = _flattened(*_merged([*paths_of(part.learned_tokens(), model.end), None]))
+                yield _parcels(part.block, model.shard_of(*counted[:3]), counted)
 
         def write(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
             held, unmerged = [], 0
@@ -126,10 +125,10 @@ class LanguageModel:
         model, folder = self.trigrams, Folder(blocks.sparkSession, self.folder).uri()
 
         def ask(batches: Batches) -> Batches:
-            for block in unpack_blocks(batches):
-                paths = paths_of(block.tokens, model.end)
-                rows = np.arange(len(block.lengths)).repeat(block.lengths)
-                yield _parcels(block.number, model.shard_of(*paths), paths, rising=rows)
+            for part in passages(batches):
+                paths = paths_of(part.tokens, model.end)
+                rows = part.rows.repeat(part.lengths)
+                yield _parcels(part.block, model.shard_of(*paths), paths, rising=rows)
 
         def answer(batches: Batches) -> Batches:
             opened = lru_cache(1)(open_trie)
@@ -207,8 +206,8 @@ def _with_hot_pairs(model: Trigrams, blocks: DataFrame, limit: int) -> Trigrams:
     frequent = min(model.words.first_ids[np.count_nonzero(model.words.counts > limit)], HOT_PAIRS)
 
     def count(batches: Batches) -> Batches:
-        for block in unpack_blocks(batches):
-            w = block.tokens[block.learned.repeat(block.lengths)]
+        for part in passages(batches):
+            w = part.learned_tokens()
             both = np.flatnonzero((w < frequent) & np.roll(w < frequent, 1))
             counted = np.unique(pair_keys(w[both], w[both - 1]), return_counts=True)
             yield pa.record_batch(list(counted), ["key", "count"])
@@ -268,15 +267,15 @@ def _document_sums(answers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _unigram_scores(blocks: DataFrame, model: Trigrams) -> DataFrame:
     def summarise(batches: Batches) -> Batches:
-        for block in unpack_blocks(batches):
-            counts, starts = model.words[block.tokens], offsets_of(block.lengths)[:-1]
+        for part in passages(batches):
+            counts, starts = model.words[part.tokens], offsets_of(part.lengths)[:-1]
             yield pa.record_batch(
                 {
-                    "block": np.full(len(starts), block.number),
-                    "row": np.arange(len(starts), dtype=np.int32),
-                    "id": block.ids,
-                    "learned": block.learned,
-                    "n_tokens": block.lengths,
+                    "block": np.full(len(starts), part.block),
+                    "row": part.rows,
+                    "id": part.ids,
+                    "learned": part.learned,
+                    "n_tokens": part.lengths,
                     "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
                     "train_tokens": np.full(len(starts), model.words.total),
                     "base_score": np.add.reduceat(np.log10(model.unigram(counts)), starts),
@@ -285,6 +284,6 @@ def _unigram_scores(blocks: DataFrame, model: Trigrams) -> DataFrame:
 
     return blocks.mapInArrow(
         summarise,
-        "block bigint, row int, id bigint, learned boolean, n_tokens bigint, n_known bigint, "
+        "block bigint, row bigint, id bigint, learned boolean, n_tokens bigint, n_known bigint, "
         "train_tokens bigint, base_score double",
     )

@@ -20,8 +20,10 @@ from wagebasket.llm.texts import offsets_of, slices, split_words, whole_text
 # The token that closes every text, in the place of a word's hash.
 END = 0
 BLOCK_BYTES = 12 << 20
+# Blocks are unpacked in passages of this many bytes, whose arrays are small enough to be reused.
+PASSAGE_BYTES = 1 << 19
 
-_DOCUMENTS = "ids array<bigint>, learned array<boolean>, lengths array<bigint>"
+_DOCUMENTS = "ids array<bigint>, learned array<boolean>"
 # Spark's increasing ids hold the row's number in its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -51,7 +53,7 @@ class WordCounts:
 
 def text_blocks(docs: DataFrame, id_column: str, text_column: str, learned: Column) -> DataFrame:
     """Blocks of documents with their own ``words``, the ``counts`` of those in the ``learned``
-    documents, and the ``tokens`` of all documents as places in that list.
+    documents, and the packed ``tokens`` of each document as places in that list.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +66,7 @@ def text_blocks(docs: DataFrame, id_column: str, text_column: str, learned: Colu
         F.coalesce(learned, F.lit(False)).alias("learned"),
         whole_text(text_column).alias("text"),
     )
-    schema = f"{_DOCUMENTS}, words array<bigint>, counts array<bigint>, tokens binary"
+    schema = f"{_DOCUMENTS}, words array<bigint>, counts array<bigint>, tokens array<binary>"
     return texts.mapInArrow(split, schema).withColumn("block", F.monotonically_increasing_id())
 
 
@@ -91,53 +93,70 @@ def numbered_blocks(
     """Stored text blocks without their word lists, their ``tokens`` being ids of the vocabulary."""
 
     def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
-        (places,), _ = unpack_rows(block["tokens"].combine_chunks(), 1)
-        ids = np.full(places.max() + 1, unknown)
-        ids[known["place"].to_numpy()] = known["id"].to_numpy()
-        return block.drop_columns("tokens").append_column("tokens", pack_rows([ids[places]]))
+        found = known["place"].to_numpy()
+        ids = np.full(found.max(initial=0) + 2, unknown)
+        ids[found] = known["id"].to_numpy()
+        renumbered = [
+            pack_rows([ids.take(places, mode="clip")], starts)
+            for _, places, starts in _unpacked(block["tokens"][0].values)
+        ]
+        tokens = _one_list(pa.concat_arrays(renumbered))
+        return block.drop_columns("tokens").append_column("tokens", tokens)
 
     entries = blocks.select("block", F.posexplode("words").alias("place", "word"))
     known = scratch.store(entries.join(vocabulary, "word").select("block", "place", "id"))
     pairs = blocks.drop("words", "counts").groupBy("block").cogroup(known.groupBy("block"))
-    return pairs.applyInArrow(renumber, f"{_DOCUMENTS}, block bigint, tokens binary")
+    return pairs.applyInArrow(renumber, f"{_DOCUMENTS}, block bigint, tokens array<binary>")
 
 
 @dataclass(frozen=True)
-class Block:
-    """A numbered block, unpacked. Each document has ``lengths`` tokens, the last being END."""
+class Passage:
+    """Some ``rows`` of a numbered block. Each has ``lengths`` tokens, the last being END."""
 
-    number: int
+    block: int
+    rows: np.ndarray
     ids: pa.Array
     learned: np.ndarray
     lengths: np.ndarray
     tokens: np.ndarray
 
+    def learned_tokens(self) -> np.ndarray:
+        return self.tokens[self.learned.repeat(self.lengths)]
 
-def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for place, row in enumerate(batch.to_struct_array()):
-            (tokens,), _ = unpack_rows(batch["tokens"][place : place + 1], 1)
-            yield Block(
-                row["block"].as_py(),
-                row["ids"].values,
-                row["learned"].values.to_numpy(zero_copy_only=False),
-                row["lengths"].values.to_numpy(),
+
+def passages(blocks: Iterator[pa.RecordBatch]) -> Iterator[Passage]:
+    for block in (block for batch in blocks for block in batch.to_struct_array()):
+        for rows, tokens, starts in _unpacked(block["tokens"].values):
+            yield Passage(
+                block["block"].as_py(),
+                np.arange(rows.start, rows.stop),
+                block["ids"].values[rows],
+                block["learned"].values[rows].to_numpy(zero_copy_only=False),
+                np.diff(starts, append=len(tokens)),
                 tokens,
             )
 
 
+def _unpacked(documents: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    for rows in slices(documents, PASSAGE_BYTES):
+        (tokens,), starts = unpack_rows(documents[rows], 1)
+        yield rows, tokens, starts
+
+
+def _one_list(values: pa.Array | np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def _text_block(texts: pa.RecordBatch) -> pa.RecordBatch:
     split = split_words(texts["text"])
     words = np.append(split.hashes.view(np.int64), END)
     tokens = np.insert(split.codes, np.cumsum(split.lengths), len(words) - 1)
-    lengths = split.lengths.astype(np.int64) + 1
-    learned = texts["learned"].to_numpy(zero_copy_only=False).repeat(lengths)
+    learned = texts["learned"].to_numpy(zero_copy_only=False).repeat(split.lengths + 1)
     lists = {
         "ids": texts["id"],
         "learned": texts["learned"],
-        "lengths": lengths,
         "words": words,
         "counts": np.bincount(tokens[learned], minlength=len(words)),
+        "tokens": pack_rows([tokens], offsets_of(split.lengths + 1)[:-1]),
     }
-    columns = {name: pa.ListArray.from_arrays([0, len(held)], held) for name, held in lists.items()}
-    return pa.record_batch({**columns, "tokens": pack_rows([tokens])})
+    return pa.record_batch({name: _one_list(values) for name, values in lists.items()})
