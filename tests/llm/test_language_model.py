@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, corpus, fold, prose, table, words_of
-from wagebasket.llm import jobs
+from wagebasket.llm import jobs, word_blocks
 from wagebasket.llm.compact import EliasFano, pack_rows, unpack_rows
 from wagebasket.llm.language_model import PRIOR, LanguageModel, score_corpus
 from wagebasket.llm.trigrams import STEP
@@ -52,7 +52,8 @@ class PlainModel:
         assert row.score == pytest.approx(score, abs=len(grams) * STEP / 2)
 
 
-def test_scores_of_odd_texts_are_the_same_over_any_number_of_shards(spark, tmp_path):
+def test_scores_of_odd_texts_are_the_same_over_any_number_of_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(word_blocks, "SHARD_ENTRIES", 500)
     known = [*ODD_TEXTS, *(prose(seed, 300).replace("a ", "a of the ") for seed in range(20))]
     others = ["unseen words only", "unseen of the unseen", "the of", prose(50, 60_000)]
     short = [" ".join(known[-1].split()[start : start + 3]) for start in range(100)]
@@ -61,6 +62,7 @@ def test_scores_of_odd_texts_are_the_same_over_any_number_of_shards(spark, tmp_p
     LanguageModel.train(corpus(spark, known), str(tmp_path / "model"), shard_tokens=300)
     model = LanguageModel.load(spark, str(tmp_path / "model"))
     assert model.trigrams.shards > 20
+    assert model.trigrams.words.shards > 3
     assert model.trigrams.hot_counts.tolist() == [plain.counts["of", "the"]]
     sharded = sorted(model.score(corpus(spark, texts)).collect())
     for row, text in zip(sharded, texts, strict=True):

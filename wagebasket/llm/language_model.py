@@ -3,8 +3,7 @@
 Every trigram is counted and kept. The model is cut into shards of bounded size, each an Elias-Fano
 trie in a file of the shared folder. It grows with the corpus and is never broadcast. For scoring,
 the trigrams of the texts travel to their shards in packed parcels, and sums per document travel
-back. Parcels are packed many at once, so it costs little that they shrink as shards
-multiply. See :mod:`wagebasket.llm.trigrams` for the smoothing.
+back. See :mod:`wagebasket.llm.trigrams` for the smoothing.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one END per text.
 Texts are read whole; a null or empty one is a single END. Every row is a document of its own,
@@ -25,12 +24,13 @@ from pyspark.sql import functions as F
 
 from wagebasket.llm.compact import pack_rows, unpack_rows
 from wagebasket.llm.ngram_trie import Level, Nodes, distinct_paths, open_trie, write_trie
+from wagebasket.llm.parcels import PARCELS, parcels_for
 from wagebasket.llm.scratch import Scratch, write_table
 from wagebasket.llm.texts import offsets_of, slices
 from wagebasket.llm.trigrams import HOT_PAIRS, STEP, Trigrams, pair_keys, paths_of
 from wagebasket.llm.word_blocks import (
-    END,
     WordCounts,
+    id_of_end,
     numbered_blocks,
     passages,
     rank_words,
@@ -44,7 +44,6 @@ SHARD_TOKENS = 1 << 19
 
 Batches = Iterator[pa.RecordBatch]
 
-_PARCELS = "block bigint, shard bigint, parcel binary"
 _PARCEL_BYTES = 3 << 20
 _UNMERGED_TRIGRAMS = 1 << 20
 
@@ -95,7 +94,7 @@ class LanguageModel:
         with Scratch(spark, "language-scores") as scratch:
             texts = scratch.store(text_blocks(docs, id_column, text_column, F.lit(False)))
             vocabulary = spark.read.parquet(f"{self.folder}/vocabulary")
-            blocks = numbered_blocks(texts, vocabulary, self.trigrams.words.distinct, scratch)
+            blocks = numbered_blocks(texts, vocabulary, self.trigrams.words, scratch)
             return self._score(scratch.store(blocks), id_column, scratch).drop("learned")
 
     def _build(self, blocks: DataFrame, scratch: Scratch) -> None:
@@ -105,7 +104,7 @@ class LanguageModel:
         def count(batches: Batches) -> Batches:
             for part in passages(batches):
                 counted = _flattened(*_merged([*paths_of(part.learned_tokens(), model.end), None]))
-                yield _parcels(part.block, model.shard_of(*counted[:3]), counted)
+                yield parcels_for(part.block, model.shard_of(*counted[:3]), counted)
 
         def write(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
             held, unmerged = [], 0
@@ -118,7 +117,7 @@ class LanguageModel:
             yield pa.record_batch({"shard": [key[0].as_py()]})
 
         every_shard = blocks.sparkSession.range(model.shards).toDF("shard")
-        parcels = blocks.mapInArrow(count, _PARCELS).unionByName(every_shard, True)
+        parcels = blocks.mapInArrow(count, PARCELS).unionByName(every_shard, True)
         scratch.store(parcels.groupBy("shard").applyInArrow(write, "shard bigint"))
 
     def _score(self, blocks: DataFrame, id_column: str, scratch: Scratch) -> DataFrame:
@@ -128,7 +127,7 @@ class LanguageModel:
             for part in passages(batches):
                 paths = paths_of(part.tokens, model.end)
                 rows = part.rows.repeat(part.lengths)
-                yield _parcels(part.block, model.shard_of(*paths), paths, rising=rows)
+                yield parcels_for(part.block, model.shard_of(*paths), paths, rising=rows)
 
         def answer(batches: Batches) -> Batches:
             opened = lru_cache(1)(open_trie)
@@ -145,8 +144,8 @@ class LanguageModel:
             yield pa.record_batch({"block": [key[0].as_py()], "scores": [scores]})
 
         # Parcels are answered one by one, so Spark may split the partition of a busy shard.
-        questions = blocks.mapInArrow(ask, _PARCELS).hint("rebalance", "shard")
-        answers = questions.sortWithinPartitions("shard").mapInArrow(answer, _PARCELS)
+        questions = blocks.mapInArrow(ask, PARCELS).hint("rebalance", "shard")
+        answers = questions.sortWithinPartitions("shard").mapInArrow(answer, PARCELS)
         scores = answers.groupBy("block").applyInArrow(add_up, "block bigint, scores array<double>")
         scores = scratch.store(scores.select("block", F.posexplode("scores").alias("row", "score")))
         scored = _unigram_scores(blocks, model).join(scores, ["block", "row"])
@@ -182,10 +181,9 @@ def _learn(
         texts = early.store(texts)
         vocabulary, words = rank_words(texts, early)
         vocabulary = write_table(vocabulary, f"{folder}/vocabulary")
-        blocks = scratch.store(numbered_blocks(texts, vocabulary, words.distinct, early))
-    end = vocabulary.where(F.col("word") == END).first()
+        blocks = scratch.store(numbered_blocks(texts, vocabulary, words, early))
     shards = max(1, math.ceil(words.total / shard_tokens))
-    trigrams = Trigrams(words, end.id if end else words.distinct, prior, shards)
+    trigrams = Trigrams(words, id_of_end(vocabulary), prior, shards)
     model = LanguageModel(folder, _with_hot_pairs(trigrams, blocks, shard_tokens // 2))
     model._build(blocks, scratch)
     described = json.dumps(asdict(model.trigrams), default=np.ndarray.tolist)
@@ -232,20 +230,6 @@ def _flattened(levels: list[Nodes], counts: np.ndarray) -> list[np.ndarray]:
     return [first.words[second.parents][pair], second.words[pair], third.words, counts]
 
 
-def _parcels(
-    block: int, shards: np.ndarray, columns: Sequence[np.ndarray], rising: np.ndarray | None = None
-) -> pa.RecordBatch:
-    """Pack the rows of each shard. A ``rising`` column follows the others as its gaps."""
-    order = shards.argsort(kind="stable")
-    shards, columns = shards[order].astype(np.int64), [column[order] for column in columns]
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    if rising is not None:
-        columns.append(np.diff(rising[order], prepend=0))
-        columns[-1][starts] = rising[order[starts]]
-    parcels = [np.full(len(starts), block), shards[starts], pack_rows(columns, starts)]
-    return pa.record_batch(parcels, ["block", "shard", "parcel"])
-
-
 def _answers(parcels: pa.RecordBatch, model: Trigrams, trie: list[Level]) -> pa.RecordBatch:
     """Replace each parcel of trigrams by one of the sums of their values per document."""
     (*paths, gaps), starts = unpack_rows(parcels["parcel"], 4)

@@ -66,7 +66,7 @@ class Trigrams:
         key = mix(w).view(np.int64) + v
         hot = np.flatnonzero(self._hot_count(w, v))
         key[hot] = mix(key[hot]).view(np.int64) + u[hot]
-        return (mix(key) % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
+        return mix(key) % np.uint64(self.shards)
 
     def build(self, levels: list[Nodes], triples: np.ndarray) -> list[Level]:
         """The trie of one shard's distinct trigrams, given with their counts."""

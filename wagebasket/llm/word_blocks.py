@@ -1,8 +1,8 @@
 """A corpus as blocks of word ids, numbered from the most frequent word.
 
-Words are counted within a block before anything is shuffled, so a word costs one row per block
-however common it is. Words travel as 64-bit hashes. The vocabulary grows with the corpus, and is
-joined and never broadcast.
+Words are counted within a block before anything is shuffled, so a word costs one entry per block
+however common it is. Words travel as 63-bit hashes. The vocabulary grows with the corpus, so it is
+cut into shards by hash, and the words of each block go there to be numbered.
 """
 
 from collections.abc import Iterator
@@ -10,22 +10,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wagebasket.llm.compact import pack_rows, unpack_rows
+from wagebasket.llm.parcels import PARCELS, parcels_for
 from wagebasket.llm.scratch import Scratch
-from wagebasket.llm.texts import offsets_of, slices, split_words, whole_text
+from wagebasket.llm.texts import buffers, from_buffers, offsets_of, slices, split_words, whole_text
 
 # The token that closes every text, in the place of a word's hash.
 END = 0
 BLOCK_BYTES = 12 << 20
 # Blocks are unpacked in passages of this many bytes, whose arrays are small enough to be reused.
 PASSAGE_BYTES = 1 << 19
+# A shard of the vocabulary gets about this many words from all blocks together.
+SHARD_ENTRIES = 1 << 18
 
 _DOCUMENTS = "ids array<bigint>, learned array<boolean>"
-# Spark's increasing ids hold the row's number in its partition in this many low bits.
-_ROW_BITS = 33
+_RUNS = "shard bigint, total bigint, size bigint, words binary"
 
 
 @dataclass(frozen=True)
@@ -34,10 +37,14 @@ class WordCounts:
 
     N tokens have fewer than sqrt(2 N) different counts, so this is small enough to go with every
     task. The last run is the one id of all unknown words, whose count is 0.
+
+    Attributes:
+        shards: Into how many shards the vocabulary is cut.
     """
 
     first_ids: np.ndarray
     counts: np.ndarray
+    shards: int
 
     def __getitem__(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[self.first_ids[1:].searchsorted(ids, side="right")]
@@ -66,47 +73,95 @@ def text_blocks(docs: DataFrame, id_column: str, text_column: str, learned: Colu
         F.coalesce(learned, F.lit(False)).alias("learned"),
         whole_text(text_column).alias("text"),
     )
-    schema = f"{_DOCUMENTS}, words array<bigint>, counts array<bigint>, tokens array<binary>"
+    schema = f"{_DOCUMENTS}, n_words bigint, words binary, counts binary, tokens array<binary>"
     return texts.mapInArrow(split, schema).withColumn("block", F.monotonically_increasing_id())
 
 
 def rank_words(blocks: DataFrame, scratch: Scratch) -> tuple[DataFrame, WordCounts]:
-    """The ``word`` and ``id`` of all counted words, by falling count and then by hash."""
-    entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where(F.col("counts") > 0)
-    totals = entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("total"))
-    ordered = totals.orderBy(F.desc("total"), "word")
-    ranked = scratch.store(ordered.withColumn("place", F.monotonically_increasing_id()))
-
-    part = F.shiftright("place", _ROW_BITS).cast("int")
-    runs = ranked.groupBy(part.alias("part"), "total").count().toArrow()
-    parts, counts, sizes = (column.to_numpy() for column in runs.columns)
-    part_starts = offsets_of(np.bincount(parts, sizes))
-    counts, run = np.unique(-counts, return_inverse=True)
-    word_id = F.get(F.lit(part_starts), part) + F.col("place") % (1 << _ROW_BITS)
-    vocabulary = ranked.select("word", word_id.alias("id"))
-    return vocabulary, WordCounts(offsets_of(np.bincount(run, sizes)), np.append(-counts, 0))
+    """Number all counted words by falling count.
+
+    The vocabulary has a row for each ``shard`` and count: the ``words`` in order of hash, and the
+    ``first_id`` from which they are numbered.
+    """
+    shards = (blocks.agg(F.sum("n_words")).first()[0] or 0) // SHARD_ENTRIES + 1
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _single_rows(batches):
+            words, ((counts,), _) = _hashes(block["words"]), unpack_rows(block["counts"], 1)
+            words, counts = words[counts > 0], counts[counts > 0]
+            yield parcels_for(block["block"][0].as_py(), words % shards, [words, counts])
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        (words, counts), _ = unpack_rows(parcels["parcel"].combine_chunks(), 2)
+        words, which = np.unique(words, return_inverse=True)
+        totals = np.bincount(which, counts).astype(np.int64)
+        total, size = np.unique(totals, return_counts=True)
+        runs = from_buffers(words[totals.argsort(kind="stable")], offsets_of(size))
+        shard = pa.repeat(parcels["shard"][0], len(runs))
+        columns = [shard, total, size, runs.cast(pa.binary())]
+        return pa.table(columns, ["shard", "total", "size", "words"])
+
+    sent = blocks.select("block", "words", "counts").mapInArrow(send, PARCELS)
+    runs = scratch.store(sent.groupBy("shard").applyInArrow(add_up, _RUNS))
+    sizes = runs.groupBy("total").agg(F.sum("size").alias("size")).orderBy(F.desc("total"))
+    counts, size = (column.to_numpy() for column in sizes.toArrow().columns)
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window) - F.col("size")
+
+    commoner = sizes.select("total", before(Window.orderBy(F.desc("total"))).alias("commoner"))
+    in_turn = Window.partitionBy("total").orderBy("shard")
+    tied = runs.select("total", "shard", before(in_turn).alias("tied")).join(commoner, "total")
+    first_id = (F.col("commoner") + F.col("tied")).alias("first_id")
+    vocabulary = runs.join(tied, ["total", "shard"]).select("shard", first_id, "size", "words")
+    return vocabulary, WordCounts(offsets_of(size), np.append(counts, 0), shards)
+
+
+def id_of_end(vocabulary: DataFrame) -> int:
+    """END is the least hash, so it opens its row. An empty vocabulary has only the unknown id 0."""
+    opens = F.substring("words", 1, 8) == F.lit(np.int64(END).tobytes())
+    row = vocabulary.where((F.col("shard") == 0) & opens).select("first_id").first()
+    return row.first_id if row else 0
 
 
 def numbered_blocks(
-    blocks: DataFrame, vocabulary: DataFrame, unknown: int, scratch: Scratch
+    blocks: DataFrame, vocabulary: DataFrame, counts: WordCounts, scratch: Scratch
 ) -> DataFrame:
     """Stored text blocks without their word lists, their ``tokens`` being ids of the vocabulary."""
-
-    def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
-        found = known["place"].to_numpy()
-        ids = np.full(found.max(initial=0) + 2, unknown)
-        ids[found] = known["id"].to_numpy()
-        renumbered = [
-            pack_rows([ids.take(places, mode="clip")], starts)
-            for _, places, starts in _unpacked(block["tokens"][0].values)
-        ]
-        tokens = _one_list(pa.concat_arrays(renumbered))
-        return block.drop_columns("tokens").append_column("tokens", tokens)
-
-    entries = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    known = scratch.store(entries.join(vocabulary, "word").select("block", "place", "id"))
-    pairs = blocks.drop("words", "counts").groupBy("block").cogroup(known.groupBy("block"))
-    return pairs.applyInArrow(renumber, f"{_DOCUMENTS}, block bigint, tokens array<binary>")
+    shards, unknown = counts.shards, counts.distinct
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _single_rows(batches):
+            words, number = _hashes(block["words"]), block["block"][0].as_py()
+            yield parcels_for(number, words % shards, [np.arange(len(words)), words])
+
+    def answer(parcels: pa.Table, runs: pa.Table) -> pa.Table:
+        (places, words), starts = unpack_rows(parcels["parcel"].combine_chunks(), 2)
+        known, sizes = _hashes(runs["words"].combine_chunks()), runs["size"].to_numpy()
+        shifts = runs["first_id"].to_numpy() - offsets_of(sizes)[:-1]
+        ids = np.append(shifts.repeat(sizes) + np.arange(len(known)), unknown)
+        found = pc.index_in(words, pa.array(known)).fill_null(len(known)).to_numpy()
+        answers = pack_rows([places, ids[found]], starts)
+        return pa.table({"block": parcels["block"], "parcel": answers})
+
+    def renumber(block: pa.Table, answers: pa.Table) -> pa.Table:
+        (places, found), _ = unpack_rows(answers["parcel"].combine_chunks(), 2)
+        ids = np.empty_like(found)
+        ids[places] = found
+        parts = _unpacked(block["tokens"][0].values)
+        tokens = pa.concat_arrays([pack_rows([ids[own]], starts) for _, own, starts in parts])
+        return block.drop_columns("tokens").append_column("tokens", _one_list(tokens))
+
+    # Far more words than the vocabulary was made from are dealt over several copies of each shard.
+    copies = (blocks.agg(F.sum("n_words")).first()[0] or 0) // (shards * SHARD_ENTRIES) + 1
+    asked = blocks.select("block", "words").mapInArrow(ask, PARCELS)
+    asked = asked.withColumn("copy", F.pmod(F.hash("block"), copies)).groupBy("shard", "copy")
+    copied = vocabulary.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    met = asked.cogroup(copied.groupBy("shard", "copy"))
+    answers = scratch.store(met.applyInArrow(answer, "block bigint, parcel binary"))
+    pairs = blocks.drop("n_words", "words", "counts").groupBy("block")
+    schema = f"{_DOCUMENTS}, block bigint, tokens array<binary>"
+    return pairs.cogroup(answers.groupBy("block")).applyInArrow(renumber, schema)
 
 
 @dataclass(frozen=True)
@@ -143,20 +198,30 @@ def _unpacked(documents: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarr
         yield rows, tokens, starts
 
 
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return buffers(words)[0].view(np.int64)
+
+
 def _one_list(values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
 def _text_block(texts: pa.RecordBatch) -> pa.RecordBatch:
     split = split_words(texts["text"])
-    words = np.append(split.hashes.view(np.int64), END)
+    words = np.append((split.hashes >> 1).view(np.int64), END)
     tokens = np.insert(split.codes, np.cumsum(split.lengths), len(words) - 1)
     learned = texts["learned"].to_numpy(zero_copy_only=False).repeat(split.lengths + 1)
-    lists = {
-        "ids": texts["id"],
-        "learned": texts["learned"],
-        "words": words,
-        "counts": np.bincount(tokens[learned], minlength=len(words)),
-        "tokens": pack_rows([tokens], offsets_of(split.lengths + 1)[:-1]),
-    }
-    return pa.record_batch({name: _one_list(values) for name, values in lists.items()})
+    return pa.record_batch(
+        {
+            "ids": _one_list(texts["id"]),
+            "learned": _one_list(texts["learned"]),
+            "n_words": [len(words)],
+            "words": [words.tobytes()],
+            "counts": pack_rows([np.bincount(tokens[learned], minlength=len(words))]),
+            "tokens": _one_list(pack_rows([tokens], offsets_of(split.lengths + 1)[:-1])),
+        }
+    )
