@@ -15,6 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, applied, prose
 from tests.support import physical_plan
 from wagebasket.llm import jobs, merges
 from wagebasket.llm.bpe import BytePairCodec
+from wagebasket.llm.pre_tokens import Speller
 from wagebasket.llm.token_counts import UnigramVocabulary, count_tokens
 from wagebasket.llm.vocabularies import tokenizer_file
 
@@ -90,6 +91,40 @@ def test_encoding_and_decoding_of_odd_and_long_texts(spark, name):
     assert applied(spark, [], codec.encode("text")) == []
 
 
+def speller_of(name: str, **changes) -> Speller:
+    described = json.loads(tokenizer_file(name).read_text(encoding="utf-8")) | changes
+    library = Tokenizer.from_str(json.dumps(described))
+    return Speller(library, json.loads(library.to_str()))
+
+
+def spelled(speller: Speller, words: list[str]) -> list[str]:
+    chars, bounds = speller.spell(pa.array(words))
+    text = chars.tobytes().decode("utf-32-le")
+    return [text[start:stop] for start, stop in zip(bounds, bounds[1:], strict=False)]
+
+
+@pytest.mark.parametrize("name", [jobs.MERGES_FILE, "byte_bpe_50k.json"])
+def test_tables_spell_every_latin_character_as_the_library_does(name):
+    speller, latin = speller_of(name), [chr(code) for code in range(0x310)]
+    around = ["", " ", "a", "É", "7", "½", "-", "'", "\n", "\u0301"]
+    words = [left + char + right for char in latin for left in around for right in around]
+    words += jumbles(latin[:0x250], 5000, 8)
+    assert spelled(speller, words) == [*map(speller.by_library, words)]
+
+
+def test_only_irregular_words_go_through_the_library(monkeypatch):
+    speller, asked = speller_of(jobs.MERGES_FILE), []
+    monkeypatch.setattr(speller, "by_library", lambda word: asked.append(word) or "")
+    words = ["The", " it's", " No.42,", " 語", " a\nb", "<|endoftext|>"]
+    assert spelled(speller, words) == ["the ", "", "no . 4 2 , ", "", "", ""]
+    assert asked == [" it's", " 語", " a\nb", "<|endoftext|>"]
+
+
+def test_a_step_that_needs_more_context_turns_the_tables_off():
+    ligature = {"type": "Replace", "pattern": {"String": "ph"}, "content": "f"}
+    assert spelled(speller_of(jobs.MERGES_FILE, normalizer=ligature), [" graph"]) == ["graf "]
+
+
 def test_decoding_skips_what_is_no_token_and_mends_broken_bytes(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     lists = [(None,), ([],), ([15496, None, -1, 99_999, 995],), ([172, 253, 64, 158],)]

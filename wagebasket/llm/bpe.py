@@ -3,14 +3,13 @@
 No token can span two bytes that stand side by side in no token of the vocabulary. Words are cut at
 all such forced boundaries, the fragments are merged independently, and their ids are concatenated.
 Each distinct word of a slice of texts is encoded once. The library lends only the normaliser and
-the pre-tokeniser that the file describes, so that their Unicode tables are the same.
+the pre-tokeniser that the file describes; see :mod:`wagebasket.llm.pre_tokens`.
 
 The operators are column functions, so other columns, repeated rows and empty tables pass through
 untouched. Texts are encoded whole and nothing is shuffled.
 """
 
 import json
-import re
 from pathlib import Path
 
 import numpy as np
@@ -21,15 +20,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wagebasket.llm.merges import GONE, MergeTable
-from wagebasket.llm.texts import (
-    buffers,
-    from_buffers,
-    offsets_of,
-    sliced_udf,
-    slices,
-    strings,
-    whole_text,
-)
+from wagebasket.llm.pre_tokens import FIRST_ADDED, Speller
+from wagebasket.llm.texts import buffers, from_buffers, offsets_of, sliced_udf, slices, whole_text
 
 ID_TYPE = np.dtype("<i4")
 
@@ -38,8 +30,6 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
 }
-# While encoding, each added token is one character from here on, beyond that alphabet.
-_FIRST_ADDED = 0x200
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -64,18 +54,15 @@ class BytePairCodec:
         ids, suffix = described["model"]["vocab"], described["model"]["end_of_word_suffix"] or ""
         added = {token["content"]: token["id"] for token in described["added_tokens"]}
 
-        self._normaliser, self._pre_tokeniser = library.normalizer, library.pre_tokenizer
+        self._speller = Speller(library, described)
         self._merges = MergeTable(described["model"]["merges"], ids)
-        self._added = {token: chr(_FIRST_ADDED + place) for place, token in enumerate(added)}
-        longest_first = sorted(added, key=len, reverse=True)
-        self._at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._starts_word = np.ones(256, bool)
         self._starts_word[[*_SPACE_LEADS, *(token.encode()[0] for token in added)]] = False
 
         # By character: its id inside a word and at a word's end, and what may follow it in a token.
-        size = _FIRST_ADDED + len(added)
+        size = FIRST_ADDED + len(added)
         self._symbols = np.zeros((2, size), np.int64)
-        self._symbols[:, _FIRST_ADDED:] = list(added.values())
+        self._symbols[:, FIRST_ADDED:] = list(added.values())
         for char in _BYTE_OF:
             self._symbols[:, ord(char)] = ids[char], ids[char + suffix]
         self._joinable = np.zeros((size, size), bool)
@@ -141,26 +128,13 @@ class BytePairCodec:
         return from_buffers(packed, word_offsets[cuts.searchsorted(offsets)])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        spelled = [self._spell(word) for word in strings(words)]
-        chars = np.frombuffer("".join(spelled).encode("utf-32-le"), np.uint32)
+        chars, bounds = self._speller.spell(words)
         following = np.roll(chars, -1)
         symbols = self._symbols[(following == 0x20).astype(np.intp), chars]
         symbols[chars == 0x20] = GONE
         self._merges.merge(symbols, ends=~self._joinable[chars, following])
         is_token = symbols != GONE
-        offsets = offsets_of(is_token)[offsets_of(list(map(len, spelled)))]
-        return from_buffers(symbols[is_token].astype(ID_TYPE), offsets)
-
-    def _spell(self, word: str) -> str:
-        """A word's pre-tokens in the byte-level alphabet, each closed by a space."""
-        closed = []
-        for part in self._at_added.split(word):
-            if part in self._added:
-                closed.append(self._added[part] + " ")
-                continue
-            normal = part if self._normaliser is None else self._normaliser.normalize_str(part)
-            closed += [piece + " " for piece, _ in self._pre_tokeniser.pre_tokenize_str(normal)]
-        return "".join(closed)
+        return from_buffers(symbols[is_token].astype(ID_TYPE), offsets_of(is_token)[bounds])
 
     def _decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().cast(pa.int64()).fill_null(GONE).to_numpy()

@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 
 # Fragments up to this length are merged in lockstep, whose work is quadratic in the length.
 LOCKSTEP_SYMBOLS = 64
@@ -17,8 +16,11 @@ class MergeTable:
     """Merges in order of rank. A fragment's lowest-ranked pair goes first, then the leftmost."""
 
     def __init__(self, merges: Sequence[Sequence[str]], ids: Mapping[str, int]) -> None:
-        self._pairs = pa.array([ids[left] << 32 | ids[right] for left, right in merges], pa.int64())
-        self._results = np.array([ids[left + right] for left, right in merges], np.int64)
+        # An index keeps its hash table between look-ups. A repeated merge has its last rank.
+        pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
+        last = ~pairs.duplicated(keep="last")
+        self._pairs = pairs[last]
+        self._results = np.array([ids[left + right] for left, right in merges], np.int64)[last]
 
     def merge(self, symbols: np.ndarray, ends: np.ndarray) -> None:
         """Merge in place: a token takes the place of its first symbol, the others become GONE.
@@ -42,7 +44,8 @@ class MergeTable:
             stops, current = np.cumsum(lengths), symbols[places]
             pairs = current << 32 | np.roll(current, -1)
             pairs[stops - 1] = GONE
-            ranks = pc.index_in(pairs, self._pairs).fill_null(no_rank).to_numpy().astype(np.int64)
+            ranks = self._pairs.get_indexer(pairs)
+            ranks[ranks < 0] = no_rank
             best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), stops - lengths)
             unfinished = best >> 32 < no_rank
             at = best[unfinished] & 0xFFFFFFFF
@@ -80,4 +83,4 @@ class MergeTable:
 
     @cached_property
     def _ranks(self) -> dict[int, int]:
-        return {pair: rank for rank, pair in enumerate(self._pairs.to_numpy().tolist())}
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
