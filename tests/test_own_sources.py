@@ -17,6 +17,7 @@ from wagebasket.plans.store import HEADLINE_COLUMNS, headline_figures
 from wagebasket.sources.layout import BOOKKEEPING
 from wagebasket.sources.readers import Sources, read_source
 from wagebasket.sources.schemas import SOURCES, MissingColumnError
+from wagebasket.sources.text_files import read_delivery
 
 BARE = dict.fromkeys(BOOKKEEPING) | {"payroll.value": "Amount", "prices.value": "Amount"}
 
@@ -51,6 +52,19 @@ def test_a_layout_cannot_drop_or_invent_what_the_study_reads(columns):
         Layout(columns)
 
 
+def test_a_row_must_fit_the_header_of_its_own_file(spark, tmp_path):
+    # The short and the long rows are deliberately corrupted, and made up for the test.
+    long_text = '"' + 'a,""\n' * 400_000 + '"'
+    narrow = ["1,a,b", "2,a", "3,a,", '4,"a,b"', '5,"a,""\n,",b', '6,5" pot,2" lid', "7,a,b,"]
+    narrow += [f"8,{long_text},b", f"9,{long_text}"]
+    (tmp_path / "narrow.csv").write_text("\n".join(["id,food,region", *narrow]))
+    (tmp_path / "wide.csv").write_text("id,food,region,note\n10,a,b,c\n11,a,b\n12,a,b,c,d\n")
+    read = read_delivery(spark, str(tmp_path), {"id": "int", "food": "string", "region": "string"})
+    statuses = dict(read.select("id", "status").collect())
+    loaded = {1, 3, 5, 6, 8, 10}
+    assert statuses == {key: "loaded" if key in loaded else "bad_value" for key in range(1, 13)}
+
+
 def test_text_files_are_typed_by_name_and_faults_are_set_aside(spark, tmp_path):
     def line(fields: list) -> str:
         return ",".join("" if x is None else '"' + str(x).replace('"', '""') + '"' for x in fields)

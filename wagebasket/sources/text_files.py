@@ -40,23 +40,21 @@ def read_delivery(spark: SparkSession, location: str, schema: Schema) -> DataFra
     places = [f"field_{place}" for place in range(width)]
     rows = spark.read.csv(
         location,
-        ", ".join(f"{name} string" for name in [*places, "misshapen"]),
-        columnNameOfCorruptRecord="misshapen",
+        ", ".join(f"{name} string" for name in [*places, "record"]),
+        columnNameOfCorruptRecord="record",
         header=True,
         multiLine=True,
         recursiveFileLookup=True,
         **_dialect(),
-    ).select(_file(), F.array(*places).alias("fields"), "misshapen")
+    ).select(_file(), F.array(*places).alias("fields"), "record")
 
     header = F.coalesce("header", F.array())
     place = {name: F.array_position(header, name).cast("int") for name in schema}
     text = {name: F.get("fields", place[name] - 1) for name in schema}
     typed = {name: _parsed(text[name], kind) for name, kind in schema.items()}
     unreadable = [text[name].isNotNull() & F.col(name).isNull() for name in schema]
-    surplus = F.array_compact(F.slice("fields", F.size(header) + 1, width))
-    misshapen = F.when(F.size(header) == width, F.isnotnull("misshapen")).otherwise(
-        F.size(surplus) > 0
-    )
+    # The reader keeps the text of just those records that are not as wide as the widest header.
+    misshapen = F.coalesce(_field_count(F.col("record")), F.lit(width)) != F.size(header)
     status = (
         F.when(F.array_min(F.array(*place.values())) == 0, MISSING_COLUMN)
         .when(F.greatest(misshapen, *unreadable), BAD_VALUE)
@@ -89,6 +87,12 @@ def _headers(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     return checkpoint(earliest.groupBy("file").agg(header.alias("header")))
 
 
+def _field_count(record: Column) -> Column:
+    """The fields of a record as delivered. A quotation mark opens a field only at its start."""
+    unquoted = F.regexp_replace(record, r'(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+"', "")
+    return F.regexp_count(unquoted, F.lit(",")) + 1
+
+
 def _parsed(text: Column, kind: str) -> Column:
     value = text.try_cast(kind)
     return F.when(text.rlike(_WELL_FORMED[kind]), value) if kind in _WELL_FORMED else value
