@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -108,6 +109,36 @@ def test_a_larger_factor_finds_less():
     assert 1 == share_found(1) > share_found(4) > share_found(50)
 
 
+@pytest.mark.parametrize("shape", ["one long vector", "log-normal norms", "few dimensions"])
+def test_production_settings_keep_their_recall(spark, tmp_path, shape):
+    draws = np.random.default_rng(3)
+    rows = draws.normal(size=(4000, 8 if shape == "few dimensions" else 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    if shape == "one long vector":
+        rows[7] *= 3
+    if shape == "log-normal norms":
+        rows *= draws.lognormal(sigma=0.3, size=(4000, 1))
+    stored = pa.table({"vec_id": range(4000), "embedding": rows.tolist()})
+    pq.write_table(stored, tmp_path / "embeddings.parquet")
+
+    asking = np.arange(0, 4000, 20)
+    scores = rows[asking] @ rows.T
+    scores[np.arange(len(asking)), asking] = -np.inf
+    exact = set(zip(asking.repeat(20), np.argsort(-scores)[:, :20].ravel(), strict=True))
+    found = jobs.approximate_neighbours(spark, str(tmp_path)).collect()
+    assert len(found) == len(exact)
+    assert np.mean([(row.query_id, row.vec_id) in exact for row in found]) >= 0.9
+
+
+def test_factor_one_is_exact_when_all_scores_are_negative():
+    draws = np.random.default_rng(4)
+    rows, queries = draws.uniform(1, 2, size=(2000, 3)), -draws.uniform(size=(50, 3))
+    leaders = Leaders(np.arange(-50, 0), np.arange(2000), k=5)
+    search_tree(queries, rows, leaders, factor=1, leaf_rows=4)
+    best = np.argsort(-queries @ rows.T, axis=1)[:, :5]
+    assert leaders.settle()["vec_id"].to_pylist() == best.ravel().tolist()
+
+
 def test_neighbours_in_the_sample_table(spark, large):
     stored = pq.read_table(f"{large}/embeddings.parquet").to_pydict()
     vectors = dict(zip(stored["vec_id"], stored["embedding"], strict=True))

@@ -59,6 +59,11 @@ class Leaders:
         columns = [self._query_ids[queries[kept]], ids[kept], scores[kept]]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
+    def trial(self, count: int) -> tuple[np.ndarray, "Leaders"]:
+        """The places of up to so many queries, chosen by id alone, and empty leaders for them."""
+        places = np.random.default_rng(0).permutation(self._query_ids.argsort())[:count]
+        return places, Leaders(self._query_ids[places], self._row_ids, self._k)
+
 
 # Takes the matrices of a tile's queries and rows, and offers their pairs to the leaders.
 TileSearch = Callable[[np.ndarray, np.ndarray, Leaders], None]

@@ -1,9 +1,10 @@
-"""Approximate nearest neighbours by inner product, with a vantage-point tree per shard.
+"""Approximate nearest neighbours by inner product, with vantage-point trees in each shard.
 
-One more coordinate lifts a shard's vectors onto a sphere, where a larger inner product is a smaller
-distance and the triangle inequality holds. A subtree is skipped when its least possible distance,
-times a factor, exceeds that of the query's k-th best. Factor 1 skips nothing that could matter, so
-the search is exact; larger factors skip more.
+A shard's rows are split into bands of similar norm, and each band gets a tree of its directions on
+the unit sphere. The band's norms say how near a direction must be to beat a query's k-th best. A
+subtree is skipped when its least possible distance, times a factor, exceeds that radius. Factor 1
+skips nothing that could matter, so the search is exact; larger factors skip more. What they lose
+depends on the vectors, so each tile measures it on trial queries and lowers the factor if need be.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from wagebasket.llm.tiles import Leaders, Tiling, search_in_tiles, squared_norm
 
 VANTAGE_TRIALS = 8
+TRIAL_QUERIES = 128
+# The longest row of a tree is at most this many times as long as the shortest.
+BAND_RATIO = 1.25
 # Allows for rounding in distances on the unit sphere, which a square root near zero magnifies.
 _SLACK = 1e-6
 
@@ -31,6 +35,7 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     tiling: Tiling = Tiling(),
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """Each query's ``k`` largest inner products among the rows that the trees lead to.
 
@@ -44,10 +49,14 @@ def nearest_neighbours(
     vector counts, once.
 
     Args:
-        factor: At least 1. Tune it with :func:`recall` on some queries against factor 1.
+        factor: The largest factor to prune by, at least 1.
+        min_recall: The share of their true neighbours that a tile's trial queries must find. The
+            tile lowers its factor until they do, down to an exact search.
     """
     if factor < 1 or leaf_rows < 1:
         raise ValueError("factor and leaf_rows must be at least 1")
+    if not 0 <= min_recall <= 1:
+        raise ValueError("min_recall must be between 0 and 1")
 
     def usable(frame: DataFrame) -> DataFrame:
         norm = squared_norm(vector_column)
@@ -55,7 +64,7 @@ def nearest_neighbours(
             F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")
         )
 
-    search = partial(search_tree, factor=factor, leaf_rows=leaf_rows)
+    search = partial(search_tree, factor=factor, leaf_rows=leaf_rows, min_recall=min_recall)
     return search_in_tiles(usable(queries), usable(rows), k, search, pa.float64(), tiling)
 
 
@@ -75,14 +84,79 @@ class Node(NamedTuple):
     shells: Sequence[tuple[float, float, "Node"]] = ()
 
 
+class Band(NamedTuple):
+    """The tree of some rows' directions, and the range of their norms."""
+
+    root: Node
+    shortest: float
+    longest: float
+
+
 def search_tree(
-    queries: np.ndarray, rows: np.ndarray, leaders: Leaders, factor: float, leaf_rows: int
+    queries: np.ndarray,
+    rows: np.ndarray,
+    leaders: Leaders,
+    factor: float,
+    leaf_rows: int,
+    min_recall: float = 0.0,
+) -> None:
+    """Index all rows and offer the leaders the leaves reached at a factor that keeps the recall."""
+    bands = _bands(rows, leaf_rows)
+    if factor > 1 and min_recall > 0:
+        factor = _safe_factor(queries, rows, bands, leaders, factor, min_recall)
+    for band in bands:
+        _search_band(queries, rows, band, leaders, factor)
+
+
+def _bands(rows: np.ndarray, leaf_rows: int) -> list[Band]:
+    """Longest rows first. A band may be wider than the ratio only if it is a single leaf."""
+    norms = np.linalg.norm(rows, axis=1)
+    points, order = rows / norms[:, None], norms.argsort(kind="stable")
+    norms, bands, end = norms[order], [], len(rows)
+    while end:
+        start = min(norms.searchsorted(norms[end - 1] / BAND_RATIO), max(0, end - leaf_rows))
+        root = _grow(points, np.sort(order[start:end]), leaf_rows)
+        bands.append(Band(root, norms[start], norms[end - 1]))
+        end = start
+    return bands
+
+
+def _safe_factor(
+    queries: np.ndarray,
+    rows: np.ndarray,
+    bands: list[Band],
+    leaders: Leaders,
+    factor: float,
+    min_recall: float,
+) -> float:
+    """Lower the factor until trial queries reach the recall with three standard errors to spare."""
+
+    def neighbours(factor: float) -> list[set[int]]:
+        places, trial = leaders.trial(TRIAL_QUERIES)
+        for band in bands:
+            _search_band(queries[places], rows, band, trial, factor)
+        found: dict[int, set[int]] = {}
+        for pair in trial.settle().to_pylist():
+            found.setdefault(pair["query_id"], set()).add(pair["vec_id"])
+        return list(found.values())
+
+    exact = neighbours(1)
+    while exact and factor > 1:
+        pairs = zip(exact, neighbours(factor), strict=True)
+        shares = np.array([len(true & found) / len(true) for true, found in pairs])
+        if shares.mean() - 3 * shares.std() / np.sqrt(len(shares)) >= min_recall:
+            return factor
+        factor /= 1.5
+    return 1
+
+
+def _search_band(
+    queries: np.ndarray, rows: np.ndarray, band: Band, leaders: Leaders, factor: float
 ) -> None:
-    """Index all rows and offer the leaders the leaves reached. The queries walk down together."""
-    norms, lengths = np.linalg.norm(rows, axis=1), np.linalg.norm(queries, axis=1)
-    points = np.column_stack([rows / norms.max(), np.sqrt(1 - np.square(norms / norms.max()))])
-    directions = np.column_stack([queries / lengths[:, None], np.zeros(len(queries))])
-    best_possible = lengths * norms.max()
+    """Offer the leaders the leaves that the queries reach, as they walk down the tree together."""
+    lengths = np.linalg.norm(queries, axis=1)
+    directions = queries / lengths[:, None]
+    best_possible = lengths * band.longest
     homes = np.full(len(queries), -1)
 
     def scan(leaf: Node, asking: np.ndarray) -> None:
@@ -103,7 +177,9 @@ def search_tree(
         go_home(outer, asking[~inside])
 
     def explore(node: Node, asking: np.ndarray, least: np.ndarray) -> None:
-        radius = _distance(leaders.floor[asking] / best_possible[asking])
+        floor = leaders.floor[asking] / lengths[asking]
+        # Of two rows that point away from a query, the shorter scores higher.
+        radius = _distance(floor / np.where(floor > 0, band.longest, band.shortest))
         hopeful = factor * (least - _SLACK) <= radius
         asking, least = asking[hopeful], least[hopeful]
         if not node.shells:
@@ -113,10 +189,10 @@ def search_tree(
             for near, far, child in node.shells:
                 explore(child, asking, np.maximum(least, np.maximum(near - away, away - far)))
 
-    root = _grow(points, np.arange(len(rows)), leaf_rows)
-    go_home(root, np.arange(len(queries)))
+    asking = np.flatnonzero(leaders.floor <= (1 + _SLACK) * best_possible)
+    go_home(band.root, asking)
     leaders.settle()
-    explore(root, np.arange(len(queries)), np.zeros(len(queries)))
+    explore(band.root, asking, np.zeros(len(asking)))
 
 
 def _grow(points: np.ndarray, rows: np.ndarray, leaf_rows: int) -> Node:
