@@ -61,6 +61,24 @@ def test_random_keys_are_exposed_without_any_rule(spark, scanner):
     assert sum(spans == [key] for spans, key in zip(found, keys, strict=True)) >= 495
 
 
+def test_keys_in_one_case_are_masked_and_rare_words_are_not(spark, scanner):
+    # The keys and the words are made up for the test.
+    keys = ["xkqzjvwpfhgtrbnmcdlsqwzx", "qzxv-kjwp-fhgt-rbnm"]
+    keys += [key.upper() for key in keys]
+    keys += [f"customers/settings/notifications/unsubscribe/{key}" for key in keys]
+    words = ["einpfauaueinchpf", "SCHCHSTSCHUNGAUPF", "ouviviouauxtreai", "xxxx-xxxx-xxxx-xxxx"]
+    masked = applied(spark, [*keys, *words], scanner.redact("text"))
+    assert masked == ["[SECRET]"] * len(keys) + words
+
+
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+def test_random_keys_in_one_case_are_exposed(spark, scanner, alphabet):
+    draws = random.Random(2)
+    keys = ["".join(draws.choices(alphabet, k=draws.randint(16, 64))) for _ in range(500)]
+    found = random_strings(spark, scanner, [f"use {key}." for key in keys])
+    assert sum(spans == [key] for spans, key in zip(found, keys, strict=True)) >= 475
+
+
 def test_digests_identifiers_and_language_are_not_random(spark, scanner):
     texts = [
         "3f2b8c1e-9d4a-4e7b-a6c5-1b0d9e8f7a6c and users/3F2B8C1E-9D4A-4E7B-A6C5-1B0D9E8F7A6C/edit",

@@ -2,15 +2,18 @@
 
 A BPE vocabulary spells language in few tokens and a random string in many. A long run of key
 characters that gets under about two characters per token is therefore reported as ``random``,
-unless it is recognisably a digest or an identifier.
+unless it is recognisably a digest or an identifier. Letters of one case have the shape of a name,
+and rare words take as many tokens as such keys, so they must also be spelled unlike language.
 
 Both operators are column functions, so other columns, repeated rows and empty tables pass through
 untouched. Texts are scanned whole, in time linear in their length, and nothing is shuffled.
 """
 
 import base64
+import math
 import re
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -67,12 +70,46 @@ _HEX_TAIL = re.compile(r"(?<![0-9a-zA-Z])[0-9a-fA-F]{16,128}$")
 # One part of a name or path: a number, or a word in one case or in camel case with a short number.
 _NAME_PART = re.compile(r"\d*|(?:[A-Z]++|[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+)\d{0,4}")
 _NAME_SEPARATOR = re.compile("[-_/+=]")
+# What a key in one case is made of: letters, groups joined by dashes, or any key characters.
+_ONE_CASE = ("[a-z]", "[a-z0-9-]", "[^A-Z]", "[A-Z]", "[A-Z0-9-]", "[^a-z]")
+# Such a key is this many bits likelier as random letters than as language. Below the given share
+# of the limit on characters per token, where words hardly ever fall, merely likelier will do.
+_RANDOM_BITS = 7
+_STRICT_SHARE = 0.75
+# Runs of fewer different letters are padding or placeholders.
+_MIN_LETTERS = 6
+_ALPHABET = 26
 _LABEL_REACH = 20
 _COUNTED_AT_ONCE = 512
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
+class Spelling:
+    """How often each letter follows none, one and two others in a vocabulary's words."""
+
+    def __init__(self, tokens: Iterable[bytes]) -> None:
+        words = {word.decode().lower() for word in map(bytes.strip, tokens) if word.isalpha()}
+        self._grams: Counter[str] = Counter()
+        self._contexts: Counter[str] = Counter()
+        for gram, count in Counter(_letter_grams(" ".join(words))).items():
+            for start in range(len(gram)):
+                self._grams[gram[start:]] += count
+                self._contexts[gram[start:-1]] += count
+
+    def random_bits(self, value: str) -> float:
+        """Log2 of how much likelier the letters are by chance than as words. Repeats count once."""
+        grams = set(_letter_grams(value.lower()))
+        if len({gram[-1] for gram in grams}) < _MIN_LETTERS:
+            return -math.inf
+        return -math.fsum(math.log2(_ALPHABET * self._chance(gram)) for gram in grams)
+
+    def _chance(self, gram: str) -> float:
+        ends = (gram[-1:], gram[-2:], gram)
+        chances = [(self._grams[end] + 1) / (self._contexts[end[:-1]] + _ALPHABET) for end in ends]
+        return sum(chances) / len(chances)
+
+
 class SecretScanner:
     """Column functions that find or redact secrets.
 
@@ -92,6 +129,8 @@ class SecretScanner:
     ) -> None:
         entries = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        self._spelling = Spelling(self._ranks)
+        self._one_case = [re.compile(f"{letters}{{{min_length},}}") for letters in _ONE_CASE]
         self._max_ratio = max_chars_per_token
         self._allowed = frozenset(allowed)
         candidate = Rule(f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}", 0, min_length)
@@ -142,13 +181,33 @@ class SecretScanner:
 
     def _is_random(self, match: re.Match, encoding: tiktoken.Encoding) -> bool:
         value = match[0]
-        if value in self._allowed or _is_identifier(value) or _is_digest(match):
+        if value in self._allowed or _is_digest(match):
             return False
-        tokens = sum(
-            len(encoding.encode_ordinary(value[start : start + _COUNTED_AT_ONCE]))
-            for start in range(0, len(value), _COUNTED_AT_ONCE)
-        )
-        return len(value) < self._max_ratio * tokens
+        if not _is_identifier(value):
+            return _chars_per_token(value, encoding) < self._max_ratio
+        name = _PUBLIC.sub("-", value)
+        runs = {run for pattern in self._one_case for run in pattern.findall(name)}
+        return any(self._is_one_case_key(run, encoding) for run in runs)
+
+    def _is_one_case_key(self, run: str, encoding: tiktoken.Encoding) -> bool:
+        ratio = _chars_per_token(run, encoding)
+        needed = 0 if ratio < _STRICT_SHARE * self._max_ratio else _RANDOM_BITS
+        return ratio < self._max_ratio and self._spelling.random_bits(run) > needed
+
+
+def _chars_per_token(value: str, encoding: tiktoken.Encoding) -> float:
+    tokens = sum(
+        len(encoding.encode_ordinary(value[start : start + _COUNTED_AT_ONCE]))
+        for start in range(0, len(value), _COUNTED_AT_ONCE)
+    )
+    return len(value) / tokens
+
+
+def _letter_grams(text: str) -> Iterator[str]:
+    """Each lower-case letter with the up to two before it in its word."""
+    for word in re.findall("[a-z]+", text):
+        for end in range(1, len(word) + 1):
+            yield word[max(0, end - 3) : end]
 
 
 def _matches(texts: pa.Array, rule: Rule) -> Iterator[tuple[int, re.Match]]:
