@@ -26,7 +26,7 @@ def scanner() -> SecretScanner:
 def rule_spans(text: str | None) -> list[tuple]:
     rules = [("assign", f"(?ai){ASSIGN}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in [*rules, ("hex", "[0-9a-f]+", 0, 24)]
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -49,7 +49,7 @@ def test_rules_match_plain_regular_expressions(spark, scanner):
     found = applied(spark, texts, scanner.spans("text"))
     by_rule = [[span for span in spans if span.kind != "random"] for spans in found]
     assert by_rule == [*map(rule_spans, texts)]
-    assert found[-1] == [("assign", 9, 49), ("hex", 9, 49), ("random", 9, 49)]
+    assert found[-1] == [("assign", 0, 49), ("hex", 9, 49), ("random", 9, 49)]
     assert found[: len(ODD_TEXTS)] == [[]] * len(ODD_TEXTS)
 
 
@@ -110,6 +110,20 @@ def test_broken_utf8_is_read_as_replacement_characters(spark, scanner):
     assert applied(spark, [""], scanner.spans(broken)) == [[("random", 2, 26)]]
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_masked(spark, scanner, tmp_path):
+    # The credentials are made up for the test.
+    texts = ["\U0001f511 PassWord' : 'abcdef', token=short", "0" * 23 + "apikey=AKIA" + "A" * 16]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [((1, 0, 0), "assign:2:21"), ((1, 1, 1), "hex:0:24,assign:23:50,access:30:50")]
+    assert sorted(row[:5] for row in jobs.secret_findings(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, (counts, spans) in enumerate(expected)
+    ]
+    masked = applied(spark, texts[:1], scanner.redact("text"))
+    assert masked == ["\U0001f511 PassWord' : '[SECRET]', token=short"]
+
+
 def test_findings_of_the_sample_corpus(spark, medium, documents):
     found = {row.doc_id: row for row in jobs.secret_findings(spark, medium).collect()}
     assert len(found) == len(documents)

@@ -27,7 +27,7 @@ from wagebasket.llm.texts import ArrayFunction, sliced_udf, strings, whole_text
 
 
 class Rule(NamedTuple):
-    """A match is a secret if its ``group`` has at least ``min_length`` characters."""
+    """A match counts if its ``group``, the secret, has at least ``min_length`` characters."""
 
     pattern: str
     group: int
@@ -140,7 +140,8 @@ class SecretScanner:
         """The secrets of a text as an array of ``(kind, start, end)``; empty for null or empty.
 
         Positions count code points, and ends are exclusive. Spans of one kind never overlap. They
-        come in order of start, with ties in the order of :data:`RULES` and ``random`` last.
+        come in order of start, with ties in the order of :data:`RULES` and ``random`` last. A span
+        is a whole match, so that of an assignment runs from its keyword to the end of its value.
         """
 
         def prepare() -> ArrayFunction:
@@ -151,13 +152,17 @@ class SecretScanner:
         return sliced_udf(prepare, returns)(whole_text(text))
 
     def redact(self, text: str | Column, mask: str = "[SECRET]") -> Column:
-        """The text with one mask for each run of overlapping secrets. Null stays null."""
+        """The text with one mask for each run of overlapping secrets. Null stays null.
+
+        An assignment keeps its keyword and loses only its value.
+        """
 
         def prepare() -> ArrayFunction:
             encoding = self._encoding()
 
             def compute(texts: pa.Array) -> pa.Array:
-                found = zip(strings(texts), self._scan(texts, encoding), strict=True)
+                values = self._scan(texts, encoding, values_only=True)
+                found = zip(strings(texts), values, strict=True)
                 masked = [_masked(whole, spans, mask) if spans else None for whole, spans in found]
                 return pa.array(masked, pa.string())
 
@@ -171,12 +176,14 @@ class SecretScanner:
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
 
-    def _scan(self, texts: pa.Array, encoding: tiktoken.Encoding) -> list[list[Span]]:
+    def _scan(
+        self, texts: pa.Array, encoding: tiktoken.Encoding, values_only: bool = False
+    ) -> list[list[Span]]:
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for kind, rule in self._rules.items():
             for row, match in _matches(texts, rule):
                 if kind != RANDOM or self._is_random(match, encoding):
-                    found[row].append(Span(kind, *match.span(rule.group)))
+                    found[row].append(Span(kind, *match.span(rule.group if values_only else 0)))
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
     def _is_random(self, match: re.Match, encoding: tiktoken.Encoding) -> bool:
