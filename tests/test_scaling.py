@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from datetime import datetime
 
 import pytest
 from pyspark import cloudpickle
@@ -20,8 +21,11 @@ from wagebasket.plans import (
     study,
     wages,
 )
+from wagebasket.plans.inputs import Inputs
 from wagebasket.plans.sql import statement_for
+from wagebasket.plans.store import StudyStore
 from wagebasket.session import session_options
+from wagebasket.settings import DEFAULTS
 
 
 @pytest.fixture(autouse=True)
@@ -80,6 +84,20 @@ def test_rows_multiplied_by_the_industries_are_not_shuffled(spark, small, job):
     assert "Exchange" not in operators[: operators.index("BroadcastHashJoin")]
 
 
+def test_a_plain_session_writes_the_primary_table_without_sorting_it(spark, messy):
+    plain, open_files = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    plain.conf.unset(open_files)
+    store, inputs = StudyStore(plain), Inputs(plain, messy, DEFAULTS)
+    with executed_plans(plain) as plans:
+        store.replace_primary(inputs)
+        store.replace_primary(inputs)
+        assert store.refresh_primary(inputs, datetime(1970, 1, 1))
+    # Replacing an earlier table takes two writes.
+    assert ["Sort [" in plan for plan in plans if "WriteFiles" in plan] == [False] * 4
+    assert plain.conf.get(open_files, None) is None
+    assert_same_rows(rows(store.primary.read()), rows(inputs.series().panel()))
+
+
 @pytest.mark.parametrize(
     "job", [affordability.affordability_losses, prices.inflation_contributions]
 )

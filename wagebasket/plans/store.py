@@ -13,6 +13,7 @@ from wagebasket.functions.periods import wall_clock
 from wagebasket.operators import annual, gdp, observations, questions
 from wagebasket.operators.series import year_span
 from wagebasket.plans.inputs import Inputs
+from wagebasket.session import unsorted_writes
 from wagebasket.settings import DEFAULTS, Settings
 from wagebasket.sources.schemas import MACRO_PANEL, WAGE_PRICE_PANEL
 from wagebasket.sources.tables import StoredTable, UnfinishedBuildError
@@ -60,7 +61,8 @@ class StudyStore:
         """Store every industry's annual wage beside every food's annual price."""
         panel = inputs.series().panel()
         self._outdate_secondary()
-        self.primary.replace(panel)
+        with unsorted_writes(inputs.spark):
+            self.primary.replace(panel)
 
     def replace_secondary(self, inputs: Inputs, span: DataFrame | None = None) -> None:
         """Store the country indicators of a span of years, by default the primary table's."""
@@ -104,7 +106,8 @@ class StudyStore:
             reports = reports.where(F.col("year").isin(years))
             quotes = observations.dated_in(quotes, years)
             self._outdate_secondary()
-            self.primary.replace_partitions(_series(inputs, reports, quotes).panel())
+            with unsorted_writes(inputs.spark):
+                self.primary.replace_partitions(_series(inputs, reports, quotes).panel())
         return years
 
     def span(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -79,3 +79,15 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a task passes rows straight to one open file per table partition.
+
+    By default Spark first sorts all rows of the task by partition, in memory that grows with them.
+    A session that has its own number of open files keeps it.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(key, None) is not None:
+        return nullcontext()
+    return session_options(spark, {key: SESSION_DEFAULTS[key]})
