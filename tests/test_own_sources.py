@@ -1,12 +1,15 @@
 """Tables and text files that differ from the declared sources. All faults here are made up."""
 
+import bz2
+import gzip
+import zlib
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, rows
+from tests.support import assert_matches_sql, assert_same_rows, executed_plans, rows
 from wagebasket import Layout, Settings
 from wagebasket.plans import stored, study
 from wagebasket.plans.catalogue import jobs
@@ -65,6 +68,47 @@ def test_a_row_must_fit_the_header_of_its_own_file(spark, tmp_path):
     assert statuses == {key: "loaded" if key in loaded else "bad_value" for key in range(1, 13)}
 
 
+@pytest.mark.parametrize(
+    ("suffix", "pack", "scans"),
+    [
+        (".csv", bytes, 0),
+        (".csv.gz", gzip.compress, 0),
+        (".csv.bz2", bz2.compress, 0),
+        (".csv.deflate", zlib.compress, 1),
+    ],
+)
+def test_headers_take_a_scan_only_if_spark_alone_reads_them(spark, tmp_path, suffix, pack, scans):
+    # The odd names, line ends and bytes are made up for the test.
+    files = {
+        "plain": b"id,food\n1,a\n1,a\n,\n",
+        "50% #2 ml\u00e9ko+?": b"FOOD,ID\r\nb,2\r\n",
+        "blank_lines": b"\n\nid,food\n3,c\n",
+        "marked": b'\xef\xbb\xbf"id",food\n4,d\n',
+        "carriage_returns": b"id,food\r5,e\r",
+        "not_unicode": b"id,\xe8\xedslo\n6,f\n",
+        "header_comes_late": b"a,b\nid,food\n",
+        "header_only": b"id,food",
+        "only_blank": b"\n\n",
+        "empty": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}{suffix}").write_bytes(pack(content))
+
+    with executed_plans(spark) as plans:
+        read = read_delivery(spark, str(tmp_path), {"id": "int", "food": "string"})
+
+    loaded = [(1, "a"), (1, "a"), (None, None), (2, "b"), (3, "c"), (4, "d"), (5, "e")]
+    assert_same_rows(
+        rows(read.select("id", "food", "status", "header")),
+        [
+            *((*row, "loaded", None) for row in loaded),
+            (6, None, "missing_column", ["id", "\ufffd\ufffdslo"]),
+            (None, None, "missing_column", None),
+        ],
+    )
+    assert sum("Scan text" in plan for plan in plans) == scans
+
+
 def test_text_files_are_typed_by_name_and_faults_are_set_aside(spark, tmp_path):
     def line(fields: list) -> str:
         return ",".join("" if x is None else '"' + str(x).replace('"', '""') + '"' for x in fields)

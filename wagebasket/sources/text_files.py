price_file_load: read only the first line of a file for its header

Symptom: Loading a CSV delivery read every file twice, the first time only to find its header.
Evidence: On 7.5 M quotes the header stage read 7,515,046 lines (506 MB) in 25 task seconds to keep 45 of them.
Fix: Tasks open each file and stop after its first line; stores and codecs that only Spark reads keep the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1412 -> 1062 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 16.13 -> 10.54 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6306 -> 5179 s, shuffle 0.61 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 97.87 -> 63.94 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1213 -> 1248 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 16.09 -> 10.49 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,12 +4,17 @@ Spark's reader matches fields to columns by position, and turns what it cannot p
 every field is read as text, and each row is joined to its file's header and typed by name.
 """
 
+import io
 import uuid
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.operators.joins import join_measured
+from wagebasket.sources.folders import arrow_location
+from wagebasket.sources.footers import FILES_PER_TASK, input_files
 from wagebasket.sources.schemas import Schema
 from wagebasket.sources.workspace import checkpoint
 
@@ -17,6 +22,9 @@ LOADED, MISSING_COLUMN, BAD_VALUE = "loaded", "missing_column", "bad_value"
 
 _ORIGIN = ("file", "header", "fields")
 
+# Both Spark and PyArrow choose a codec by a file's suffix. On these they agree.
+_ARROW_SUFFIXES = (".csv", ".CSV", ".txt", ".gz", ".bz2")
+
 # Spark's casts are lenient: they would round a third decimal place, or take a year for a date.
 _DAY = r"\s*[+-]?\d{4,}-\d\d?-\d\d?"
 _WELL_FORMED = {
@@ -75,16 +83,52 @@ def _file() -> Column:
 
 
 def _headers(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
-    """The lower-case names in the first line of each file."""
+    """The lower-case names in the first line of each file; null if that line names no column."""
+    listed = spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
+    files = input_files(listed)
+    candidate = F.when(F.col("value").rlike(f"(?i){'|'.join(schema)}"), F.lower("value"))
+    if _arrow_can_read(files):
+        dealt = listed.select(_file()).coalesce(len(files) // FILES_PER_TASK + 1)
+        lines = dealt.mapInArrow(_with_first_lines, "file string, value string")
+        first = lines.select("file", candidate.alias("text"))
+    else:
+        first = _first_lines_by_scan(spark, location, candidate)
+    names = F.split("text", r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    header = F.transform(names, lambda name: F.btrim(name, F.lit('" \N{BYTE ORDER MARK}')))
+    return checkpoint(first.select("file", header.alias("header")))
+
+
+def _arrow_can_read(files: Sequence[str]) -> bool:
+    if not files or not all(file.endswith(_ARROW_SUFFIXES) for file in files):
+        return False
+    try:
+        _first_line(files[0])
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _first_line(file: str) -> str | None:
+    """The first line that is not empty. The rest of the file is not read."""
+    store, path = arrow_location(file)
+    with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", errors="replace") as lines:
+        return next((line.rstrip("\n") for line in lines if line != "\n"), None)
+
+
+def _with_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = map(_first_line, batch["file"].to_pylist())
+        yield batch.append_column("value", pa.array(lines, pa.string()))
+
+
+def _first_lines_by_scan(spark: SparkSession, location: str, candidate: Column) -> DataFrame:
+    """For stores and codecs that only Spark reads, at the price of a scan of every line."""
     lines = spark.read.text(location, recursiveFileLookup=True)
     lines = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
     numbered = lines.select(_file(), "value", F.monotonically_increasing_id().alias("line"))
     # Only lines that name a column are carried along; all others share one group per file.
-    candidate = F.when(F.col("value").rlike(f"(?i){'|'.join(schema)}"), F.lower("value"))
     earliest = numbered.groupBy("file", candidate.alias("text")).agg(F.min("line").alias("line"))
-    names = F.split(F.min_by("text", "line"), r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
-    header = F.transform(names, lambda name: F.btrim(name, F.lit('" \N{BYTE ORDER MARK}')))
-    return checkpoint(earliest.groupBy("file").agg(header.alias("header")))
+    return earliest.groupBy("file").agg(F.min_by("text", "line").alias("text"))
 
 
 def _field_count(record: Column) -> Column:
