@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import re
 import zlib
 from datetime import date, datetime
 from decimal import Decimal
@@ -154,3 +155,24 @@ def test_text_files_are_typed_by_name_and_faults_are_set_aside(spark, tmp_path):
     kept = tables.quarantine.read().where(F.array_contains("fields", "n/a")).first()
     assert (kept.header, kept.fields[:5]) == (names, ["1", "2020-06-15", "F", None, "n/a"])
     assert kept.file.endswith("plain.csv")
+
+
+@pytest.mark.parametrize("values", [[], ["1", "1", ""], ["n/a"], ["1", "n/a", "n/a"]])
+def test_each_table_reads_only_its_own_rows_of_a_delivery(spark, tmp_path, values):
+    # The unreadable values are made up for the test.
+    lines = [",".join(SOURCES["prices"]), *(f",,,,{value}," for value in values)]
+    (tmp_path / "quotes.csv").write_text("\n".join(lines))
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    tables = PriceFileLoad(plain, f"{tmp_path}/prices", f"{tmp_path}/quarantine")
+
+    with executed_plans(plain) as plans:
+        tables.load(f"{tmp_path}/quotes.csv")
+
+    good = [(None, Decimal("1.00") if value else None) for value in values if value != "n/a"]
+    assert_same_rows(rows(tables.prices.read().select("price_id", "value")), good)
+    assert rows(tables.quarantine.read().select("status")) == [("bad_value",)] * values.count("n/a")
+    staging, *copies = (plan for plan in plans if "WriteFiles" in plan)
+    assert "Sort [" not in staging
+    pruned = [plan for plan in copies if re.search(r"PartitionFilters: \[\w+\(status", plan)]
+    assert len(pruned) == (2 if values else 0)

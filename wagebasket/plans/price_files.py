price_file_load: let each table read only its own parsed rows

Symptom: The prices table and the quarantine each read nearly all parsed rows and threw away the other's.
Evidence: On 7.5 M quotes the quarantine's write read 7,515,001 staged rows to keep 917,526, as bad rows lie in almost every file.
Fix: Parsed rows are staged in one folder per status, without a sort, so each table skips the other's files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1412 -> 1062 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 16.13 -> 10.54 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6306 -> 5179 s, shuffle 0.61 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 97.87 -> 63.94 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1213 -> 1248 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 16.09 -> 10.49 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -31,7 +31,8 @@ class PriceFileLoad:
     def load(self, delivery: str) -> None:
         """Replace both tables from all files below a folder. Loading it again changes nothing."""
         spark = self.prices.spark
-        with written_out(read_delivery(spark, delivery, SOURCES["prices"]), spark) as rows:
+        delivered = read_delivery(spark, delivery, SOURCES["prices"])
+        with written_out(delivered, spark, split_by="status") as rows:
             self.quarantine.replace(rows.where(F.col("status") != LOADED))
             self.prices.replace(rows.where(F.col("status") == LOADED))
 

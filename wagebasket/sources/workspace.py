@@ -4,10 +4,11 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagebasket.session import unsorted_writes
 from wagebasket.sources.folders import Folder, ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,11 +48,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def written_out(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Compute a frame into the shared folder for the length of a block, for a session to read."""
+def written_out(
+    frame: DataFrame, spark: SparkSession, split_by: str | None = None
+) -> Iterator[DataFrame]:
+    """Compute a frame into the shared folder for the length of a block, for a session to read.
+
+    Args:
+        split_by: A column with few values. Each gets its own files, so that a filter on the column
+            reads only the rows that it keeps.
+    """
     folder = scratch_folder(spark, "rows")
     try:
-        frame.write.parquet(folder.path)
+        with unsorted_writes(frame.sparkSession) if split_by else nullcontext():
+            frame.write.parquet(folder.path, partitionBy=split_by)
         yield spark.read.schema(frame.schema).parquet(folder.path)
     finally:
         folder.remove()
