@@ -111,6 +111,12 @@ def test_a_merge_changes_its_partitions_and_keeps_other_rows(table, frame):
     assert rows(table.read().orderBy("amount")) == expected
 
 
+@pytest.mark.parametrize("years", [[], [2020, 2020, 2021], [2020, None]])
+def test_a_first_merge_returns_the_partitions_of_its_changes(table, frame, years):
+    written = table.merge(frame(*((year, "a", 1) for year in years)), upsert)
+    assert sorted(written, key=str) == sorted(set(years), key=str)
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, frame, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(ForeignFolderError, match="notes.txt"):

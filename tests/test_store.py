@@ -169,6 +169,34 @@ def test_a_correction_may_blank_a_value_and_rewrites_only_its_bucket(spark, tmp_
     assert (len(before), len(before & data_files(tmp_path / "quotes"))) == (3, 2)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_a_batch_is_measured_at_most_once_before_it_is_merged(spark, tmp_path, broadcast_bytes):
+    first = [quote(2020, "F", 10, price_id=number) for number in (1, 1, 2, 2000)]
+    later = [quote(2020, None, None, price_id=number, loaded_at=LATER) for number in (2, 2, 5000)]
+    table, passes = CurrentQuotes(spark, f"{tmp_path}/quotes", 1000), []
+    for number, batch in enumerate([first, later, later, []]):
+        prices = read_source(spark, datasets.write(tmp_path / str(number), prices=batch), "prices")
+        limit = session_options(spark, {"spark.wagebasket.broadcastBytes": broadcast_bytes})
+        with limit, executed_plans(spark) as plans:
+            table.merge(prices)
+        passes.append(["write" if "WriteFiles" in plan else "measure" for plan in plans])
+
+    assert passes == [["write"], ["measure", "write"], ["measure", "write"], ["measure"]]
+    current = rows(table.read().select("price_id", "category_code", "value"))
+    assert_same_rows(current, [(1, "F", 10), (2, None, None), (2000, "F", 10), (5000, None, None)])
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_quotes_without_an_id_compete_as_one_quote(spark, tmp_path, batches):
+    values = {5: 1, 7: None, 9: None}
+    quotes = [quote(2020, "F", value, price_id=number) for value, number in values.items()]
+    prices = read_source(spark, datasets.write(tmp_path / "sources", prices=quotes), "prices")
+    table = CurrentQuotes(spark, f"{tmp_path}/quotes")
+    for batch in [prices.dropna(subset="price_id"), prices][-batches:]:
+        table.merge(batch)
+    assert_same_rows(rows(table.read().select("price_id", "value")), [(1, 5), (None, 9)])
+
+
 def test_current_quotes_keep_their_buckets_and_are_not_served_half_changed(spark, worked, tmp_path):
     prices, table = read_source(spark, worked, "prices"), CurrentQuotes(spark, str(tmp_path), 1000)
     table.merge(prices)

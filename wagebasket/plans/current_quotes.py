@@ -1,5 +1,7 @@
 """A stored table with the current version of every price quote."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,14 @@ class CurrentQuotes:
         """
         if stamps := set(self._table.stamps()) - {self._layout}:
             raise ValueError(f"{self._table.name} has {stamps.pop()}, not {self._layout}")
-        self._table.merge(batch.withColumn("bucket", self._bucket), _corrected)
+        batch = batch.withColumn("bucket", self._bucket)
+        if self._table.was_built():
+            # One pass over the ids tells both which buckets change and how large the batch is.
+            sizes = dict(batch.groupBy("bucket").count().collect())
+            few_ids = _BYTES_PER_ID * sum(sizes.values()) <= size_limit(batch, "broadcastBytes")
+            self._table.merge(batch, partial(_corrected, few_ids=few_ids), touched=list(sizes))
+        else:
+            self._table.merge(batch, _corrected)
         self._table.stamp(self._layout)
 
     def read(self) -> DataFrame:
@@ -51,9 +60,9 @@ class CurrentQuotes:
         return self._table.read_if_any().drop("bucket")
 
 
-def _corrected(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _corrected(stored: DataFrame, batch: DataFrame, few_ids: bool = False) -> DataFrame:
     """Only stored rows with an id of the batch compete, if those ids are few enough to look up."""
-    if _BYTES_PER_ID * batch.count() > size_limit(batch, "broadcastBytes"):
+    if not few_ids:
         return current_versions(stored.union(batch), "bucket")
     ids = F.broadcast(batch.select("price_id"))
     contested = stored.join(ids, "price_id", "left_semi").union(batch)

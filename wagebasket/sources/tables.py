@@ -20,6 +20,7 @@ _PUBLISHED = "_PUBLISHED"
 # Spark writes new partitions into such a folder, marks it complete, and then swaps them in.
 _STAGE_PREFIX = ".spark-staging-"
 _COMPLETE = "_SUCCESS"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STAGED_OVERWRITE = {
     "partitionOverwriteMode": "dynamic",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -66,8 +67,7 @@ class StoredTable:
 
     def partitions(self) -> list[int]:
         """The values of the partition column, from the folder names and without a scan."""
-        entries = (name.partition("=") for name in self._folder().names())
-        return sorted(int(value) for column, _, value in entries if column == self.partition_by)
+        return sorted(map(int, self._partition_names()))
 
     def read(self) -> DataFrame:
         """The rows as they are stored now.
@@ -129,24 +129,31 @@ class StoredTable:
         self._swap_in(conform(rows, self.schema, self.name))
         folder.mark(_STATE, "whole")
 
-    def merge(self, changes: DataFrame, combine: Merge) -> list[int]:
+    def merge(
+        self, changes: DataFrame, combine: Merge, touched: list[int] | None = None
+    ) -> list[int]:
         """Rewrite the partitions that the changes fall in, and return their partition values.
 
-        If a run dies while the merged partitions are being swapped in, the next merge finishes the
-        swap first, so no row is lost.
+        The first merge writes the whole table, and returns all of its partitions. If a run dies
+        while the merged partitions are being swapped in, the next merge finishes the swap first, so
+        no row is lost.
 
         Args:
-            changes: Rows with the table's columns. They are read more than once.
+            changes: Rows with the table's columns. They may be read more than once.
             combine: Makes the partitions' new rows from their stored rows and the changes.
+            touched: All partition values of the changes, if they are known already. It saves a pass
+                over the changes.
 
         Raises:
             UnfinishedBuildError: If the file system failed in a swap and a partition is gone.
         """
         changes = conform(changes, self.schema, self.name)
-        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
         if not self.was_built():
             self.replace(self._clustered(combine(self._rows_of_a_stopped_build(), changes)))
-            return touched
+            names = self._partition_names()
+            return [None if name == _NULL_PARTITION else int(name) for name in names]
+        if touched is None:
+            touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
         if not self.is_complete():
             self._finish_interrupted_swaps()
         if touched:
@@ -167,6 +174,10 @@ class StoredTable:
             return Folder(self.spark, self.name)
         return Folder(self.spark, table_property(self.spark, self.name, "Location"))
 
+    def _partition_names(self) -> list[str]:
+        entries = (name.partition("=") for name in self._folder().names())
+        return [value for column, _, value in entries if column == self.partition_by]
+
     def _read_path(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(path).select(*self.schema)
 
