@@ -1,12 +1,14 @@
 """Reports on a few made-up rows, with every expected figure worked out by hand."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
 from tests import datasets
 from tests.datasets import economy, food, industry, quote, report
 from tests.support import assert_same_rows, rows
+from wagebasket.operators.monthly import rolling_stats
 from wagebasket.plans import affordability, prices, quality, study, wages
 
 
@@ -54,6 +56,36 @@ def test_a_rolling_year_holds_day_363_but_not_day_364(run):
     )
 
 
+def test_a_rolling_year_counts_repeats_and_passes_over_unusable_quotes(run):
+    day = date(1969, 12, 31)
+    repeated = [quote(day, "F", 1, price_id=1)] * 2 + [quote(day, "F", 4, price_id=1)]
+    unusable = [quote(day, "F", value) for value in (None, 0, -1)]
+    unusable += [quote(None, "F", 9), quote(day, None, 9), quote(day, "f", 9)]
+    found = run(prices.rolling_price_stats, prices=repeated + unusable)
+    assert found == [("F", None, day, 3, 2.0, 1.0, 4.0)]
+
+
+@pytest.mark.parametrize(
+    ("places", "values", "mean"),
+    [
+        (2, ["9999999999999999.99"] * 20 + ["0.01"] * 20, "5000000000000000.00"),
+        (2, ["9999999.99", "10000000.00"], "10000000.00"),
+        (6, ["1000.005000", "1000.004999"], "1000.00"),
+        (6, ["9999999999999999.000001"] * 20 + ["0.999999"] * 20, "5000000000000000.00"),
+    ],
+)
+def test_a_rolling_mean_is_exact_for_the_largest_and_finest_amounts(spark, places, values, mean):
+    amounts = [*map(Decimal, values)]
+    quotes = spark.createDataFrame(
+        [("F", None, date(2020, 1, 1 + n % 2), amount) for n, amount in enumerate(amounts)],
+        "food_category_code string, region_code string, date_from date, "
+        f"value decimal({16 + places},{places})",
+    )
+    stats = rolling_stats(quotes, spark.createDataFrame([("F",)], "code string"), days=2)
+    last = rows(stats.orderBy("date_from"))[-1]
+    assert last[3:] == (len(amounts), Decimal(mean), min(amounts), max(amounts))
+
+
 def test_monthly_inflation_never_bridges_a_gap(run):
     quotes = monthly({(2020, 1): 8, (2020, 2): 0, (2020, 3): 9, (2021, 1): 10, (2021, 2): 12})
     assert_same_rows(

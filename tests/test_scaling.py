@@ -84,6 +84,17 @@ def test_rows_multiplied_by_the_industries_are_not_shuffled(spark, small, job):
     assert "Exchange" not in operators[: operators.index("BroadcastHashJoin")]
 
 
+def test_rolling_figures_are_shuffled_as_narrow_daily_rows(spark, small):
+    plan = physical_plan(prices.rolling_price_stats(spark, small))
+    # The window's task gets one row per date, however many quotes a series has.
+    above_scan = steps(plan[: plan.index("/prices.parquet")])
+    moves = [step for step in above_scan if step in ("Window", "Exchange", "HashAggregate")]
+    assert moves == ["Window", "Exchange", "HashAggregate", "Exchange", "HashAggregate"]
+    for columns in re.findall(r"HashAggregate.* output=\[(.*)\]", plan):
+        # A decimal sum shows by its isEmpty flag.
+        assert not re.search("isEmpty|date_from", columns)
+
+
 def test_a_plain_session_writes_the_primary_table_without_sorting_it(spark, messy):
     plain, open_files = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
     plain.conf.unset(open_files)

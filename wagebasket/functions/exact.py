@@ -57,6 +57,22 @@ def mean(amount: Column | str) -> Column:
     return mean_from_total(F.sum(amount), F.count(amount))
 
 
+def integer_parts(amount: Column | str, places: int) -> tuple[Column, Column]:
+    """An amount in units of its last decimal place, as its ``billions`` and the ``rest``.
+
+    A decimal sum outgrows 64 bits, so Spark stores and shuffles it as a byte array. These two are
+    summed as plain integers, with room for nine billion amounts of :data:`MONEY` of any size.
+    """
+    amount, billion = _column(amount), F.lit(10 ** (9 - places))
+    return F.call_function("div", amount, billion), (amount % billion * 10**places).cast("long")
+
+
+def from_integer_parts(billions: Column | str, rest: Column | str, places: int) -> Column:
+    """The exact total of some amounts, given the sums of their :func:`integer_parts`."""
+    units = _column(billions) * F.lit(Decimal(10**9)) + _column(rest)
+    return (units * F.lit(Decimal(1).scaleb(-places))).cast(DecimalType(38, places))
+
+
 def percent_change(new: Column | str, old: Column | str) -> Column:
     """Change from ``old`` to ``new`` in percent of ``old``, to two places."""
     new, old = _column(new), _column(old)

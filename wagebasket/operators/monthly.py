@@ -77,29 +77,38 @@ def change_frequency(national_quotes: DataFrame, categories: DataFrame) -> DataF
 
 
 def rolling_stats(quotes: DataFrame, categories: DataFrame, days: int) -> DataFrame:
-    """Count, mean, low and high of each food's and region's quotes over the trailing days."""
+    """Count, mean, low and high of each food's and region's quotes over the trailing days.
+
+    The daily rows can be nearly as many as the quotes and are shuffled twice, so they are kept
+    narrow: the date travels only as a day number, and the total as integers.
+    """
+    places = quotes.schema["value"].dataType.scale
+    billions, rest = exact.integer_parts("value", places)
     daily = (
         positive(quotes)
-        .groupBy(CATEGORY, REGION, "date_from")
+        .groupBy(CATEGORY, REGION, F.unix_date("date_from").alias("day"))
         .agg(
             F.count("*").alias("quotes"),
-            F.sum("value").alias("total"),
+            F.sum(billions).alias("billions"),
+            F.sum(rest).alias("rest"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
         )
     )
     trailing = history([CATEGORY, REGION], "day").rangeBetween(1 - days, Window.currentRow)
+    total = exact.from_integer_parts("trailing_billions", "trailing_rest", places)
     return (
         listed_foods(daily, categories)
-        .withColumn("day", F.unix_date("date_from"))
         .withColumns(
             {
                 "quote_count": F.sum("quotes").over(trailing),
-                "trailing_total": F.sum("total").over(trailing),
+                "trailing_billions": F.sum("billions").over(trailing),
+                "trailing_rest": F.sum("rest").over(trailing),
                 "min_price": F.min("low").over(trailing),
                 "max_price": F.max("high").over(trailing),
             }
         )
+        .withColumns({"date_from": F.date_from_unix_date("day"), "trailing_total": total})
         .withColumn("avg_price", exact.mean_from_total("trailing_total", "quote_count"))
         .select(CATEGORY, REGION, "date_from", "quote_count", "avg_price", "min_price", "max_price")
     )
